@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from uptally.operators import ledger, outages
-from uptally.operators.keys import check_keys
+from uptally.operators.keys import checking_keys
 from uptally.periods import DateLike, Months
 from uptally.plans.ledgers import SCHEMES, PayRun, bonus_ledger
 from uptally.plans.payroll import pay_slips
-from uptally.session import together
 from uptally.sources.inputs import Inputs
 from uptally.sources.tables import Table
 
@@ -75,9 +74,6 @@ def publish_payroll(
 
 
 def _publish(inputs: Inputs, target: str, run: PayRun) -> DataFrame:
-    rows, _ = together(
-        inputs.spark,
-        lambda: bonus_ledger(inputs, run),
-        lambda: check_keys(inputs, *run.key_rules),
-    )
+    with checking_keys(inputs, *run.key_rules):
+        rows = bonus_ledger(inputs, run)
     return ledger_table(inputs.spark, target).replace(rows, run.partitions)

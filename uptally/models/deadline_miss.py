@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptally.functions.times import day_of, days_late, midnight, minutes_between
@@ -27,35 +26,37 @@ def deadline_miss_model(inputs: Inputs, target: str, split: DateLike) -> DataFra
     """
     rules, boundary = inputs.rules, midnight(as_date(split))
     dated = (issues.is_incident(rules) | issues.is_change(rules)) & F.isnotnull("duedate")
-    allowed = minutes_between("created", midnight(F.date_add(day_of("duedate"), 1)))
-    log_days = F.log((F.greatest(allowed, F.lit(0)) + 1) / 1440)
-    allowance = training.trait("allowance", F.col("issuetype"), F.floor(log_days))
     examples = materialize(
         training.closed_issues(inputs, dated).select(
             "issue_id",
             "created",
             "first_close",
             (days_late("duedate", "first_close") > 0).alias("late"),
-            F.array_append("traits", allowance).alias("traits"),
-            log_days.alias("log_days"),
+            F.concat("traits", _allowance_traits()).alias("traits"),
         ),
         "deadline-examples",
     )
 
     past = examples.where(F.greatest("created", "first_close") < boundary)
     labelled = training.with_prior(
-        past.withColumn("label", F.col("late").cast("double")),
-        labels=[0.0, 1.0],
-        traits=F.array(),
-        log_days=F.lit(0.0),
+        past.withColumn("label", F.col("late").cast("double")), labels=[0.0, 1.0], traits=F.array()
     )
-    stages = [
-        training.hashed_traits("hashed"),
-        VectorAssembler(inputCols=["hashed", "log_days"], outputCol="features"),
-        LogisticRegression(
-            regParam=SHRINKAGE / labelled.count(), standardization=False, maxIter=25, tol=1e-4
-        ),
-    ]
-    model = training.train(stages, labelled, target)
+    regression = LogisticRegression(
+        regParam=SHRINKAGE / labelled.count(), standardization=False, maxIter=25, tol=1e-4
+    )
+    model = training.train([training.hashed_traits(), regression], labelled, target)
     scored = model.transform(examples.where(F.col("created") >= boundary))
     return scored.select("issue_id", "late", vector_to_array("probability")[1].alias("p_late"))
+
+
+def _allowance_traits() -> Column:
+    """One trait for each doubling of the minutes until the end of the due date, per issue type.
+
+    Their weights add up to a curve of any shape, on which similar allowances lie close together.
+    """
+    allowed = minutes_between("created", midnight(F.date_add(day_of("duedate"), 1)))
+    doublings = F.floor(F.log2(F.greatest(allowed, F.lit(0)) + 1))
+    return F.transform(
+        F.sequence(F.lit(0), doublings),
+        lambda step: training.trait("allows", F.col("issuetype"), step),
+    )

@@ -43,7 +43,7 @@ def repair_time_model(inputs: Inputs, target: str, split: DateLike) -> DataFrame
     regression = LinearRegression(
         regParam=SHRINKAGE / labelled.count(), standardization=False, maxIter=25, tol=1e-4
     )
-    model = training.train([training.hashed_traits("features"), regression], labelled, target)
+    model = training.train([training.hashed_traits(), regression], labelled, target)
     return model.transform(examples.where(F.col("created") >= boundary)).select(
         "issue_id",
         "actual_minutes",

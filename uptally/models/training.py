@@ -47,8 +47,8 @@ def trait(name: str, *values: Column) -> Column:
     return F.concat_ws("=", F.lit(name), *(value.cast("string") for value in values))
 
 
-def hashed_traits(output: str) -> HashingTF:
-    return HashingTF(inputCol="traits", outputCol=output, numFeatures=TRAIT_FEATURES, binary=True)
+def hashed_traits() -> HashingTF:
+    return HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_FEATURES)
 
 
 def with_prior(examples: DataFrame, labels: Sequence[float], **blank: Column) -> DataFrame:

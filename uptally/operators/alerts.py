@@ -46,16 +46,25 @@ def classify(alerts: DataFrame) -> DataFrame:
     def says(kind: str) -> Column:
         return (old & subject.endswith(f":{kind}")) | (new & subject.startswith(f"{kind}: "))
 
-    before_suffix = F.expr("left(subject, length(subject) - length(kind) - 1)")
-    after_prefix = F.expr("substring(subject, length(kind) + 3)")
-    return alerts.withColumn("kind", F.when(says(PROBLEM), PROBLEM).when(says(OK), OK)).withColumn(
-        "check_name", F.when(old, before_suffix).otherwise(after_prefix)
-    )
+    # The marker is ASCII, so it can be cut off by bytes without decoding the name.
+    first_byte = F.when(old, 1).otherwise(_marker_bytes() + 1)
+    name = F.substring(subject.cast("binary"), first_byte, _name_bytes()).cast("string")
+    kind = F.when(says(PROBLEM), PROBLEM).when(says(OK), OK)
+    return alerts.withColumn("kind", kind).withColumn("check_name", name)
 
 
 def names_a_check() -> Column:
     """Whether a classified alert reports an event."""
-    return F.expr("coalesce(check_name, '') != ''")
+    return F.coalesce(_name_bytes() > 0, F.lit(False))
+
+
+def _marker_bytes() -> Column:
+    """The length of the kind with its separator, ':' or ': '."""
+    return F.expr(f"octet_length(kind) + if(monitor = {OLD_MONITOR}, 1, 2)")
+
+
+def _name_bytes() -> Column:
+    return F.octet_length("subject") - _marker_bytes()
 
 
 def event_alerts(alerts: DataFrame, rules: Rules) -> DataFrame:

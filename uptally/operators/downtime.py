@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptally.functions import pay
+from uptally.functions.times import midnight
 from uptally.operators import issues, tariffs
 from uptally.operators.history import step_edits
 from uptally.operators.joins import skew_join
@@ -22,28 +23,50 @@ from uptally.sources.inputs import Inputs
 from uptally.sources.workspace import materialize
 
 COMPONENT_PERIOD = ["component_id", "period_start", "period_end"]
+# The issue columns that `price` needs.
+PRICE_DETAILS = ["issuetype", "issue_type"]
 
 
-def incident_downtime(
+def issue_minutes(
     inputs: Inputs,
+    chosen: Column,
     periods: Iterable[Period],
-    scope: DataFrame | None = None,
     details: Sequence[str] = (),
     edits: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per incident, component and period, with `factor`, `k` and `ti`.
+    """`minutes_in_work` for `chosen_issues`. `edits` stands in for the change log's steps."""
+    edits = step_edits(inputs) if edits is None else edits
+    return minutes_in_work(chosen_issues(inputs, chosen, details), edits, periods)
 
-    An incident counts in full for each of its components in `scope` (see `per_component`).
-    `details` names further issue columns to keep, `otv` among them. `edits` stands in for the
-    steps of the change log.
+
+def chosen_issues(inputs: Inputs, chosen: Column, details: Sequence[str] = ()) -> DataFrame:
+    """The typed issues that meet a condition, cut down to what `charge` needs and `details`.
+
+    Beside the issue's own columns, the details may name `otv`.
     """
-    edits = step_edits(inputs) if edits is None else edits
-    incidents = _with_fields(issues.chargeable_incidents(inputs), inputs, details)
-    minutes = minutes_in_work(incidents, edits, periods)
+    rows = issues.with_override(issues.typed_issues(inputs).where(chosen), inputs)
+    if "otv" in details:
+        rows = issues.with_responsible(rows, inputs)
+    return rows.select("issue_id", "priority", "override_minutes", *details)
+
+
+def charge(minutes: DataFrame, inputs: Inputs, scope: DataFrame | None = None) -> DataFrame:
+    """Add `factor`, `k` and `ti` to `issue_minutes`, in full for each component in `scope`."""
     linked = issues.per_component(minutes, inputs, scope)
     return _weigh(tariffs.with_priority_factor(linked, inputs))
 
 
+def incident_downtime(
+    inputs: Inputs,
+    periods: Iterable[Period],
+    scope: DataFrame | None = None,
+    details: Sequence[str] = (),
+) -> DataFrame:
+    """One charged row per incident, component and period."""
+    minutes = issue_minutes(inputs, issues.is_chargeable(inputs.rules), periods, details)
+    return charge(minutes, inputs, scope)
+
+
 def availability(downtime: DataFrame, rules: Rules) -> DataFrame:
     """Per component and period: `incidents`, `downtime` and `q`. Unweighted issues add nothing."""
     totals = downtime.groupBy(*COMPONENT_PERIOD).agg(
@@ -63,41 +86,30 @@ def with_availability(downtime: DataFrame, rules: Rules) -> DataFrame:
     return skew_join(rows, totals, COMPONENT_PERIOD, "left")
 
 
-def priced_work(
-    inputs: Inputs, periods: Iterable[Period], scope: DataFrame, details: Sequence[str] = ()
-) -> DataFrame:
-    """One row per resolved incident or change, component and period that has a piece rate.
+def price(minutes: DataFrame, inputs: Inputs, scope: DataFrame) -> DataFrame:
+    """Like `charge`, for piece work: also adds `issue_max_price` and `price`.
 
-    Adds `issue_max_price` and `price` to the columns of `incident_downtime`. A change is paid
-    only once it has been closed, and its minutes weigh nothing. Work priced at 0 is left out,
-    but still lowers the availability that scales the other prices.
+    A change is paid only once it has been closed, and its minutes weigh nothing. Work priced at
+    0 is left out, but still lowers the availability that scales the other prices.
     """
     rules = inputs.rules
     incident, change = issues.is_incident(rules), issues.is_change(rules)
-    work = _with_fields(issues.resolved_work(inputs), inputs, ["issuetype", "issue_type", *details])
-    minutes = minutes_in_work(work, step_edits(inputs), periods, counts_once_closed=change)
+    not_yet_closed = change & (F.col("first_close") >= midnight("period_end"))
+    payable = minutes.where(~F.coalesce(not_yet_closed, F.lit(False)))
 
     sheet = tariffs.with_amounts(scope, inputs, "target", "incident_price", "change_price")
-    linked = tariffs.with_priority_factor(issues.per_component(minutes, inputs, sheet), inputs)
+    linked = tariffs.with_priority_factor(issues.per_component(payable, inputs, sheet), inputs)
+    factor = F.when(incident, F.col("factor")).when(change, 0.0)
     max_price = F.when(incident, F.col("incident_price")).when(change, F.col("change_price"))
-    typed = linked.withColumns(
-        {"factor": F.when(incident, F.col("factor")).when(change, 0.0), "issue_max_price": max_price}
-    ).drop("incident_price", "change_price")
+    charged = _weigh(linked.withColumns({"factor": factor, "issue_max_price": max_price}))
+    rated = with_availability(charged.drop("incident_price", "change_price"), rules)
 
-    price = pay.issue_price(
+    earned = pay.issue_price(
         F.col("issue_type") == rules.change_name,
         F.col("issue_max_price"),
         pay.normalized_quality(F.col("q"), F.col("target")),
     )
-    rated = with_availability(_weigh(typed), rules)
-    return rated.where(~F.col("issue_max_price").eqNullSafe(0.0)).withColumn("price", price)
-
-
-def _with_fields(chosen: DataFrame, inputs: Inputs, details: Sequence[str]) -> DataFrame:
-    chosen = issues.with_override(chosen, inputs)
-    if "otv" in details:
-        chosen = issues.with_responsible(chosen, inputs)
-    return chosen.select("issue_id", "priority", "override_minutes", *details)
+    return rated.where(~F.col("issue_max_price").eqNullSafe(0.0)).withColumn("price", earned)
 
 
 def _weigh(rows: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from uptally.functions.times import day_minute, day_of, hour_index, minute_index
 from uptally.operators.calendars import periods_touching
 from uptally.operators.joins import skew_join
-from uptally.operators.timeline import Timeline, state_runs
+from uptally.operators.timeline import Timeline, state_runs, with_previous
 from uptally.periods import Months
+from uptally.rules import Rules
 from uptally.sources.inputs import Inputs
 
 
@@ -68,6 +69,19 @@ def repeats_previous(opens: Column, closes: Column, previous: Column) -> Column:
     return (opens + closes == 1) & (F.coalesce(same_state, F.lit(0)) > 0)
 
 
+def judged_steps(instants: DataFrame, rules: Rules) -> DataFrame:
+    """Instants split by `state`, with the number of `steps` and whether they are `kept`."""
+    opens, closes = F.col("opens"), F.col("closes")
+    per_state = F.create_map(F.lit(rules.open_status), opens, F.lit(rules.closed_status), closes)
+    return (
+        with_previous(instants, issue_timeline(), "opens", "closes")
+        .withColumn("kept", ~repeats_previous(opens, closes, F.col("previous")))
+        .select("*", F.explode(per_state).alias("state", "steps"))
+        .where("steps > 0")
+        .drop("opens", "closes", "previous")
+    )
+
+
 def lifecycle_columns() -> list[Column]:
     """Aggregates over edits or instants: the first and the last open and close."""
     open_time = F.when(F.col("opens") > 0, F.col("changed_at"))

@@ -38,26 +38,27 @@ def is_change(rules: Rules) -> Column:
     return F.col("issuetype") == rules.change_type
 
 
-def chargeable_incidents(inputs: Inputs) -> DataFrame:
-    """Issues whose type is named as an incident, unless rejected. They lower availability."""
-    rules = inputs.rules
-    return _of_named_types(inputs, rules.incident_name).where(not_rejected(rules))
+def is_live_incident(rules: Rules) -> Column:
+    return is_incident(rules) & not_rejected(rules)
 
 
-def resolved_incidents(inputs: Inputs) -> DataFrame:
-    rules = inputs.rules
-    return _of_named_types(inputs, rules.incident_name).where(resolved(rules))
+def typed_issues(inputs: Inputs) -> DataFrame:
+    """The issues of a known type, with its name as `issue_type`. Pay chooses issues by that name."""
+    return with_label(all_issues(inputs), inputs, "issuetype", "issue_type", "inner")
 
 
-def resolved_work(inputs: Inputs) -> DataFrame:
-    """Resolved incidents and changes, which the piece rate pays for."""
-    rules = inputs.rules
-    return _of_named_types(inputs, rules.incident_name, rules.change_name).where(resolved(rules))
+def is_chargeable(rules: Rules) -> Column:
+    """Whether a typed issue lowers availability: any incident that was not rejected."""
+    return (F.col("issue_type") == rules.incident_name) & not_rejected(rules)
 
 
-def _of_named_types(inputs: Inputs, *names: str) -> DataFrame:
-    named = with_label(all_issues(inputs), inputs, "issuetype", "issue_type", "inner")
-    return named.where(F.col("issue_type").isin(*names))
+def is_resolved_incident(rules: Rules) -> Column:
+    return (F.col("issue_type") == rules.incident_name) & resolved(rules)
+
+
+def is_piece_work(rules: Rules) -> Column:
+    """Whether a typed issue earns a piece rate: any resolved incident or change."""
+    return F.col("issue_type").isin(rules.incident_name, rules.change_name) & resolved(rules)
 
 
 def with_label(

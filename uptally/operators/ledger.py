@@ -16,6 +16,7 @@ from uptally.operators.joins import skew_join
 from uptally.periods import Months
 from uptally.rules import Rules
 from uptally.sources.inputs import Inputs
+from uptally.sources.workspace import materialize
 
 LEDGER_SCHEMA = (
     "date_uid timestamp_ntz, person_uid bigint, issuetype_uid string, bonustype_uid int, "
@@ -29,12 +30,34 @@ PIECE_RATE_PREFIX = "type of: "
 NO_ISSUE = -1
 NO_CLOSE = date(1899, 12, 31)
 
+_WORK_DETAILS = ["pkey", "otv", *downtime.PRICE_DETAILS]
 
-def penalty_entries(inputs: Inputs, months: Months, component: str | None = None) -> DataFrame:
+
+def penalty_minutes(inputs: Inputs, months: Months, edits: DataFrame | None = None) -> DataFrame:
+    """The `issue_minutes` from which the penalty scheme deducts."""
+    return downtime.issue_minutes(inputs, issues.is_chargeable(inputs.rules), months, ["pkey"], edits)
+
+
+def piece_rate_minutes(inputs: Inputs, months: Months) -> DataFrame:
+    """The `issue_minutes` that the piece-rate scheme prices."""
+    return downtime.issue_minutes(inputs, issues.is_piece_work(inputs.rules), months, _WORK_DETAILS)
+
+
+def penalty_and_piece_rate_minutes(inputs: Inputs, months: Months) -> tuple[DataFrame, DataFrame]:
+    """The minutes of both schemes, from a single pass over the change log."""
+    chargeable, piece_work = issues.is_chargeable(inputs.rules), issues.is_piece_work(inputs.rules)
+    details = [*_WORK_DETAILS, "resolution"]
+    minutes = downtime.issue_minutes(inputs, chargeable | piece_work, months, details)
+    shared = materialize(minutes, "pay-minutes")
+    return shared.where(chargeable), shared.where(piece_work)
+
+
+def penalty_entries(
+    inputs: Inputs, months: Months, minutes: DataFrame, component: str | None = None
+) -> DataFrame:
     """Owners share a component's full pay, and every incident deducts from each of them."""
     paid = penalty_components(inputs, component)
-    deductions = penalty_deductions(issues.narrowed_to_component(inputs, component), months, paid)
-    return penalty_base(inputs, months, paid).unionByName(deductions)
+    return penalty_base(inputs, months, paid).unionByName(penalty_deductions(inputs, minutes, paid))
 
 
 def penalty_components(inputs: Inputs, name: str | None = None) -> DataFrame:
@@ -52,23 +75,20 @@ def penalty_base(inputs: Inputs, months: Months, paid: DataFrame) -> DataFrame:
     return _month_entries(shares, rules.tracker_bonus_type, share)
 
 
-def penalty_deductions(
-    inputs: Inputs, months: Months, paid: DataFrame, edits: DataFrame | None = None
-) -> DataFrame:
+def penalty_deductions(inputs: Inputs, minutes: DataFrame, paid: DataFrame) -> DataFrame:
     """One deduction per incident and owner row listed under the component's id."""
     rules = inputs.rules
-    incidents = downtime.incident_downtime(inputs, months, paid, ["pkey"], edits)
+    incidents = downtime.charge(minutes, inputs, paid)
     owners = tariffs.scheme_owners(inputs, rules.penalty_sla_type).drop("component")
     penalty = pay.incident_penalty(F.col("ti"), F.col("scaled"), F.col("owners"), rules)
     charged = skew_join(incidents, owners, "component_id")
     return _issue_entries(charged, PENALTY_PREFIX, rules.tracker_bonus_type, penalty)
 
 
-def piece_rate_entries(inputs: Inputs, months: Months, scope: DataFrame) -> DataFrame:
+def piece_rate_entries(inputs: Inputs, minutes: DataFrame, scope: DataFrame) -> DataFrame:
     """The price of each piece of work, paid to its responsible person. Keeps `component_id`."""
-    work = downtime.priced_work(inputs, months, scope, ["pkey", "otv"])
     return _issue_entries(
-        issues.with_person(work, inputs, "otv"),
+        issues.with_person(downtime.price(minutes, inputs, scope), inputs, "otv"),
         PIECE_RATE_PREFIX,
         inputs.rules.tracker_bonus_type,
         F.col("price"),
@@ -76,10 +96,10 @@ def piece_rate_entries(inputs: Inputs, months: Months, scope: DataFrame) -> Data
     )
 
 
-def enrolled_piece_rate_entries(inputs: Inputs, months: Months) -> DataFrame:
+def enrolled_piece_rate_entries(inputs: Inputs, minutes: DataFrame) -> DataFrame:
     """The piece-rate entries of the components that the owner table lists under the scheme."""
     enrolled = tariffs.scheme_components(inputs, inputs.rules.piece_rate_sla_type).drop("owners")
-    return piece_rate_entries(inputs, months, enrolled).drop("component_id")
+    return piece_rate_entries(inputs, minutes, enrolled).drop("component_id")
 
 
 def fixed_entries(inputs: Inputs, months: Months, pattern: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptally.functions.times import day_minute, day_of, hour_index, midnight, minute_index
@@ -32,21 +32,16 @@ from uptally.operators.history import lifecycle_columns, repeats_previous, step_
 from uptally.periods import Period
 
 
-def minutes_in_work(
-    issues: DataFrame,
-    edits: DataFrame,
-    periods: Iterable[Period],
-    counts_once_closed: Column | None = None,
-) -> DataFrame:
+def minutes_in_work(issues: DataFrame, edits: DataFrame, periods: Iterable[Period]) -> DataFrame:
     """One row per issue and period in which it counts.
 
     `issues` has one row per `issue_id`, and its columns are kept; `edits` is `step_edits`. Adds
-    `period_start`, `period_end`, `in_work_minutes`, `last_close` and `unbalanced`. An issue that
-    meets `counts_once_closed` also stays out of the periods before its first close.
+    `period_start`, `period_end`, `in_work_minutes`, `unbalanced`, the `last_close` that counts
+    in the period, the issue's `first_close` ever, and the number of steps that were put in at
+    the period's ends (`opens_at_start`, `closes_at_end`).
     """
-    histories = issues.join(_stretches(edits), "issue_id", "left")
-    waits = F.lit(False) if counts_once_closed is None else counts_once_closed
-    return _settle(_in_live_periods(_link_stretches(histories, waits), periods), issues.columns)
+    histories = _link_stretches(issues.join(_stretches(edits), "issue_id", "left"))
+    return _settle(_in_live_periods(histories, periods), issues.columns)
 
 
 def _stretches(edits: DataFrame) -> DataFrame:
@@ -80,17 +75,17 @@ def _stretches(edits: DataFrame) -> DataFrame:
     )
 
 
-def _link_stretches(stretches: DataFrame, counts_once_closed: Column) -> DataFrame:
+def _link_stretches(stretches: DataFrame) -> DataFrame:
     """Add what takes the issue's whole history: its lifetime, and repeats from hour to hour."""
     opens, closes = F.col("opens"), F.col("closes")
     in_order = Window.partitionBy("issue_id").orderBy("changed_at")
     lifetime = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    awaited_close = F.when(counts_once_closed, F.min("first_close").over(lifetime))
     return stretches.withColumns(
         {
             "previous": F.lag(F.struct(opens, closes)).over(in_order),
-            "live_from": F.greatest(F.min("first_open").over(lifetime), awaited_close),
+            "live_from": F.min("first_open").over(lifetime),
             "live_until": F.max("last_close").over(lifetime),
+            "first_close": F.min("first_close").over(lifetime),
         }
     ).withColumns(
         {
@@ -118,6 +113,7 @@ def _settle(stretches: DataFrame, issue_columns: list[str]) -> DataFrame:
     """Sum an issue's stretches per period, padded with opens and closes at the period's ends."""
     keys = [*issue_columns, "period_start", "period_end"]
     sums = stretches.groupBy(*keys).agg(
+        F.expr("min(first_close) AS first_close"),
         F.expr("sum(open_minutes) FILTER (WHERE counted) AS open_minutes"),
         F.expr("sum(close_minutes) FILTER (WHERE counted) AS close_minutes"),
         F.expr("max(kept_close) FILTER (WHERE counted) AS kept_close"),
@@ -133,6 +129,9 @@ def _settle(stretches: DataFrame, issue_columns: list[str]) -> DataFrame:
     last_close = F.when(F.col("left_open") > 0, midnight("period_end"))
     return sums.select(
         *keys,
+        "first_close",
+        opens_at_start.alias("opens_at_start"),
+        closes_at_end.alias("closes_at_end"),
         (stepped + closes_at_end * end - opens_at_start * start).alias("in_work_minutes"),
         F.coalesce(last_close, "kept_close").alias("last_close"),
     ).withColumn("unbalanced", ~F.col("in_work_minutes").between(0, end - start))

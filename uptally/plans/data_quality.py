@@ -76,9 +76,7 @@ def _unmatched(kind: str, typed: DataFrame, known: DataFrame) -> DataFrame:
 def tariff_gaps(inputs: Inputs) -> DataFrame:
     """Components and priorities whose incidents cost nothing, because they have no weight."""
     rules = inputs.rules
-    incidents = issues.all_issues(inputs).where(
-        issues.is_incident(rules) & issues.not_rejected(rules)
-    )
+    incidents = issues.all_issues(inputs).where(issues.is_live_incident(rules))
     counts = (
         issues.per_component(issues.with_override(incidents, inputs), inputs)
         .groupBy("component_id", "priority")

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptally.operators import issues, ledger, outages
-from uptally.operators.keys import check_keys
-from uptally.periods import DateLike, Months, as_date, first_of_month
+from uptally.operators.keys import checking_keys
+from uptally.periods import DateLike, Months, as_date
 from uptally.rules import Rules
 from uptally.sources.inputs import Inputs
 
@@ -64,31 +64,44 @@ class PayRun:
 
 def bonus_ledger(inputs: Inputs, run: PayRun) -> DataFrame:
     """All ledger rows of a pay run, with their `scheme`."""
-    parts = [
-        _scheme_entries(inputs, scheme, months, run.cutover).withColumn("scheme", F.lit(scheme))
+    minutes = _tracker_minutes(inputs, run)
+
+    def entries(scheme: str, months: Months) -> DataFrame:
+        if scheme == "penalty":
+            return ledger.penalty_entries(inputs, months, minutes[scheme])
+        if scheme == "piece_rate":
+            return ledger.enrolled_piece_rate_entries(inputs, minutes[scheme])
+        if scheme == "fixed":
+            return ledger.fixed_entries(inputs, months)
+        return _uptime_entries(inputs, months, run.cutover)
+
+    parts = (
+        entries(scheme, months).withColumn("scheme", F.lit(scheme))
         for scheme, months in run.months.items()
-    ]
+    )
     return reduce(DataFrame.unionByName, parts)
 
 
 def penalty_ledger(inputs: Inputs, month: DateLike, component: str | None = None) -> DataFrame:
     """One month of the penalty scheme: owners share a component's pay, less its incidents."""
-    check_keys(inputs, *SCHEME_KEYS["penalty"])
-    return ledger.penalty_entries(inputs, Months.single(month), component)
+    months = Months.single(month)
+    with checking_keys(inputs, *SCHEME_KEYS["penalty"]):
+        minutes = ledger.penalty_minutes(issues.narrowed_to_component(inputs, component), months)
+        return ledger.penalty_entries(inputs, months, minutes, component)
 
 
 def piece_rate_ledger(inputs: Inputs, month: DateLike, component: str | None = None) -> DataFrame:
     """One month of piece rates, whether or not the owner table lists a component under them."""
-    check_keys(inputs, *SCHEME_KEYS["piece_rate"])
-    narrowed = issues.narrowed_to_component(inputs, component)
-    scope = issues.components(inputs, component)
-    return ledger.piece_rate_entries(narrowed, Months.single(month), scope)
+    months = Months.single(month)
+    with checking_keys(inputs, *SCHEME_KEYS["piece_rate"]):
+        minutes = ledger.piece_rate_minutes(issues.narrowed_to_component(inputs, component), months)
+        return ledger.piece_rate_entries(inputs, minutes, issues.components(inputs, component))
 
 
 def fixed_ledger(inputs: Inputs, month: DateLike, pattern: str | None = None) -> DataFrame:
     """One month of the fixed scheme, for all components or those whose name fits a pattern."""
-    check_keys(inputs, *SCHEME_KEYS["fixed"])
-    return ledger.fixed_entries(inputs, Months.single(month), pattern)
+    with checking_keys(inputs, *SCHEME_KEYS["fixed"]):
+        return ledger.fixed_entries(inputs, Months.single(month), pattern)
 
 
 def uptime_ledger_v1(
@@ -96,7 +109,7 @@ def uptime_ledger_v1(
 ) -> DataFrame:
     """Each service's monthly uptime bonus by the old monitor, up to the month of the cutover."""
     months = Months.between(first_month, cutover or inputs.rules.cutover)
-    return _scheme_entries(inputs, "uptime", months, cutover=months.end)
+    return _uptime_entries(inputs, months, cutover=months.end)
 
 
 def uptime_ledger_v2(inputs: Inputs, first_month: DateLike, as_of: DateLike) -> DataFrame:
@@ -105,18 +118,23 @@ def uptime_ledger_v2(inputs: Inputs, first_month: DateLike, as_of: DateLike) ->
     `reports.outage_report` takes the same arguments and lists the outages behind it.
     """
     months = Months.begun(first_month, as_of)
-    return _scheme_entries(inputs, "uptime", months, cutover=first_of_month(first_month))
-
-
-def _scheme_entries(inputs: Inputs, scheme: str, months: Months, cutover: date) -> DataFrame:
-    match scheme:
-        case "penalty":
-            return ledger.penalty_entries(inputs, months)
-        case "piece_rate":
-            return ledger.enrolled_piece_rate_entries(inputs, months)
-        case "fixed":
-            return ledger.fixed_entries(inputs, months)
-        case "uptime":
-            pairs = outages.service_outages(inputs, months, cutover)
-            return ledger.uptime_entries(ledger.service_months(inputs, months, pairs), inputs.rules)
-    raise ValueError(f"no such scheme: {scheme}")
+    return _uptime_entries(inputs, months, cutover=months.start)
+
+
+def _uptime_entries(inputs: Inputs, months: Months, cutover: date) -> DataFrame:
+    pairs = outages.service_outages(inputs, months, cutover)
+    return ledger.uptime_entries(ledger.service_months(inputs, months, pairs), inputs.rules)
+
+
+def _tracker_minutes(inputs: Inputs, run: PayRun) -> dict[str, DataFrame]:
+    """The minutes in work of the run's schemes that pay by them."""
+    penalty, piece_rate = run.months.get("penalty"), run.months.get("piece_rate")
+    if penalty is not None and penalty == piece_rate:
+        charged, priced = ledger.penalty_and_piece_rate_minutes(inputs, penalty)
+        return {"penalty": charged, "piece_rate": priced}
+    minutes = {}
+    if penalty is not None:
+        minutes["penalty"] = ledger.penalty_minutes(inputs, penalty)
+    if piece_rate is not None:
+        minutes["piece_rate"] = ledger.piece_rate_minutes(inputs, piece_rate)
+    return minutes

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from uptally.functions import pay
 from uptally.functions.times import month_of
 from uptally.operators import deadlines, downtime, history, issues, ledger
+from uptally.operators.holders import with_holder
 from uptally.operators.joins import skew_join
 from uptally.operators.ranking import top_per_group
-from uptally.operators.timeline import with_running
 from uptally.periods import Months
+from uptally.plans.worktime import true_minutes_in_work
 from uptally.sources.inputs import Inputs
+from uptally.sources.workspace import materialize
 
 # Sums that differ by no more than this agree, and a bonus must be this far below 0 to be negative.
 BALANCE_TOLERANCE = 0.01
@@ -26,12 +28,13 @@ def ledger_reconciliation(inputs: Inputs, months: Months) -> DataFrame:
     lists an owner twice.
     """
     rules = inputs.rules
+    minutes = materialize(ledger.penalty_minutes(inputs, months), "pay-minutes")
     paid_out = (
-        ledger.penalty_entries(inputs, months)
+        ledger.penalty_entries(inputs, months, minutes)
         .groupBy("component", "period_start")
         .agg(F.sum("bonus").alias("ledger_total"))
     )
-    measured = downtime.availability(downtime.incident_downtime(inputs, months), rules)
+    measured = downtime.availability(downtime.charge(minutes, inputs), rules)
     earned = pay.availability_money(
         F.coalesce("q", F.lit(1.0)), F.col("scaled"), F.col("guaranteed")
     )
@@ -47,7 +50,7 @@ def ledger_reconciliation(inputs: Inputs, months: Months) -> DataFrame:
 
 def repeat_payment_audit(inputs: Inputs, months: Months) -> DataFrame:
     """Issues that were paid or fined more than once, in several months, components or closes."""
-    piece_rates = ledger.enrolled_piece_rate_entries(inputs, months).select(
+    piece_rates = _piece_rate_payments(inputs, months).select(
         F.lit("piece_rate").alias("scheme"),
         F.substr("issuetype_uid", F.lit(len(ledger.PIECE_RATE_PREFIX) + 1)).alias("pkey"),
         "period_start",
@@ -88,46 +91,50 @@ def override_audit(inputs: Inputs, months: Months) -> DataFrame:
     )
 
 
-def assignee_at_close(inputs: Inputs) -> DataFrame:
-    """Who held each issue when it was closed; deadline pay goes to today's assignee instead."""
-    handovers = _handovers(inputs)
-    closes = history.step_edits(inputs).where("closes > 0").select("issue_id", "changed_at")
-    events = handovers.selectExpr("issue_id", "changed_at", "struct(taker) AS handover")
-    as_of_close = with_running(
-        events.unionByName(closes.distinct(), allowMissingColumns=True),
-        history.issue_timeline(F.isnull("handover")),
-        latest={"held": F.col("handover")},
-    ).where("handover IS NULL")
-
-    first_handovers = handovers.groupBy("issue_id").agg(
-        F.expr("struct(min_by(giver, changed_at) AS giver) AS first")
-    )
-    known = (
-        issues.all_issues(inputs)
-        .join(first_handovers, "issue_id", "left")
-        .selectExpr("issue_id", "assignee", "if(first IS NULL, assignee, first.giver) AS at_first")
+def penalty_correction(inputs: Inputs, months: Months) -> DataFrame:
+    """What owners were docked against what the time that incidents really stood open would cost.
+
+    One row per component, owner and month where the two differ. A positive `correction` is owed
+    to the owner; a single unbalanced incident can make it many times the monthly pay.
+    """
+    incidents = downtime.chosen_issues(inputs, issues.is_chargeable(inputs.rules), ["pkey"])
+    real = true_minutes_in_work(inputs, months).withColumns(
+        {"in_work_minutes": F.col("true_minutes"), "last_close": F.lit(None)}
     )
-    holder = F.expr("if(held IS NULL, at_first, held.taker)")
-    return skew_join(as_of_close, known, "issue_id").select(
-        "issue_id",
-        F.col("changed_at").alias("closed"),
-        holder.alias("holder"),
-        "assignee",
-        (~holder.eqNullSafe(F.col("assignee"))).alias("reassigned"),
+    paid = ledger.penalty_components(inputs)
+    as_counted = ledger.penalty_deductions(inputs, ledger.penalty_minutes(inputs, months), paid)
+    as_real = ledger.penalty_deductions(inputs, real.join(incidents, "issue_id"), paid)
+    return (
+        as_counted.withColumn("is_real", F.lit(False))
+        .union(as_real.withColumn("is_real", F.lit(True)))
+        .groupBy("component", "person_uid", "period_start")
+        .agg(
+            F.expr("coalesce(sum(bonus) FILTER (WHERE NOT is_real), 0) AS deducted"),
+            F.expr("coalesce(sum(bonus) FILTER (WHERE is_real), 0) AS true_deduction"),
+        )
+        .withColumn("correction", F.col("true_deduction") - F.col("deducted"))
+        .where(F.abs("correction") > BALANCE_TOLERANCE)
     )
 
 
-def _handovers(inputs: Inputs) -> DataFrame:
-    """Per issue and time: who gave it up first (`giver`) and who had it last (`taker`)."""
-    per_edit = (
-        history.field_items(inputs, "assignee")
-        .groupBy("groupid")
-        .agg(F.expr("min((newvalue, oldvalue)).oldvalue AS giver"), F.max("newvalue").alias("taker"))
+def assignee_at_close(inputs: Inputs) -> DataFrame:
+    """Who held each issue when it was closed; deadline pay goes to today's assignee instead."""
+    closing = history.step_edits(inputs).where("closes > 0")
+    closes = closing.selectExpr("issue_id", "changed_at AS closed").distinct()
+    assigned = skew_join(closes, issues.all_issues(inputs).select("issue_id", "assignee"), "issue_id")
+    return with_holder(assigned, inputs, "closed").selectExpr(
+        "issue_id", "closed", "holder", "assignee", "NOT holder <=> assignee AS reassigned"
     )
+
+
+def misdirected_deadline_pay(inputs: Inputs, months: Months) -> DataFrame:
+    """The rewards and fines that went to an assignee for closes made while another held the issue."""
+    closes = deadlines.priced_closes(inputs, months)
+    held = with_holder(closes.select("issue_id", "closed", "assignee", "issue_price"), inputs, "closed")
     return (
-        history.with_edit(per_edit, inputs["changegroup"])
-        .groupBy("issue_id", "changed_at")
-        .agg(F.expr("min_by(giver, groupid) AS giver"), F.expr("max_by(taker, groupid) AS taker"))
+        held.where("NOT holder <=> assignee")
+        .groupBy("assignee", "holder", month_of("closed").alias("period_start"))
+        .agg(F.count("*").alias("closes"), pay.or_zero(F.sum("issue_price")).alias("pay"))
     )
 
 
@@ -143,7 +150,7 @@ def payout_audit_sample(inputs: Inputs, months: Months, seed: int = 0, size: int
         .when(bonus < NEGATIVE_BELOW, "negative")
         .otherwise("regular")
     )
-    payments = ledger.enrolled_piece_rate_entries(inputs, months).withColumn("stratum", stratum)
+    payments = _piece_rate_payments(inputs, months).withColumn("stratum", stratum)
     lot = F.xxhash64(F.lit(seed), "period_start", "component", "issueid")
     drawn = top_per_group(payments, strata, [lot, "component", "issueid"], size)
     sizes = payments.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
@@ -157,3 +164,7 @@ def payout_audit_sample(inputs: Inputs, months: Months, seed: int = 0, size: int
         "stratum_rows",
         (F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))).alias("weight"),
     )
+
+
+def _piece_rate_payments(inputs: Inputs, months: Months) -> DataFrame:
+    return ledger.enrolled_piece_rate_entries(inputs, ledger.piece_rate_minutes(inputs, months))

@@ -9,7 +9,7 @@ from uptally.functions.pay import or_zero
 from uptally.operators import deadlines, issues
 from uptally.operators.calendars import each_month, periods_containing
 from uptally.periods import Months
-from uptally.plans.ledgers import SCHEMES
+from uptally.plans.ledgers import SCHEMES, PayRun, bonus_ledger
 from uptally.plans.lookups import group_members
 from uptally.sources.inputs import Inputs
 
@@ -53,8 +53,13 @@ def pay_slips(inputs: Inputs, ledger: DataFrame, months: Months) -> DataFrame:
     )
 
 
-def payout_rollup(ledger: DataFrame) -> DataFrame:
-    """The cost of a bonus ledger per scheme and month, with totals per year, scheme and overall."""
+def payout_rollup(inputs: Inputs, as_of: DateLike) -> DataFrame:
+    """The cost of all bonuses per scheme and month, with totals per year, scheme and overall."""
+    return roll_up(bonus_ledger(inputs, PayRun.of(inputs.rules, as_of)))
+
+
+def roll_up(ledger: DataFrame) -> DataFrame:
+    """`payout_rollup` for any ledger, such as a published one."""
     per_person = ledger.groupBy("scheme", "period_start", "person_uid").agg(
         F.expr("count(*) AS entries"),
         F.expr("sum(if(bonus > 0, bonus, 0)) AS credit"),

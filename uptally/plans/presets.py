@@ -109,6 +109,10 @@ def status_steps(spark: SparkSession, folder: str) -> DataFrame:
     return worktime.status_steps(Inputs.from_folder(spark, folder))
 
 
+def counted_steps(spark: SparkSession, folder: str) -> DataFrame:
+    return worktime.counted_steps(Inputs.from_folder(spark, folder), PAY_MONTHS)
+
+
 def issue_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return worktime.issue_lifecycle(Inputs.from_folder(spark, folder))
 
@@ -182,6 +186,10 @@ def true_service_uptime(spark: SparkSession, folder: str) -> DataFrame:
     return uptime.true_service_uptime(Inputs.from_folder(spark, folder), UPTIME_MONTHS)
 
 
+def uptime_bonus_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
+    return uptime.uptime_bonus_discrepancies(Inputs.from_folder(spark, folder), UPTIME_MONTHS)
+
+
 def error_budget_burn(spark: SparkSession, folder: str) -> DataFrame:
     return uptime.error_budget_burn(Inputs.from_folder(spark, folder), UPTIME_MONTHS)
 
@@ -221,9 +229,7 @@ def deadline_monthly_pay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payout_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = Inputs.from_folder(spark, folder)
-    run = ledgers.PayRun.of(inputs.rules, AS_OF)
-    return payroll.payout_rollup(ledgers.bonus_ledger(inputs, run))
+    return payroll.payout_rollup(Inputs.from_folder(spark, folder), AS_OF)
 
 
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,10 +244,18 @@ def override_audit(spark: SparkSession, folder: str) -> DataFrame:
     return pay_audits.override_audit(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
+def penalty_correction(spark: SparkSession, folder: str) -> DataFrame:
+    return pay_audits.penalty_correction(Inputs.from_folder(spark, folder), PAY_MONTHS)
+
+
 def assignee_at_close(spark: SparkSession, folder: str) -> DataFrame:
     return pay_audits.assignee_at_close(Inputs.from_folder(spark, folder))
 
 
+def misdirected_deadline_pay(spark: SparkSession, folder: str) -> DataFrame:
+    return pay_audits.misdirected_deadline_pay(Inputs.from_folder(spark, folder), PAY_MONTHS)
+
+
 def payout_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     return pay_audits.payout_audit_sample(Inputs.from_folder(spark, folder), PAY_MONTHS)
 

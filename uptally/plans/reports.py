@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from uptally.functions import pay
 from uptally.operators import deadlines, downtime, issues, outages, tariffs
 from uptally.operators.history import step_edits
-from uptally.operators.keys import check_keys
+from uptally.operators.keys import checking_keys
 from uptally.operators.minutes import minutes_in_work
 from uptally.periods import DateLike, Months, Period, report_period
 from uptally.sources.inputs import Inputs
 
 _ISSUE_DETAILS = ["pkey", "summary", "created", "otv"]
+_LOOKUP_KEYS = ("responsible", "override", "tariff", "component_name")
 
 
 def incident_report(
@@ -29,15 +30,14 @@ def incident_report(
     name, all components are reported; one without incidents has no rows.
     """
     period = report_period(start, end, as_of)
-    check_keys(inputs, "responsible", "override", "tariff", "component_name")
-    scope = tariffs.with_amounts(
-        issues.components(inputs, component), inputs, "scaled", "guaranteed"
-    )
-    narrowed = issues.narrowed_to_component(inputs, component)
-    incidents = downtime.incident_downtime(narrowed, [period], scope, _ISSUE_DETAILS)
-    money = pay.availability_money(F.col("q"), F.col("scaled"), F.col("guaranteed"))
-    rated = downtime.with_availability(incidents, inputs.rules).withColumn("money", money)
-    return _listing(rated, inputs, "ti", "k", "q", "money")
+    with checking_keys(inputs, *_LOOKUP_KEYS):
+        chosen = issues.components(inputs, component)
+        scope = tariffs.with_amounts(chosen, inputs, "scaled", "guaranteed")
+        narrowed = issues.narrowed_to_component(inputs, component)
+        incidents = downtime.incident_downtime(narrowed, [period], scope, _ISSUE_DETAILS)
+        money = pay.availability_money(F.col("q"), F.col("scaled"), F.col("guaranteed"))
+        rated = downtime.with_availability(incidents, inputs.rules).withColumn("money", money)
+        return _listing(rated, inputs, "ti", "k", "q", "money")
 
 
 def piece_rate_report(
@@ -53,11 +53,15 @@ def piece_rate_report(
     nears the target, and turns negative below it. The arguments are those of `incident_report`.
     """
     period = report_period(start, end, as_of)
-    check_keys(inputs, "responsible", "override", "tariff", "component_name")
-    scope = issues.components(inputs, component)
-    narrowed = issues.narrowed_to_component(inputs, component)
-    work = downtime.priced_work(narrowed, [period], scope, _ISSUE_DETAILS)
-    return _listing(work, inputs, "issue_type", "issue_max_price", "ti", "k", "price")
+    with checking_keys(inputs, *_LOOKUP_KEYS):
+        minutes = downtime.issue_minutes(
+            issues.narrowed_to_component(inputs, component),
+            issues.is_piece_work(inputs.rules),
+            [period],
+            _ISSUE_DETAILS + downtime.PRICE_DETAILS,
+        )
+        work = downtime.price(minutes, inputs, issues.components(inputs, component))
+        return _listing(work, inputs, "issue_type", "issue_max_price", "ti", "k", "price")
 
 
 def time_in_work_report(
@@ -65,7 +69,8 @@ def time_in_work_report(
 ) -> DataFrame:
     """The resolved incidents of a period with their minutes, sorted by responsible person."""
     narrowed = issues.narrowed_to_component(inputs, component)
-    incidents = issues.with_responsible(issues.resolved_incidents(narrowed), inputs)
+    resolved = issues.typed_issues(narrowed).where(issues.is_resolved_incident(inputs.rules))
+    incidents = issues.with_responsible(resolved, inputs)
     minutes = minutes_in_work(
         incidents.select("issue_id", "priority", *_ISSUE_DETAILS),
         step_edits(narrowed),

@@ -1,10 +1,4 @@
-WITH handovers AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY issue_id ORDER BY ts, groupid, newvalue NULLS FIRST, oldvalue NULLS FIRST
-    ) AS n
-    FROM field_changes
-    WHERE field = 'assignee'
-), closes AS (
+WITH closes AS (
     SELECT c.issue_id, c.ts AS closed, max(h.n) AS latest
     FROM steps c
     LEFT JOIN handovers h ON h.issue_id = c.issue_id AND h.ts <= c.ts
@@ -13,7 +7,7 @@ WITH handovers AS (
 )
 SELECT
     c.issue_id, closed,
-    CASE WHEN h.n IS NULL THEN assignee WHEN latest IS NULL THEN oldvalue ELSE newvalue END AS holder,
+    CASE WHEN n IS NULL THEN assignee WHEN latest IS NULL THEN oldvalue ELSE newvalue END AS holder,
     assignee, holder IS DISTINCT FROM assignee AS reassigned
 FROM closes c
 JOIN issues ON id = c.issue_id

@@ -67,6 +67,37 @@ def true_service_uptime(inputs: Inputs, months: Months) -> DataFrame:
     )
 
 
+def uptime_bonus_discrepancies(inputs: Inputs, months: Months) -> DataFrame:
+    """The service-months in which the ledger counts other downtime than there really was.
+
+    The `cause` is 'unpriced' where no problem was paired, so that even a flawless month earned
+    nothing; 'overcounted' where reminders were each counted in full; and 'undercounted' where an
+    outage crossed a month's end.
+    """
+    rules = inputs.rules
+    paired = outages.paired_seconds(outages.service_outages(inputs, months, rules.cutover))
+    counted, real = F.col("counted_seconds"), F.col("down_seconds")
+    cause = (
+        F.when(counted.isNull(), "unpriced")
+        .when(counted > real, "overcounted")
+        .otherwise("undercounted")
+    )
+    month = ["check_name", "period_start"]
+    return (
+        true_service_uptime(inputs, months)
+        .join(paired.withColumnRenamed("down_seconds", "counted_seconds"), month, "left")
+        .where(~counted.eqNullSafe(real))
+        .select(
+            *month,
+            counted,
+            real.alias("true_seconds"),
+            pay.uptime_bonus(counted, rules).alias("paid_bonus"),
+            F.col("bonus").alias("true_bonus"),
+            cause.alias("cause"),
+        )
+    )
+
+
 def error_budget_burn(inputs: Inputs, months: Months) -> DataFrame:
     """On each day with downtime: what is left of the downtime that a service's bonus allows.
 

@@ -33,10 +33,7 @@ def merged_component_downtime(inputs: Inputs, months: Months) -> DataFrame:
     Spans become steps up and down that are summed per minute first, so a component's month is
     swept in at most 44,641 rows however many incidents it has.
     """
-    rules = inputs.rules
-    incidents = issues.all_issues(inputs).where(
-        issues.is_incident(rules) & issues.not_rejected(rules)
-    )
+    incidents = issues.all_issues(inputs).where(issues.is_live_incident(inputs.rules))
     spans = _component_spans(inputs, incidents.select("issue_id"))
     month = ["component_id", "period_start", "period_end"]
     in_order = Window.partitionBy(*month).orderBy("minute")

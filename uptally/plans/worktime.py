@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptally.functions.pay import or_zero
-from uptally.functions.times import minutes_between
+from uptally.functions.times import midnight, minute_index, minutes_between
 from uptally.operators import history
+from uptally.operators.calendars import periods_containing
 from uptally.operators.issues import all_issues
 from uptally.operators.joins import repeat_rows, skew_join
 from uptally.operators.minutes import minutes_in_work
-from uptally.operators.timeline import with_previous, with_running
+from uptally.operators.timeline import with_running
 from uptally.periods import Months
 from uptally.sources.inputs import Inputs
+from uptally.sources.workspace import materialize
 
 
 def issue_month_minutes(inputs: Inputs, months: Months) -> DataFrame:
@@ -27,19 +29,41 @@ def status_steps(inputs: Inputs) -> DataFrame:
 
     `numb` counts the issue's steps up to that time, so steps at one time share a number.
     """
-    rules, timeline = inputs.rules, history.issue_timeline()
-    opens, closes = F.col("opens"), F.col("closes")
     instants = _of_existing_issues(history.step_instants(history.step_edits(inputs)), inputs)
-    numbered = with_running(instants, timeline, totals={"numb": opens + closes})
-    copies = F.create_map(F.lit(rules.open_status), opens, F.lit(rules.closed_status), closes)
-    per_state = with_previous(numbered, timeline, "opens", "closes").select(
-        "issue_id",
-        F.col("changed_at").alias("ddate"),
-        F.explode(copies).alias("state", "copies"),
-        "numb",
-        (~history.repeats_previous(opens, closes, F.col("previous"))).alias("kept"),
+    so_far = {"numb": F.col("opens") + F.col("closes")}
+    numbered = with_running(instants, history.issue_timeline(), totals=so_far)
+    steps = repeat_rows(history.judged_steps(numbered, inputs.rules), "steps")
+    return steps.selectExpr("issue_id", "changed_at AS ddate", "state", "numb", "kept")
+
+
+def counted_steps(inputs: Inputs, months: Months) -> DataFrame:
+    """The terms whose `signed_minutes` add up to each issue's minutes in a month.
+
+    This is what to show someone who disputes them. A term's `origin` is 'logged' for real steps,
+    and 'period_start' or 'period_end' for those that the rule put in.
+    """
+    rules, edits = inputs.rules, history.step_edits(inputs)
+    minutes = materialize(minutes_in_work(_issue_ids(inputs), edits, months), "issue-minutes")
+    issue_month = ["issue_id", "period_start"]
+
+    kept = history.judged_steps(history.step_instants(edits), rules).where("kept")
+    logged = skew_join(
+        periods_containing(kept, months, F.col("changed_at")),
+        minutes.select(*issue_month),
+        issue_month,
+        "left_semi",
+    ).selectExpr(*issue_month, "'logged' AS origin", "changed_at AS ddate", "state", "steps")
+
+    def padding(boundary: str, state: int, steps: str) -> DataFrame:
+        padded = minutes.where(F.col(steps) > 0)
+        return padded.select(*issue_month, F.lit(boundary), midnight(boundary), F.lit(state), steps)
+
+    sign = F.when(F.col("state") == rules.open_status, -1).otherwise(1)
+    return (
+        logged.union(padding("period_start", rules.open_status, "opens_at_start"))
+        .union(padding("period_end", rules.closed_status, "closes_at_end"))
+        .withColumn("signed_minutes", sign * F.col("steps") * minute_index("ddate"))
     )
-    return repeat_rows(per_state, "copies")
 
 
 def issue_lifecycle(inputs: Inputs) -> DataFrame:

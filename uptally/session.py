@@ -1,9 +1,10 @@
-"""A Spark session with the settings that suit this library. Any other session works too."""
+"""A Spark session that suits this library, though any other works, and concurrent use of it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,7 +13,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Rows are narrow and pass through several windows, so even a small partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The plans share most of their stages, whose generated code then compiles only once.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -33,3 +39,12 @@ def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(in_session(action)) for action in actions]
     return [action.result() for action in running]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run a Spark action beside the block. Leaving the block waits for it and raises its error."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+    running.result()

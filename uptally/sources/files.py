@@ -43,5 +43,9 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
+    def discard_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for scratch that it made."""
+        self._files.deleteOnExit(self._hadoop_path(self.path))
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from uptally.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -19,11 +21,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, for several readers or to cut the lineage of a loop.
 
     They go to Parquet on shared storage, so they outlive any executor, and later joins are
-    planned from their real size.
+    planned from their real size. The folder is new, and goes when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
     rows.write.parquet(path)
+    Folder(spark, path).discard_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -107,9 +107,7 @@ class OpenIncidents(EditJob):
                 F.expr("count(*) - 1 AS reopenings"),
             )
         )
-        incidents = issues.all_issues(self.inputs).where(
-            issues.is_incident(rules) & issues.not_rejected(rules)
-        )
+        incidents = issues.all_issues(self.inputs).where(issues.is_live_incident(rules))
         self.board.merge(states.join(incidents, "issue_id"), delete=F.isnull("open_since"))
 
     def result(self) -> DataFrame:
@@ -178,20 +176,16 @@ class PenaltyRefresh(EditJob):
         return self.ledger.read()
 
     def _build(self) -> DataFrame:
-        paid = ledger.penalty_components(self.inputs)
-        base = ledger.penalty_base(self.inputs, self.months, paid)
-        deductions = ledger.penalty_deductions(self.inputs, self.months, paid, self.steps.read())
-        return self.ledger.overwrite(base.unionByName(deductions))
+        minutes = ledger.penalty_minutes(self.inputs, self.months, self.steps.read())
+        return self.ledger.overwrite(ledger.penalty_entries(self.inputs, self.months, minutes))
 
     def _refresh(self, new_steps: DataFrame) -> None:
         ids = new_steps.select("issue_id").distinct()
         affected = self.inputs["issues"].join(ids.toDF("id"), "id", "left_semi")
-        fresh = ledger.penalty_deductions(
-            self.inputs.with_tables(issues=affected),
-            self.months,
-            ledger.penalty_components(self.inputs),
-            touched_part(self.steps.read(), new_steps, "issue_id"),
-        ).persist()
+        steps = touched_part(self.steps.read(), new_steps, "issue_id")
+        minutes = ledger.penalty_minutes(self.inputs.with_tables(issues=affected), self.months, steps)
+        paid = ledger.penalty_components(self.inputs)
+        fresh = ledger.penalty_deductions(self.inputs, minutes, paid).persist()
         try:
             stored = flag_matches(self.ledger.read(), ids.toDF("issueid"), "has_news")
             outdated = F.col("has_news") & (F.col("issuetype_uid") != ledger.MONTH_LABEL)
