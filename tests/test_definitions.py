@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql
@@ -19,20 +24,33 @@ DEFINED = {
     for name, preset in inspect.getmembers(module, inspect.isfunction)
     if preset.__module__ == module.__name__ and has_definition(name)
 }
+UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(DEFINED[name](spark, str(awkward_dir)), awkward_dir, definition(name))
+def check(spark: SparkSession, folder: Path, name: str) -> None:
+    result = DEFINED[name](spark, str(folder))
+    assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
+    assert_matches_sql(result, folder, definition(name))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, data_dir, name):
-    folder = data_dir / "sf0.001"
-    assert_matches_sql(DEFINED[name](spark, str(folder)), folder, definition(name))
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward_dir, data_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """The selected checks, run a few at a time: on tables this small each keeps one core busy."""
+    folders = {
+        "awkward": awkward_dir,
+        "sample": data_dir / "sf0.01",
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+    selected = (item.callspec for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    yield {
+        case.id: pool.submit(check, spark, folders[case.params["tables"]], case.params["name"])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, tmp_path, name):
-    folder = write_tables(tmp_path, {})
-    assert_matches_sql(DEFINED[name](spark, str(folder)), folder, definition(name))
+@pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
+def test_preset_matches_its_definition(checks, tables, name):
+    checks[f"{tables}-{name}"].result()
