@@ -43,7 +43,8 @@ def awkward_tables(seed: int) -> Site:
 
 
 def _near(dice: Random, edges: list[str]) -> datetime:
-    return at(dice.choice(edges)) + timedelta(seconds=dice.choice(OFFSETS) * dice.choice([-1, 1, 1]))
+    edge = at(dice.choice(edges))
+    return edge + timedelta(seconds=dice.choice(OFFSETS) * dice.choice([-1, 1, 1]))
 
 
 def _add_people(site: Site, dice: Random) -> None:
@@ -93,7 +94,8 @@ def _add_issue(site: Site, dice: Random, issue_id: int) -> None:
     for _ in range(dice.choice([0, 1, 1, 2])):
         site.add("customfieldvalue", issue_id, 10510, dice.choice(PEOPLE), 3.0)
     for _ in range(dice.choice([0, 0, 0, 1, 2])):
-        site.add("customfieldvalue", issue_id, 11020, "x", dice.choice([0.0, -0.0, 7.5, 90.0, None]))
+        override = dice.choice([0.0, -0.0, 7.5, 90.0, None])
+        site.add("customfieldvalue", issue_id, 11020, "x", override)
 
     statuses = [OPEN] * 5 + [CLOSE] * 5 + ["3", "05", "5 ", None]
     for _ in range(dice.choice([0, 1, 2, 2, 3, 4, 6, 25])):
@@ -101,7 +103,8 @@ def _add_issue(site: Site, dice: Random, issue_id: int) -> None:
         for _ in range(dice.choice([0, 1, 1, 1, 1, 2, 3])):
             field = dice.choice(["status"] * 8 + ["Status", "priority", "assignee", "assignee"])
             values = PEOPLE if field == "assignee" else statuses
-            items += [(field, dice.choice(values), dice.choice(values))] * dice.choice([1] * 9 + [3])
+            item = (field, dice.choice(values), dice.choice(values))
+            items += [item] * dice.choice([1] * 9 + [3])
         site.edit(issue_id, _near(dice, edges), *items, author=dice.choice(PEOPLE))
 
 

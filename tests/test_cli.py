@@ -27,8 +27,8 @@ def test_bad_months_are_a_usage_error(months):
 
 def test_a_result_is_shown_under_the_given_rules(spark, awkward_dir, tmp_path, capsys):
     (tmp_path / "rules.toml").write_text("fixed_bonus_type = 4711")
-    command = f"fixed_ledger --source {awkward_dir} --month 15.10.2013 --rules {tmp_path}/rules.toml"
-    cli.main(command.split(), spark)
+    command = f"fixed_ledger --source {awkward_dir} --month 15.10.2013"
+    cli.main([*command.split(), "--rules", f"{tmp_path}/rules.toml"], spark)
     assert "4711" in capsys.readouterr().out
 
 

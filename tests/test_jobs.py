@@ -12,6 +12,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from uptally import Inputs, Months
 from uptally.definitions import definition
 from uptally.jobs import downtime, issue_files, issue_state, loads, publish
+from uptally.jobs.alert_feeds import MonitorFeed, alerts_load
 from uptally.jobs.resume import ResumableBackfill
 from uptally.operators.keys import RepeatedKeysError
 from uptally.plans import availability, ledgers, worktime
@@ -59,19 +60,19 @@ def test_alerts_load_from_each_monitors_own_source_and_by_month(spark, make_inpu
         site.alert(f"seen by {monitor}", "OK", clock("11-01"), monitor)
     old.add("alerts", 99, 1, 1, clock("10-06"), "OK: in the wrong format", None)
     feeds = [
-        loads.MonitorFeed(1, make_inputs(old).source, end=switch),
-        loads.MonitorFeed(2, make_inputs(new).source, start=switch),
+        MonitorFeed(1, make_inputs(old).source, end=switch),
+        MonitorFeed(2, make_inputs(new).source, start=switch, dedicated=True),
     ]
 
     def stored(name: str, column: str) -> list[str]:
         return sorted(row[column] for row in Table(spark, f"{tmp_path}/{name}").read().collect())
 
     nothing = make_inputs({})
-    loads.alerts_load(nothing, str(tmp_path), feeds=feeds)
+    alerts_load(nothing, str(tmp_path), feeds=feeds)
     assert stored("events", "check_name") == ["seen by 1", "seen by 2"]
     assert stored("quarantine", "subject") == ["OK: in the wrong format"]
 
-    loads.alerts_load(nothing, str(tmp_path), Months.single("2013-10-01"))
+    alerts_load(nothing, str(tmp_path), Months.single("2013-10-01"))
     assert stored("events", "check_name") == ["seen by 2"]
     assert stored("quarantine", "subject") == []
 
@@ -109,7 +110,8 @@ def test_unconvertible_issues_are_quarantined_with_their_text(spark, tmp_path):
 def test_a_backfill_equals_its_months_and_a_rerun_replaces_only_its_own(awkward, tmp_path):
     target, schemes = str(tmp_path), ["penalty", "fixed"]
     published = publish.publish_ledger(awkward, target, "30.11.2013", schemes, "01.10.2013")
-    october, november = (ledgers.penalty_ledger(awkward, day) for day in ("15.10.2013", "15.11.2013"))
+    october = ledgers.penalty_ledger(awkward, "15.10.2013")
+    november = ledgers.penalty_ledger(awkward, "15.11.2013")
     assert_same_rows(published.where("scheme = 'penalty'").drop("scheme"), october.union(november))
 
     nobody = awkward.with_tables(sla_owner=awkward["sla_owner"].limit(0))
@@ -179,7 +181,8 @@ def test_a_restatement_lists_and_applies_each_kind_of_change(spark, make_inputs,
     assert set(september) < set(table.version().folders)
 
     assert downtime.restate_downtime(present, target, months).isEmpty()
-    assert_same_rows(downtime.changes_table(spark, target).read().drop("restated_version"), expected)
+    listed = downtime.changes_table(spark, target).read()
+    assert_same_rows(listed.drop("restated_version"), expected)
 
 
 def test_issue_state_does_not_depend_on_the_order_of_batches(awkward, awkward_dir, tmp_path):

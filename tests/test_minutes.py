@@ -79,4 +79,5 @@ def test_counted_steps_add_up_to_the_minutes(awkward):
 
 
 def test_no_months_give_no_rows(awkward):
-    assert worktime.issue_month_minutes(awkward, Months.complete("2014-01-01", "2014-01-20")).isEmpty()
+    none_yet = Months.complete("2014-01-01", "2014-01-20")
+    assert worktime.issue_month_minutes(awkward, none_yet).isEmpty()

@@ -87,7 +87,8 @@ def test_priorities_follow_the_words_in_any_case_and_alphabet(make_inputs, tmp_p
 
 def test_the_forecast_beats_a_constant(spark, sample):
     scored = presets.problem_forecast(spark, sample)
-    assert_same_rows(scored.drop("predicted_problems"), run_sql(sample, compose(QUARTER_PROBLEMS))[1])
+    _, actual = run_sql(sample, compose(QUARTER_PROBLEMS))
+    assert_same_rows(scored.drop("predicted_problems"), actual)
     scored = scored.toPandas()
     assert error_ratio(scored.actual_problems, scored.predicted_problems) < 0.8
 

@@ -60,8 +60,9 @@ def test_state_runs(events, timeline):
         runs = [list(run) for _, run in groupby(rows, lambda row: row.state)]
         for run, following in pairwise([*runs, None]):
             until = following and following[0].time
-            expected.append((key, run[0].state, run[0].time, until, len(run), run is runs[0]))
-    assert_same_rows(state_runs(events, timeline, "state"), expected)
+            if run[0].state:
+                expected.append((key, run[0].time, until, len(run), run is runs[0]))
+    assert_same_rows(state_runs(events, timeline, "state", True), expected)
 
 
 def test_value_ranks(spark):
@@ -78,7 +79,8 @@ def test_value_ranks(spark):
 def test_repeat_rows(spark):
     counts = [0, 1, COPIES_PER_CHUNK, 2 * COPIES_PER_CHUNK + 1]
     rows = spark.createDataFrame([(n, n) for n in counts], "id long, copies long")
-    assert_same_rows(repeat_rows(rows, "copies").groupBy("id").count(), [(n, n) for n in counts[1:]])
+    repeated = repeat_rows(rows, "copies")
+    assert_same_rows(repeated.groupBy("id").count(), [(n, n) for n in counts[1:]])
 
 
 def brute_force_clusters(attendance: list[tuple], min_occasions: int) -> list[tuple]:

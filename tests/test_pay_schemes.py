@@ -88,6 +88,16 @@ def test_fixed_amount_is_split_among_the_matching_components_owners(mail):
     assert_same_rows(rows, [(7, 1500.0), (8, 1500.0)])
 
 
+def test_loose_names_make_one_component_of_its_spellings(make_inputs):
+    site = Site()
+    site.component(1, "Почта", TARIFF)
+    site.issue(1, "1@10-02 10:00, 5@10-02 13:36")
+    site.add("sla_owner", 1, "ПОЧТА", 0, 7, None)
+    site.add("sla_owner", 1, "Почта ", 0, 8, None)
+    rows = ledgers.penalty_ledger(make_inputs(site).with_rules(loose_names=True), "2013-10-15")
+    assert_same_rows(rows.groupBy("person_uid").sum("bonus"), [(7, 5950.0), (8, 5950.0)])
+
+
 def test_max_money(mail):
     assert_same_rows(lookups.max_money(mail, "mail"), [(1, "mail", 12000.0)])
     assert_same_rows(lookups.max_money(mail, "unheard of"), [(None, "unheard of", 0.0)])
@@ -106,7 +116,8 @@ def test_repeated_keys_are_reported_as_the_rules_say(mail, caplog):
 def test_reports_come_sorted(awkward):
     by_person = reports.time_in_work_report(awkward, *OCTOBER).collect()
     assert by_person == sorted(by_person, key=lambda r: (r.otv is not None, r.otv or "", r.id))
-    keys = [row.pkey for row in reports.deadline_report(awkward, "2012-01-01", "2015-01-01").collect()]
+    closes = reports.deadline_report(awkward, "2012-01-01", "2015-01-01")
+    keys = [row.pkey for row in closes.collect()]
     assert keys == sorted(keys)
     outages = reports.outage_report(awkward, "2014-02-01", "2014-07-15").collect()
     assert outages == sorted(outages, key=lambda row: row.starttime, reverse=True)

@@ -14,7 +14,11 @@ from uptally.functions import times
 from uptally.operators.calendars import periods_containing, periods_touching
 from uptally.periods import Months, Period, as_date, quarters, report_period, weeks
 
-PERIODS = [*weeks("2013-01-28", 9), *quarters("2013-01-01", 2), Period.of("2013-09-01", "2013-09-02")]
+PERIODS = [
+    *weeks("2013-01-28", 9),
+    *quarters("2013-01-01", 2),
+    Period.of("2013-09-01", "2013-09-02"),
+]
 
 
 def test_dates_are_read_day_first():

@@ -44,7 +44,16 @@ def test_more_months_take_no_more_scans_or_shuffles(awkward, configure):
 
     one_month = steps(Months.single("2013-10-01"))
     assert one_month == steps(Months.between("2005-01-01", "2015-01-01"))
-    assert (one_month.count("FileScan"), one_month.count("Exchange")) == (3, 6)
+    assert (one_month.count("FileScan"), one_month.count("Exchange")) == (5, 9)
+
+
+def test_a_month_sorts_only_its_own_edits_and_reads_their_items_once(awkward, configure):
+    configure({**NO_BROADCASTS, "spark.sql.maxMetadataStringLength": "1000"})
+    minutes = worktime.issue_month_minutes(awkward, Months.single("2013-10-01"))
+    minutes.collect()
+    as_run, _ = plan_of(minutes).split("== Initial Plan ==")
+    assert "GreaterThanOrEqual(created,2013-10-01T00:00)" in as_run
+    assert as_run.count("changeitem.parquet") == 1
 
 
 def test_filters_and_columns_reach_the_scans(awkward, configure):

@@ -1,4 +1,4 @@
-"""Whatever the order, batching and restarts, a streaming job ends with the result of a batch run."""
+"""Whatever the order, batching and restarts, a streaming job ends with the batch result."""
 
 from __future__ import annotations
 

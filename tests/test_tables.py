@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows
 from uptally.sources import tables, workspace
 from uptally.sources.files import Folder
-from uptally.sources.tables import KeyedTable, Table
+from uptally.sources.keyed import KeyedTable
+from uptally.sources.tables import Table
 
 JAN, FEB, MAR = (date(2013, month, 1) for month in (1, 2, 3))
 SCHEMA = "id int, value int, month date"
@@ -83,7 +84,7 @@ def test_merges_insert_update_and_delete_across_rewrites(spark, tmp_path, rows,
     assert_same_rows(keyed.where(F.col("value").isin(10, 20, 30)), [(3, 30, FEB)])
     keyed.merge(rows((2, 22, JAN), (3, -1, FEB)), delete=gone)
     assert_same_rows(keyed.read(), [(1, 11, JAN), (2, 22, JAN), (4, 40, MAR)])
-    assert len(keyed.version().folders) == 1
+    assert len(keyed.changes.version().folders) == 1
 
 
 def fake_session(master: str, settings: dict[str, str]) -> SimpleNamespace:

@@ -13,7 +13,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uptally.jobs import activity, downtime, issue_files, issue_state, loads, publish, resume
+from uptally.jobs import (
+    activity,
+    alert_feeds,
+    downtime,
+    issue_files,
+    issue_state,
+    loads,
+    publish,
+    resume,
+)
 from uptally.models import deadline_miss, forecast, priority, repair_time, themes, tiers
 from uptally.periods import Months, Period, as_date
 from uptally.plans import (
@@ -66,7 +75,7 @@ _FUNCTIONS = (
     downtime.restate_downtime,
     loads.tracker_load,
     loads.sla_config_load,
-    loads.alerts_load,
+    alert_feeds.alerts_load,
     loads.key_validation,
     issue_files.ingest_issues,
     issue_state.merge_issue_state,
@@ -184,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
             _add_option(own, parameter)
         if inspect.isclass(command):
             own.add_argument("--follow", action="store_true", help="keep running once caught up")
-        own.add_argument("--output", help="write the result to this new folder instead of showing it")
+        own.add_argument("--output", help="write the result to this new folder, not the screen")
         own.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
     return parser
 

@@ -37,7 +37,8 @@ def compose(query: str) -> str:
                 needed[name] = texts[name]
 
     gather(query)
-    parts = [f"{name} AS (\n{text.strip()}\n)" for name, text in {**needed, "result": query}.items()]
+    needed["result"] = query
+    parts = [f"{name} AS (\n{text.strip()}\n)" for name, text in needed.items()]
     return "WITH " + ",\n".join(parts) + "\nSELECT * FROM result"
 
 

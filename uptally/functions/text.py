@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from uptally.rules import Rules
 
 
-def name_matches(name: Column, pattern: str) -> Column:
+def name_matches(name: Column, pattern: str, rules: Rules) -> Column:
     """Whether a whole name fits a pattern in which only '%' and '_' are special."""
-    return name.like(pattern.replace("\\", "\\\\"))
+    escaped = pattern.replace("\\", "\\\\")
+    return name.ilike(escaped) if rules.loose_names else name.like(escaped)
 
 
 def loose_name(name: Column) -> Column:

@@ -51,7 +51,7 @@ def restate_downtime(inputs: Inputs, target: str, months: Months) -> DataFrame:
         "NOT (old.in_work_minutes <=> new.in_work_minutes AND old.ti <=> new.ti)"
     ).selectExpr(
         *KEY,
-        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END change",
+        "if(old IS NULL, 'insert', if(new IS NULL, 'delete', 'update')) AS change",
         "old.in_work_minutes AS old_minutes",
         "new.in_work_minutes AS new_minutes",
         "old.ti AS old_ti",
@@ -63,5 +63,6 @@ def restate_downtime(inputs: Inputs, target: str, months: Months) -> DataFrame:
     touched = compared.where("NOT old <=> new").select("period_start").distinct().collect()
     if touched:
         in_touched = F.col("period_start").isin(*(month for (month,) in touched))
-        table.replace(compared.where(in_touched & F.isnotnull("new")).select(*KEY, "new.*"), touched)
+        merged = compared.where(in_touched & F.isnotnull("new")).select(*KEY, "new.*")
+        table.replace(merged, touched)
     return listed.drop("restated_version")

@@ -36,11 +36,11 @@ def ingest_issues(spark: SparkSession, files: str, target: str) -> DataFrame:
         "duedate": parse_dmy("duedate"),
     }
     failures = (F.isnotnull(name) & value.isNull() for name, value in typed.items())
-    judged = text.withColumns(
+    marked = text.withColumns(
         {
             **typed,
             "rejected": reduce(or_, failures, F.isnotnull("malformed")),
             "raw": F.struct(*text.columns),
         }
     ).withColumn("raw", F.when(F.col("rejected"), F.col("raw")))
-    return Table(spark, target, ["rejected"]).overwrite(judged.drop("malformed")).drop("raw")
+    return Table(spark, target, ["rejected"]).overwrite(marked.drop("malformed")).drop("raw")

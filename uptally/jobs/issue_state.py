@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from uptally.operators import history
 from uptally.sources.inputs import Inputs
-from uptally.sources.tables import KeyedTable
+from uptally.sources.keyed import KeyedTable
 
 TRACKED_FIELDS = ("status", "assignee", "priority", "resolution")
 SCHEMA = "issueid bigint, field string, newvalue string, changed_at timestamp_ntz, groupid bigint"

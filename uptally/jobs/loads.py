@@ -1,25 +1,20 @@
-"""Loading the tracker, the pay tables and the alerts, and setting aside what is unusable."""
+"""Loading the tracker and the pay tables, and setting aside or reporting what is unusable."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptally.functions.times import clock_at, clock_month, clock_time
-from uptally.operators import alerts
 from uptally.operators.joins import flag_matches
 from uptally.operators.keys import repeated_keys, report_repeats
-from uptally.periods import Months
 from uptally.plans.data_quality import config_problems
+from uptally.rules import Rules
 from uptally.session import together
 from uptally.sources.inputs import Inputs
-from uptally.sources.readers import Source
-from uptally.sources.schemas import SCHEMAS, TRACKER_SCHEMAS
+from uptally.sources.schemas import TRACKER_SCHEMAS
 from uptally.sources.tables import Table
 
 LOADED = "loaded"
@@ -50,42 +45,13 @@ def tracker_load(inputs: Inputs, target: str) -> DataFrame:
     it and its quarantine; `LoadedSource` reads either. All schemas are checked before any write.
     """
     spark, checked = inputs.spark, inputs.verified()
-    opened = together(spark, *(partial(checked.__getitem__, name) for name in TRACKER_SCHEMAS))
-    tables = dict(zip(TRACKER_SCHEMAS, opened, strict=True))
-
-    def store(name: str, rows: DataFrame, problem: str = "NULL") -> DataFrame:
-        judged = rows.selectExpr(*tables[name].columns, f"coalesce({problem}, '{LOADED}') outcome")
-        stored = Table(spark, f"{target}/{name}", ["outcome"]).overwrite(judged)
-        return stored.withColumn("table_name", F.lit(name))
-
-    def with_issue(name: str, column: str) -> DataFrame:
-        return flag_matches(tables[name], tables["issues"].selectExpr(f"id {column}"), "has_issue")
-
-    no_issue = "if(has_issue, NULL, 'no_issue')"
-
-    def store_history() -> DataFrame:
-        edits = store("changegroup", with_issue("changegroup", "issueid"), no_issue)
-        usable = edits.where(F.col("outcome") == LOADED).selectExpr("id AS groupid")
-        flagged = flag_matches(tables["changeitem"], usable, "has_group")
-        items = store("changeitem", flagged, "if(has_group, NULL, 'no_group')")
-        return edits.unionByName(items, allowMissingColumns=True)
-
-    def store_links() -> DataFrame:
-        sinks = tables["component"].selectExpr("id AS sink_node_id")
-        links = flag_matches(with_issue("nodeassociation", "source_node_id"), sinks, "has_sink")
-        dangles = (F.col("association_type") == inputs.rules.component_link) & ~F.col("has_sink")
-        problem = f"coalesce({no_issue}, if(dangles, 'no_component', NULL))"
-        return store("nodeassociation", links.withColumn("dangles", dangles), problem)
-
-    standalone = ("issues", "component", "issue_codes", "userbase", "membershipbase")
-    stored = together(
-        spark,
-        store_history,
-        store_links,
-        partial(store, "customfieldvalue", with_issue("customfieldvalue", "issue"), no_issue),
-        *(partial(store, name, tables[name]) for name in standalone),
-    )
-    outcomes = reduce(DataFrame.union, (rows.select("table_name", "outcome") for rows in stored))
+    tables = _with_outcomes({name: checked[name] for name in TRACKER_SCHEMAS}, inputs.rules)
+
+    def store(name: str) -> DataFrame:
+        stored = Table(spark, f"{target}/{name}", ["outcome"]).overwrite(tables[name])
+        return stored.select(F.lit(name).alias("table_name"), "outcome")
+
+    outcomes = reduce(DataFrame.union, together(spark, *(partial(store, name) for name in tables)))
     return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"))
 
 
@@ -108,61 +74,22 @@ def key_validation(inputs: Inputs, target: str, strict: bool = False) -> DataFra
     return findings
 
 
-@dataclass(frozen=True)
-class MonitorFeed:
-    """Where a monitor's alerts are, and the days from `start` up to `end` for which they count."""
-
-    monitor: int
-    source: Source
-    start: date | None = None
-    end: date | None = None
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The range is a filter on the raw clock, so files and databases apply it themselves."""
-        rows = self.source.read(spark, "alerts", SCHEMAS["alerts"])
-        return _between_days(rows.where(F.col("monitor") == self.monitor), self.start, self.end)
-
-
-def alerts_load(
-    inputs: Inputs, target: str, months: Months | None = None, feeds: Sequence[MonitorFeed] = ()
-) -> DataFrame:
-    """Store the monitors' distinct events by month in `<target>/events`, and return them.
-
-    Alerts whose subject reports no event go to `<target>/quarantine`. With `months`, only those
-    are read and replaced. Without `feeds`, both monitors come from the inputs, each for the time
-    in which it was in charge.
-    """
-    spark = inputs.spark
-    if feeds:
-        rows = reduce(DataFrame.union, (feed.read(spark) for feed in feeds))
-    else:
-        rows = inputs["alerts"].where(alerts.in_charge(inputs.rules))
-    if months is not None:
-        rows = _between_days(rows, months.start, months.end)
-
-    classified = alerts.classify(rows)
-    unreadable = classified.where(~alerts.names_a_check()).select(*rows.columns)
-    events = (
-        classified.where(alerts.names_a_check())
-        .groupBy("check_name", "kind", "clock")
-        .agg(F.count_distinct("monitor", "alertid").alias("deliveries"))
-        .select("check_name", "kind", "clock", clock_time("clock").alias("event_time"), "deliveries")
-    )
-
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        table = Table(spark, f"{target}/{name}", ["period_start"])
-        dated = rows.withColumn("period_start", clock_month("clock"))
-        return table.overwrite(dated) if months is None else table.replace(dated, months.partitions)
-
-    stored, _ = together(
-        spark, partial(store, "events", events), partial(store, "quarantine", unreadable)
-    )
-    return stored.drop("period_start")
-
-
-def _between_days(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
-    if start is not None:
-        rows = rows.where(F.col("clock") >= clock_at(start))
-    if end is not None:
-        rows = rows.where(F.col("clock") < clock_at(end))
+def _with_outcomes(tables: dict[str, DataFrame], rules: Rules) -> dict[str, DataFrame]:
+    """The tracker's tables with the `outcome` of every row."""
+    rows = {name: table.withColumn("outcome", F.lit(LOADED)) for name, table in tables.items()}
+
+    def require(name: str, column: str, parent: str, problem: str, only_if: Column | bool = True):
+        """Set aside the rows of a table whose `column` is not the id of a loaded parent row."""
+        is_loaded = F.col("outcome") == LOADED
+        ids = rows[parent].where(is_loaded).select(F.col("id").alias(column))
+        dangles = is_loaded & ~F.col("found") & only_if
+        outcome = F.when(dangles, problem).otherwise(F.col("outcome")).alias("outcome")
+        rows[name] = flag_matches(rows[name], ids, "found").select(*tables[name].columns, outcome)
+
+    to_component = F.col("association_type") == rules.component_link
+    require("customfieldvalue", "issue", "issues", "no_issue")
+    require("nodeassociation", "source_node_id", "issues", "no_issue")
+    require("nodeassociation", "sink_node_id", "component", "no_component", to_component)
+    require("changegroup", "issueid", "issues", "no_issue")
+    require("changeitem", "groupid", "changegroup", "no_group")
     return rows

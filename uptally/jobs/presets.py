@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uptally.jobs import activity, downtime, loads, publish
+from uptally.jobs import activity, alert_feeds, downtime, loads, publish
 from uptally.plans.presets import AS_OF, PAY_MONTHS
 from uptally.rules import Rules
 from uptally.sources.inputs import Inputs
@@ -24,7 +24,7 @@ def sla_config_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alerts_load(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.alerts_load(Inputs.from_folder(spark, folder), new_folder(spark, "alerts"))
+    return alert_feeds.alerts_load(Inputs.from_folder(spark, folder), new_folder(spark, "alerts"))
 
 
 def key_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,10 +33,11 @@ def priority_from_summary(inputs: Inputs, target: str, split: DateLike) -> DataF
         F.col("created") < midnight(as_date(split))
     )
     label = (F.array_position(priorities, F.col("priority")) - 1).cast("double")
+    # The prior's one word is repeated often enough that the vocabulary is never empty.
+    every_label = [float(index) for index, _ in enumerate(inputs.rules.priorities)]
     labelled = training.with_prior(
         incidents.where(is_example).withColumn("label", label),
-        labels=[float(index) for index in range(len(inputs.rules.priorities))]
-        * MIN_SUMMARIES_PER_WORD,
+        labels=every_label * MIN_SUMMARIES_PER_WORD,
         text=F.lit("incident"),
     )
     stages = [

@@ -38,7 +38,8 @@ def closed_issues(inputs: Inputs, chosen: Column) -> DataFrame:
         .where(chosen)
         .join(history.first_closes(inputs), "issue_id")
         .join(components, "issue_id", "left")
-        .select("issue_id", "issuetype", "created", "duedate", "first_close", traits.alias("traits"))
+        .withColumn("traits", traits)
+        .select("issue_id", "issuetype", "created", "duedate", "first_close", "traits")
     )
 
 

@@ -29,11 +29,12 @@ def each_month(rows: DataFrame, months: Months) -> DataFrame:
 def periods_containing(rows: DataFrame, periods: Iterable[Period], moment: Column) -> DataFrame:
     """Pair rows with the periods that hold a time. Both ends count, so a boundary is in two."""
     index, origin, _ = _index_by_month(periods)
-    candidates = F.get(index, month_number(day_of(moment)) - origin)
+    candidates = F.get(index, month_number(day_of("_moment")) - origin)
     return (
-        rows.select("*", F.inline(candidates))
-        .where(moment.between(midnight("period_start"), midnight("period_end")))
-        .drop("_first_month")
+        rows.withColumn("_moment", moment)
+        .select("*", F.inline(candidates))
+        .where(F.col("_moment").between(midnight("period_start"), midnight("period_end")))
+        .drop("_moment", "_first_month")
     )
 
 

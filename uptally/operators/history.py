@@ -69,7 +69,7 @@ def repeats_previous(opens: Column, closes: Column, previous: Column) -> Column:
     return (opens + closes == 1) & (F.coalesce(same_state, F.lit(0)) > 0)
 
 
-def judged_steps(instants: DataFrame, rules: Rules) -> DataFrame:
+def steps_by_state(instants: DataFrame, rules: Rules) -> DataFrame:
     """Instants split by `state`, with the number of `steps` and whether they are `kept`."""
     opens, closes = F.col("opens"), F.col("closes")
     per_state = F.create_map(F.lit(rules.open_status), opens, F.lit(rules.closed_status), closes)
@@ -82,16 +82,9 @@ def judged_steps(instants: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def lifecycle_columns() -> list[Column]:
-    """Aggregates over edits or instants: the first and the last open and close."""
-    open_time = F.when(F.col("opens") > 0, F.col("changed_at"))
-    close_time = F.when(F.col("closes") > 0, F.col("changed_at"))
-    return [
-        F.min(open_time).alias("first_open"),
-        F.max(open_time).alias("last_open"),
-        F.min(close_time).alias("first_close"),
-        F.max(close_time).alias("last_close"),
-    ]
+def step_time(steps: str) -> Column:
+    """The time of an edit if it has any `steps`, which are 'opens' or 'closes'."""
+    return F.expr(f"if({steps} > 0, changed_at, NULL)")
 
 
 def first_closes(inputs: Inputs) -> DataFrame:
@@ -100,20 +93,20 @@ def first_closes(inputs: Inputs) -> DataFrame:
     return closes.groupBy("issue_id").agg(F.min("changed_at").alias("first_close"))
 
 
-def status_runs(edits: DataFrame) -> DataFrame:
-    """The stretches in which an issue stays open or closed (`is_close`), as `state_runs` has them.
+def status_runs(edits: DataFrame, closed: bool) -> DataFrame:
+    """The `state_runs` in which an issue stays closed, or else those in which it stays open.
 
     Steps are ordered by time and edit; within an edit the open comes first.
     """
     states = F.array(F.when(F.col("opens") > 0, False), F.when(F.col("closes") > 0, True))
     steps = edits.select("issue_id", "changed_at", "groupid", F.explode(states).alias("is_close"))
     timeline = issue_timeline("groupid", "is_close")
-    return state_runs(steps.where("is_close IS NOT NULL"), timeline, "is_close")
+    return state_runs(steps.where("is_close IS NOT NULL"), timeline, "is_close", closed)
 
 
 def open_spans(edits: DataFrame) -> DataFrame:
     """When issues really stood open: `issue_id`, `opened`, its `groupid`, and `closed` or null."""
-    spans = status_runs(edits).where("NOT is_close")
+    spans = status_runs(edits, closed=False)
     return spans.selectExpr("issue_id", "groupid", "changed_at AS opened", "until AS closed")
 
 

@@ -42,7 +42,10 @@ def _handovers(inputs: Inputs) -> DataFrame:
     per_edit = (
         history.field_items(inputs, "assignee")
         .groupBy("groupid")
-        .agg(F.expr("min((newvalue, oldvalue)).oldvalue AS giver"), F.expr("max(newvalue) AS taker"))
+        .agg(
+            F.expr("min((newvalue, oldvalue)).oldvalue AS giver"),
+            F.expr("max(newvalue) AS taker"),
+        )
     )
     return (
         history.with_edit(per_edit, inputs["changegroup"])

@@ -43,7 +43,7 @@ def is_live_incident(rules: Rules) -> Column:
 
 
 def typed_issues(inputs: Inputs) -> DataFrame:
-    """The issues of a known type, with its name as `issue_type`. Pay chooses issues by that name."""
+    """The issues of a known type, with its name as `issue_type`, by which pay chooses them."""
     return with_label(all_issues(inputs), inputs, "issuetype", "issue_type", "inner")
 
 

@@ -30,8 +30,8 @@ def skew_join(
 
 
 def flag_matches(left: DataFrame, right: DataFrame, flag: str) -> DataFrame:
-    """Add `flag`: whether `right` has a row equal to this one in all of `right`'s columns."""
-    present = right.distinct().withColumn(flag, F.lit(True))
+    """Add `flag`: whether a row has one of the keys in `right`, which lists each key once."""
+    present = right.withColumn(flag, F.lit(True))
     return skew_join(left, present, right.columns, "left").fillna({flag: False})
 
 

@@ -35,7 +35,8 @@ _WORK_DETAILS = ["pkey", "otv", *downtime.PRICE_DETAILS]
 
 def penalty_minutes(inputs: Inputs, months: Months, edits: DataFrame | None = None) -> DataFrame:
     """The `issue_minutes` from which the penalty scheme deducts."""
-    return downtime.issue_minutes(inputs, issues.is_chargeable(inputs.rules), months, ["pkey"], edits)
+    chargeable = issues.is_chargeable(inputs.rules)
+    return downtime.issue_minutes(inputs, chargeable, months, ["pkey"], edits)
 
 
 def piece_rate_minutes(inputs: Inputs, months: Months) -> DataFrame:
@@ -107,7 +108,7 @@ def fixed_entries(inputs: Inputs, months: Months, pattern: str | None = None) ->
     owners = tariffs.scheme_owners(inputs, inputs.rules.fixed_sla_type)
     names = owners.select("component_id", "component").dropna().distinct()
     if pattern is not None:
-        names = names.where(name_matches(F.col("component"), pattern))
+        names = names.where(name_matches(F.col("component"), pattern, inputs.rules))
     sheet = tariffs.with_amounts(
         tariffs.owner_counts(owners, "component_id"), inputs, "fixed_amount"
     )

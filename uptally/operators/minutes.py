@@ -15,20 +15,22 @@ month, closed and reopened. The result is then off by decades. Pay has always be
 way, so such rows are kept as they are and flagged `unbalanced`; `history.open_spans` gives the
 time really open.
 
-All periods are computed in one pass. Steps are summed per issue and hour before an issue's rows
-meet in a task, so however many edits it has, it brings at most two rows for each hour.
+All periods are computed in one plan. History outside them is reduced to one row per issue and
+never sorted. Steps within them are summed per issue and hour before an issue's rows meet in a
+task, so however many edits it has, it brings at most two rows for each hour.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptally.functions.times import day_minute, day_of, hour_index, midnight, minute_index
 from uptally.operators.calendars import periods_touching
-from uptally.operators.history import lifecycle_columns, repeats_previous, step_instants
+from uptally.operators.history import repeats_previous, step_instants, step_time
 from uptally.periods import Period
 
 
@@ -40,10 +42,32 @@ def minutes_in_work(issues: DataFrame, edits: DataFrame, periods: Iterable[Perio
     in the period, the issue's `first_close` ever, and the number of steps that were put in at
     the period's ends (`opens_at_start`, `closes_at_end`).
     """
-    histories = _link_stretches(issues.join(_stretches(edits), "issue_id", "left"))
+    periods = list(periods)
+    begins = midnight(min((period.start for period in periods), default=date.max))
+    ends = midnight(max((period.end for period in periods), default=date.min))
+    live = issues.join(_lifetimes(edits, begins), "issue_id", "left").where(_is_live(begins, ends))
+    stretches = _stretches(edits.where(F.col("changed_at").between(begins, ends)))
+    histories = _link_stretches(live.join(stretches, "issue_id", "left"))
     return _settle(_in_live_periods(histories, periods), issues.columns)
 
 
+def _lifetimes(edits: DataFrame, begins: Column) -> DataFrame:
+    """Per issue: when it counts, and its last open and close before the first period."""
+    earlier = F.col("changed_at") < begins
+    return edits.groupBy("issue_id").agg(
+        F.min(step_time("opens")).alias("live_from"),
+        F.max(step_time("closes")).alias("live_until"),
+        F.min(step_time("closes")).alias("first_close"),
+        F.max(F.when(earlier, step_time("opens"))).alias("earlier_open"),
+        F.max(F.when(earlier, step_time("closes"))).alias("earlier_close"),
+    )
+
+
+def _is_live(begins: Column, ends: Column) -> Column:
+    opened_in_time = F.isnull("live_from") | (F.col("live_from") < ends)
+    return opened_in_time & (F.isnull("live_until") | (F.col("live_until") >= begins))
+
+
 def _stretches(edits: DataFrame) -> DataFrame:
     """Sum each hour of an issue into two stretches: its first instant (`leads`), and the rest.
 
@@ -64,7 +88,6 @@ def _stretches(edits: DataFrame) -> DataFrame:
         )
     )
     return instants.groupBy("issue_id", "hour", "leads").agg(
-        *lifecycle_columns(),
         F.expr("max(changed_at) AS changed_at"),
         F.expr("max_by(opens, changed_at) AS opens"),
         F.expr("max_by(closes, changed_at) AS closes"),
@@ -76,22 +99,21 @@ def _stretches(edits: DataFrame) -> DataFrame:
 
 
 def _link_stretches(stretches: DataFrame) -> DataFrame:
-    """Add what takes the issue's whole history: its lifetime, and repeats from hour to hour."""
+    """Compare each hour's first instant with the one before it, which may precede all periods."""
     opens, closes = F.col("opens"), F.col("closes")
     in_order = Window.partitionBy("issue_id").orderBy("changed_at")
-    lifetime = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return stretches.withColumns(
-        {
-            "previous": F.lag(F.struct(opens, closes)).over(in_order),
-            "live_from": F.min("first_open").over(lifetime),
-            "live_until": F.max("last_close").over(lifetime),
-            "first_close": F.min("first_close").over(lifetime),
-        }
-    ).withColumns(
+    earlier_step = F.greatest("earlier_open", "earlier_close")
+    earlier_instant = F.struct(
+        earlier_step.eqNullSafe(F.col("earlier_open")).cast("long").alias("opens"),
+        earlier_step.eqNullSafe(F.col("earlier_close")).cast("long").alias("closes"),
+    )
+    previous = F.coalesce("previous", F.when(earlier_step.isNotNull(), earlier_instant))
+    lagged = stretches.withColumn("previous", F.lag(F.struct(opens, closes)).over(in_order))
+    return lagged.withColumns(
         {
             "is_first": F.isnull("previous"),
-            "begins_closed": F.expr("previous IS NULL AND opens = 0 AND closes = 1"),
-            "kept": ~(F.col("leads") & repeats_previous(opens, closes, F.col("previous"))),
+            "begins_closed": previous.isNull() & (opens == 0) & (closes == 1),
+            "kept": ~(F.col("leads") & repeats_previous(opens, closes, previous)),
         }
     )
 
@@ -100,12 +122,11 @@ def _in_live_periods(stretches: DataFrame, periods: Iterable[Period]) -> DataFra
     """Put stretches in their periods. An issue's first row also stands in for its quiet ones."""
     first_day = day_of(F.expr("if(is_first, live_from, changed_at)"))
     last_day = day_of(F.expr("if(is_first, live_until, changed_at)"))
+    begins, ends = midnight("period_start"), midnight("period_end")
     return (
         periods_touching(stretches, periods, first_day, last_day)
-        .withColumns({"begins": midnight("period_start"), "ends": midnight("period_end")})
-        .where("live_from IS NULL OR live_from < ends")
-        .where("live_until IS NULL OR live_until >= begins")
-        .withColumn("counted", F.expr("kept AND changed_at >= begins AND changed_at <= ends"))
+        .where(_is_live(begins, ends))
+        .withColumn("counted", F.col("kept") & F.col("changed_at").between(begins, ends))
     )
 
 

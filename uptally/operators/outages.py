@@ -101,8 +101,8 @@ def episodes(alerts: DataFrame) -> DataFrame:
     Returns `check_name`, `start_clock`, `end_clock` and `down_seconds` (null while still down),
     and `problems`, which includes the reminders. Within a second the problem comes first.
     """
-    runs = state_runs(distinct_events(alerts), check_timeline("is_ok"), "is_ok")
-    return runs.where("NOT is_ok").selectExpr(
+    runs = state_runs(distinct_events(alerts), check_timeline("is_ok"), "is_ok", False)
+    return runs.selectExpr(
         "check_name",
         "clock AS start_clock",
         "until AS end_clock",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptally.functions.pay import or_zero
+from uptally.functions.text import name_key
 from uptally.operators.issues import is_named, with_component_id
 from uptally.operators.joins import skew_join
 from uptally.sources.inputs import Inputs
@@ -42,9 +43,8 @@ def with_priority_factor(rows: DataFrame, inputs: Inputs) -> DataFrame:
 def scheme_owners(inputs: Inputs, sla_type: int) -> DataFrame:
     """A scheme's owner rows, repeats included: `component_id`, `component` and `person_uid`."""
     owners = inputs["sla_owner"].where(F.col("sla_type") == sla_type)
-    return owners.selectExpr(
-        "component_id", "component_info AS component", "owner_id AS person_uid"
-    )
+    name = name_key(F.col("component_info"), inputs.rules).alias("component")
+    return owners.select("component_id", name, F.col("owner_id").alias("person_uid"))
 
 
 def owner_counts(owners: DataFrame, by: str) -> DataFrame:

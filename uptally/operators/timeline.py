@@ -106,13 +106,14 @@ def with_running(
     return finished.drop("_slice", "_lane", *(f"_before_{name}" for name in values))
 
 
-def state_runs(rows: DataFrame, timeline: Timeline, state: str) -> DataFrame:
-    """Collapse each key's consecutive rows of one state into a run.
+def state_runs(rows: DataFrame, timeline: Timeline, state: str, wanted: object) -> DataFrame:
+    """Each key's runs of consecutive rows in which the column `state` has the `wanted` value.
 
     The timeline is ordered by column names, of which the first is the time. A run has the keys,
-    `state`, the order columns of its first row, `until` (the time at which the next run starts,
-    null for the last), `n_rows`, and `is_first` for the key's first run.
+    the order columns of its first row, `until` (the time of the row that ends it, or null),
+    `n_rows`, and `is_first` if no row of the key comes before it.
     """
+    is_wanted = F.col(state) == wanted
     time, inside, across = timeline.order[0], timeline.within_slice(), timeline.across_slices()
 
     starts = (
@@ -127,12 +128,15 @@ def state_runs(rows: DataFrame, timeline: Timeline, state: str) -> DataFrame:
         .where("NOT _repeats")
     )
     next_row = F.coalesce(F.lead("_row").over(inside), F.col("_rows") + 1)
-    pieces = starts.withColumns(
-        {"until": F.lead(time).over(inside), "n_rows": next_row - F.col("_row")}
-    ).withColumn("_lane", _lane((F.col("_row") == 1) | F.col("until").isNull()))
+    leads_slice = F.col("_row") == 1
+    is_edge = leads_slice | F.isnull("until")
+    pieces = (
+        starts.withColumns({"until": F.lead(time).over(inside), "n_rows": next_row - F.col("_row")})
+        .where(is_wanted | is_edge)
+        .withColumn("_lane", _lane(is_edge))
+    )
 
     # A slice's first piece continues the last piece of the slice before if their states agree.
-    leads_slice = F.col("_row") == 1
     state_before = F.lag(state).over(across)
     linked = pieces.withColumns(
         {
@@ -140,10 +144,11 @@ def state_runs(rows: DataFrame, timeline: Timeline, state: str) -> DataFrame:
             "is_first": leads_slice & state_before.isNull(),
             "until": F.coalesce("until", F.lead(time).over(across)),
         }
-    ).withColumn("_run", F.count_if(~F.col("_continues")).over(_up_to_here(across)))
-
+    )
     return (
-        linked.groupBy(*timeline.keys, "_lane", "_run", state)
+        linked.where(is_wanted)
+        .withColumn("_run", F.count_if(~F.col("_continues")).over(_up_to_here(across)))
+        .groupBy(*timeline.keys, "_lane", "_run")
         .agg(
             *(F.min_by(name, "_slice").alias(name) for name in timeline.order if name != state),
             F.max_by("until", "_slice").alias("until"),

@@ -88,7 +88,7 @@ def tariff_gaps(inputs: Inputs) -> DataFrame:
     )
     gaps = tariffs.with_priority_factor(counts, inputs).where("factor IS NULL")
     weighted_schemes = F.col("sla_type").isin(rules.penalty_sla_type, rules.piece_rate_sla_type)
-    paid = inputs["sla_owner"].where(weighted_schemes).select("component_id")
+    paid = inputs["sla_owner"].where(weighted_schemes).select("component_id").distinct()
     return flag_matches(gaps, paid, "affects_pay").select(*counts.columns, "affects_pay")
 
 
@@ -126,7 +126,9 @@ def _owner_problems(inputs: Inputs) -> DataFrame:
     return _findings(inputs, "sla_owner", rows, problems)
 
 
-def _findings(inputs: Inputs, table: str, rows: DataFrame, problems: dict[str, Column]) -> DataFrame:
+def _findings(
+    inputs: Inputs, table: str, rows: DataFrame, problems: dict[str, Column]
+) -> DataFrame:
     """One row per problem that a row has. Tests may use `component`, its component's real name."""
     unknown = F.isnotnull("component_id") & F.isnull("component")
     tests = {**problems, "unknown_component": unknown}

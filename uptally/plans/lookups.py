@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptally.functions.text import name_matches
-from uptally.functions.times import backfill_horizon, format_ymd, month_of
+from uptally.functions.text import name_key, name_matches
+from uptally.functions.times import backfill_horizon, format_ymd, month_bounds
 from uptally.operators import issues, tariffs
 from uptally.operators.joins import skew_join
 from uptally.sources.inputs import Inputs
@@ -37,13 +37,13 @@ def group_members(inputs: Inputs, group: str) -> DataFrame:
 
 def default_period(inputs: Inputs) -> DataFrame:
     """For every day on which the tracker was used: the default period and the backfill horizon."""
-    return with_default_period(inputs["changegroup"].selectExpr("date(created) AS as_of").distinct())
+    days = inputs["changegroup"].selectExpr("date(created) AS as_of").distinct()
+    return with_default_period(days)
 
 
 def with_default_period(rows: DataFrame, as_of: str = "as_of") -> DataFrame:
     """Add the month before a date column (`def_ddate` to `def_ddatee`) and its `horizon`."""
-    this_month = month_of(as_of)
-    last_month = F.add_months(this_month, -1)
+    last_month, this_month = month_bounds(F.add_months(as_of, -1))
     return rows.withColumns(
         {
             "def_ddate": last_month,
@@ -57,7 +57,8 @@ def with_default_period(rows: DataFrame, as_of: str = "as_of") -> DataFrame:
 def component_tariffs(inputs: Inputs) -> DataFrame:
     """One sheet per component: its amounts, and the owner counts that divide them."""
     rules = inputs.rules
-    sheet = tariffs.with_amounts(issues.components(inputs), inputs, *rules.amount_codes)
+    named = issues.components(inputs).withColumn("component", name_key(F.col("component"), rules))
+    sheet = tariffs.with_amounts(named, inputs, *rules.amount_codes)
     divisors = {
         "penalty_owners": (rules.penalty_sla_type, "component"),
         "fixed_owners": (rules.fixed_sla_type, "component_id"),
@@ -74,11 +75,11 @@ def component_pattern_match(inputs: Inputs, patterns: Sequence[str]) -> DataFram
 
     In a pattern, '%' stands for any text and '_' for one character.
     """
-    patterns = list(dict.fromkeys(patterns))
-    owners = tariffs.scheme_owners(inputs, inputs.rules.fixed_sla_type)
+    rules = inputs.rules
+    owners = tariffs.scheme_owners(inputs, rules.fixed_sla_type)
     matches = [
-        F.struct(F.lit(pattern), F.count_if(name_matches(F.col("component"), pattern)))
-        for pattern in patterns
+        F.struct(F.lit(pattern), F.count_if(name_matches(F.col("component"), pattern, rules)))
+        for pattern in dict.fromkeys(patterns)
     ]
     per_pattern = F.array(*matches).cast("array<struct<pattern: string, matched_rows: bigint>>")
     return (

@@ -11,6 +11,7 @@ from uptally.operators import alerts, tariffs
 from uptally.operators.alerts import NEW_MONITOR, OLD_MONITOR, SLICE_SECONDS
 from uptally.operators.joins import flag_matches, skew_join
 from uptally.sources.inputs import Inputs
+from uptally.sources.workspace import materialize
 
 # A count this close to its threshold is on it, not over it.
 ANOMALY_TOLERANCE = 1e-6
@@ -120,10 +121,18 @@ def monitor_cutover_compare(inputs: Inputs, tolerance_seconds: int = 60) -> Data
 
 
 def renamed_check_audit(inputs: Inputs) -> DataFrame:
-    """Triggers that alert under several names. Outages under a `missed` name cost no bonus."""
+    """Triggers that alert under several names. Outages under a `missed` name cost no bonus.
+
+    The few renamed triggers are found first, so that only their alerts are shuffled for counting.
+    """
+    named = alerts.classify(inputs["alerts"]).where(alerts.names_a_check())
+    renamed = (
+        named.groupBy("triggerid")
+        .agg(F.count_distinct("check_name").alias("names"))
+        .where("names > 1")
+    )
     names = (
-        alerts.classify(inputs["alerts"])
-        .where(alerts.names_a_check())
+        skew_join(named, materialize(renamed, "renamed-triggers"), "triggerid", "left_semi")
         .groupBy("triggerid", "check_name")
         .agg(
             F.min("clock").alias("first_clock"),
@@ -131,13 +140,10 @@ def renamed_check_audit(inputs: Inputs) -> DataFrame:
             F.count_distinct("monitor", "alertid").alias("deliveries"),
         )
     )
-    flagged = flag_matches(names, tariffs.services(inputs).select("check_name"), "is_service")
-    renamed = (
-        flagged.groupBy("triggerid")
-        .agg(F.count("*").alias("names"), F.max("is_service").alias("is_paid"))
-        .where("names > 1")
-    )
-    return skew_join(flagged, renamed, "triggerid").selectExpr(
+    services = tariffs.services(inputs).select("check_name")
+    flagged = materialize(flag_matches(names, services, "is_service"), "trigger-names")
+    paid_triggers = flagged.where("is_service").select("triggerid").distinct()
+    return flag_matches(flagged, paid_triggers, "is_paid").selectExpr(
         *names.columns, "is_service", "is_paid AND NOT is_service AS missed"
     )
 

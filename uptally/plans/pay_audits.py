@@ -121,18 +121,19 @@ def assignee_at_close(inputs: Inputs) -> DataFrame:
     """Who held each issue when it was closed; deadline pay goes to today's assignee instead."""
     closing = history.step_edits(inputs).where("closes > 0")
     closes = closing.selectExpr("issue_id", "changed_at AS closed").distinct()
-    assigned = skew_join(closes, issues.all_issues(inputs).select("issue_id", "assignee"), "issue_id")
-    return with_holder(assigned, inputs, "closed").selectExpr(
+    assignees = issues.all_issues(inputs).select("issue_id", "assignee")
+    return with_holder(skew_join(closes, assignees, "issue_id"), inputs, "closed").selectExpr(
         "issue_id", "closed", "holder", "assignee", "NOT holder <=> assignee AS reassigned"
     )
 
 
 def misdirected_deadline_pay(inputs: Inputs, months: Months) -> DataFrame:
-    """The rewards and fines that went to an assignee for closes made while another held the issue."""
+    """The rewards and fines that assignees got for closes made while another held the issue."""
     closes = deadlines.priced_closes(inputs, months)
-    held = with_holder(closes.select("issue_id", "closed", "assignee", "issue_price"), inputs, "closed")
+    priced = closes.select("issue_id", "closed", "assignee", "issue_price")
     return (
-        held.where("NOT holder <=> assignee")
+        with_holder(priced, inputs, "closed")
+        .where("NOT holder <=> assignee")
         .groupBy("assignee", "holder", month_of("closed").alias("period_start"))
         .agg(F.count("*").alias("closes"), pay.or_zero(F.sum("issue_price")).alias("pay"))
     )

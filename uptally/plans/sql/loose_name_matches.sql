@@ -1,5 +1,6 @@
 WITH typed AS (
-    SELECT 'person' AS kind, stringvalue AS given_name FROM customfieldvalue WHERE customfield = 10510
+    SELECT 'person' AS kind, stringvalue AS given_name
+    FROM customfieldvalue WHERE customfield = 10510
     UNION ALL
     SELECT 'component', component_info FROM sla_owner
 ), known AS (

@@ -16,5 +16,6 @@ WITH filled AS (
 )
 SELECT
     id AS component_id, b::DATE AS period_start, downtime, 1 - d3 / (43200 * n3) AS q_3m,
-    1 - d12 / (43200 * n12) AS q_12m, rank() OVER (PARTITION BY project, b ORDER BY d3) AS project_rank
+    1 - d12 / (43200 * n12) AS q_12m,
+    rank() OVER (PARTITION BY project, b ORDER BY d3) AS project_rank
 FROM summed

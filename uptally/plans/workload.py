@@ -138,8 +138,9 @@ def status_dwell_times(inputs: Inputs) -> DataFrame:
 
 def reopen_rates(inputs: Inputs, within_hours: int = 168) -> DataFrame:
     """How often each assignee's closes are undone soon after: a check on closing early for pay."""
-    closed_stretches = history.status_runs(history.step_edits(inputs)).where(
-        "is_close AND NOT is_first"
+    # A history that begins with a close has closed nothing yet.
+    closed_stretches = history.status_runs(history.step_edits(inputs), closed=True).where(
+        "NOT is_first"
     )
     soon = F.col("until") <= F.col("changed_at") + _interval(timedelta(hours=within_hours))
     per_issue = closed_stretches.groupBy("issue_id").agg(

@@ -32,7 +32,7 @@ def status_steps(inputs: Inputs) -> DataFrame:
     instants = _of_existing_issues(history.step_instants(history.step_edits(inputs)), inputs)
     so_far = {"numb": F.col("opens") + F.col("closes")}
     numbered = with_running(instants, history.issue_timeline(), totals=so_far)
-    steps = repeat_rows(history.judged_steps(numbered, inputs.rules), "steps")
+    steps = repeat_rows(history.steps_by_state(numbered, inputs.rules), "steps")
     return steps.selectExpr("issue_id", "changed_at AS ddate", "state", "numb", "kept")
 
 
@@ -46,7 +46,7 @@ def counted_steps(inputs: Inputs, months: Months) -> DataFrame:
     minutes = materialize(minutes_in_work(_issue_ids(inputs), edits, months), "issue-minutes")
     issue_month = ["issue_id", "period_start"]
 
-    kept = history.judged_steps(history.step_instants(edits), rules).where("kept")
+    kept = history.steps_by_state(history.step_instants(edits), rules).where("kept")
     logged = skew_join(
         periods_containing(kept, months, F.col("changed_at")),
         minutes.select(*issue_month),
@@ -68,13 +68,17 @@ def counted_steps(inputs: Inputs, months: Months) -> DataFrame:
 
 def issue_lifecycle(inputs: Inputs) -> DataFrame:
     """Each issue's first open and first and last close, which decide the periods it counts in."""
+    opened, closed = history.step_time("opens"), history.step_time("closes")
     bounds = (
         history.step_edits(inputs)
         .groupBy("issue_id")
         .agg(
             F.sum("opens").alias("opens"),
             F.sum("closes").alias("closes"),
-            *history.lifecycle_columns(),
+            F.min(opened).alias("first_open"),
+            F.max(opened).alias("last_open"),
+            F.min(closed).alias("first_close"),
+            F.max(closed).alias("last_close"),
         )
     )
     shape = (

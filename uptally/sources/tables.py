@@ -16,15 +16,14 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from uptally.operators.joins import flag_matches, skew_join
 from uptally.sources.files import Folder
 
 # This many appends to a partition are rewritten as one, and this many of those again.
@@ -42,7 +41,11 @@ class Version:
 
 
 class Table:
-    """A table of rows, optionally partitioned. `schema` lets it be read before its first write."""
+    """A table of rows, optionally partitioned.
+
+    `schema` lets it be read before its first write. `on_rewrite` may thin out the rows of several
+    appends when they are rewritten as one.
+    """
 
     def __init__(
         self,
@@ -50,10 +53,12 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         schema: str | None = None,
+        on_rewrite: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.spark = spark
         self.partition_by = list(partition_by)
         self._declared = StructType.fromDDL(schema) if schema else None
+        self._on_rewrite = on_rewrite
         self._root = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -156,13 +161,10 @@ class Table:
         counts = Counter(map(_partition, alike))
         crowded = [folder for folder in alike if counts[_partition(folder)] >= APPENDS_PER_REWRITE]
         if crowded:
-            rows = self._compacted(self._scan(crowded, self._schema(base)))
+            rows = self._on_rewrite(self._scan(crowded, self._schema(base)))
             folders = sorted(set(base.folders) - set(crowded)) + self._write(rows, rewrites + 1)
             self._compact(self._commit(base, rows.schema, folders), rewrites + 1)
 
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        return rows
-
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             columns = (F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
@@ -181,57 +183,6 @@ class Table:
         return known
 
 
-class KeyedTable(Table):
-    """A table with one row per key, changed by appending, so a merge costs only its own rows.
-
-    Reading keeps the row of each key that is greatest in `newest_by`, and among equals the one
-    merged last. Key columns hold no nulls, and partition columns must follow from the key.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        partition_by: Sequence[str] = (),
-        newest_by: Sequence[str] = (),
-    ) -> None:
-        super().__init__(spark, path, partition_by, f"{schema}, _version bigint, _deleted boolean")
-        self.key = list(key)
-        self.newest_by = [*newest_by, "_version"]
-
-    def read(self, version: int | None = None) -> DataFrame:
-        return self._current(super().read(version))
-
-    def where(self, condition: Column) -> DataFrame:
-        """The rows that meet a condition. Only keys that have ever met it are resolved."""
-        stored = super().read()
-        keys = stored.where(condition).select(*self.key)
-        return self._current(skew_join(stored, keys, self.key, "left_semi")).where(condition)
-
-    def merge(
-        self, rows: DataFrame, delete: Column | None = None, note: Mapping[str, Any] | None = None
-    ) -> None:
-        """Insert or update `rows`, one per key; a row that meets `delete` removes its key."""
-        number = F.lit(self._latest_number() + 1).cast("long")
-        rows = rows.withColumns({"_version": number, "_deleted": F.lit(False)})
-        if delete is not None:
-            known = flag_matches(rows, super().read().select(*self.key), "_known")
-            marked = known.withColumn("_deleted", F.coalesce(delete, F.lit(False)))
-            rows = marked.where("_known OR NOT _deleted")
-        self.append(rows, note)
-
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        key = dict.fromkeys(self.key + self.partition_by)
-        newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, self.newest_by))
-        aged = rows.withColumn("_age", F.row_number().over(newest_first))
-        return aged.where("_age = 1").drop("_age")
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return self._compacted(rows).where("NOT _deleted").drop("_version", "_deleted")
-
-
 def _version_file(number: int) -> str:
     return f"versions/{number:08d}.json"
 

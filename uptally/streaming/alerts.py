@@ -8,16 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from uptally.functions.times import bucket, clock_month, clock_time
 from uptally.operators import alerts, ledger, outages, tariffs
+from uptally.operators.alerts import EVENT
 from uptally.operators.calendars import each_month
 from uptally.operators.joins import skew_join
 from uptally.periods import Months
 from uptally.session import together
 from uptally.sources.inputs import Inputs
+from uptally.sources.keyed import KeyedTable
 from uptally.sources.schemas import SCHEMAS
-from uptally.sources.tables import KeyedTable, Table
+from uptally.sources.tables import Table
 from uptally.streaming.job import StreamJob, extremes, touched_part
 
-EVENT = ["check_name", "kind", "clock"]
 EVENT_SCHEMA = "check_name string, kind string, clock bigint"
 
 
@@ -54,7 +55,8 @@ class AlertEvents(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         known = self.events.between(*extremes(batch, "clock"))
         events = batch.where(alerts.names_a_check()).select(*EVENT).distinct()
-        unseen = events.join(known, EVENT, "left_anti").withColumn("event_time", clock_time("clock"))
+        timed = events.withColumn("event_time", clock_time("clock"))
+        unseen = timed.join(known, EVENT, "left_anti")
         together(
             self.spark,
             lambda: self.events.add(unseen, batch_id),
@@ -188,19 +190,19 @@ class OverdueProblems(EventJob):
         first, last = new.agg(F.min("clock"), F.max("clock")).first()
         if first is None:
             return
-        judged_until = self.escalations.version().note.get("judged_until", first)
-        now = max(judged_until, last)
+        checked_until = self.escalations.changes.version().note.get("checked_until", first)
+        now = max(checked_until, last)
 
-        # Problems are judged if they have only just fallen due, or were due after their check's
-        # news begin.
-        recent = self.log.between(F.lit(min(first, judged_until) - self.allowed_seconds))
+        # A problem is looked at if it has only now fallen due, or was due after its check's news
+        # begin.
+        recent = self.log.between(F.lit(min(first, checked_until) - self.allowed_seconds))
         open_to_change = skew_join(recent, _reach(new, "check_name"), "check_name", "left").where(
-            F.col("clock") + self.allowed_seconds >= F.least("since", F.lit(judged_until))
+            F.col("clock") + self.allowed_seconds >= F.least("since", F.lit(checked_until))
         )
         due = F.col("start_clock") + self.allowed_seconds
         problems = outages.pair_with_next_recovery(open_to_change).withColumn("due_clock", due)
         self.escalations.merge(
-            problems.where(due < now), delete=F.col("end_clock") <= due, note={"judged_until": now}
+            problems.where(due < now), delete=F.col("end_clock") <= due, note={"checked_until": now}
         )
 
     def result(self) -> DataFrame:
@@ -227,7 +229,7 @@ class UptimeLedger(StreamJob):
         )
 
     def start(self, **trigger: object) -> StreamingQuery:
-        if not self.ledger.exists():
+        if not self.ledger.changes.exists():
             grid = each_month(tariffs.services(self.inputs), self.months)
             unmeasured = grid.withColumn("down_seconds", F.lit(None).cast("long"))
             self.ledger.merge(ledger.uptime_entries(unmeasured, self.inputs.rules))

@@ -13,7 +13,8 @@ from uptally.operators.joins import flag_matches, skew_join
 from uptally.periods import Months
 from uptally.session import together
 from uptally.sources.inputs import Inputs
-from uptally.sources.tables import KeyedTable, Table
+from uptally.sources.keyed import KeyedTable
+from uptally.sources.tables import Table
 from uptally.streaming.job import StreamJob, extremes, touched_part
 
 STEPS_SCHEMA = (
@@ -77,7 +78,7 @@ class EditJob(StreamJob):
         return self.inputs.stream("changegroup").select("id", "issueid", "created")
 
     def inputs_of(self, batch: DataFrame) -> Inputs:
-        """The inputs with the batch as their change log. Items outside its id range are not read."""
+        """The inputs with the batch as their change log. Items beyond its ids are not read."""
         items = self.inputs["changeitem"].where(F.col("groupid").between(*extremes(batch, "id")))
         return self.inputs.with_tables(changegroup=batch, changeitem=items)
 
@@ -136,7 +137,8 @@ class DeadlinePay(EditJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         closes = deadlines.priced_closes(self.inputs_of(batch))
-        new = self.closes.append_once(closes.withColumn("period_start", month_of("closed")), batch_id)
+        dated = closes.withColumn("period_start", month_of("closed"))
+        new = self.closes.append_once(dated, batch_id)
         # An edit that was saved twice may arrive in two batches, and is still one close.
         touched = touched_part(self.closes.read(), new, "period_start", "assignee").distinct()
         self.totals.merge(deadlines.deadline_totals(touched))
@@ -181,9 +183,11 @@ class PenaltyRefresh(EditJob):
 
     def _refresh(self, new_steps: DataFrame) -> None:
         ids = new_steps.select("issue_id").distinct()
-        affected = self.inputs["issues"].join(ids.toDF("id"), "id", "left_semi")
+        affected = self.inputs.with_tables(
+            issues=self.inputs["issues"].join(ids.toDF("id"), "id", "left_semi")
+        )
         steps = touched_part(self.steps.read(), new_steps, "issue_id")
-        minutes = ledger.penalty_minutes(self.inputs.with_tables(issues=affected), self.months, steps)
+        minutes = ledger.penalty_minutes(affected, self.months, steps)
         paid = ledger.penalty_components(self.inputs)
         fresh = ledger.penalty_deductions(self.inputs, minutes, paid).persist()
         try:
