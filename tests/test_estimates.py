@@ -9,28 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql
 from uptally import Inputs, Months
-from uptally.definitions import compose, definition
+from uptally.definitions import definition
 from uptally.jobs.activity import summarize_activity
 from uptally.plans import pay_audits, presets
 
-REPAIR_MINUTES = """
-SELECT priority, date_trunc('month', closed)::DATE, list(span_minutes ORDER BY span_minutes)
-FROM work_intervals JOIN issues ON id = issue_id
-WHERE issuetype = 32 AND closed IS NOT NULL
-GROUP BY ALL
-"""
-
-ACTIVITY = """
-SELECT project, grain, CASE WHEN grain != 'total' THEN date_trunc(grain, g.created)::DATE END,
-    count(*), count(DISTINCT issueid), count(DISTINCT author)
-FROM changegroup g JOIN issues i ON i.id = issueid, unnest(['month', 'year', 'total']) AS t(grain)
-GROUP BY ALL
-"""
-
 
 def test_repair_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     folder = data_dir / "sf0.1"
-    exact = {row[:2]: row[2] for row in run_sql(folder, compose(REPAIR_MINUTES))[1]}
+    exact = {row[:2]: row[2] for row in run_sql(folder, definition("sorted_repair_minutes"))[1]}
     rows = presets.approx_repair_percentiles(spark, str(folder)).collect()
     assert {row[:2]: row.spans for row in rows} == {key: len(all_) for key, all_ in exact.items()}
     for row in rows:
@@ -42,7 +28,7 @@ def test_repair_percentiles_are_within_half_a_percent_of_their_rank(spark, data_
 
 
 def assert_activity_is_close(estimates, folder) -> None:
-    exact = {row[:3]: row[3:] for row in run_sql(folder, ACTIVITY)[1]}
+    exact = {row[:3]: row[3:] for row in run_sql(folder, definition("exact_activity"))[1]}
     found = {row[:3]: row[3:] for row in estimates.collect()}
     assert found.keys() == exact.keys()
     for key, (edits, *distinct) in exact.items():

@@ -11,11 +11,11 @@ from tests.building import Site, at, clock
 from tests.comparing import assert_matches_sql, assert_same_rows
 from uptally import Inputs, Months
 from uptally.definitions import definition
-from uptally.jobs import downtime, issue_files, issue_state, loads, publish
+from uptally.jobs import downtime, issue_files, issue_state, loads, publish, steps
 from uptally.jobs.alert_feeds import MonitorFeed, alerts_load
 from uptally.jobs.resume import ResumableBackfill
 from uptally.operators.keys import RepeatedKeysError
-from uptally.plans import availability, ledgers, worktime
+from uptally.plans import availability, ledgers, reports, worktime
 from uptally.plans.presets import AS_OF, PAY_MONTHS
 from uptally.sources.delimited import write_delimited
 from uptally.sources.schemas import SchemaError
@@ -33,6 +33,18 @@ def test_loaded_tables_serve_the_reports_and_a_rerun_doubles_nothing(spark, awkw
     assert_same_rows(worktime.issue_lifecycle(loaded), worktime.issue_lifecycle(awkward))
 
 
+@pytest.mark.parametrize("component", [None, "100%"])
+def test_stored_steps_stand_in_for_the_change_log(spark, awkward, tmp_path, component):
+    steps.store_steps(awkward, str(tmp_path))
+    without_log = awkward.with_tables(changeitem=awkward["changeitem"].limit(0))
+    prepared = without_log.with_steps(steps.stored_steps(spark, str(tmp_path)))
+    expected = reports.time_in_work_report(awkward, "2013-10-01", "2013-11-01", component).collect()
+    assert expected
+    assert_same_rows(
+        reports.time_in_work_report(prepared, "2013-10-01", "2013-11-01", component), expected
+    )
+
+
 def test_a_load_writes_nothing_if_a_column_is_missing(make_inputs, tmp_path):
     inputs = make_inputs(Site())
     inputs.spark.range(1).toPandas().to_parquet(inputs.source.path("userbase"))

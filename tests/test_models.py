@@ -7,29 +7,11 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.building import Site, at, clock
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from uptally import Months
-from uptally.definitions import compose
+from uptally.definitions import definition
 from uptally.models import forecast, presets, priority, themes, tiers
 
-LATE_CLOSES = """
-SELECT id, first_close::DATE > duedate::DATE
-FROM issues JOIN issue_lifecycle ON issue_id = id
-WHERE issuetype IN (32, 38) AND first_close - duedate IS NOT NULL AND created >= '2014-01-01'
-"""
-
-REPAIR_MINUTES = """
-SELECT id, date_diff('minute', created, first_close)
-FROM issues JOIN issue_lifecycle ON issue_id = id
-WHERE issuetype = 32 AND first_close >= created AND created >= '2014-01-01'
-"""
-
-QUARTER_PROBLEMS = """
-SELECT check_name, count(*) FILTER (event_time >= '2014-04-01' AND event_time < '2014-07-01')
-FROM alert_events WHERE kind = 'PROBLEM'
-GROUP BY check_name HAVING min(event_time) < '2014-04-01'
-"""
-
 
 @pytest.fixture
 def sample(data_dir) -> str:
@@ -50,9 +32,9 @@ def test_late_issues_are_ranked_above_punctual_ones(spark, sample):
 
 
 def test_every_odd_issue_gets_a_chance_of_being_late(spark, awkward_dir):
-    rows = presets.deadline_miss_model(spark, str(awkward_dir)).collect()
-    assert_same_rows([row[:2] for row in rows], run_sql(awkward_dir, compose(LATE_CLOSES))[1])
-    assert rows and all(0 <= row.p_late <= 1 for row in rows)
+    scored = presets.deadline_miss_model(spark, str(awkward_dir))
+    assert_matches_sql(scored.drop("p_late"), awkward_dir, definition("late_closes"))
+    assert {0 <= row.p_late <= 1 for row in scored.collect()} == {True}
 
 
 def test_repair_times_beat_a_constant(spark, sample):
@@ -61,9 +43,9 @@ def test_repair_times_beat_a_constant(spark, sample):
 
 
 def test_every_odd_incident_gets_a_repair_time(spark, awkward_dir):
-    rows = presets.repair_time_model(spark, str(awkward_dir)).collect()
-    assert_same_rows([row[:2] for row in rows], run_sql(awkward_dir, compose(REPAIR_MINUTES))[1])
-    assert rows and all(0 <= row.predicted_minutes < float("inf") for row in rows)
+    scored = presets.repair_time_model(spark, str(awkward_dir))
+    assert_matches_sql(scored.drop("predicted_minutes"), awkward_dir, definition("repair_minutes"))
+    assert {0 <= row.predicted_minutes < float("inf") for row in scored.collect()} == {True}
 
 
 def test_suggested_priorities_beat_the_commonest(spark, sample):
@@ -87,8 +69,7 @@ def test_priorities_follow_the_words_in_any_case_and_alphabet(make_inputs, tmp_p
 
 def test_the_forecast_beats_a_constant(spark, sample):
     scored = presets.problem_forecast(spark, sample)
-    _, actual = run_sql(sample, compose(QUARTER_PROBLEMS))
-    assert_same_rows(scored.drop("predicted_problems"), actual)
+    assert_matches_sql(scored.drop("predicted_problems"), sample, definition("quarter_problems"))
     scored = scored.toPandas()
     assert error_ratio(scored.actual_problems, scored.predicted_problems) < 0.8
 

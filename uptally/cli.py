@@ -22,6 +22,7 @@ from uptally.jobs import (
     loads,
     publish,
     resume,
+    steps,
 )
 from uptally.models import deadline_miss, forecast, priority, repair_time, themes, tiers
 from uptally.periods import Months, Period, as_date
@@ -80,6 +81,7 @@ _FUNCTIONS = (
     issue_files.ingest_issues,
     issue_state.merge_issue_state,
     activity.summarize_activity,
+    steps.store_steps,
     worktime.issue_month_minutes,
     worktime.status_steps,
     worktime.counted_steps,
@@ -170,8 +172,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     available = {**vars(options), "spark": spark}
     if "source" in available:
-        rules = Rules.from_toml(options.rules) if options.rules else Rules()
-        available["inputs"] = Inputs(spark, _source(options.source), rules)
+        available["inputs"] = _inputs(spark, options)
     parameters = inspect.signature(command).parameters
     result = command(**{name: available[name] for name in parameters if name in available})
 
@@ -203,6 +204,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         kinds = "a folder of Parquet tables, loaded:FOLDER or catalog:DATABASE"
         parser.add_argument("--source", required=True, help=kinds)
         parser.add_argument("--rules", help="a TOML file that overrides codes and amounts")
+        parser.add_argument("--steps", help="the target of store_steps, to spare the largest join")
         return
     kind = _OPTION_KINDS.get(parameter.annotation.removesuffix(" | None"))
     if kind is not None:
@@ -211,6 +213,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, default=default, required=default is parameter.empty, **kind)
 
 
+def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
+    rules = Rules.from_toml(options.rules) if options.rules else Rules()
+    inputs = Inputs(spark, _source(options.source), rules)
+    return inputs.with_steps(steps.stored_steps(spark, options.steps)) if options.steps else inputs
+
+
 def _source(text: str) -> Source:
     kind, _, place = text.partition(":")
     if kind == "loaded":

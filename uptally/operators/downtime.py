@@ -28,15 +28,10 @@ PRICE_DETAILS = ["issuetype", "issue_type"]
 
 
 def issue_minutes(
-    inputs: Inputs,
-    chosen: Column,
-    periods: Iterable[Period],
-    details: Sequence[str] = (),
-    edits: DataFrame | None = None,
+    inputs: Inputs, chosen: Column, periods: Iterable[Period], details: Sequence[str] = ()
 ) -> DataFrame:
-    """`minutes_in_work` for `chosen_issues`. `edits` stands in for the change log's steps."""
-    edits = step_edits(inputs) if edits is None else edits
-    return minutes_in_work(chosen_issues(inputs, chosen, details), edits, periods)
+    """`minutes_in_work` for `chosen_issues`."""
+    return minutes_in_work(chosen_issues(inputs, chosen, details), step_edits(inputs), periods)
 
 
 def chosen_issues(inputs: Inputs, chosen: Column, details: Sequence[str] = ()) -> DataFrame:

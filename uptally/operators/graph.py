@@ -31,7 +31,7 @@ def clusters(
     sizes = present.groupBy(*meeting).agg(F.count("*").alias("size")).where("size > 1")
     shared = materialize(skew_join(present, sizes, meeting), "meetings")
     is_large = F.col("size") > small_meeting
-    encounters = _encounters(shared.where(~is_large)).where("node != other")
+    encounters = _encounters(shared.where(~is_large), F.col("node") < F.col("other"))
 
     if shared.where(is_large).isEmpty():
         links = _single_links(_count_occasions(encounters), min_occasions)
@@ -65,11 +65,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges.withColumnRenamed("other", "cluster_id")
 
 
-def _encounters(attendance: DataFrame) -> DataFrame:
-    """The distinct `node`, `other` and `occasion` of meetings, in both directions."""
+def _encounters(attendance: DataFrame, wanted: Column) -> DataFrame:
+    """The distinct `node`, `other` and `occasion` of the wanted pairs that meet."""
     own = attendance.select("node", "occasion", "place")
     met = skew_join(own, own.withColumnRenamed("node", "other"), ["occasion", "place"])
-    return met.select("node", "other", "occasion").distinct()
+    return met.where(wanted).select("node", "other", "occasion").distinct()
 
 
 def _count_occasions(encounters: DataFrame) -> DataFrame:
@@ -78,9 +78,9 @@ def _count_occasions(encounters: DataFrame) -> DataFrame:
 
 
 def _single_links(pairs: DataFrame, min_occasions: int) -> DataFrame:
-    """Edges `node` to `other`, each standing for one of the node's `partners`."""
+    """Edges both ways between linked nodes, each standing for one of its node's `partners`."""
     linked = pairs.where(F.col("occasions") >= min_occasions)
-    return linked.selectExpr("node", "other", "1L AS partners")
+    return _both_ways(linked).selectExpr("node", "other", "1L AS partners")
 
 
 def _links_with_cohorts(encounters: DataFrame, large: DataFrame, min_occasions: int) -> DataFrame:
@@ -88,7 +88,7 @@ def _links_with_cohorts(encounters: DataFrame, large: DataFrame, min_occasions:
     cohorts = _cohorts(large)
     leaders = cohorts.where("node = cohort").select("node")
     cohort_pair = ["cohort", "other_cohort"]
-    together = _encounters(skew_join(large, leaders, "node", "left_semi"))
+    together = _encounters(skew_join(large, leaders, "node", "left_semi"), F.lit(True))
     together = materialize(together.toDF(*cohort_pair, "occasion"), "cohort-encounters")
     cohort_occasions = _count_occasions(together)
 

@@ -24,8 +24,11 @@ def issue_timeline(*tie_breaks: Column | str, time: str = "changed_at") -> Timel
 
 def with_edit(items: DataFrame, changegroup: DataFrame) -> DataFrame:
     """Add the `issue_id` and time (`changed_at`) of each item's edit; drop items without one."""
-    edits = changegroup.selectExpr("id AS groupid", "issueid AS issue_id", "created AS changed_at")
-    return skew_join(items, edits, "groupid")
+    return skew_join(items, _edit_headers(changegroup), "groupid")
+
+
+def _edit_headers(changegroup: DataFrame) -> DataFrame:
+    return changegroup.selectExpr("id AS groupid", "issueid AS issue_id", "created AS changed_at")
 
 
 def field_items(inputs: Inputs, *fields: str) -> DataFrame:
@@ -35,6 +38,8 @@ def field_items(inputs: Inputs, *fields: str) -> DataFrame:
 
 def step_edits(inputs: Inputs) -> DataFrame:
     """One row per edit with steps: `groupid`, `issue_id`, `changed_at`, `opens` and `closes`."""
+    if inputs.steps is not None:
+        return inputs.steps
     opened, closed = str(inputs.rules.open_status), str(inputs.rules.closed_status)
     value = F.col("newvalue")
     counts = (
@@ -47,10 +52,7 @@ def step_edits(inputs: Inputs) -> DataFrame:
         )
     )
     # Both sides have one row per edit, so this join can share the aggregate's shuffle.
-    edits = inputs["changegroup"].selectExpr(
-        "id AS groupid", "issueid AS issue_id", "created AS changed_at"
-    )
-    return counts.join(edits, "groupid")
+    return counts.join(_edit_headers(inputs["changegroup"]), "groupid")
 
 
 def step_instants(edits: DataFrame) -> DataFrame:

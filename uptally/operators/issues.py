@@ -150,7 +150,8 @@ def narrowed_to_component(inputs: Inputs, name: str | None) -> Inputs:
     chosen = components(inputs, name).select("component_id")
     linked = skew_join(component_links(inputs), chosen, "component_id", "left_semi")
     ids = linked.select("issue_id").distinct()
-    return inputs.with_tables(
-        issues=inputs["issues"].join(ids.toDF("id"), "id", "left_semi"),
-        changegroup=skew_join(inputs["changegroup"], ids.toDF("issueid"), "issueid", "left_semi"),
-    )
+    narrowed = inputs.with_tables(issues=inputs["issues"].join(ids.toDF("id"), "id", "left_semi"))
+    if inputs.steps is not None:
+        return narrowed.with_steps(skew_join(inputs.steps, ids, "issue_id", "left_semi"))
+    edits = skew_join(inputs["changegroup"], ids.toDF("issueid"), "issueid", "left_semi")
+    return narrowed.with_tables(changegroup=edits)

@@ -33,10 +33,9 @@ NO_CLOSE = date(1899, 12, 31)
 _WORK_DETAILS = ["pkey", "otv", *downtime.PRICE_DETAILS]
 
 
-def penalty_minutes(inputs: Inputs, months: Months, edits: DataFrame | None = None) -> DataFrame:
+def penalty_minutes(inputs: Inputs, months: Months) -> DataFrame:
     """The `issue_minutes` from which the penalty scheme deducts."""
-    chargeable = issues.is_chargeable(inputs.rules)
-    return downtime.issue_minutes(inputs, chargeable, months, ["pkey"], edits)
+    return downtime.issue_minutes(inputs, issues.is_chargeable(inputs.rules), months, ["pkey"])
 
 
 def piece_rate_minutes(inputs: Inputs, months: Months) -> DataFrame:

@@ -20,6 +20,7 @@ class Inputs:
     source: Source
     rules: Rules = Rules()
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    steps: DataFrame | None = None
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
@@ -49,11 +50,16 @@ class Inputs:
         return self
 
     def with_tables(self, **tables: DataFrame) -> Inputs:
-        """These inputs, with some tables replaced."""
+        """These inputs, with some tables replaced. Another change log voids any given steps."""
         unknown = tables.keys() - SCHEMAS.keys()
         if unknown:
             raise ValueError(f"no such input table: {', '.join(sorted(unknown))}")
-        return replace(self, overrides={**self.overrides, **tables})
+        steps = None if tables.keys() & {"changegroup", "changeitem"} else self.steps
+        return replace(self, overrides={**self.overrides, **tables}, steps=steps)
+
+    def with_steps(self, steps: DataFrame) -> Inputs:
+        """These inputs, with the opens and closes given rather than taken from the change log."""
+        return replace(self, steps=steps)
 
     def with_rules(self, **changes: object) -> Inputs:
         """These inputs, with some rules changed."""

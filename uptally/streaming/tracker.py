@@ -178,7 +178,7 @@ class PenaltyRefresh(EditJob):
         return self.ledger.read()
 
     def _build(self) -> DataFrame:
-        minutes = ledger.penalty_minutes(self.inputs, self.months, self.steps.read())
+        minutes = ledger.penalty_minutes(self.inputs.with_steps(self.steps.read()), self.months)
         return self.ledger.overwrite(ledger.penalty_entries(self.inputs, self.months, minutes))
 
     def _refresh(self, new_steps: DataFrame) -> None:
@@ -187,7 +187,7 @@ class PenaltyRefresh(EditJob):
             issues=self.inputs["issues"].join(ids.toDF("id"), "id", "left_semi")
         )
         steps = touched_part(self.steps.read(), new_steps, "issue_id")
-        minutes = ledger.penalty_minutes(affected, self.months, steps)
+        minutes = ledger.penalty_minutes(affected.with_steps(steps), self.months)
         paid = ledger.penalty_components(self.inputs)
         fresh = ledger.penalty_deductions(self.inputs, minutes, paid).persist()
         try:
