@@ -101,8 +101,8 @@ def brute_force_clusters(attendance: list[tuple], min_occasions: int) -> list[tu
     return rows
 
 
-@pytest.mark.parametrize(("min_occasions", "small_meeting"), [(1, 3), (3, 3), (3, 100)])
-def test_clusters(spark, min_occasions, small_meeting):
+@pytest.mark.parametrize(("min_occasions", "max_paired"), [(1, 4), (3, 4), (3, 1024)])
+def test_clusters(spark, min_occasions, max_paired):
     dice, attendance = Random(min_occasions), []
     for crowd in [range(12), range(8, 20), range(30, 38), range(40, 50), range(60, 62)]:
         for _ in range(7):
@@ -112,7 +112,7 @@ def test_clusters(spark, min_occasions, small_meeting):
     rows = spark.createDataFrame(attendance * 2, "node long, occasion long, place string")
     expected = brute_force_clusters(attendance, min_occasions)
     assert len({row[1] for row in expected}) > 2
-    assert_same_rows(graph.clusters(rows, min_occasions, small_meeting), expected)
+    assert_same_rows(graph.clusters(rows, min_occasions, max_paired), expected)
 
 
 def test_a_storm_is_clustered_without_listing_its_pairs(spark):
@@ -122,6 +122,15 @@ def test_a_storm_is_clustered_without_listing_its_pairs(spark):
     assert_same_rows(found.count(), [(0, nodes, nodes - 1, nodes)])
 
 
+def test_many_small_meetings_do_not_break_up_a_storms_cohort(spark):
+    nodes, team = 60_000, 20
+    members = spark.range(nodes).withColumnRenamed("id", "node")
+    storms = members.selectExpr("node", "explode(array(1, 2)) AS occasion", "-1L AS place")
+    teams = members.selectExpr("node", "3", f"node div {team}")
+    found = graph.clusters(storms.union(teams), min_occasions=3).groupBy("cluster_size", "links")
+    assert_same_rows(found.count(), [(team, team - 1, nodes)])
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = Random(0).sample(range(1000), 1000)
     edges = spark.createDataFrame([*pairwise(chain), (5001, 5000)], "node long, other long")

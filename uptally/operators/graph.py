@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from uptally.operators.joins import skew_join
 from uptally.sources.workspace import materialize
 
-# The members of a meeting larger than this are never paired with each other.
-SMALL_MEETING = 16
+# Members are paired only in meetings smaller than this, and only in as many of those, from the
+# smallest up, as leave the average row no more than so many partners.
+MAX_PAIRED_MEETING = 1024
+PARTNERS_PER_ROW = 32
 
 
 def clusters(
-    attendance: DataFrame, min_occasions: int = 1, small_meeting: int = SMALL_MEETING
+    attendance: DataFrame, min_occasions: int = 1, max_paired: int = MAX_PAIRED_MEETING
 ) -> DataFrame:
     """Link nodes that meet on at least `min_occasions` occasions, and cluster them.
 
@@ -22,18 +24,19 @@ def clusters(
     `cluster_size` and `links`.
 
     One alert storm can bring a third of all nodes together, so links are counted without being
-    listed. Nodes that attend the same large meetings form a cohort, and only cohorts are
-    compared there. In small meetings a row has fewer than `small_meeting` partners. Both parts
-    are exact, and they are added up.
+    listed. Only small meetings are taken apart into encounters. Nodes that attend the same large
+    meetings form a cohort, and there only cohorts are compared. Both parts are exact, and they
+    are added up.
     """
     meeting = ["occasion", "place"]
     present = attendance.select("node", *meeting).distinct()
     sizes = present.groupBy(*meeting).agg(F.count("*").alias("size")).where("size > 1")
     shared = materialize(skew_join(present, sizes, meeting), "meetings")
-    is_large = F.col("size") > small_meeting
+    large_from = _least_large_size(shared, max_paired)
+    is_large = F.lit(False) if large_from is None else F.col("size") >= large_from
     encounters = _encounters(shared.where(~is_large), F.col("node") < F.col("other"))
 
-    if shared.where(is_large).isEmpty():
+    if large_from is None:
         links = _single_links(_count_occasions(encounters), min_occasions)
     else:
         links = _links_with_cohorts(encounters, shared.where(is_large), min_occasions)
@@ -65,6 +68,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges.withColumnRenamed("other", "cluster_id")
 
 
+def _least_large_size(attendance: DataFrame, max_paired: int) -> int | None:
+    """The size from which meetings are too costly to take apart, if any is."""
+    bands = sorted(
+        attendance.groupBy(F.floor(F.log2("size")).alias("band"))
+        .agg(F.min("size").alias("least"), F.count("*").alias("rows"), F.sum("size").alias("cost"))
+        .collect()
+    )
+    budget = PARTNERS_PER_ROW * sum(band.rows for band in bands)
+    for band in bands:
+        budget -= band.cost
+        if budget < 0 or band.least >= max_paired:
+            return band.least
+    return None
+
+
 def _encounters(attendance: DataFrame, wanted: Column) -> DataFrame:
     """The distinct `node`, `other` and `occasion` of the wanted pairs that meet."""
     own = attendance.select("node", "occasion", "place")
