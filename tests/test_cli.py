@@ -8,6 +8,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from uptally import Period, cli
 from uptally.definitions import definition
 from uptally.plans import availability
+from uptally.sources.tables import Table
 
 
 def test_every_command_explains_itself(capsys):
@@ -42,6 +43,19 @@ def test_a_result_is_written_for_a_list_of_periods(spark, awkward, awkward_dir,
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
 
 
+def test_the_ledger_is_published_from_loaded_tables(spark, awkward_dir, tmp_path):
+    loaded = f"--source loaded:{tmp_path}/store --alerts {awkward_dir}"
+    for command in [
+        f"tracker_load --source {awkward_dir} --target {tmp_path}/store",
+        f"sla_config_load --source {awkward_dir} --target {tmp_path}/store",
+        f"store_steps {loaded} --target {tmp_path}/steps",
+        f"publish_ledger {loaded} --steps {tmp_path}/steps --target {tmp_path} --as-of 15.07.2014",
+    ]:
+        cli.main(command.split(), spark)
+    published = Table(spark, str(tmp_path)).read()
+    assert_matches_sql(published, awkward_dir, definition("bonus_ledger_publish"))
+
+
 def test_a_stream_catches_up(spark, awkward_dir, tmp_path):
     places = f"--source {awkward_dir} --target {tmp_path}/job --output {tmp_path}/out"
     cli.main(f"stream_alert_events {places}".split(), spark)

@@ -203,6 +203,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if parameter.name == "inputs":
         kinds = "a folder of Parquet tables, loaded:FOLDER or catalog:DATABASE"
         parser.add_argument("--source", required=True, help=kinds)
+        parser.add_argument("--alerts", help="the source of the alerts, if they lie elsewhere")
         parser.add_argument("--rules", help="a TOML file that overrides codes and amounts")
         parser.add_argument("--steps", help="the target of store_steps, to spare the largest join")
         return
@@ -216,7 +217,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     rules = Rules.from_toml(options.rules) if options.rules else Rules()
     inputs = Inputs(spark, _source(options.source), rules)
-    return inputs.with_steps(steps.stored_steps(spark, options.steps)) if options.steps else inputs
+    if options.alerts:
+        inputs = inputs.with_tables(alerts=_source(options.alerts))
+    if options.steps:
+        inputs = inputs.with_steps(steps.stored_steps(spark, options.steps))
+    return inputs
 
 
 def _source(text: str) -> Source:

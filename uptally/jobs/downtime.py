@@ -20,7 +20,7 @@ def downtime_table(spark: SparkSession, path: str) -> Table:
 
 def changes_table(spark: SparkSession, path: str) -> Table:
     """What each restatement changed, under the `restated_version` of the downtime table."""
-    return Table(spark, f"{path}/changes", ["restated_version"])
+    return Table(spark, f"{path}/changes", ["restated_version"], gather=False)
 
 
 def publish_downtime(inputs: Inputs, target: str, months: Months) -> DataFrame:
@@ -39,15 +39,10 @@ def restate_downtime(inputs: Inputs, target: str, months: Months) -> DataFrame:
     table = downtime_table(inputs.spark, target)
     version = table.version().number
     stored = table.read(version).where(F.col("period_start").isin(*months.starts))
-    values = F.struct(*(name for name in stored.columns if name not in KEY))
-    compared = materialize(
-        stored.select(*KEY, values.alias("old")).join(
-            weighted_downtime(inputs, months).select(*KEY, values.alias("new")), KEY, "full"
-        ),
-        "restatement",
-    )
+    present = weighted_downtime(inputs, months)
+    differences = materialize(_differences(stored, present), "restatement")
 
-    changes = compared.where(
+    changes = differences.where(
         "NOT (old.in_work_minutes <=> new.in_work_minutes AND old.ti <=> new.ti)"
     ).selectExpr(
         *KEY,
@@ -60,9 +55,17 @@ def restate_downtime(inputs: Inputs, target: str, months: Months) -> DataFrame:
     )
     listed = changes_table(inputs.spark, target).replace(changes, [(version,)])
 
-    touched = compared.where("NOT old <=> new").select("period_start").distinct().collect()
+    touched = differences.select("period_start").distinct().collect()
     if touched:
-        in_touched = F.col("period_start").isin(*(month for (month,) in touched))
-        merged = compared.where(in_touched & F.isnotnull("new")).select(*KEY, "new.*")
-        table.replace(merged, touched)
+        in_touched = stored.where(F.col("period_start").isin(*(month for (month,) in touched)))
+        unchanged = in_touched.join(differences, KEY, "left_anti")
+        upserts = differences.where("new IS NOT NULL").select(*KEY, "new.*")
+        table.replace(unchanged.unionByName(upserts), touched)
     return listed.drop("restated_version")
+
+
+def _differences(stored: DataFrame, present: DataFrame) -> DataFrame:
+    """The keys whose rows differ in any column, with the `old` and the `new` values or null."""
+    values = F.struct(*(name for name in stored.columns if name not in KEY))
+    old, new = stored.select(*KEY, values.alias("old")), present.select(*KEY, values.alias("new"))
+    return old.join(new, KEY, "full").where("NOT old <=> new")

@@ -43,4 +43,5 @@ def ingest_issues(spark: SparkSession, files: str, target: str) -> DataFrame:
             "raw": F.struct(*text.columns),
         }
     ).withColumn("raw", F.when(F.col("rejected"), F.col("raw")))
-    return Table(spark, target, ["rejected"]).overwrite(marked.drop("malformed")).drop("raw")
+    table = Table(spark, target, ["rejected"], gather=False)
+    return table.overwrite(marked.drop("malformed")).drop("raw")

@@ -22,7 +22,10 @@ LOADED = "loaded"
 
 @dataclass(frozen=True)
 class LoadedSource:
-    """The tables that `tracker_load` and `sla_config_load` stored in a folder, as inputs."""
+    """The tables that `tracker_load` and `sla_config_load` stored in a folder, as inputs.
+
+    The alerts are not among them; give their source to `Inputs.with_tables`.
+    """
 
     folder: str
 
@@ -48,7 +51,7 @@ def tracker_load(inputs: Inputs, target: str) -> DataFrame:
     tables = _with_outcomes({name: checked[name] for name in TRACKER_SCHEMAS}, inputs.rules)
 
     def store(name: str) -> DataFrame:
-        stored = Table(spark, f"{target}/{name}", ["outcome"]).overwrite(tables[name])
+        stored = Table(spark, f"{target}/{name}", ["outcome"], gather=False).overwrite(tables[name])
         return stored.select(F.lit(name).alias("table_name"), "outcome")
 
     outcomes = reduce(DataFrame.union, together(spark, *(partial(store, name) for name in tables)))

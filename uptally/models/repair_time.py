@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptally.functions.times import midnight, minutes_between
+from uptally.functions.times import DAY_MINUTES, midnight, minutes_between
 from uptally.models import training
 from uptally.operators import issues
 from uptally.periods import DateLike, as_date
@@ -18,6 +18,8 @@ from uptally.sources.workspace import materialize
 # A person or component needs about this many incidents before half of its effect is believed.
 SHRINKAGE = 6.0
 MINUTES_WITHOUT_HISTORY = 60
+# The effects of very many components add up, and must not make a prediction infinite.
+MAX_MINUTES = 10 * 365 * DAY_MINUTES
 
 
 def repair_time_model(inputs: Inputs, target: str, split: DateLike) -> DataFrame:
@@ -44,8 +46,6 @@ def repair_time_model(inputs: Inputs, target: str, split: DateLike) -> DataFrame
         regParam=SHRINKAGE / labelled.count(), standardization=False, maxIter=25, tol=1e-4
     )
     model = training.train([training.hashed_traits(), regression], labelled, target)
-    return model.transform(examples.where(F.col("created") >= boundary)).select(
-        "issue_id",
-        "actual_minutes",
-        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_minutes"),
-    )
+    scored = model.transform(examples.where(F.col("created") >= boundary))
+    minutes = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(MAX_MINUTES))
+    return scored.select("issue_id", "actual_minutes", minutes.alias("predicted_minutes"))

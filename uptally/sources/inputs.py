@@ -19,7 +19,7 @@ class Inputs:
     spark: SparkSession
     source: Source
     rules: Rules = Rules()
-    overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    overrides: Mapping[str, DataFrame | Source] = field(default_factory=dict)
     steps: DataFrame | None = None
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
@@ -29,28 +29,36 @@ class Inputs:
         return cls(spark, FileSource(str(folder)), rules)
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table in self.overrides:
-            return self.overrides[table]
+        origin = self.overrides.get(table, self.source)
+        if isinstance(origin, DataFrame):
+            return origin
         if table not in self._opened:
-            self._opened[table] = self.source.read(self.spark, table, SCHEMAS[table])
+            self._opened[table] = origin.read(self.spark, table, SCHEMAS[table])
         return self._opened[table]
 
     def stream(self, table: str) -> DataFrame:
         """A table as a stream: its arriving files, or a streaming DataFrame put in its place."""
-        if table in self.overrides and self.overrides[table].isStreaming:
-            return self.overrides[table]
-        if table in self.overrides or not isinstance(self.source, FileSource):
-            raise ValueError(f"{table} is not read from files; pass a stream to with_tables()")
-        return self.source.read_stream(self.spark, table, SCHEMAS[table])
+        origin = self.overrides.get(table, self.source)
+        if isinstance(origin, FileSource):
+            return origin.read_stream(self.spark, table, SCHEMAS[table])
+        if isinstance(origin, DataFrame) and origin.isStreaming:
+            return origin
+        raise ValueError(f"{table} is not read from files; pass a stream to with_tables()")
 
     def verified(self) -> Inputs:
         """These inputs, with files checked against their schemas as other sources always are."""
-        if isinstance(self.source, FileSource):
-            return replace(self, source=replace(self.source, verify=True))
-        return self
 
-    def with_tables(self, **tables: DataFrame) -> Inputs:
-        """These inputs, with some tables replaced. Another change log voids any given steps."""
+        def checking(origin: DataFrame | Source) -> DataFrame | Source:
+            return replace(origin, verify=True) if isinstance(origin, FileSource) else origin
+
+        overrides = {table: checking(origin) for table, origin in self.overrides.items()}
+        return replace(self, source=checking(self.source), overrides=overrides)
+
+    def with_tables(self, **tables: DataFrame | Source) -> Inputs:
+        """These inputs, with some tables given as DataFrames or read from a source of their own.
+
+        Another change log voids any steps that were given.
+        """
         unknown = tables.keys() - SCHEMAS.keys()
         if unknown:
             raise ValueError(f"no such input table: {', '.join(sorted(unknown))}")

@@ -43,8 +43,9 @@ class Version:
 class Table:
     """A table of rows, optionally partitioned.
 
-    `schema` lets it be read before its first write. `on_rewrite` may thin out the rows of several
-    appends when they are rewritten as one.
+    `schema` lets it be read before its first write. `gather` shuffles rows by partition to keep
+    the files few, which is wasted where one partition holds nearly all. `on_rewrite` may thin out
+    the rows of several appends when they are rewritten as one.
     """
 
     def __init__(
@@ -53,12 +54,13 @@ class Table:
         path: str,
         partition_by: Sequence[str] = (),
         schema: str | None = None,
+        gather: bool = True,
         on_rewrite: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.spark = spark
         self.partition_by = list(partition_by)
         self._declared = StructType.fromDDL(schema) if schema else None
-        self._on_rewrite = on_rewrite
+        self._gather, self._on_rewrite = gather, on_rewrite
         self._root = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -135,7 +137,7 @@ class Table:
         return rows
 
     def _write(self, rows: DataFrame, rewrites: int = 0) -> list[str]:
-        if self.partition_by:
+        if self.partition_by and self._gather:
             # Small partitions get one file each, and a large one is spread over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         folder = f"{_write_prefix(rewrites)}{uuid.uuid4().hex}"

@@ -150,8 +150,8 @@ class OutagePairing(EventJob):
         new = self.log.add(batch.distinct(), batch_id).select(*EVENT)
         reach, (first, _) = _reach(new, "check_name"), extremes(new, "clock")
 
-        # A stored problem can only change if it was still open when its check's news begin. So,
-        # like the new problems, it can only end with a recovery from then on.
+        # A stored pair can change only if it had not ended by its check's first clock in this
+        # batch. Like the new problems, it can then end only with a recovery from that clock on.
         was_open = self.outages.where(F.isnull("end_clock") | (F.col("end_clock") > first))
         unsettled = (
             skew_join(was_open, reach, "check_name")
@@ -193,8 +193,8 @@ class OverdueProblems(EventJob):
         checked_until = self.escalations.changes.version().note.get("checked_until", first)
         now = max(checked_until, last)
 
-        # A problem is looked at if it has only now fallen due, or was due after its check's news
-        # begin.
+        # Look at the problems that have only now fallen due, and at those that a recovery in this
+        # batch could have saved.
         recent = self.log.between(F.lit(min(first, checked_until) - self.allowed_seconds))
         open_to_change = skew_join(recent, _reach(new, "check_name"), "check_name", "left").where(
             F.col("clock") + self.allowed_seconds >= F.least("since", F.lit(checked_until))
@@ -210,7 +210,7 @@ class OverdueProblems(EventJob):
 
 
 class UptimeLedger(StreamJob):
-    """Keeps the uptime ledger of some months current, repricing the service-months with news."""
+    """Keeps the uptime ledger of some months current, repricing only what a batch touches."""
 
     def __init__(self, inputs: Inputs, target: str, months: Months) -> None:
         super().__init__(inputs, target)

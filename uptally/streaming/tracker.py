@@ -191,8 +191,8 @@ class PenaltyRefresh(EditJob):
         paid = ledger.penalty_components(self.inputs)
         fresh = ledger.penalty_deductions(self.inputs, minutes, paid).persist()
         try:
-            stored = flag_matches(self.ledger.read(), ids.toDF("issueid"), "has_news")
-            outdated = F.col("has_news") & (F.col("issuetype_uid") != ledger.MONTH_LABEL)
+            stored = flag_matches(self.ledger.read(), ids.toDF("issueid"), "is_affected")
+            outdated = F.col("is_affected") & (F.col("issuetype_uid") != ledger.MONTH_LABEL)
             months = _differing_months(stored.where(outdated).select(*fresh.columns), fresh)
             if months:
                 rows = stored.where(~outdated).select(*fresh.columns).union(fresh)
