@@ -40,6 +40,8 @@ CASES = {
     "no history": ("", (WHOLE_MONTH, None)),
     "tied opens": ("1@10-06 09:00, 1@10-06 09:00, 5@10-06 10:00", (-59833920, "10-06 10:00")),
     "closed exactly at the start": ("1@09-30, 5@10-01", (0, "10-01")),
+    "opened exactly at the start": ("1@10-01, 5@10-01 01:00, 1@10-31 23:00", (120, "11-01")),
+    "repeat of an earlier month": ("1@09-20, 1@10-05, 5@10-06", (5 * 1440, "10-06")),
     "close first, then reopened": ("5@10-01 01:00, 1@10-02, 5@10-02 00:30", (90, "10-02 00:30")),
     "open tied with close": ("1@10-07 09:00, 5@10-07 09:00", (59870880, "11-01")),
     "last close before first open": ("5@10-01 01:00, 1@10-31 23:00", (120, "11-01")),
