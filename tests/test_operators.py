@@ -10,11 +10,21 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
-from uptally.operators import graph
+from tests.awkward import awkward_tables
+from tests.building import at, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows
+from uptally import Inputs
+from uptally.definitions import definition
+from uptally.operators import graph, history
 from uptally.operators.joins import COPIES_PER_CHUNK, repeat_rows
 from uptally.operators.ranking import value_ranks
 from uptally.operators.timeline import Timeline, state_runs, with_previous, with_running
+from uptally.plans import presets
+
+MANY_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "17",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +40,11 @@ def events(spark) -> DataFrame:
     return spark.createDataFrame(rows, "key string, time int, state boolean, value int").cache()
 
 
-@pytest.fixture(params=[1, 7, 10_000], ids=lambda width: f"slices of {width}")
-def timeline(spark, request) -> Timeline:
+@pytest.fixture(params=[1, 7, 10_000, "equal size"], ids=lambda width: f"slices of {width}")
+def timeline(configure, request) -> Timeline:
+    if request.param == "equal size":
+        configure(MANY_PARTITIONS)
+        return Timeline(["key"], ["time"])
     return Timeline(["key"], ["time"], F.floor(F.col("time") / request.param))
 
 
@@ -65,6 +78,20 @@ def test_state_runs(events, timeline):
     assert_same_rows(state_runs(events, timeline, "state", True), expected)
 
 
+@pytest.mark.parametrize("name", ["work_intervals", "status_dwell_times", "status_history_audit"])
+def test_a_crowded_hour_is_cut_into_ranges(spark, awkward, configure, monkeypatch, tmp_path, name):
+    configure(MANY_PARTITIONS)
+    monkeypatch.setattr(history, "CROWDED_EDITS", 100)
+    site = awkward_tables(seed=1)
+    for edit in site["changegroup"][::3]:
+        edit.update(issueid=1, created=at("10-09 10:00"))
+    folder = str(write_tables(tmp_path, site))
+
+    assert history.edit_timeline(awkward).slice is not None
+    assert history.edit_timeline(Inputs.from_folder(spark, folder)).slice is None
+    assert_matches_sql(getattr(presets, name)(spark, folder), folder, definition(name))
+
+
 def test_value_ranks(spark):
     values = [-1e12, -3.0, -2.999, 0.0, 0.0, -0.0, 1e-9, 5.0, 5.0, 5.0001, 1e300, float("inf")]
     rows = spark.createDataFrame([(key, v) for key in "ab" for v in values], "key string, v double")

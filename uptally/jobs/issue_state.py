@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptally.operators import history
+from uptally.operators.increments import for_edits
 from uptally.sources.inputs import Inputs
 from uptally.sources.keyed import KeyedTable
 
@@ -25,10 +26,23 @@ def merge_issue_state(inputs: Inputs, target: str) -> DataFrame:
 
     The later change wins, not the later merge, so batches may come in any order or twice.
     """
-    changes = history.with_edit(history.field_items(inputs, *TRACKED_FIELDS), inputs["changegroup"])
+    changes = _changes(for_edits(inputs, inputs["changegroup"]))
     latest = changes.groupBy(F.col("issue_id").alias("issueid"), "field").agg(
         F.max(F.struct(*RECENCY)).alias("latest")
     )
     table = state_table(inputs.spark, target)
     table.merge(latest.select("issueid", "field", "latest.*"))
     return table.read()
+
+
+def _changes(inputs: Inputs) -> DataFrame:
+    """One row per edit and tracked field that it changes, with its greatest `newvalue`.
+
+    Items are reduced to one row per edit before the join, so that copies are not shuffled.
+    """
+    item = F.struct("field", "newvalue")
+    per_field = F.array(*(F.max(F.when(F.col("field") == name, item)) for name in TRACKED_FIELDS))
+    items = history.field_items(inputs, *TRACKED_FIELDS)
+    per_edit = items.groupBy("groupid").agg(per_field.alias("items"))
+    edits = per_edit.join(history.edit_headers(inputs), "groupid")
+    return edits.select("*", F.inline("items")).where("field IS NOT NULL")

@@ -5,30 +5,58 @@ A *step* is a status change to open or closed. Other statuses do not stop the cl
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptally.functions.times import day_minute, day_of, hour_index, minute_index
 from uptally.operators.calendars import periods_touching
 from uptally.operators.joins import skew_join
-from uptally.operators.timeline import Timeline, state_runs, with_previous
+from uptally.operators.timeline import Timeline, state_runs, with_previous, with_running
 from uptally.periods import Months
 from uptally.rules import Rules
 from uptally.sources.inputs import Inputs
 
+# Edits are counted in this many bins by issue and hour. A bin that is over both limits below
+# holds an hour that is too much for one task.
+CROWDING_BINS = 1 << 14
+CROWDED_EDITS = 200_000
+CROWDED_TIMES_AVERAGE = 8
+
 
 def issue_timeline(*tie_breaks: Column | str, time: str = "changed_at") -> Timeline:
-    """An issue's edits in order of time, sliced by the hour."""
+    """An issue's distinct times in order, sliced by the hour."""
     return Timeline(["issue_id"], [time, *tie_breaks], hour_index(time))
 
 
-def with_edit(items: DataFrame, changegroup: DataFrame) -> DataFrame:
-    """Add the `issue_id` and time (`changed_at`) of each item's edit; drop items without one."""
-    return skew_join(items, _edit_headers(changegroup), "groupid")
+def edit_timeline(inputs: Inputs, *tie_breaks: str) -> Timeline:
+    """An issue's edits in order of time and id.
+
+    Any number of edits can share a time, so hours serve as slices only if none is crowded.
+    """
+    hourly = issue_timeline("groupid", *tie_breaks)
+    return replace(hourly, slice=None) if _has_crowded_hour(inputs) else hourly
+
+
+def _has_crowded_hour(inputs: Inputs) -> bool:
+    """Takes a scan of two columns, and shuffles no more than the bins."""
+    edits = edit_headers(inputs) if inputs.steps is None else inputs.steps
+    issue_hour = F.hash("issue_id", hour_index("changed_at"))
+    bins = edits.groupBy(F.pmod(issue_hour, CROWDING_BINS)).count()
+    fullest, total = bins.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    return fullest > max(CROWDED_EDITS, CROWDED_TIMES_AVERAGE * total / CROWDING_BINS)
+
+
+def edit_headers(inputs: Inputs) -> DataFrame:
+    """Each edit's `groupid`, `issue_id` and time (`changed_at`)."""
+    edits = inputs["changegroup"]
+    return edits.selectExpr("id AS groupid", "issueid AS issue_id", "created AS changed_at")
 
 
-def _edit_headers(changegroup: DataFrame) -> DataFrame:
-    return changegroup.selectExpr("id AS groupid", "issueid AS issue_id", "created AS changed_at")
+def with_edit(items: DataFrame, inputs: Inputs) -> DataFrame:
+    """Add the `edit_headers` to change items, and drop the items that have none."""
+    return skew_join(items, edit_headers(inputs), "groupid")
 
 
 def field_items(inputs: Inputs, *fields: str) -> DataFrame:
@@ -52,7 +80,7 @@ def step_edits(inputs: Inputs) -> DataFrame:
         )
     )
     # Both sides have one row per edit, so this join can share the aggregate's shuffle.
-    return counts.join(_edit_headers(inputs["changegroup"]), "groupid")
+    return counts.join(edit_headers(inputs), "groupid")
 
 
 def step_instants(edits: DataFrame) -> DataFrame:
@@ -95,21 +123,24 @@ def first_closes(inputs: Inputs) -> DataFrame:
     return closes.groupBy("issue_id").agg(F.min("changed_at").alias("first_close"))
 
 
-def status_runs(edits: DataFrame, closed: bool) -> DataFrame:
+def status_runs(inputs: Inputs, closed: bool, numbered: bool = False) -> DataFrame:
     """The `state_runs` in which an issue stays closed, or else those in which it stays open.
 
-    Steps are ordered by time and edit; within an edit the open comes first.
+    Steps are ordered by time and edit; within an edit the open comes first. If `numbered`, an
+    issue's runs get a `number` from 1.
     """
     states = F.array(F.when(F.col("opens") > 0, False), F.when(F.col("closes") > 0, True))
-    steps = edits.select("issue_id", "changed_at", "groupid", F.explode(states).alias("is_close"))
-    timeline = issue_timeline("groupid", "is_close")
-    return state_runs(steps.where("is_close IS NOT NULL"), timeline, "is_close", closed)
+    steps = step_edits(inputs).withColumn("is_close", F.explode(states))
+    timeline = edit_timeline(inputs)
+    by_step = replace(timeline, order=[*timeline.order, "is_close"])
+    runs = state_runs(steps.where("is_close IS NOT NULL"), by_step, "is_close", closed)
+    return with_running(runs, timeline, totals={"number": F.lit(1)}) if numbered else runs
 
 
-def open_spans(edits: DataFrame) -> DataFrame:
-    """When issues really stood open: `issue_id`, `opened`, its `groupid`, and `closed` or null."""
-    spans = status_runs(edits, closed=False)
-    return spans.selectExpr("issue_id", "groupid", "changed_at AS opened", "until AS closed")
+def open_spans(inputs: Inputs, numbered: bool = False) -> DataFrame:
+    """When issues really stood open: `issue_id`, `opened`, and `closed` or null."""
+    spans = status_runs(inputs, closed=False, numbered=numbered)
+    return spans.withColumnsRenamed({"changed_at": "opened", "until": "closed"})
 
 
 def spans_by_month(spans: DataFrame, months: Months) -> DataFrame:

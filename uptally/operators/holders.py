@@ -48,7 +48,7 @@ def _handovers(inputs: Inputs) -> DataFrame:
         )
     )
     return (
-        history.with_edit(per_edit, inputs["changegroup"])
+        history.with_edit(per_edit, inputs)
         .groupBy("issue_id", "changed_at")
         .agg(F.expr("min_by(giver, groupid) AS giver"), F.expr("max_by(taker, groupid) AS taker"))
     )

@@ -22,15 +22,20 @@ from pyspark.sql import functions as F
 class Timeline:
     """How rows are ordered per key.
 
-    `order` must leave no ties that matter, and `slice` must never fall as `order` rises.
+    `order` must leave no ties that matter, and `slice` must never fall as `order` rises. Without
+    a `slice`, rows are cut into ranges of about equal size. That copes with any distribution, at
+    the price of one more shuffle and of the pass in which Spark finds the ranges.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
-    slice: Column
+    slice: Column | None = None
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_slice", self.slice)
+        if self.slice is not None:
+            return rows.withColumn("_slice", self.slice)
+        ranged = rows.repartitionByRange(*self.keys, *self.order)
+        return ranged.withColumn("_slice", F.spark_partition_id())
 
     def within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)

@@ -19,8 +19,8 @@ def status_history_audit(inputs: Inputs) -> DataFrame:
     changes at one time (`tied`), or a last change that is not the present status (`stale`).
     """
     items = history.field_items(inputs, "status").groupBy("groupid", "newvalue", "oldvalue")
-    changes = history.with_edit(items.agg(F.count("*").alias("copies")), inputs["changegroup"])
-    in_order = history.issue_timeline("groupid", "newvalue", "oldvalue")
+    changes = history.with_edit(items.agg(F.count("*").alias("copies")), inputs)
+    in_order = history.edit_timeline(inputs, "newvalue", "oldvalue")
 
     # The first copy of a change follows the change before it; each further copy follows itself.
     further = F.col("copies") - 1

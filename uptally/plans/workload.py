@@ -112,10 +112,8 @@ def status_dwell_times(inputs: Inputs) -> DataFrame:
     The median is exact. It is read off the count of stays per length, so no task holds the stays.
     """
     items = history.field_items(inputs, "status").where("newvalue IS NOT NULL")
-    changes = history.with_edit(
-        items.select("groupid", "newvalue").distinct(), inputs["changegroup"]
-    )
-    in_order = history.issue_timeline("groupid", "newvalue")
+    changes = history.with_edit(items.select("groupid", "newvalue").distinct(), inputs)
+    in_order = history.edit_timeline(inputs, "newvalue")
     moves = with_previous(changes, in_order, "changed_at", "newvalue").where("previous IS NOT NULL")
     types = issues.all_issues(inputs).select("issue_id", "issuetype")
     stays = skew_join(moves, types, "issue_id").select(
@@ -139,9 +137,7 @@ def status_dwell_times(inputs: Inputs) -> DataFrame:
 def reopen_rates(inputs: Inputs, within_hours: int = 168) -> DataFrame:
     """How often each assignee's closes are undone soon after: a check on closing early for pay."""
     # A history that begins with a close has closed nothing yet.
-    closed_stretches = history.status_runs(history.step_edits(inputs), closed=True).where(
-        "NOT is_first"
-    )
+    closed_stretches = history.status_runs(inputs, closed=True).where("NOT is_first")
     soon = F.col("until") <= F.col("changed_at") + _interval(timedelta(hours=within_hours))
     per_issue = closed_stretches.groupBy("issue_id").agg(
         F.count("*").alias("closes"), F.count_if(soon).alias("reopened")
@@ -206,7 +202,7 @@ def change_failure_rate(inputs: Inputs) -> DataFrame:
 def approx_repair_percentiles(inputs: Inputs) -> DataFrame:
     """The median and tail of how long incidents stay open, per priority and month of the close."""
     incidents = issues.all_issues(inputs).where(issues.is_incident(inputs.rules))
-    spans = history.open_spans(history.step_edits(inputs)).where("closed IS NOT NULL")
+    spans = history.open_spans(inputs).where("closed IS NOT NULL")
     minutes = minutes_between("opened", "closed").cast("double")
     return (
         skew_join(spans, incidents.select("issue_id", "priority"), "issue_id")
@@ -221,7 +217,7 @@ def approx_repair_percentiles(inputs: Inputs) -> DataFrame:
 
 def _component_spans(inputs: Inputs, chosen: DataFrame) -> DataFrame:
     """The open spans of the chosen issues, under each of their components."""
-    spans = history.open_spans(history.step_edits(inputs))
+    spans = history.open_spans(inputs)
     return skew_join(spans, issues.per_component(chosen, inputs), "issue_id")
 
 

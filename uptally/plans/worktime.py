@@ -105,11 +105,9 @@ def issue_lifecycle(inputs: Inputs) -> DataFrame:
 
 def work_intervals(inputs: Inputs) -> DataFrame:
     """The numbered spans during which each issue really stood open."""
-    spans = _of_existing_issues(history.open_spans(history.step_edits(inputs)), inputs)
-    in_order = history.issue_timeline("groupid", time="opened")
-    return with_running(spans, in_order, totals={"span_no": F.lit(1)}).select(
+    return _of_existing_issues(history.open_spans(inputs, numbered=True), inputs).select(
         "issue_id",
-        "span_no",
+        F.col("number").alias("span_no"),
         "opened",
         "closed",
         minutes_between("opened", "closed").alias("span_minutes"),
@@ -118,7 +116,7 @@ def work_intervals(inputs: Inputs) -> DataFrame:
 
 def true_minutes_in_work(inputs: Inputs, months: Months) -> DataFrame:
     """The minutes for which each issue really stood open in each month, and in how many spans."""
-    pieces = history.spans_by_month(history.open_spans(history.step_edits(inputs)), months)
+    pieces = history.spans_by_month(history.open_spans(inputs), months)
     minutes = pieces.groupBy("issue_id", "period_start").agg(
         F.expr("sum(to_minute - from_minute) AS true_minutes"), F.count("*").alias("spans")
     )

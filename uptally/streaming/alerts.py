@@ -10,6 +10,7 @@ from uptally.functions.times import bucket, clock_month, clock_time
 from uptally.operators import alerts, ledger, outages, tariffs
 from uptally.operators.alerts import EVENT
 from uptally.operators.calendars import each_month
+from uptally.operators.increments import extremes, touched_part
 from uptally.operators.joins import skew_join
 from uptally.periods import Months
 from uptally.session import together
@@ -17,7 +18,7 @@ from uptally.sources.inputs import Inputs
 from uptally.sources.keyed import KeyedTable
 from uptally.sources.schemas import SCHEMAS
 from uptally.sources.tables import Table
-from uptally.streaming.job import StreamJob, extremes, touched_part
+from uptally.streaming.job import StreamJob
 
 EVENT_SCHEMA = "check_name string, kind string, clock bigint"
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from uptally.functions.times import month_of
 from uptally.operators import deadlines, history, issues, ledger
+from uptally.operators.increments import extremes, for_edits, touched_part
 from uptally.operators.joins import flag_matches, skew_join
 from uptally.periods import Months
 from uptally.session import together
 from uptally.sources.inputs import Inputs
 from uptally.sources.keyed import KeyedTable
 from uptally.sources.tables import Table
-from uptally.streaming.job import StreamJob, extremes, touched_part
+from uptally.streaming.job import StreamJob
 
 STEPS_SCHEMA = (
     "groupid bigint, issue_id bigint, changed_at timestamp_ntz, opens bigint, closes bigint"
@@ -77,11 +78,6 @@ class EditJob(StreamJob):
     def arrivals(self) -> DataFrame:
         return self.inputs.stream("changegroup").select("id", "issueid", "created")
 
-    def inputs_of(self, batch: DataFrame) -> Inputs:
-        """The inputs with the batch as their change log. Items beyond its ids are not read."""
-        items = self.inputs["changeitem"].where(F.col("groupid").between(*extremes(batch, "id")))
-        return self.inputs.with_tables(changegroup=batch, changeitem=items)
-
 
 class OpenIncidents(EditJob):
     """Keeps a board of the incidents that are open now, since when, and after how many closes."""
@@ -99,9 +95,10 @@ class OpenIncidents(EditJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         rules = self.inputs.rules
-        new = self.steps.append_once(history.step_edits(self.inputs_of(batch)), batch_id)
+        new = self.steps.append_once(history.step_edits(for_edits(self.inputs, batch)), batch_id)
+        touched = self.inputs.with_steps(touched_part(self.steps.read(), new, "issue_id"))
         states = (
-            history.open_spans(touched_part(self.steps.read(), new, "issue_id"))
+            history.open_spans(touched)
             .groupBy("issue_id")
             .agg(
                 F.expr("max(opened) FILTER (WHERE closed IS NULL) AS open_since"),
@@ -136,7 +133,7 @@ class DeadlinePay(EditJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        closes = deadlines.priced_closes(self.inputs_of(batch))
+        closes = deadlines.priced_closes(for_edits(self.inputs, batch))
         dated = closes.withColumn("period_start", month_of("closed"))
         new = self.closes.append_once(dated, batch_id)
         # An edit that was saved twice may arrive in two batches, and is still one close.
@@ -163,7 +160,7 @@ class PenaltyRefresh(EditJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.steps.append_once(history.step_edits(self.inputs_of(batch)), batch_id)
+        new = self.steps.append_once(history.step_edits(for_edits(self.inputs, batch)), batch_id)
         if self.ledger.exists():
             self._refresh(new)
         else:
