@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.building import write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 from uptally.definitions import definition, has_definition
 from uptally.jobs import presets as jobs
 from uptally.plans import presets as plans
@@ -29,7 +29,7 @@ UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|In
 
 def check(spark: SparkSession, folder: Path, name: str) -> None:
     result = DEFINED[name](spark, str(folder))
-    assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
+    assert not UNSCALABLE.search(plan_of(result))
     assert_matches_sql(result, folder, definition(name))
 
 

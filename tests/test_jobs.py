@@ -101,7 +101,8 @@ def test_exported_issues_come_back_exactly(spark, make_inputs, tmp_path):
     assert_same_rows(back, issues.select(*issue_files.COLUMNS, F.lit(False)))
 
 
-def test_unconvertible_issues_are_quarantined_with_their_text(spark, tmp_path):
+@pytest.mark.parametrize("crlf", [False, True])
+def test_unconvertible_issues_are_quarantined_with_their_text(spark, tmp_path, crlf):
     # Deliberately corrupted records, made up for the test.
     lines = [
         "ID;PKEY;SUMMARY;PRIORITY;CREATED;DUEDATE",
@@ -110,8 +111,8 @@ def test_unconvertible_issues_are_quarantined_with_their_text(spark, tmp_path):
         "3;T-3;no number;high;01.02.2013 09:05:00;",
         "4;T-4;cut short",
     ]
-    (tmp_path / "issues.csv").write_text("\n".join(lines))
-    issue_files.ingest_issues(spark, f"{tmp_path}/issues.csv", f"{tmp_path}/table")
+    (tmp_path / "issues.csv").write_text(("\r\n" if crlf else "\n").join(lines))
+    issue_files.ingest_issues(spark, f"{tmp_path}/issues.csv", f"{tmp_path}/table", crlf)
     rows = {row.id: row for row in Table(spark, f"{tmp_path}/table").read().collect()}
     assert [rows[n].rejected for n in (1, 2, 3, 4)] == [False, True, True, True]
     assert (rows[1].created, rows[1].raw) == (at("02-01 09:05"), None)

@@ -5,9 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.comparing import plan_of
 from uptally import Months
 from uptally.operators.joins import skew_join
 from uptally.plans import availability, ledgers, presets, worktime
@@ -15,10 +15,6 @@ from uptally.plans import availability, ledgers, presets, worktime
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure):
     configure(
         {

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import date
 
 import pytest
 
+from tests.awkward import awkward_tables
 from tests.building import at
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 from uptally import Inputs, Rules
+from uptally.definitions import definition
+from uptally.jobs.publish import publish_payroll
 from uptally.sources.readers import CatalogSource, FileSource, JdbcSource
 from uptally.sources.schemas import SchemaError, conform
 
@@ -49,6 +53,15 @@ def test_other_file_formats(spark, awkward, tmp_path, kind):
     assert_same_rows(Inputs(spark, source).verified()["changegroup"], edits)
 
 
+def test_filters_reach_a_column_that_is_stored_narrower(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    source = FileSource(str(tmp_path), verify=True)
+    spark.sql("SELECT 7 AS id, 'ann' AS username").write.parquet(source.path("userbase"))
+    accounts = Inputs(spark, source)["userbase"].where("id >= 5L")
+    assert "GreaterThanOrEqual(id,5)" in plan_of(accounts)
+    assert_same_rows(accounts, [(7, "ann")])
+
+
 def test_catalog_tables_may_have_other_names(spark):
     spark.sql("SELECT 1 AS ID, 'ann' AS USERNAME").createOrReplaceGlobalTempView("people")
     inputs = Inputs(spark, CatalogSource("global_temp", {"userbase": "people"}))
@@ -82,3 +95,26 @@ def test_rules_are_overridden_from_a_file(tmp_path):
     path.write_text('late_fine = 100\ncutover = 2015-01-01\ndeadline_exempt = ["A-1"]\n')
     expected = Rules(late_fine=100, cutover=date(2015, 1, 1), deadline_exempt=("A-1",))
     assert Rules.from_toml(str(path)) == expected
+
+
+def test_a_site_with_other_codes_is_paid_the_same_under_its_own_rules(
+    make_inputs, awkward_dir, tmp_path
+):
+    site, shift = awkward_tables(seed=1), 5000
+    coded = {
+        "issues": ["issuetype", "priority", "resolution", "issuestatus", "project"],
+        "issue_codes": ["code"],
+        "customfieldvalue": ["customfield"],
+        "sla_factor": ["priority_id"],
+        "sla_owner": ["sla_type"],
+    }
+    for table, columns in coded.items():
+        for row in site[table]:
+            row.update({name: row[name] + shift for name in columns if row[name] is not None})
+    for item in site["changeitem"]:
+        item["newvalue"] = {"1": "5001", "5": "5005"}.get(item["newvalue"], item["newvalue"])
+
+    endings = ("_status", "_type", "_resolution", "_field", "_code", "_project")
+    codes = {name: code + shift for name, code in asdict(Rules()).items() if name.endswith(endings)}
+    slips = publish_payroll(make_inputs(site).with_rules(**codes), str(tmp_path), "2014-07-15")
+    assert_matches_sql(slips, awkward_dir, definition("person_monthly_payroll"))

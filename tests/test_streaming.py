@@ -45,8 +45,11 @@ class Inbox:
             write_rows(folder / f"{table}.parquet", table, site[table])
 
     def deliver(self, table: str, rows: list[dict]) -> None:
+        """Write under a hidden name first, so that a running job never sees half a file."""
         self.files += 1
-        write_rows(self.folder / f"{table}.parquet" / f"{self.files}.parquet", table, rows)
+        draft = self.folder / f"{table}.parquet" / f".{self.files}"
+        write_rows(draft, table, rows)
+        draft.rename(draft.with_name(f"{self.files}.parquet"))
 
 
 def deliveries(table: str, rows: list[dict], count: int = 3) -> list[list[dict]]:
@@ -83,6 +86,25 @@ def test_late_rows_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monk
     assert_matches_sql(result, awkward_dir, definition(name))
 
 
+def test_a_running_job_follows_files_as_they_arrive(spark, awkward_dir, tmp_path):
+    site = awkward_tables(seed=1)
+    inbox = Inbox(spark, tmp_path / "inbox", site, ["alerts"])
+    first, *later = deliveries("alerts", site["alerts"])
+    inbox.deliver("alerts", first)
+    job = alerts.AlertEvents(inbox.inputs, tmp_path / "job")
+    query = job.start(processingTime="200 milliseconds")
+    try:
+        for rows in later:
+            query.processAllAvailable()
+            inbox.deliver("alerts", rows)
+        # The first wait may end with a look for new files that began before the delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.result(), awkward_dir, definition("stream_alert_events"))
+
+
 def test_a_replayed_batch_is_quarantined_once(spark, tmp_path, monkeypatch):
     site = Site()
     site.add("alerts", 1, 1, 1, clock("10-05"), "web:UNKNOWN", None)

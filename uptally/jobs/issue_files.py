@@ -21,14 +21,15 @@ def export_columns(issues: DataFrame) -> DataFrame:
     return issues.select(*COLUMNS).withColumns(dates)
 
 
-def ingest_issues(spark: SparkSession, files: str, target: str) -> DataFrame:
+def ingest_issues(spark: SparkSession, files: str, target: str, crlf: bool = False) -> DataFrame:
     """Read exported issues into a table with typed columns, and return all of them.
 
     A row is `rejected` if its record is malformed or a value that is given does not convert,
     such as a due date of 31 February; that value is then null. The table is partitioned by
-    `rejected`, and the quarantined side keeps the text as it came in the column `raw`.
+    `rejected`, and the quarantined side keeps the text as it came in the column `raw`. `crlf` is
+    for files whose records end as on Windows.
     """
-    text = read_delimited(spark, files, COLUMNS)
+    text = read_delimited(spark, files, COLUMNS, crlf)
     typed = {
         "id": F.col("id").try_cast("bigint"),
         "priority": F.col("priority").try_cast("int"),

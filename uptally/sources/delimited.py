@@ -26,7 +26,7 @@ def write_delimited(rows: DataFrame, path: str) -> None:
 
 
 def read_delimited(
-    spark: SparkSession, path: str, columns: Sequence[str], line_end: str = "\n"
+    spark: SparkSession, path: str, columns: Sequence[str], crlf: bool = False
 ) -> DataFrame:
     """Read these columns as text. A header that names others, whatever its case, fails the job.
 
@@ -35,7 +35,8 @@ def read_delimited(
     schema = ", ".join(f"{name} string" for name in [*columns, "malformed"])
     reader = spark.read.schema(schema).options(
         **DIALECT,
-        lineSep=line_end,
+        # Left to guess the line end, Spark would also rewrite the line breaks within values.
+        lineSep="\r\n" if crlf else "\n",
         multiLine=True,
         enforceSchema=False,
         columnNameOfCorruptRecord="malformed",

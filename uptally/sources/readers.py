@@ -114,5 +114,5 @@ class JdbcSource:
         }
 
     def _load(self, spark: SparkSession, **options: str) -> DataFrame:
-        settings = {"url": self.url, "fetchsize": "10000", **self.options, **options}
-        return spark.read.format("jdbc").options(**settings).load()
+        defaults = {"url": self.url, "fetchsize": "10000", "preferTimestampNTZ": "true"}
+        return spark.read.format("jdbc").options(**{**defaults, **self.options, **options}).load()

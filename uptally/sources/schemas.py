@@ -37,6 +37,8 @@ SCHEMAS = {
     ),
 }
 
+_NARROW_INTEGERS = (T.ByteType(), T.ShortType(), T.IntegerType())
+
 
 class SchemaError(ValueError):
     """A table cannot be brought to its declared schema."""
@@ -60,6 +62,9 @@ def _convert(found: T.StructField, declared: T.StructField, table: str) -> Colum
     value, have, want = F.col(found.name), found.dataType, declared.dataType
     if have == want:
         return value
+    if have in _NARROW_INTEGERS and want in (T.IntegerType(), T.LongType(), T.DoubleType()):
+        # This cannot fail, and only through a bare cast do filters still reach the source.
+        return value.cast(want)
     problem = f"{table}.{declared.name} cannot be converted to {want.simpleString()}"
     converted = _try_convert(value, have, want)
     if converted is None:
