@@ -1,7 +1,7 @@
 """The batch jobs as ready-made runs over a folder of Parquet tables, as of 15 July 2014.
 
 Each writes its tables to a new folder on the cluster's shared storage and returns what it reads
-back. The SQL file of the same name in `sql/` defines that result.
+back. Where that result is exact, the SQL file of the same name in `sql/` defines it.
 """
 
 from __future__ import annotations
@@ -16,47 +16,57 @@ from uptally.sources.workspace import new_folder
 
 
 def tracker_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the tracker's tables, setting aside the rows that point at nothing."""
     return loads.tracker_load(Inputs.from_folder(spark, folder), new_folder(spark, "tracker"))
 
 
 def sla_config_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the tariffs and owners, and list the entries that would give wrong pay."""
     return loads.sla_config_load(Inputs.from_folder(spark, folder), new_folder(spark, "config"))
 
 
 def alerts_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Store both monitors' alerts as one table of distinct events."""
     return alert_feeds.alerts_load(Inputs.from_folder(spark, folder), new_folder(spark, "alerts"))
 
 
 def key_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """List the repeated lookup keys, to be put right before a pay run."""
     return loads.key_validation(Inputs.from_folder(spark, folder), new_folder(spark, "keys"))
 
 
 def weighted_downtime(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the downtime of every incident, component and pay month."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "downtime")
     return downtime.publish_downtime(inputs, target, PAY_MONTHS)
 
 
 def uptime_ledger_v2(spark: SparkSession, folder: str) -> DataFrame:
+    """The uptime bonuses since the cutover, storing the outages behind them."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "outages")
     return publish.publish_uptime_with_outages(inputs, target, Rules.cutover, AS_OF)
 
 
 def penalty_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the penalty ledger for all pay months."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "ledger")
     return publish.backfill(inputs, target, "penalty", "01.01.2013", AS_OF)
 
 
 def piece_rate_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the piece-rate ledger for all pay months."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "ledger")
     return publish.backfill(inputs, target, "piece_rate", "01.01.2013", AS_OF)
 
 
 def fixed_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the fixed ledger for all pay months."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "ledger")
     return publish.backfill(inputs, target, "fixed", "01.01.2013", AS_OF)
 
 
 def uptime_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the uptime ledger, each month by the monitor that was in charge."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "ledger")
     return publish.backfill(inputs, target, "uptime", "01.02.2013", AS_OF, cutover="01.02.2014")
 
@@ -69,10 +79,12 @@ def bonus_ledger_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def person_monthly_payroll(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each person's monthly pay slip over all five schemes."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "payroll")
     return publish.publish_payroll(inputs, target, AS_OF)
 
 
 def approx_active_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """How many issues and people each project kept busy, per month, year and overall."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "activity")
     return activity.summarize_activity(inputs, target)

@@ -15,27 +15,33 @@ SPLIT = date(2014, 1, 1)
 
 
 def deadline_miss_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each of 2014's issues draws the fine."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "deadline-model")
     return deadline_miss.deadline_miss_model(inputs, target, SPLIT)
 
 
 def repair_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each of 2014's incidents was expected to take."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "repair-model")
     return repair_time.repair_time_model(inputs, target, SPLIT)
 
 
 def priority_from_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """A suggested priority for 2014's incidents, and for earlier ones that lack a valid one."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "priority-model")
     return priority.priority_from_summary(inputs, target, SPLIT)
 
 
 def problem_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each check's expected problems in the second quarter of 2014."""
     return forecast.problem_forecast(Inputs.from_folder(spark, folder), "2014-04-01", "2014-07-01")
 
 
 def reliability_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """The checks in four tiers, as a basis for separate uptime targets."""
     return tiers.reliability_tiers(Inputs.from_folder(spark, folder))
 
 
 def recurring_incident_themes(spark: SparkSession, folder: str) -> DataFrame:
+    """The recurring problems of the pay months, the most damaging first."""
     return themes.recurring_incident_themes(Inputs.from_folder(spark, folder), PAY_MONTHS)

@@ -101,6 +101,7 @@ def _stretches(edits: DataFrame) -> DataFrame:
 def _link_stretches(stretches: DataFrame) -> DataFrame:
     """Compare each hour's first instant with the one before it, which may precede all periods."""
     opens, closes = F.col("opens"), F.col("closes")
+    # By now an issue has at most two rows for each hour of the periods.
     in_order = Window.partitionBy("issue_id").orderBy("changed_at")
     earlier_step = F.greatest("earlier_open", "earlier_close")
     earlier_instant = F.struct(

@@ -162,6 +162,7 @@ def alert_volume_anomalies(
         F.count_distinct("alertid").alias("deliveries")
     )
 
+    # By now a trigger has at most one row per day.
     before = Window.partitionBy("triggerid").orderBy("day").rangeBetween(-baseline_days, -1)
     count = F.col("deliveries").cast("double")
     total, squares = or_zero(F.sum(count).over(before)), or_zero(F.sum(count * count).over(before))

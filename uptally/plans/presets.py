@@ -1,7 +1,8 @@
 """Every plan as a ready-made run over a folder of Parquet tables, as of 15 July 2014.
 
 Each takes a session and the folder, and only fixes the arguments of the plan of the same name.
-The SQL file of that name in `sql/` defines its result.
+Where the result is exact, the SQL file of that name in `sql/` defines it. The pay months are
+January 2013 through June 2014.
 """
 
 from __future__ import annotations
@@ -36,245 +37,305 @@ NAME_PATTERNS = ("%", "Database - %", "%nas_%", "Кассы%", "%(old)", "%1_")
 
 
 def incident_report(spark: SparkSession, folder: str) -> DataFrame:
+    """June 2014's incidents, and the availability and pay that they leave each component."""
     return reports.incident_report(Inputs.from_folder(spark, folder), as_of=AS_OF)
 
 
 def piece_rate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each resolved incident and change of November 2012 earned."""
     return reports.piece_rate_report(Inputs.from_folder(spark, folder), "2012-11-01", "2012-12-01")
 
 
 def time_in_work_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each resolved incident of April 2012 was in work, by responsible person."""
     inputs = Inputs.from_folder(spark, folder)
     return reports.time_in_work_report(inputs, "2012-04-01", "2012-05-01")
 
 
 def deadline_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The reward or fine for every close in the pay months."""
     inputs = Inputs.from_folder(spark, folder)
     return reports.deadline_report(inputs, PAY_MONTHS.start, PAY_MONTHS.end)
 
 
 def outage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The problems and recoveries behind the uptime bonus since the cutover."""
     return reports.outage_report(Inputs.from_folder(spark, folder), Rules.cutover, AS_OF)
 
 
 def max_money(spark: SparkSession, folder: str) -> DataFrame:
+    """The ceiling against which to read each component's pay."""
     return lookups.max_money(Inputs.from_folder(spark, folder))
 
 
 def project_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The main project's components, from which report users choose."""
     return lookups.project_components(Inputs.from_folder(spark, folder), Rules.main_project)
 
 
 def group_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The engineers who take part in the deadline scheme."""
     return lookups.group_members(Inputs.from_folder(spark, folder), Rules.engineer_group)
 
 
 def default_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Which period a report, and which months a backfill, would cover on each day of use."""
     return lookups.default_period(Inputs.from_folder(spark, folder))
 
 
 def component_tariffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each component's amounts and owner counts on one row."""
     return lookups.component_tariffs(Inputs.from_folder(spark, folder))
 
 
 def component_pattern_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fixed-pay components some typical name patterns select."""
     return lookups.component_pattern_match(Inputs.from_folder(spark, folder), NAME_PATTERNS)
 
 
 def issue_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per issue, for ad hoc reporting."""
     return lookups.issue_facts(Inputs.from_folder(spark, folder))
 
 
 def penalty_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The owners' shares and incident deductions for October 2013."""
     return ledgers.penalty_ledger(Inputs.from_folder(spark, folder), LEDGER_DAY)
 
 
 def piece_rate_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece rates of October 2013, per responsible person."""
     return ledgers.piece_rate_ledger(Inputs.from_folder(spark, folder), LEDGER_DAY)
 
 
 def fixed_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The owners' shares of the flat amounts for October 2013."""
     return ledgers.fixed_ledger(Inputs.from_folder(spark, folder), LEDGER_DAY)
 
 
 def uptime_ledger_v1(spark: SparkSession, folder: str) -> DataFrame:
+    """The uptime bonuses of the months in which the old monitor was in charge."""
     return ledgers.uptime_ledger_v1(Inputs.from_folder(spark, folder), Rules.uptime_pay_start)
 
 
 def issue_month_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """The minutes on which all tracker pay rests, per issue and pay month."""
     return worktime.issue_month_minutes(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def status_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every open and close, and which of them pay ignores as repeats."""
     return worktime.status_steps(Inputs.from_folder(spark, folder))
 
 
 def counted_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """The terms behind each issue's minutes, for settling disputes."""
     return worktime.counted_steps(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def issue_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """The opens and closes that decide in which periods each issue counts."""
     return worktime.issue_lifecycle(Inputs.from_folder(spark, folder))
 
 
 def work_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """When each issue really stood open."""
     return worktime.work_intervals(Inputs.from_folder(spark, folder))
 
 
 def true_minutes_in_work(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each issue really stood open in each pay month."""
     return worktime.true_minutes_in_work(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def in_work_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
+    """Where pay counts other minutes than an issue really stood open, and why."""
     return worktime.in_work_discrepancies(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def monthly_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Each component's availability, pay and quality in the pay months."""
     return availability.monthly_availability(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def custom_period_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Availability for every week and every quarter of the pay months, in one pass."""
     periods = weeks("2013-01-07", 77) + quarters("2013-01-01", 6)
     return availability.custom_period_availability(Inputs.from_folder(spark, folder), periods)
 
 
 def costliest_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each component's five most expensive incidents."""
     return availability.costliest_incidents(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def sla_breach_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For how many months in a row components have missed their target."""
     return availability.sla_breach_streaks(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def rolling_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """The trend of each component's availability, and its standing in its project."""
     return availability.rolling_availability(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def merged_component_downtime(spark: SparkSession, folder: str) -> DataFrame:
+    """How long components were really down, counting overlapping incidents once."""
     return workload.merged_component_downtime(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def open_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The size and age of each component's backlog on every day of the pay months."""
     return workload.open_backlog_daily(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def status_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
+    """In which statuses the time in work is spent."""
     return workload.status_dwell_times(Inputs.from_folder(spark, folder))
 
 
 def reopen_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Whose closes are undone within a week."""
     return workload.reopen_rates(Inputs.from_folder(spark, folder))
 
 
 def change_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """How often changes are followed by an incident on their component within a day."""
     return workload.change_failure_rate(Inputs.from_folder(spark, folder))
 
 
 def approx_repair_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and worst repair times per priority and month."""
     return workload.approx_repair_percentiles(Inputs.from_folder(spark, folder))
 
 
 def outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every check's real outages, from the first problem to the recovery."""
     return uptime.outage_episodes(Inputs.from_folder(spark, folder))
 
 
 def service_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How quickly each check recovers, and how long it then stays up."""
     return uptime.service_reliability(Inputs.from_folder(spark, folder))
 
 
 def true_service_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """The uptime that services really had, and the bonus it would earn."""
     return uptime.true_service_uptime(Inputs.from_folder(spark, folder), UPTIME_MONTHS)
 
 
 def uptime_bonus_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the uptime bonus rests on other downtime than there really was."""
     return uptime.uptime_bonus_discrepancies(Inputs.from_folder(spark, folder), UPTIME_MONTHS)
 
 
 def error_budget_burn(spark: SparkSession, folder: str) -> DataFrame:
+    """How services used up the downtime that their bonus allows, day by day."""
     return uptime.error_budget_burn(Inputs.from_folder(spark, folder), UPTIME_MONTHS)
 
 
 def uptime_target_what_if(spark: SparkSession, folder: str) -> DataFrame:
+    """What the uptime bonus would have cost at targets from 99% to 99.9%."""
     months = Months.begun(Rules.uptime_pay_start, AS_OF)
     inputs = Inputs.from_folder(spark, folder)
     return uptime.uptime_target_what_if(inputs, months, [990, 993, 996, 999])
 
 
 def incident_outage_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Which outages were ticketed, how soon, and which never were."""
     return uptime.incident_outage_match(Inputs.from_folder(spark, folder))
 
 
 def flapping_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """When checks kept failing and recovering within minutes."""
     return monitoring.flapping_bursts(Inputs.from_folder(spark, folder))
 
 
 def monitor_cutover_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the new monitor saw what the old one saw while both ran."""
     return monitoring.monitor_cutover_compare(Inputs.from_folder(spark, folder))
 
 
 def renamed_check_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Renamed triggers, whose outages the uptime bonus may be missing."""
     return monitoring.renamed_check_audit(Inputs.from_folder(spark, folder))
 
 
 def alert_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a trigger was far louder than in the four weeks before."""
     return monitoring.alert_volume_anomalies(Inputs.from_folder(spark, folder))
 
 
 def noisy_triggers(spark: SparkSession, folder: str) -> DataFrame:
+    """The triggers behind at least half a percent of a month's alerts."""
     return monitoring.noisy_triggers(Inputs.from_folder(spark, folder))
 
 
 def deadline_monthly_pay(spark: SparkSession, folder: str) -> DataFrame:
+    """Each engineer's rewards and fines per pay month."""
     return payroll.deadline_monthly_pay(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def payout_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """What the bonuses cost, by scheme, year and month."""
     return payroll.payout_rollup(Inputs.from_folder(spark, folder), AS_OF)
 
 
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the penalty ledger pays out what each component earned."""
     return pay_audits.ledger_reconciliation(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def repeat_payment_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The issues that were paid or fined more than once."""
     return pay_audits.repeat_payment_audit(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def override_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whose downtime was set by hand, and to what effect."""
     return pay_audits.override_audit(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def penalty_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """What owners would get back, or owe, if incidents were charged by their real length."""
     return pay_audits.penalty_correction(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def assignee_at_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Who held each issue at each of its closes."""
     return pay_audits.assignee_at_close(Inputs.from_folder(spark, folder))
 
 
 def misdirected_deadline_pay(spark: SparkSession, folder: str) -> DataFrame:
+    """The deadline pay that went to someone other than who held the issue."""
     return pay_audits.misdirected_deadline_pay(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def payout_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten piece-rate payments of each kind and month, to be checked by hand."""
     return pay_audits.payout_audit_sample(Inputs.from_folder(spark, folder), PAY_MONTHS)
 
 
 def status_history_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The issues whose status history is too flawed to trust their minutes."""
     return data_quality.status_history_audit(Inputs.from_folder(spark, folder))
 
 
 def loose_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed names that lose pay through their case or trailing spaces."""
     return data_quality.loose_name_matches(Inputs.from_folder(spark, folder))
 
 
 def tariff_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The priorities whose incidents cost a component nothing, for want of a weight."""
     return data_quality.tariff_gaps(Inputs.from_folder(spark, folder))
 
 
 def shared_incident_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The components whose owners are charged for the same incidents."""
     return common_causes.shared_incident_clusters(Inputs.from_folder(spark, folder))
 
 
 def cofailing_check_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The triggers that fail together often enough to suggest a common cause."""
     return common_causes.cofailing_check_groups(Inputs.from_folder(spark, folder))

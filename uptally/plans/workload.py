@@ -88,6 +88,7 @@ def open_backlog_daily(inputs: Inputs, months: Months) -> DataFrame:
             F.expr("min(opened) AS opened"),
         )
     )
+    # By now a component has at most one row per day.
     backwards = Window.partitionBy("component_id").orderBy(F.desc("day"))
     stretches = changes.select(
         "component_id",

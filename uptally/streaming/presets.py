@@ -17,41 +17,49 @@ from uptally.streaming import alerts, tracker
 
 
 def stream_alert_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a table that holds each event once."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "alert-events")
     return alerts.AlertEvents(inputs, target).catch_up()
 
 
 def stream_alert_storms(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a table of the hours in which a trigger sent twenty alerts or more."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "alert-storms")
     return alerts.AlertStorms(inputs, target).catch_up()
 
 
 def stream_outage_pairing(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep every problem paired with its first recovery."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "outage-pairing")
     return alerts.OutagePairing(inputs, target).catch_up()
 
 
 def stream_overdue_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a table of the problems that saw no recovery within half an hour."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "overdue-problems")
     return alerts.OverdueProblems(inputs, target).catch_up()
 
 
 def stream_uptime_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the uptime bonuses current."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "uptime-ledger")
     months = Months.begun(Rules.uptime_pay_start, AS_OF)
     return alerts.UptimeLedger(inputs, target, months).catch_up()
 
 
 def stream_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a history of status changes from the two halves of the change log."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "status-history")
     return tracker.StatusHistory(inputs, target).catch_up()
 
 
 def stream_open_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a board of the incidents that are open now."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "open-incidents")
     return tracker.OpenIncidents(inputs, target).catch_up()
 
 
 def stream_deadline_pay(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each assignee's monthly rewards and fines current."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "deadline-pay")
     return tracker.DeadlinePay(inputs, target).catch_up()
