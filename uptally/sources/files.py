@@ -33,11 +33,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._at(name)):
