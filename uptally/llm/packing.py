@@ -6,9 +6,7 @@ Token ids travel as binary values of little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import math
-import os
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -16,17 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from uptally.llm.bin_completion import pack_sizes
 from uptally.llm.tasks import Columns, map_partitions, supply_library
-from uptally.llm.words import WordEncoder, Words, offsets_of, owners_of, places_in
+from uptally.llm.token_ids import text_encoder
+from uptally.llm.words import offsets_of, owners_of, places_in
 from uptally.sources.workspace import materialize
 
 SEQUENCE_LENGTH = 4096
 END_ID = 1
-# A tokenizer that encodes this as it does its words, one by one, ignores white space.
-_SPACING_PROBE = " One  word,\tor\n\n2 more\r\n\x0b\x0c's. "
 
 
 def token_pieces(
@@ -41,7 +37,7 @@ def token_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
 
     def tokenize(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encode = _text_encoder(_load_tokenizer(definition.value))
+        encode = text_encoder(definition.value)
         for chunk in chunks:
             ids, offsets = encode(chunk["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1
@@ -112,31 +108,3 @@ def _place(sizes: list[int], capacity: int, steps: int) -> tuple[np.ndarray, np.
     offsets = starts[:-1] - starts[offsets_of(counts)[numbers]]
     by_size = np.argsort(slots, kind="stable")
     return numbers[by_size], offsets[by_size]
-
-
-@lru_cache(maxsize=1)
-def _load_tokenizer(definition: str) -> Tokenizer:
-    # Spark already runs one task per core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """Texts to ids and their offsets; each word is encoded only once if the tokenizer allows."""
-
-    def encode(texts: pa.Array) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    def whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = encode(texts.fill_null(""))
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()
-
-    def by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return encode_words(Words.split(texts))
-
-    encode_words, probe = WordEncoder(encode), pa.array([_SPACING_PROBE])
-    return by_word if np.array_equal(by_word(probe)[0], whole(probe)[0]) else whole

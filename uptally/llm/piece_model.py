@@ -46,7 +46,7 @@ class PieceModel:
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         endings = (name[start:] for name in self._ids for start in range(1, len(name) - 1))
         self._endings = dict.fromkeys(endings, -math.inf) | self._scores
-        self._may_follow = lru_cache(1 << 17)(self._stay_apart) if model_type == _BPE else None
+        self._may_follow = lru_cache(1 << 18)(self._stay_apart) if model_type == _BPE else None
 
         self._byte_ids = {
             int(name[3:5], 16): n for n, name in enumerate(names) if kinds[n] == _BYTE
