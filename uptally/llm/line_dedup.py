@@ -22,13 +22,13 @@ MIN_KEY_LENGTH = 10
 
 
 def deduplicate_lines(
-    docs: DataFrame, min_length: int = MIN_KEY_LENGTH, batches: int = 4
+    docs: DataFrame, min_length: int = MIN_KEY_LENGTH, batches: int = 4, counts: bool = True
 ) -> DataFrame:
     """Keep each key of at least `min_length` code points only in the smallest `doc_id` with it.
 
-    Returns `docs` with the remaining lines as `text`, `n_lines` (before) and `n_dropped`; other
-    columns stay, unless they have those names. The table goes through new `LineRuns` in
-    `batches` ranges of ids, lowest first. The result does not depend on their number.
+    Returns `docs` with the remaining lines as `text`, and with `counts` also `n_lines` (before)
+    and `n_dropped`; other columns stay, unless they have those names. The table goes through new
+    `LineRuns` in `batches` ranges of ids, lowest first. Their number does not affect the result.
 
     A null or empty text is one empty line. Repeats within the keeping document stay. Rows that
     share an id count as one document, and each is returned. A row without an id neither loses
@@ -40,14 +40,14 @@ def deduplicate_lines(
     runs = LineRuns(spark, path)
     dropped = [_dropped(lines.where(in_batch), runs) for in_batch in _id_ranges(lines, batches)]
     Folder(spark, path).discard_at_exit()
-    return _without_lines(docs, reduce(DataFrame.union, dropped))
+    return _without_lines(docs, reduce(DataFrame.union, dropped), counts)
 
 
 def deduplicate_batch(
-    docs: DataFrame, runs: LineRuns, min_length: int = MIN_KEY_LENGTH
+    docs: DataFrame, runs: LineRuns, min_length: int = MIN_KEY_LENGTH, counts: bool = True
 ) -> DataFrame:
     """`deduplicate_lines` for a growing corpus: lines of earlier batches in `runs` go as well."""
-    return _without_lines(docs, _dropped(_hashed_lines(docs, min_length), runs))
+    return _without_lines(docs, _dropped(_hashed_lines(docs, min_length), runs), counts)
 
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
@@ -85,7 +85,7 @@ def _dropped(lines: DataFrame, runs: LineRuns) -> DataFrame:
     return lines.withColumn("high", spread).join(kept, [*HASH, "doc_id"], "left_anti")
 
 
-def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def _without_lines(docs: DataFrame, dropped: DataFrame, counts: bool) -> DataFrame:
     losses = dropped.groupBy("doc_id", "version").agg(F.collect_set("place").alias("lost"))
     rows = docs.select(
         F.col("doc_id").cast("long"),
@@ -97,12 +97,10 @@ def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     )
     places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "lost")
     kept = F.transform(places, lambda place: F.get("lines", place))
-    row = (
-        F.col("row")
-        .withField("text", F.array_join(kept, "\n"))
-        .withField("n_lines", F.size("lines").cast("long"))
-        .withField("n_dropped", F.size("lost").cast("long"))
-    )
+    row = F.col("row").withField("text", F.array_join(kept, "\n"))
+    if counts:
+        row = row.withField("n_lines", F.size("lines").cast("long"))
+        row = row.withField("n_dropped", F.size("lost").cast("long"))
     return joined.select(row.alias("row")).select("row.*")
 
 

@@ -2,23 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptally.llm import exact_search, neighbours, packing, sentence_pieces
+from uptally.llm import exact_search, neighbours, packing, pii, sentence_pieces
 from uptally.llm.line_dedup import deduplicate_lines
+from uptally.llm.main_text import extract_main_text
+from uptally.llm.near_dedup import near_duplicate_classes
+from uptally.llm.pii_candidates import BASE_KINDS
+from uptally.llm.quality import classify_quality
+from uptally.llm.toxicity import fit_toxicity, score_toxicity
 from uptally.llm.vocabularies import vocabulary_file
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
+def quality_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good, and whether to keep it."""
+    return classify_quality(read_table(spark, folder, "documents"), trusted_ids(spark, folder))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by the smallest id in it."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document has and loses to earlier ones, and a digest of the rest."""
     kept = deduplicate_lines(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a network that never saw the labels of the `held_out` fifth."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts and a digest of the spans of the fixed rules, and a list of all."""
+
+    def listed(spans: str) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long")
+
+    found = pii.redact(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.withColumn("base", F.filter("spans", lambda span: span.base)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
     return packing_plan(read_table(spark, folder, "documents"))
@@ -43,6 +86,15 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The packed pieces of some documents, with a checksum in the place of their ids."""
     pieces = packing.token_pieces(docs, vocabulary_file(WORD_TOKENIZER))
