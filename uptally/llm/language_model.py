@@ -80,11 +80,10 @@ class LanguageModel:
             for chunk in chunks:
                 ids, words = chunk["doc_id"].to_numpy(), Words.split(chunk["text"])
                 known = np.zeros(len(ids))
-                for events in reading.events(words, chunk["lang"]):
-                    for wanted in (events.context, events.gram):
-                        found = hot.get_indexer(wanted)
-                        known += np.bincount(events.text, weights[found], len(ids))
-                        yield _requests(ids[events.text[found < 0]], wanted[found < 0], bits)
+                for text, wanted in reading.terms(words, chunk["lang"]):
+                    found = hot.get_indexer(wanted)
+                    known += np.bincount(text, weights[found], len(ids))
+                    yield _requests(ids[text[found < 0]], wanted[found < 0], bits)
                 yield ids, ids, np.zeros(len(ids), int), known, np.diff(words.offsets)
 
         schema = "doc_id long, key long, times long, known double, words long"

@@ -67,6 +67,17 @@ class Reading:
         model = chain_hash(bands[bands != 0], models[text])
         yield Events(1, text, model, model, chain_hash(model, names[bands != 0]), model)
 
+    def terms(self, words: Words, languages: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Texts and keys, such that the weights of a text's keys add up to its log-probability.
+
+        An n-gram's weight includes what it weighs as the next token's context. That leaves the
+        empty context and those at the start of a text to be named.
+        """
+        for events in self.events(words, languages):
+            named = (events.order == 1) | (np.diff(events.text, prepend=-1) != 0)
+            yield events.text, events.gram
+            yield events.text[named], events.context[named]
+
     def _traits(self, words: Words) -> tuple[np.ndarray, ...]:
         """Per spelling: hashes of its letters, band (0 if spelled), token and marks (0 if none)."""
         letters = words.spellings
