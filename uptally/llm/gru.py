@@ -100,16 +100,18 @@ class Pass:
 class Adam:
     """Updates an array in place (Kingma and Ba, 2015), optionally only some of its rows."""
 
-    def __init__(self, values: np.ndarray, rate: float, floor: float = 1e-8) -> None:
-        self._values, self._rate, self._floor, self._steps = values, rate, floor, 0
+    def __init__(self, values: np.ndarray, floor: float = 1e-8) -> None:
+        self._values, self._floor, self._steps = values, floor, 0
         self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
 
-    def step(self, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
+    def step(
+        self, gradient: np.ndarray, rate: float, rows: np.ndarray | slice = slice(None)
+    ) -> None:
         self._steps += 1
         self._mean[rows] = mean = 0.9 * self._mean[rows] + 0.1 * gradient
         self._square[rows] = square = 0.99 * self._square[rows] + 0.01 * gradient**2
         spread = np.sqrt(square / (1 - 0.99**self._steps)) + self._floor
-        self._values[rows] -= self._rate * mean / (1 - 0.9**self._steps) / spread
+        self._values[rows] -= rate * mean / (1 - 0.9**self._steps) / spread
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -19,12 +19,12 @@ import pyarrow.compute as pc
 from uptally.llm.gru import PADDING, Adam, Pass, Weights, initial_weights, sigmoid
 from uptally.llm.words import Words, offsets_of, owners_of, places_in, scramble
 
-GRAM_BYTES = 5
+GRAM_BYTES = (5, 8)
 WINDOWS_PER_PASS = 1024
 # A log ratio of counts up to this is taken for chance.
 EVIDENCE_BY_CHANCE = 1.0
 # Gradients below this barely move an embedding, so bystanders in a window are not learned by heart.
-EMBEDDING_FLOOR = 1e-2
+EMBEDDING_FLOOR = 0.1
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class Architecture:
 
 @dataclass(frozen=True)
 class Schedule:
-    """Each of the `steps` learns from `batch` texts of either class."""
+    """Each of the `steps` learns from `batch` texts of either class; the `rate` falls to 0."""
 
     steps: int = 200
     batch: int = 12
@@ -63,13 +63,16 @@ class _Spelled:
         words = Words.split(texts)
         bare = pc.ascii_trim(pc.utf8_lower(words.spellings), string.punctuation).dictionary_encode()
         framed = pc.binary_join_element_wise("<", bare.dictionary.cast(pa.string()), ">", "")
-        framed = pc.ascii_rpad(framed, GRAM_BYTES)
+        framed = pc.ascii_rpad(framed, min(GRAM_BYTES))
         sizes = pc.binary_length(framed).to_numpy()
-        counts = sizes - GRAM_BYTES + 1
+        counts = sizes - min(GRAM_BYTES) + 1
         content = framed.buffers()[2].to_pybytes() + bytes(8)
         at_every_byte = np.ndarray(len(content) - 7, "<u8", content, strides=1)
         starts = np.repeat(offsets_of(sizes)[:-1], counts) + places_in(counts)
-        grams = scramble(at_every_byte[starts] & np.uint64(256**GRAM_BYTES - 1))
+        left = np.repeat(sizes.cumsum(), counts) - starts
+        unused_bits = 64 - 8 * np.minimum(left[:, None], GRAM_BYTES).astype(np.uint8)
+        grams = scramble((at_every_byte[starts, None] << unused_bits).ravel())
+        counts = counts * len(GRAM_BYTES)
         names = scramble(np.add.reduceat(grams, offsets_of(counts)[:-1]))
         word_slots, gram_slots = ((hashes % slots).astype(np.int32) for hashes in (names, grams))
         codes = bare.indices.to_numpy()[words.codes]
@@ -182,10 +185,10 @@ class WindowClassifier:
         schedule: Schedule,
         random: np.random.Generator,
     ) -> None:
-        optimisers = {name: Adam(values, schedule.rate) for name, values in self.weights.items()}
-        tables = [Adam(table, schedule.rate, EMBEDDING_FLOOR) for table in self.embeddings]
+        optimisers = {name: Adam(values) for name, values in self.weights.items()}
+        tables = [Adam(table, EMBEDDING_FLOOR) for table in self.embeddings]
         labels = np.repeat(np.float32([0, 1]), schedule.batch)
-        for _ in range(schedule.steps):
+        for rate in np.linspace(schedule.rate, 0, schedule.steps, endpoint=False).tolist():
             drawn = [random.choice(texts, schedule.batch) for texts in classes]
             batch = spelled.only_texts(np.concatenate(drawn))
             windows = self._windows(batch, np.arange(len(labels)), self._worst_windows(batch)[1])
@@ -197,14 +200,15 @@ class WindowClassifier:
             errors = (sigmoid(forward.logits) - labels) / len(labels)
             gradients, d_vectors = forward.gradients(errors)
             for name, gradient in gradients.items():
-                optimisers[name].step(gradient)
+                optimisers[name].step(gradient, rate)
             d_words, d_characters = np.hsplit(d_vectors, 2)
-            _step_rows(tables[0], worst.word_slots, d_words)
-            _step_rows(tables[1], worst.gram_slots, d_characters.repeat(worst.gram_counts, axis=0))
+            _step_rows(tables[0], worst.word_slots, d_words, rate)
+            d_grams = d_characters.repeat(worst.gram_counts, axis=0)
+            _step_rows(tables[1], worst.gram_slots, d_grams, rate)
 
 
-def _step_rows(optimiser: Adam, slots: np.ndarray, gradients: np.ndarray) -> None:
+def _step_rows(optimiser: Adam, slots: np.ndarray, gradients: np.ndarray, rate: float) -> None:
     rows, places = np.unique(slots, return_inverse=True)
     summed = np.zeros((len(rows), gradients.shape[1]), gradients.dtype)
     np.add.at(summed, places, gradients)
-    optimiser.step(summed, rows)
+    optimiser.step(summed, rate, rows)
