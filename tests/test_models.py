@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tests.building import Site, at, clock
 from tests.comparing import assert_matches_sql, assert_same_rows
 from uptally import Months
-from uptally.definitions import definition
-from uptally.models import forecast, presets, priority, themes, tiers
+from uptally.definitions import compose, definition
+from uptally.models import effects, forecast, presets, priority, repair_time, themes, tiers
+from uptally.sources.tables import Table
 
 
 @pytest.fixture
@@ -64,7 +65,29 @@ def test_priorities_follow_the_words_in_any_case_and_alphabet(make_inputs, tmp_p
         site.issue(issue_id, summary=summary, priority=None)
     scored = priority.priority_from_summary(make_inputs(site), f"{tmp_path}/model", "2014-01-01")
     assert [row.suggested_priority for row in sorted(scored.collect())] == [1, 5, 5, 5, 5]
-    assert PipelineModel.load(f"{tmp_path}/model").stages
+    saved = dict(Table(scored.sparkSession, f"{tmp_path}/model").read().collect())
+    assert saved["касса"] == [20, 0, 0, 0, 0] and len(saved) == 7
+
+
+def test_no_two_of_very_many_traits_share_an_effect(spark):
+    labels = spark.range(100_000).selectExpr("id AS issue_id", "double(id % 7) AS label")
+    traits = labels.selectExpr(
+        "issue_id", "stack(2, 'everyone', '', 'own', string(issue_id)) AS (family, trait)", "1D share"
+    )
+    fitted = effects.fit_effects(labels, traits, ["own"], effects.IDENTITY, 0.0, shrinkage=0.0)
+    errors = effects.margins(traits, fitted).join(labels, "issue_id")
+    assert errors.where("abs(margin - label) < 1e-9").count() == 100_000
+
+
+def test_very_many_components_do_not_inflate_a_repair_time(make_inputs, tmp_path):
+    site = Site()
+    for n in range(400):
+        site.issue(n, "5@10-01" if n < 200 else "5@01-01 00:10", components=(n,))
+    site.issue(400, "5@2014-02-02", components=range(200), created=at("2014-02-01"))
+    site.issue(401, "5@2014-02-02", components=(0,), created=at("2014-02-01"))
+    scored = repair_time.repair_time_model(make_inputs(site), str(tmp_path), "2014-01-01")
+    many, one = (row.predicted_minutes for row in scored.collect())
+    assert many == pytest.approx(one)
 
 
 def test_the_forecast_beats_a_constant(spark, sample):
@@ -85,7 +108,13 @@ def test_a_steady_rate_is_carried_forward_without_looking_ahead(make_inputs):
 
 
 def test_tiers_explain_most_of_the_spread(spark, sample):
-    checks = presets.reliability_tiers(spark, sample).toPandas()
+    checks = presets.reliability_tiers(spark, sample)
+    measures = (
+        "SELECT check_name, ln(count(*)) AS log_outages, ln(1 + avg(down_seconds)) AS log_length "
+        "FROM outage_episodes WHERE end_clock IS NOT NULL GROUP BY check_name"
+    )
+    assert_matches_sql(checks.drop("tier"), sample, compose(measures))
+    checks = checks.toPandas()
     points = checks[["log_outages", "log_length"]]
     within = ((points - points.groupby(checks.tier).transform("mean")) ** 2).sum().sum()
     assert within < ((points - points.mean()) ** 2).sum().sum() / 4
@@ -106,8 +135,9 @@ def test_themes_group_variants_of_a_problem_and_rank_them_by_downtime(make_input
     site.component(1, "network", {1: 1.0, 996: 43200.0})
     summaries = {
         10: ["Tunnel is slow on vpn_7", "tunnel is slow, dock 2", "URGENT: tunnel is slow again"],
-        50: ["Касса выдаёт ошибку (каб. 4)", "принтер выдаёт ошибку", "сканер выдаёт ошибку"],
-        1: ["never seen before", None],
+        50: ["Касса выдаёт ошибку (каб. 4)", "КАССА ВЫДАЁТ ОШИБКУ", "касса снова выдаёт ошибку"],
+        2: ["принтер выдаёт ошибку", "Принтер выдаёт ошибку, склад"],
+        1: ["сканер выдаёт ошибку", None],
     }
     for minutes, texts in summaries.items():
         for text in texts:
@@ -115,7 +145,19 @@ def test_themes_group_variants_of_a_problem_and_rank_them_by_downtime(make_input
             site.issue(len(site["issues"]), steps, summary=text, created=at("10-05"))
     found = themes.recurring_incident_themes(make_inputs(site), Months.single("2013-10-01"))
     assert [row[:6] for row in found.collect()] == [
-        (1, "выдаёт ошибку", 3, 1, 150.0, 150.0),
+        (1, "касса выдаёт ошибку", 3, 1, 150.0, 150.0),
         (2, "tunnel is slow", 3, 1, 30.0, 30.0),
+        (3, "принтер выдаёт ошибку", 2, 1, 4.0, 4.0),
         (None, None, 2, 1, 2.0, 2.0),
     ]
+
+
+def test_themes_of_any_length_do_not_depend_on_other_incidents(make_inputs):
+    site, long = Site(), "the nightly copy of the main ledger never reaches the second site"
+    site.component(1, "network", {1: 1.0})
+    for summary in ["Outage", "[prod] outage!", long, long, *(["something else"] * 20_000)]:
+        site.issue(len(site["issues"]), summary=summary)
+    inputs, months = make_inputs(site), Months.single("2013-10-01")
+    for issues in (inputs["issues"].where(F.col("id") < 4), inputs["issues"]):
+        found = themes.recurring_incident_themes(inputs.with_tables(issues=issues), months)
+        assert {("outage", 2), (long, 2)} <= {row[1:3] for row in found.collect()}

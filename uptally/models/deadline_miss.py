@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptally.functions.times import day_of, days_late, midnight, minutes_between
-from uptally.models import training
+from uptally.models import effects, training
 from uptally.operators import issues
 from uptally.periods import DateLike, as_date
 from uptally.sources.inputs import Inputs
@@ -16,47 +14,32 @@ from uptally.sources.workspace import materialize
 
 # The precision of the Gaussian prior on each coefficient.
 SHRINKAGE = 2.0
+TURNS = ("allowance", *training.FAMILIES, "allowance", "urgency", "assignee", "allowance")
 
 
 def deadline_miss_model(inputs: Inputs, target: str, split: DateLike) -> DataFrame:
     """Train on the issues done before `split`, save the model, and score those created since.
 
     Returns each incident's and change's chance `p_late`, and whether it really was `late`. The
-    model is a logistic regression on the issue's traits and the time that its due date allows.
+    model is a logistic regression on the issue's traits and the time that its due date allows,
+    saved as a table with one effect for each trait.
     """
     rules, boundary = inputs.rules, midnight(as_date(split))
     dated = (issues.is_incident(rules) | issues.is_change(rules)) & F.isnotnull("duedate")
-    examples = materialize(
-        training.closed_issues(inputs, dated).select(
-            "issue_id",
-            "created",
-            "first_close",
-            (days_late("duedate", "first_close") > 0).alias("late"),
-            F.concat("traits", _allowance_traits()).alias("traits"),
-        ),
-        "deadline-examples",
-    )
+    closed = training.closed_issues(inputs, dated)
+    late = days_late("duedate", "first_close") > 0
+    examples = materialize(closed.withColumn("late", late), "deadline-examples")
 
     past = examples.where(F.greatest("created", "first_close") < boundary)
-    labelled = training.with_prior(
-        past.withColumn("label", F.col("late").cast("double")), labels=[0.0, 1.0], traits=F.array()
-    )
-    regression = LogisticRegression(
-        regParam=SHRINKAGE / labelled.count(), standardization=False, maxIter=25, tol=1e-4
-    )
-    model = training.train([training.hashed_traits(), regression], labelled, target)
-    scored = model.transform(examples.where(F.col("created") >= boundary))
-    return scored.select("issue_id", "late", vector_to_array("probability")[1].alias("p_late"))
+    labels = past.selectExpr("issue_id", "double(late) AS label")
+    traits = training.traits(examples, inputs, allowance=_allowance())
+    fitted = effects.fit_effects(labels, traits, TURNS, effects.LOGISTIC, 0.5, SHRINKAGE)
+    margins = effects.margins(traits, training.saved(fitted, target))
+    scored = examples.where(F.col("created") >= boundary).join(margins, "issue_id")
+    return scored.select("issue_id", "late", effects.LOGISTIC.mean(F.col("margin")).alias("p_late"))
 
 
-def _allowance_traits() -> Column:
-    """One trait for each doubling of the minutes until the end of the due date, per issue type.
-
-    Their weights add up to a curve of any shape, on which similar allowances lie close together.
-    """
+def _allowance() -> Column:
+    """The issue's type, and the doublings of the minutes until the end of its due date."""
     allowed = minutes_between("created", midnight(F.date_add(day_of("duedate"), 1)))
-    doublings = F.floor(F.log2(F.greatest(allowed, F.lit(0)) + 1))
-    return F.transform(
-        F.sequence(F.lit(0), doublings),
-        lambda step: training.trait("allows", F.col("issuetype"), step),
-    )
+    return training.trait("issuetype", F.floor(F.log2(F.greatest(allowed, F.lit(0)) + 1)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from uptally.functions.times import DAY_SECONDS, clock_at
 from uptally.operators import alerts
-from uptally.periods import DateLike, Period
+from uptally.periods import DateLike, Period, as_date
 from uptally.sources.inputs import Inputs
 
 # A check counts as watched for at least this long, so one early burst is not taken as its rate.
@@ -24,7 +24,7 @@ def problem_forecast(
     The forecast is the check's exponentially smoothed rate: its past problems and the days since
     the first of them, both weighted down by their age.
     """
-    period, decay = Period.of(start, end), math.log(2) / half_life_days
+    period, decay = Period(as_date(start), as_date(end)), math.log(2) / half_life_days
     first, stop = clock_at(period.start), clock_at(period.end)
     problems = alerts.event_alerts(inputs["alerts"], inputs.rules).where(
         (F.col("kind") == alerts.PROBLEM) & (F.col("clock") < stop)

@@ -2,55 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uptally.functions.pay import or_zero
 from uptally.functions.times import midnight
 from uptally.models import training
 from uptally.operators import issues
+from uptally.operators.joins import skew_join
 from uptally.periods import DateLike, as_date
 from uptally.sources.inputs import Inputs
 
-VOCABULARY_SIZE = 1 << 16
-MIN_SUMMARIES_PER_WORD = 5
+WORD = r"[\p{L}\p{M}]+"
+# Every summary is taken to have this word, so its counts are those of the priorities themselves.
+ANY_SUMMARY = ""
+# Each word is assumed to have been seen in so many more summaries of the usual priorities.
+SMOOTHING = 5.0
 
 
 def priority_from_summary(inputs: Inputs, target: str, split: DateLike) -> DataFrame:
     """Train on the prioritised incidents from before `split`, save the model, and score the rest.
 
     Returns each one's own `priority` and a `suggested_priority`. The model is naive Bayes over the
-    words of the summary in any alphabet; with no known word it suggests the commonest priority.
+    words of the summary in any alphabet, saved as a table of every word's counts per priority.
+    With no known word it suggests the commonest priority, and of equally likely ones the first.
     """
-    priorities = F.lit(list(inputs.rules.priorities))
-    incidents = (
-        issues.all_issues(inputs)
-        .where(issues.is_incident(inputs.rules))
-        .withColumn("text", F.coalesce("summary", F.lit("")))
-    )
-    is_example = F.coalesce(F.array_contains(priorities, F.col("priority")), F.lit(False)) & (
+    priorities = inputs.rules.priorities
+    incidents = issues.all_issues(inputs).where(issues.is_incident(inputs.rules))
+    is_example = F.coalesce(F.col("priority").isin(*priorities), F.lit(False)) & (
         F.col("created") < midnight(as_date(split))
     )
-    label = (F.array_position(priorities, F.col("priority")) - 1).cast("double")
-    # The prior's one word is repeated often enough that the vocabulary is never empty.
-    every_label = [float(index) for index, _ in enumerate(inputs.rules.priorities)]
-    labelled = training.with_prior(
-        incidents.where(is_example).withColumn("label", label),
-        labels=every_label * MIN_SUMMARIES_PER_WORD,
-        text=F.lit("incident"),
-    )
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\p{L}\p{M}]+", gaps=False),
-        CountVectorizer(
-            inputCol="words",
-            outputCol="features",
-            vocabSize=VOCABULARY_SIZE,
-            minDF=MIN_SUMMARIES_PER_WORD,
-            binary=True,
-        ),
-        NaiveBayes(),
-    ]
-    scored = training.train(stages, labelled, target).transform(incidents.where(~is_example))
-    suggestion = F.get(priorities, F.col("prediction").cast("int"))
+    per_priority = F.array(*(F.count_if(F.col("priority") == code) for code in priorities))
+    counts = _words(incidents.where(is_example)).groupBy("word").agg(per_priority.alias("counts"))
+    return suggest(incidents.where(~is_example), training.saved(counts, target), priorities)
+
+
+def suggest(incidents: DataFrame, model: DataFrame, priorities: tuple[int, ...]) -> DataFrame:
+    """Score incidents by joining their words to a saved model."""
+    overall = model.where(F.col("word") == ANY_SUMMARY).first()
+    totals = [count + 1 for count in (overall.counts if overall else [0] * len(priorities))]
+    scores = []
+    for place, total in enumerate(totals):
+        count, prior = F.col("counts")[place], total / sum(totals)
+        evidence = F.when(F.col("word") == ANY_SUMMARY, prior).otherwise(count / prior + SMOOTHING)
+        # Decimals add up the same in any order, so equal summaries get equal suggestions.
+        scores.append(or_zero(F.sum(F.ln(evidence).cast("decimal(18,9)"))))
+    known = skew_join(_words(incidents), model, "word", "left")
+    scored = known.groupBy("issue_id", "priority").agg(F.array(*scores).alias("scores"))
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    suggestion = F.element_at(F.lit(list(priorities)), best)
     return scored.select("issue_id", "priority", suggestion.alias("suggested_priority"))
+
+
+def _words(incidents: DataFrame) -> DataFrame:
+    words = F.regexp_extract_all(F.expr("lower(coalesce(summary, ''))"), F.lit(WORD), 0)
+    once_each = F.array_append(F.array_distinct(words), ANY_SUMMARY)
+    return incidents.select("issue_id", "priority", F.explode(once_each).alias("word"))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptally.functions.times import DAY_MINUTES, midnight, minutes_between
-from uptally.models import training
+from uptally.functions.times import midnight, minutes_between
+from uptally.models import effects, training
 from uptally.operators import issues
 from uptally.periods import DateLike, as_date
 from uptally.sources.inputs import Inputs
@@ -18,15 +17,15 @@ from uptally.sources.workspace import materialize
 # A person or component needs about this many incidents before half of its effect is believed.
 SHRINKAGE = 6.0
 MINUTES_WITHOUT_HISTORY = 60
-# The effects of very many components add up, and must not make a prediction infinite.
-MAX_MINUTES = 10 * 365 * DAY_MINUTES
+TURNS = (*training.FAMILIES, "urgency", "component")
 
 
 def repair_time_model(inputs: Inputs, target: str, split: DateLike) -> DataFrame:
     """Train on the incidents closed before `split`, save the model, and score those created since.
 
     Returns the `predicted_minutes` from creation to first close, and the `actual_minutes`. Repair
-    times spread over orders of magnitude, so the model is a ridge regression of their logarithm.
+    times spread over orders of magnitude, so the model is a ridge regression of their logarithm,
+    saved as a table with one effect for each priority, project, component and person.
     """
     boundary = midnight(as_date(split))
     examples = materialize(
@@ -37,15 +36,10 @@ def repair_time_model(inputs: Inputs, target: str, split: DateLike) -> DataFrame
     )
 
     past = examples.where(F.col("first_close") < boundary)
-    labelled = training.with_prior(
-        past.withColumn("label", F.log1p("actual_minutes")),
-        labels=[math.log1p(MINUTES_WITHOUT_HISTORY)],
-        traits=F.array(),
-    )
-    regression = LinearRegression(
-        regParam=SHRINKAGE / labelled.count(), standardization=False, maxIter=25, tol=1e-4
-    )
-    model = training.train([training.hashed_traits(), regression], labelled, target)
-    scored = model.transform(examples.where(F.col("created") >= boundary))
-    minutes = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(MAX_MINUTES))
+    labels = past.select("issue_id", F.log1p("actual_minutes").alias("label"))
+    traits, prior = training.traits(examples, inputs), math.log1p(MINUTES_WITHOUT_HISTORY)
+    fitted = effects.fit_effects(labels, traits, TURNS, effects.IDENTITY, prior, SHRINKAGE)
+    margins = effects.margins(traits, training.saved(fitted, target))
+    scored = examples.where(F.col("created") >= boundary).join(margins, "issue_id")
+    minutes = F.greatest(F.expm1("margin"), F.lit(0))
     return scored.select("issue_id", "actual_minutes", minutes.alias("predicted_minutes"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptally.functions import pay
@@ -13,24 +13,22 @@ from uptally.periods import Months
 from uptally.sources.inputs import Inputs
 from uptally.sources.workspace import materialize
 
-# A word with a digit names a host, a room or a count. It goes, with a preposition before it.
-IDENTIFIER = r"(?U)(\b(on|at|in|на|в)\s+)?(?<![\w-])[\w-]*\d[\w-]*"
-CLAUSE_BREAK = r"[^\p{L}\p{M} _'-]+"
-WORD = r"[\p{L}\p{M}]+"
+# Labels in front of a summary, such as '[prod]' or 'URGENT:'.
+LEADING_TAGS = r"(?U)^(?:\s*(?:\[[^\]]*\]|\w+[:!]+))+(?=\W*\p{L})"
+# A word with a digit or an underscore names a host, a room or a count. It goes, with a
+# preposition before it.
+IDENTIFIER = r"(?U)(\b(on|at|in|на|в)\s+)?(?<![\w-])[\w-]*[\d_][\w-]*"
+FIRST_CLAUSE = r"\p{L}[\p{L}\p{M}'-]*(?: +\p{L}[\p{L}\p{M}'-]*)*"
+# Words that say that a problem recurs, not which one it is.
+RECURRENCE_WORDS = ("again", "still", "опять", "снова")
 
-PHRASE_WORDS = range(2, 9)
-MIN_RECURRENCES = 3
 
+def recurring_incident_themes(inputs: Inputs, months: Months, min_incidents: int = 2) -> DataFrame:
+    """Group incidents by the problem that their summaries state, ranked by downtime.
 
-def recurring_incident_themes(
-    inputs: Inputs, months: Months, min_share: float = 0.0002
-) -> DataFrame:
-    """Group incidents by the problem that their summaries describe, ranked by downtime.
-
-    An incident's `theme` is the longest phrase of its summary that recurs in at least `min_share`
-    of the incidents, hosts and numbers aside. So 'Tunnel is slow on vpn7' falls under 'tunnel is
-    slow' if that keeps happening, and else under 'is slow'. Incidents without such a phrase are
-    summed under a null theme with no `place`. Unbalanced minutes add no downtime.
+    Every `theme` is a whole `statement`: the thing together with its symptom, wherever it
+    happened. It recurs if `min_incidents` state it, whatever else the tracker holds. The other
+    incidents are summed under a null theme with no `place`. Unbalanced minutes add no downtime.
     """
     scope = tariffs.with_amounts(issues.components(inputs).drop("component"), inputs, "scaled")
     charged = downtime.incident_downtime(inputs, months, scope, ["summary", "created"])
@@ -40,15 +38,15 @@ def recurring_incident_themes(
             "issue_id",
             "component_id",
             "created",
-            F.regexp_replace(F.expr("lower(coalesce(summary, ''))"), IDENTIFIER, ",").alias("text"),
+            statement(F.col("summary")).alias("text"),
             trusted.alias("downtime"),
             pay.downtime_cost(trusted, F.col("scaled"), inputs.rules).alias("cost"),
         ),
         "incident-texts",
     )
     texts = facts.groupBy("text").agg(F.count_distinct("issue_id").alias("incidents"))
-    incidents = texts.agg(pay.or_zero(F.sum("incidents"))).first()[0]
-    chosen = longest_recurring_phrase(texts, max(MIN_RECURRENCES, min_share * incidents))
+    recurs = (F.col("incidents") >= min_incidents) & (F.col("text") != "")
+    chosen = texts.where(recurs).selectExpr("text", "text AS theme")
 
     themes = materialize(
         skew_join(facts, chosen, "text", "left")
@@ -70,26 +68,11 @@ def recurring_incident_themes(
     return ranked.select("place", *themes.columns).orderBy(F.asc_nulls_last("place"), "theme")
 
 
-def longest_recurring_phrase(texts: DataFrame, min_incidents: float) -> DataFrame:
-    """`text` and `theme`, for the texts that have one. `incidents` says how often a text occurs.
+def statement(summary: Column) -> Column:
+    """A summary's first clause, of any length, in lower case and without tags, hosts and numbers.
 
-    Phrases do not cross punctuation. Of equally long ones, the first in the text is taken.
+    So 'URGENT: Tunnel is slow again on vpn7, dock 2' states 'tunnel is slow'.
     """
-    lengths = F.lit(list(PHRASE_WORDS))
-    phrases = (
-        texts.select("*", F.posexplode(F.split("text", CLAUSE_BREAK)).alias("clause", "wording"))
-        .withColumn("words", F.regexp_extract_all("wording", F.lit(WORD), 0))
-        .withColumn("length", F.explode(lengths))
-        .where("length <= size(words)")
-        .withColumn("start", F.expr("explode(sequence(1, size(words) - length + 1))"))
-        .groupBy("text", "incidents", F.expr("array_join(slice(words, start, length), ' ') theme"))
-        .agg(F.expr("min((-length, clause, start)) AS preference"))
-    )
-    phrases = materialize(phrases, "phrases")
-    recurring = (
-        phrases.groupBy("theme")
-        .agg(F.sum("incidents").alias("support"))
-        .where(F.col("support") >= min_incidents)
-    )
-    candidates = skew_join(phrases, recurring, "theme", "left_semi")
-    return candidates.groupBy("text").agg(F.min_by("theme", "preference").alias("theme"))
+    untagged = F.regexp_replace(F.lower(F.coalesce(summary, F.lit(""))), LEADING_TAGS, "")
+    clause = F.regexp_extract(F.regexp_replace(untagged, IDENTIFIER, ""), FIRST_CLAUSE, 0)
+    return F.array_join(F.filter(F.split(clause, " +"), lambda w: ~w.isin(*RECURRENCE_WORDS)), " ")

@@ -2,64 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from uptally.models.effects import EVERYONE
 from uptally.operators import history, issues
+from uptally.operators.joins import skew_join
 from uptally.sources.inputs import Inputs
+from uptally.sources.tables import Table
 
-# Traits are hashed into this many features, so a model does not grow with people and components.
-TRAIT_FEATURES = 1 << 15
+# The families of traits that every issue can have, the broadest first.
+FAMILIES = ("urgency", "project", "component", "assignee", "reporter")
 
 
 def closed_issues(inputs: Inputs, chosen: Column) -> DataFrame:
-    """The chosen issues that were ever closed, with `first_close` and `traits`.
+    """The chosen issues that were ever closed, with `first_close`.
 
-    The traits are the issue's type, priority, project, people and components. Its status,
-    resolution and history would give the outcome away, and are left out.
+    Their status and resolution would give the outcome away, and are left out.
     """
-    # Only a component's hash slot matters to the model, which also bounds the set.
-    slot = F.pmod(F.xxhash64("component_id"), F.lit(TRAIT_FEATURES))
-    components = (
-        issues.component_links(inputs)
-        .groupBy("issue_id")
-        .agg(F.collect_set(trait("component", slot)).alias("components"))
+    known = issues.all_issues(inputs).where(chosen).drop("issuestatus", "resolution", "summary")
+    return known.join(history.first_closes(inputs), "issue_id")
+
+
+def traits(examples: DataFrame, inputs: Inputs, **more: Column) -> DataFrame:
+    """`issue_id`, `family`, `trait` and `share` for `FAMILIES` and for `more` of them."""
+    own = {
+        EVERYONE: F.lit(""),
+        "urgency": trait("issuetype", "priority"),
+        **{name: trait(name) for name in ("project", "assignee", "reporter")},
+        **more,
+    }
+    pairs = F.create_map(*chain.from_iterable((F.lit(name), value) for name, value in own.items()))
+    single = examples.select("issue_id", F.explode(pairs).alias("family", "trait"))
+    links = skew_join(issues.component_links(inputs), examples, "issue_id", "left_semi")
+    shared = skew_join(links, links.groupBy("issue_id").count(), "issue_id").select(
+        "issue_id", F.lit("component"), trait("component_id"), 1 / F.col("count")
     )
-    own = ("issuetype", "priority", "project", "reporter", "assignee")
-    traits = F.concat(
-        F.array(*(trait(name, F.col(name)) for name in own)), F.coalesce("components", F.array())
-    )
-    return (
-        issues.all_issues(inputs)
-        .where(chosen)
-        .join(history.first_closes(inputs), "issue_id")
-        .join(components, "issue_id", "left")
-        .withColumn("traits", traits)
-        .select("issue_id", "issuetype", "created", "duedate", "first_close", "traits")
-    )
-
-
-def trait(name: str, *values: Column) -> Column:
-    """A categorical feature as text. A null value is a category like any other."""
-    return F.concat_ws("=", F.lit(name), *(value.cast("string") for value in values))
-
-
-def hashed_traits() -> HashingTF:
-    return HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_FEATURES)
+    return single.withColumn("share", F.lit(1.0)).union(shared)
 
 
-def with_prior(examples: DataFrame, labels: Sequence[float], **blank: Column) -> DataFrame:
-    """Add one blank example per label, so that a model exists even for a tracker with no past."""
-    one_row = examples.sparkSession.range(1, numPartitions=1)
-    prior = one_row.withColumns(blank).withColumn("label", F.explode(F.lit(list(labels))))
-    return examples.select(*blank, "label").unionByName(prior.drop("id"))
+def trait(*values: Column | str) -> Column:
+    """A category as text. A null value is a category like any other."""
+    return F.struct(*values).cast("string")
 
 
-def train(stages: Sequence, examples: DataFrame, path: str) -> PipelineModel:
-    """Fit a pipeline, save it to a new folder, and return it as later runs will load it."""
-    Pipeline(stages=list(stages)).fit(examples).save(path)
-    return PipelineModel.load(path)
+def saved(model: DataFrame, path: str) -> DataFrame:
+    """Store a model's table, and return it as later runs will load it."""
+    table = Table(model.sparkSession, path)
+    table.overwrite(model)
+    return table.read()

@@ -50,5 +50,10 @@ class Folder:
         """Have the folder removed when the application ends. Only for scratch that it made."""
         self._files.deleteOnExit(self._hadoop_path(self.path))
 
+    def discard(self) -> None:
+        """Remove the folder now. Only for scratch that this application made."""
+        self._files.delete(self._hadoop_path(self.path), True)
+        self._files.cancelDeleteOnExit(self._hadoop_path(self.path))
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

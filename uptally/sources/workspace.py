@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from uptally.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path under the session's checkpoint folder."""
@@ -21,13 +26,32 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, for several readers or to cut the lineage of a loop.
 
     They go to Parquet on shared storage, so they outlive any executor, and later joins are
-    planned from their real size. The folder is new, and goes when the application ends.
+    planned from their real size. The folder is new, and goes on `release` or with the application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
     rows.write.parquet(path)
-    Folder(spark, path).discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _scratch[stored] = Folder(spark, path)
+    _scratch[stored].discard_at_exit()
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free results of `materialize` that nothing will read again. Other rows are left alone."""
+    for rows in stored:
+        if folder := _scratch.pop(rows, None):
+            folder.discard()
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` rows for the length of a block."""
+    stored = materialize(rows, label)
+    try:
+        yield stored
+    finally:
+        release(stored)
 
 
 def _shared_folder(spark: SparkSession) -> str:
