@@ -10,10 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.building import Site, clock, write_rows
+from tests.building import Site, at, clock, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows
 from uptally import Inputs, Months
 from uptally.definitions import definition
+from uptally.jobs.issue_state import merge_issue_state
 from uptally.plans.presets import AS_OF, PAY_MONTHS
 from uptally.sources.schemas import SCHEMAS
 from uptally.sources.tables import Table
@@ -73,8 +74,37 @@ def crash_after_one_write(job, monkeypatch) -> None:
         job.catch_up()
 
 
+def crash_after_all_writes(job) -> None:
+    absorb = job.absorb
+
+    def absorb_and_crash(*arguments):
+        absorb(*arguments)
+        raise OSError("power cut")
+
+    job.absorb = absorb_and_crash
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        job.catch_up()
+
+
+def stored_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
+
+
+@pytest.fixture
+def opened(monkeypatch) -> set[str]:
+    """The names of the stored partitions that have been opened."""
+    scan, names = Table._scan, set()
+
+    def recording_scan(table, folders, schema):
+        names.update(Path(folder).name.partition("=")[2] for folder in folders)
+        return scan(table, folders, schema)
+
+    monkeypatch.setattr(Table, "_scan", recording_scan)
+    return names
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_late_rows_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_late_rows_and_crashes_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
     (make_job, streamed), site = JOBS[name], awkward_tables(seed=1)
     inbox = Inbox(spark, tmp_path / "inbox", site, streamed)
     for number in range(3):
@@ -82,7 +112,11 @@ def test_late_rows_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monk
             inbox.deliver(table, deliveries(table, site[table])[number])
         if number == 1:
             crash_after_one_write(make_job(inbox.inputs, tmp_path / "job"), monkeypatch)
+        if number == 2:
+            crash_after_all_writes(make_job(inbox.inputs, tmp_path / "job"))
+        before_restart = stored_files(tmp_path / "job")
         result = make_job(inbox.inputs, tmp_path / "job").catch_up()
+    assert stored_files(tmp_path / "job") == before_restart
     assert_matches_sql(result, awkward_dir, definition(name))
 
 
@@ -145,3 +179,82 @@ def test_the_penalty_ledger_keeps_the_files_of_unchanged_months(spark, tmp_path)
         folders.append(set(job.ledger.version().folders))
     assert_same_rows(ledger.where("issueid = 1").select("bonus"), [(-30.0,)])
     assert [Path(folder).name for folder in folders[0] & folders[1]] == ["period_start=2013-09-01"]
+
+
+@pytest.mark.parametrize("name", ["stream_open_incidents", "stream_deadline_pay", "penalty_backfill"])
+def test_a_running_job_takes_issues_items_and_edits_in_any_order(spark, tmp_path, name):
+    site, tables = Site(), ["issues", "nodeassociation", "changegroup", "changeitem"]
+    site.component(1, "mail", {1: 1.0, 996: 43200.0})
+    site.add("sla_owner", 1, "mail", 0, 7, None)
+    for issue_id in range(len(tables)):
+        site.issue(issue_id, "5@2014-06-05 10:00, 1@2014-06-30 12:00", duedate=at("2014-06-10"))
+    inbox = Inbox(spark, tmp_path / "inbox", site, tables)
+
+    # For each table, there is one issue whose rows in it come after all its others.
+    late = {}
+    for issue_id, table in enumerate(tables):
+        size = len(site[table]) // len(tables)
+        late[table] = site[table][issue_id * size : (issue_id + 1) * size]
+        inbox.deliver(table, [row for row in site[table] if row not in late[table]])
+    job = JOBS[name][0](inbox.inputs, tmp_path / "job")
+    query = job.start(processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        for table, rows in late.items():
+            inbox.deliver(table, rows)
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert not job.result().isEmpty()
+    assert_matches_sql(job.result(), inbox.folder, definition(name))
+
+
+@pytest.mark.parametrize("name", ["stream_outage_pairing", "stream_overdue_problems"])
+def test_a_late_alert_opens_only_its_own_month(spark, tmp_path, opened, name):
+    site = Site()
+    for month in ("03", "06", "09"):
+        site.alert("web", "PROBLEM", clock(f"{month}-10"))
+        site.alert("web", "OK", clock(f"{month}-11"))
+    inbox = Inbox(spark, tmp_path / "inbox", site, ["alerts"])
+    site.alert("web", "OK", clock("06-10 00:05"))
+    for rows in (site["alerts"][:-1], site["alerts"][-1:]):
+        inbox.deliver("alerts", rows)
+        job = JOBS[name][0](inbox.inputs, tmp_path / "job")
+        opened.clear()
+        job.start(availableNow=True).awaitTermination()
+    assert {month for part in opened for month in part.split("_")} == {"2013-06-01"}
+    assert_matches_sql(job.result(), inbox.folder, definition(name))
+
+
+def distant_issues() -> Site:
+    """Three issues in different ranges of ids and different months; June's close comes last."""
+    site = Site()
+    site.component(1, "mail", {1: 1.0, 996: 43200.0})
+    site.add("sla_owner", 1, "mail", 0, 7, None)
+    for issue_id, month in [(10**6, "03"), (2 * 10**6, "09"), (1, "06")]:
+        site.issue(issue_id, f"1@{month}-10, 5@{month}-12, 5@{month}-11", duedate=at("12-01"))
+    return site
+
+
+@pytest.mark.parametrize("name", ["stream_open_incidents", "stream_deadline_pay", "penalty_backfill"])
+def test_a_late_edit_opens_only_its_own_issues_and_month(spark, tmp_path, opened, name):
+    site = distant_issues()
+    inbox = Inbox(spark, tmp_path / "inbox", site, ["changegroup"])
+    for rows in (site["changegroup"][:-1], site["changegroup"][-1:]):
+        inbox.deliver("changegroup", rows)
+        job = JOBS[name][0](inbox.inputs, tmp_path / "job")
+        opened.clear()
+        job.start(availableNow=True).awaitTermination()
+    assert opened - {"2013-06-01"} == {"0"}
+    assert_matches_sql(job.result(), inbox.folder, definition(name))
+
+
+def test_an_upsert_rewrites_only_what_changes(make_inputs, tmp_path):
+    inputs, written = make_inputs(distant_issues()), []
+    for batch in ("id != 8", "id = 8", "id >= 3"):
+        before = stored_files(tmp_path)
+        edits = inputs["changegroup"].where(batch)
+        merge_issue_state(inputs.with_tables(changegroup=edits), str(tmp_path))
+        written.append({file.parent.name for file in stored_files(tmp_path) - before})
+    assert written == [{"part=0", "part=15", "part=30"}, {"part=0"}, set()]

@@ -74,17 +74,37 @@ def test_a_replayed_batch_is_returned_but_not_added(table, rows):
     assert_same_rows(table.read(), [(0, 0, JAN), (1, 0, JAN)])
 
 
-def test_merges_insert_update_and_delete_across_rewrites(spark, tmp_path, rows, monkeypatch):
+def test_many_appends_are_rewritten_as_one(table, rows, monkeypatch):
     monkeypatch.setattr(tables, "APPENDS_PER_REWRITE", 2)
-    keyed, gone = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"]), F.col("value") < 0
+    for batch_id in (0, 1, 2, 3, 3):
+        assert table.append_once(rows((batch_id, 0, JAN)), batch_id).first().id == batch_id
+    assert len(table.version().folders) == 1 and table.read().count() == 4
+
+
+def test_merges_insert_update_and_delete(spark, tmp_path, rows):
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], part=F.col("id") % 2)
+    gone = F.col("value") < 0
     keyed.merge(rows((1, 10, JAN), (2, 20, JAN), (3, 30, FEB)))
     keyed.merge(rows((1, 11, JAN)))
-    keyed.merge(rows((2, -1, JAN), (9, -1, JAN), (4, 40, MAR)), delete=gone)
+    assert [Path(folder).name for folder in keyed.table.superseded()] == ["part=1"]
+    for _ in range(2):
+        keyed.merge(rows((2, -1, JAN), (9, -1, JAN), (4, 40, MAR)), delete=gone)
+        assert keyed.table.version().number == 3
     assert_same_rows(keyed.read(), [(1, 11, JAN), (3, 30, FEB), (4, 40, MAR)])
-    assert_same_rows(keyed.where(F.col("value").isin(10, 20, 30)), [(3, 30, FEB)])
+    assert_same_rows(keyed.matching(rows((3, 0, JAN), (2, 0, JAN)).select("id")), [(3, 30, FEB)])
     keyed.merge(rows((2, 22, JAN), (3, -1, FEB)), delete=gone)
     assert_same_rows(keyed.read(), [(1, 11, JAN), (2, 22, JAN), (4, 40, MAR)])
-    assert len(keyed.changes.version().folders) == 1
+    assert len(keyed.table.version().folders) == 2
+
+
+def test_only_scratch_is_ever_released(spark, tmp_path, rows):
+    rows((1, 10, JAN)).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    with workspace.staged(given, "copy") as copy:
+        (file,) = (Path(name.removeprefix("file:")) for name in copy.inputFiles())
+        workspace.release(given, copy.select("id"))
+        assert file.exists()
+    assert not file.exists() and given.count() == 1
 
 
 def fake_session(master: str, settings: dict[str, str]) -> SimpleNamespace:

@@ -1,16 +1,17 @@
-"""A table of each issue's latest field values, merged from batches of change history."""
+"""Tables of the issues' field values: the latest ones, merged from batches, and all past ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptally.operators import history
+from uptally.operators import history, versions
 from uptally.operators.increments import for_edits
 from uptally.sources.inputs import Inputs
-from uptally.sources.keyed import KeyedTable
+from uptally.sources.keyed import KeyedTable, id_range
+from uptally.sources.tables import Table
 
-TRACKED_FIELDS = ("status", "assignee", "priority", "resolution")
+TRACKED_FIELDS = tuple(versions.FIELDS)
 SCHEMA = "issueid bigint, field string, newvalue string, changed_at timestamp_ntz, groupid bigint"
 
 # The order in which changes supersede each other.
@@ -18,13 +19,14 @@ RECENCY = ("changed_at", "groupid", "newvalue")
 
 
 def state_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, SCHEMA, key=["issueid", "field"], newest_by=RECENCY)
+    return KeyedTable(spark, path, SCHEMA, ["issueid", "field"], id_range("issueid"), RECENCY)
 
 
 def merge_issue_state(inputs: Inputs, target: str) -> DataFrame:
     """Merge the edits in the inputs' `changegroup` into the state table, and return the table.
 
-    The later change wins, not the later merge, so batches may come in any order or twice.
+    The later change wins, not the later merge, so batches may come in any order or twice. Only
+    the ranges of issues in which a value changes are rewritten.
     """
     changes = _changes(for_edits(inputs, inputs["changegroup"]))
     latest = changes.groupBy(F.col("issue_id").alias("issueid"), "field").agg(
@@ -35,6 +37,14 @@ def merge_issue_state(inputs: Inputs, target: str) -> DataFrame:
     return table.read()
 
 
+def publish_issue_versions(inputs: Inputs, target: str) -> DataFrame:
+    """Store and return what each issue's status, assignee, priority and resolution were when.
+
+    One row per issue and longest stretch in which the four stay the same, from its creation on.
+    """
+    return Table(inputs.spark, target).overwrite(versions.issue_versions(inputs))
+
+
 def _changes(inputs: Inputs) -> DataFrame:
     """One row per edit and tracked field that it changes, with its greatest `newvalue`.
 

@@ -30,7 +30,12 @@ def deadline_issues(inputs: Inputs) -> DataFrame:
 
 
 def priced_closes(inputs: Inputs, within: Period | Months | None = None) -> DataFrame:
-    """One row per deadline issue and distinct time `closed`, with `days_late` and `issue_price`.
+    """One row per deadline issue and distinct time `closed`, with `days_late` and `issue_price`."""
+    return price_closes(closes(inputs, within), inputs)
+
+
+def closes(inputs: Inputs, within: Period | Months | None = None) -> DataFrame:
+    """Every `issue_id` with the distinct times at which it was `closed`.
 
     Any field set to the closed status's code counts as a close, as it always has in this scheme.
     `within` limits the closes, both ends included.
@@ -44,21 +49,25 @@ def priced_closes(inputs: Inputs, within: Period | Months | None = None) -> Data
     edits = inputs["changegroup"]
     if within is not None:
         edits = edits.where(F.col("created").between(midnight(within.start), midnight(within.end)))
-    closes = (
+    return (
         edits.join(closing, "id", "left_semi")
         .selectExpr("issueid AS issue_id", "created AS closed")
         .distinct()
     )
+
+
+def price_closes(times: DataFrame, inputs: Inputs) -> DataFrame:
+    """Keep the `closes` of deadline issues, and add the issue, `days_late` and `issue_price`."""
     return (
-        skew_join(closes, deadline_issues(inputs), "issue_id")
+        skew_join(times, deadline_issues(inputs), "issue_id")
         .withColumn("days_late", days_late("duedate", "closed"))
         .withColumn("issue_price", deadline_price(F.col("days_late"), inputs.rules))
     )
 
 
-def deadline_totals(closes: DataFrame) -> DataFrame:
+def deadline_totals(priced: DataFrame) -> DataFrame:
     """Per `assignee` and `period_start`: closes `on_time`, `late` and `undated`, and the `pay`."""
-    return closes.groupBy("assignee", "period_start").agg(
+    return priced.groupBy("assignee", "period_start").agg(
         F.expr("count_if(days_late <= 0) AS on_time"),
         F.expr("count_if(days_late > 0) AS late"),
         F.expr("count_if(days_late IS NULL) AS undated"),

@@ -1,31 +1,35 @@
-"""Cutting large tables down to what one batch of new rows can touch."""
+"""Cutting the input tables down to what one batch of new rows can touch."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptally.operators.joins import skew_join
 from uptally.sources.inputs import Inputs
 
+# The tables that describe issues, each with its column for the issue's id.
+ISSUE_COLUMNS = {"issues": "id", "nodeassociation": "source_node_id", "customfieldvalue": "issue"}
 
-def extremes(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """A column's least and greatest value as literals, which a scan can skip files by.
 
-    Without rows both are null, so that nothing lies between them.
-    """
-    kind = rows.schema[column].dataType
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return F.lit(low).cast(kind), F.lit(high).cast(kind)
-
-
-def touched_part(log: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
-    """The log's rows that share a key with the batch. The first key column bounds the scan."""
-    in_range = log.where(F.col(key[0]).between(*extremes(batch, key[0])))
-    return skew_join(in_range, batch.select(*key).distinct(), key, "left_semi")
+def extremes(rows: DataFrame, column: str) -> tuple[int, int] | tuple[None, None]:
+    """An integer column's least and greatest value, which a scan can skip files by."""
+    return tuple(rows.agg(F.min(column), F.max(column)).first())
 
 
 def for_edits(inputs: Inputs, edits: DataFrame) -> Inputs:
     """The inputs with a batch of edits as their change log. Items beyond its ids are not read."""
     items = inputs["changeitem"].where(F.col("groupid").between(*extremes(edits, "id")))
     return inputs.with_tables(changegroup=edits, changeitem=items)
+
+
+def for_issues(inputs: Inputs, ids: DataFrame, *tables: str) -> Inputs:
+    """The inputs with only some issues in these tables. `ids` lists each `issue_id` once."""
+    low, high = extremes(ids, "issue_id")
+
+    def narrowed(table: str) -> DataFrame:
+        column = ISSUE_COLUMNS[table]
+        nearby = inputs[table].where(F.col(column).between(low, high))
+        return skew_join(nearby, ids.toDF(column), column, "left_semi")
+
+    return inputs.with_tables(**{table: narrowed(table) for table in tables})

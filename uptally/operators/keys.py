@@ -7,8 +7,7 @@ value that nobody meant. Runs therefore report such keys before they pay.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -39,20 +38,16 @@ def repeated_keys(inputs: Inputs, *key_rules: str) -> DataFrame:
     )
 
 
-@contextmanager
-def checking_keys(inputs: Inputs, *key_rules: str) -> Iterator[None]:
-    """Look for repeated keys while the block runs, and report them before it is left.
-
-    `Rules.on_repeated_keys` says how: by a warning, by an error or not at all.
-    """
+def check_keys(inputs: Inputs, *key_rules: str) -> None:
+    """Report repeated keys as `Rules.on_repeated_keys` says: by a warning, an error or not at all."""
     mode = inputs.rules.on_repeated_keys
+    if mode != "ignore":
+        report_repeats(repeated_keys(inputs, *key_rules), strict=mode == "fail")
 
-    def check() -> None:
-        if mode != "ignore":
-            report_repeats(repeated_keys(inputs, *key_rules), strict=mode == "fail")
 
-    with meanwhile(inputs.spark, check):
-        yield
+def checking_keys(inputs: Inputs, *key_rules: str) -> AbstractContextManager[None]:
+    """`check_keys` while a block runs that publishes nothing; it is left only after the check."""
+    return meanwhile(inputs.spark, lambda: check_keys(inputs, *key_rules))
 
 
 def report_repeats(findings: DataFrame, strict: bool) -> None:

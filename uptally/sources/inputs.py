@@ -8,7 +8,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from uptally.rules import Rules
-from uptally.sources.readers import FileSource, Source
+from uptally.sources.readers import CodeTables, FileSource, Source
 from uptally.sources.schemas import SCHEMAS
 
 
@@ -45,6 +45,14 @@ class Inputs:
             return origin
         raise ValueError(f"{table} is not read from files; pass a stream to with_tables()")
 
+    def is_in_files(self, table: str) -> bool:
+        """Whether a table can both be looked up and followed as a stream."""
+        return isinstance(self.overrides.get(table, self.source), FileSource)
+
+    def reopened(self) -> Inputs:
+        """These inputs, with whatever has been added to their sources since they were opened."""
+        return replace(self)
+
     def verified(self) -> Inputs:
         """These inputs, with files checked against their schemas as other sources always are."""
 
@@ -65,6 +73,10 @@ class Inputs:
         steps = None if tables.keys() & {"changegroup", "changeitem"} else self.steps
         return replace(self, overrides={**self.overrides, **tables}, steps=steps)
 
+    def with_code_tables(self, source: Source | None = None) -> Inputs:
+        """These inputs, with the codes read from the tracker's three separate tables."""
+        return self.with_tables(issue_codes=CodeTables(source or self.source))
+
     def with_steps(self, steps: DataFrame) -> Inputs:
         """These inputs, with the opens and closes given rather than taken from the change log."""
         return replace(self, steps=steps)

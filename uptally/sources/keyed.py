@@ -1,22 +1,58 @@
-"""Output tables with one row per key, for results that are updated a few rows at a time."""
+"""Tables that are read and changed a few partitions at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from uptally.operators.joins import flag_matches, skew_join
+from uptally.operators.joins import skew_join
 from uptally.sources.tables import Table
+from uptally.sources.workspace import staged
 
+# Neighbouring ids share a partition; after so many ranges the partitions are used again.
+ID_RANGE_BITS, ID_RANGES = 16, 4096
 
-class KeyedTable:
-    """A table of `changes` read as the latest row of each key, so a merge costs only its own rows.
 
-    The latest row is the one that is greatest in `newest_by`, and among equals the one merged
-    last. Key columns hold no nulls.
+def id_range(column: str) -> Column:
+    return F.pmod(F.shiftright(column, ID_RANGE_BITS), F.lit(ID_RANGES))
+
+
+class PartedTable:
+    """A table stored by `part`, an expression over its columns. Only wanted parts are opened."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column) -> None:
+        self.table = Table(spark, path, ["part"], f"{schema}, part string")
+        self.columns = StructType.fromDDL(schema).names
+        self._part = part.cast("string").alias("part")
+
+    def read(self, wanted: Callable[[str], bool] = lambda part: True) -> DataFrame:
+        return self.table.read_partitions(wanted).drop("part")
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with some row of `keys`, whose columns must decide the part."""
+        nearby = self.read(self._parts_of(keys).__contains__)
+        return skew_join(nearby, keys.distinct(), keys.columns, "left_semi").select(*self.columns)
+
+    def _parts_of(self, rows: DataFrame) -> set[str]:
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
+
+class Log(PartedTable):
+    """What a streaming job has to remember of its batches."""
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch unless it is there already, and return it as stored."""
+        return self.table.append_once(rows.select("*", self._part), batch_id).drop("part")
+
+
+class KeyedTable(PartedTable):
+    """One row per `key`, which must decide the part.
+
+    A merge replaces a key's row, or with `newest_by` only by one that is greater in those columns.
     """
 
     def __init__(
@@ -25,37 +61,41 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
+        part: Column,
         newest_by: Sequence[str] = (),
     ) -> None:
-        self.key, self.newest_by = list(key), [*newest_by, "_version"]
-        stamped = f"{schema}, _version bigint, _deleted boolean"
-        self.changes = Table(spark, path, schema=stamped, on_rewrite=self._latest)
-
-    def read(self) -> DataFrame:
-        return self._current(self.changes.read())
-
-    def where(self, condition: Column) -> DataFrame:
-        """The rows that meet a condition. Only keys that have ever met it are resolved."""
-        changes = self.changes.read()
-        keys = changes.where(condition).select(*self.key)
-        return self._current(skew_join(changes, keys, self.key, "left_semi")).where(condition)
+        super().__init__(spark, path, schema, part)
+        self._key, self._newest_by = F.struct(*key).alias("_key"), list(newest_by)
 
     def merge(
         self, rows: DataFrame, delete: Column | None = None, note: Mapping[str, Any] | None = None
     ) -> None:
-        """Insert or update `rows`, one per key; a row that meets `delete` removes its key."""
-        number = F.lit(self.changes.version().number + 1).cast("long")
-        rows = rows.withColumns({"_version": number, "_deleted": F.lit(False)})
-        if delete is not None:
-            known = flag_matches(rows, self.changes.read().select(*self.key).distinct(), "_known")
-            marked = known.withColumn("_deleted", F.coalesce(delete, F.lit(False)))
-            rows = marked.where("_known OR NOT _deleted")
-        self.changes.append(rows, note)
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.newest_by))
-        aged = changes.withColumn("_age", F.row_number().over(newest_first))
-        return aged.where("_age = 1").drop("_age")
-
-    def _current(self, changes: DataFrame) -> DataFrame:
-        return self._latest(changes).where("NOT _deleted").drop("_version", "_deleted")
+        """Insert or update `rows`, one per key; a row that meets `delete` removes its key.
+
+        Only parts in which something changes are rewritten, so a repeated merge writes no row.
+        """
+        deleted = F.lit(False) if delete is None else F.coalesce(delete, F.lit(False))
+        with (
+            staged(rows.select(*self.columns, deleted.alias("_deleted")), "offered") as offered,
+            staged(self._effective(offered), "changes") as changes,
+        ):
+            if parts := self._parts_of(changes):
+                stored = self.read(parts.__contains__).select("*", self._key)
+                kept = stored.join(changes.select(self._key), "_key", "left_anti").drop("_key")
+                merged = kept.union(changes.where("NOT _deleted").drop("_deleted"))
+                self.table.replace(merged.select("*", self._part), zip(parts), note)
+            elif note:
+                self.table.annotate(note)
+
+    def _effective(self, offered: DataFrame) -> DataFrame:
+        row, old = F.struct(*self.columns), F.col("_old")
+        stored = self.read(self._parts_of(offered).__contains__)
+        compared = offered.select("*", self._key).join(
+            stored.select(self._key, row.alias("_old")), "_key", "left"
+        )
+        replaces = row != old
+        if self._newest_by:
+            age = F.struct(*(old[name].alias(name) for name in self._newest_by))
+            replaces = F.struct(*self._newest_by) > age
+        acts = F.when(F.col("_deleted"), old.isNotNull()).otherwise(old.isNull() | replaces)
+        return compared.where(acts).select(*offered.columns)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uptally.sources.schemas import conform
+from uptally.sources.schemas import CODE_TABLE_SCHEMA, CODE_TABLES, conform
 
 # A stream works off a backlog in batches of about this size.
 BATCH_BYTES = 64 << 30
@@ -64,6 +65,20 @@ class CatalogSource:
         return conform(rows, table, schema)
 
 
+@dataclass(frozen=True)
+class CodeTables:
+    """Serves `issue_codes` from a source that has one table of `id` and `pname` for each kind."""
+
+    source: Source
+
+    def read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
+        def codes(kind: str) -> DataFrame:
+            rows = self.source.read(spark, kind, CODE_TABLE_SCHEMA)
+            return rows.selectExpr(f"'{kind}' AS kind", "id AS code", "pname")
+
+        return conform(reduce(DataFrame.union, map(codes, CODE_TABLES)), table, schema)
+
+
 # The numeric column by whose ranges each growing table is read in parallel.
 SPLIT_COLUMNS = {
     "issues": "id",

@@ -37,6 +37,10 @@ SCHEMAS = {
     ),
 }
 
+# The tracker's own code lists, which together make `issue_codes`.
+CODE_TABLES = ("issuetype", "priority", "issuestatus")
+CODE_TABLE_SCHEMA = "id int, pname string"
+
 _NARROW_INTEGERS = (T.ByteType(), T.ShortType(), T.IntegerType())
 
 

@@ -44,8 +44,7 @@ class Table:
     """A table of rows, optionally partitioned.
 
     `schema` lets it be read before its first write. `gather` shuffles rows by partition to keep
-    the files few, which is wasted where one partition holds nearly all. `on_rewrite` may thin out
-    the rows of several appends when they are rewritten as one.
+    the files few, which is wasted where one partition holds nearly all.
     """
 
     def __init__(
@@ -55,12 +54,11 @@ class Table:
         partition_by: Sequence[str] = (),
         schema: str | None = None,
         gather: bool = True,
-        on_rewrite: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
         self.spark = spark
         self.partition_by = list(partition_by)
         self._declared = StructType.fromDDL(schema) if schema else None
-        self._gather, self._on_rewrite = gather, on_rewrite
+        self._gather = gather
         self._root = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -75,11 +73,15 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest. Later writes do not affect the result."""
+        return self.read_partitions(lambda *values: True, version)
+
+    def read_partitions(self, wanted: Callable[..., bool], version: int | None = None) -> DataFrame:
+        """The partitions whose values, as text, are `wanted`. The others are not even listed."""
         found = self.version(version)
         schema = self._schema(found)
         if schema is None:
             raise FileNotFoundError(f"no table has been written to {self._root.path}")
-        return self._scan(found.folders, schema)
+        return self._scan([own for own in found.folders if wanted(*_values(own))], schema)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return the rows as read back."""
@@ -88,7 +90,12 @@ class Table:
         self._commit(base, rows.schema, written)
         return self._scan(written, rows.schema)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Sequence[object]]) -> DataFrame:
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Sequence[object]],
+        note: Mapping[str, Any] | None = None,
+    ) -> DataFrame:
         """Replace the partitions with these values, even by nothing; return them as read back."""
         chosen = {
             "/".join(f"{name}={value}" for name, value in zip(self.partition_by, key, strict=True))
@@ -101,7 +108,7 @@ class Table:
         if stray:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(stray)}")
         kept = [folder for folder in base.folders if _partition(folder) not in chosen]
-        self._commit(base, rows.schema, kept + written)
+        self._commit(base, rows.schema, kept + written, note)
         return self._scan(written, rows.schema)
 
     def append(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> DataFrame:
@@ -109,6 +116,7 @@ class Table:
         base = self.version()
         rows = self._fit(rows, base)
         written = self._write(rows)
+        note = {**(note or {}), "appended": written}
         self._compact(self._commit(base, rows.schema, base.folders + written, note))
         return self._scan(written, rows.schema)
 
@@ -117,8 +125,13 @@ class Table:
         base = self.version()
         if base.note.get("batch_id") != batch_id:
             return self.append(rows, {"batch_id": batch_id})
-        rows = self._fit(rows, base)
-        return self._scan(self._write(rows), rows.schema)
+        return self._scan(base.note["appended"], self._schema(base))
+
+    def annotate(self, note: Mapping[str, Any]) -> None:
+        """Change the writer's note and no row."""
+        base = self.version()
+        if {**base.note, **note} != base.note:
+            self._commit(base, self._schema(base), base.folders, note)
 
     def superseded(self) -> list[str]:
         """Folders that the latest version does not use, for a retention policy to act on."""
@@ -163,7 +176,7 @@ class Table:
         counts = Counter(map(_partition, alike))
         crowded = [folder for folder in alike if counts[_partition(folder)] >= APPENDS_PER_REWRITE]
         if crowded:
-            rows = self._on_rewrite(self._scan(crowded, self._schema(base)))
+            rows = self._scan(crowded, self._schema(base))
             folders = sorted(set(base.folders) - set(crowded)) + self._write(rows, rewrites + 1)
             self._compact(self._commit(base, rows.schema, folders), rewrites + 1)
 
@@ -196,3 +209,7 @@ def _write_prefix(rewrites: int) -> str:
 def _partition(folder: str) -> str:
     """The partition part of a data folder, like 'period_start=2013-10-01'; empty without one."""
     return "/".join(folder.split("/")[2:])
+
+
+def _values(folder: str) -> list[str]:
+    return [level.partition("=")[2] for level in folder.split("/")[2:]]

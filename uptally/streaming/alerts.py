@@ -2,43 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from uptally.functions.times import bucket, clock_month, clock_time
+from uptally.functions.times import bucket, clock_month, clock_time, month_of
 from uptally.operators import alerts, ledger, outages, tariffs
 from uptally.operators.alerts import EVENT
 from uptally.operators.calendars import each_month
-from uptally.operators.increments import extremes, touched_part
+from uptally.operators.increments import extremes
 from uptally.operators.joins import skew_join
 from uptally.periods import Months
+from uptally.plans.ledgers import SCHEME_KEYS
 from uptally.session import together
 from uptally.sources.inputs import Inputs
-from uptally.sources.keyed import KeyedTable
+from uptally.sources.keyed import KeyedTable, Log
 from uptally.sources.schemas import SCHEMAS
-from uptally.sources.tables import Table
+from uptally.sources.workspace import staged
 from uptally.streaming.job import StreamJob
 
 EVENT_SCHEMA = "check_name string, kind string, clock bigint"
 
 
-class ClockLog(Table):
-    """A table of rows with a `clock`, stored by month."""
+class ClockLog(Log):
+    """A log of rows with a `clock`, stored by month."""
 
     def __init__(self, job: StreamJob, name: str, schema: str) -> None:
-        super().__init__(job.spark, f"{job.target}/{name}", ["month"], f"{schema}, month date")
+        super().__init__(job.spark, f"{job.target}/{name}", schema, clock_month("clock"))
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return self.append_once(rows.withColumn("month", clock_month("clock")), batch_id)
+    def since(self, first: int, last: int | None = None) -> DataFrame:
+        """The rows from one clock on, and with `last` only through the month of that one."""
+        months = self.read(
+            lambda month: _month(first) <= month and (last is None or month <= _month(last))
+        )
+        return months.where(F.col("clock") >= first)
 
-    def between(self, first: Column, last: Column | None = None) -> DataFrame:
-        """The rows from one clock through another; other months are not opened."""
-        month, clock = F.col("month"), F.col("clock")
-        rows = self.read().where((month >= clock_month(first)) & (clock >= first))
-        if last is not None:
-            rows = rows.where((month <= clock_month(last)) & (clock <= last))
-        return rows.drop("month")
+    def between(self, first: int, last: int) -> DataFrame:
+        return self.since(first, last).where(F.col("clock") <= last)
 
 
 class AlertEvents(StreamJob):
@@ -54,7 +55,10 @@ class AlertEvents(StreamJob):
         return alerts.classify(self.inputs.stream("alerts").where(in_charge))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.events.between(*extremes(batch, "clock"))
+        first, last = extremes(batch, "clock")
+        if first is None:
+            return
+        known = self.events.between(first, last)
         events = batch.where(alerts.names_a_check()).select(*EVENT).distinct()
         timed = events.withColumn("event_time", clock_time("clock"))
         unseen = timed.join(known, EVENT, "left_anti")
@@ -65,7 +69,7 @@ class AlertEvents(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.events.read().drop("month")
+        return self.events.read()
 
 
 class AlertStorms(StreamJob):
@@ -84,6 +88,7 @@ class AlertStorms(StreamJob):
             "triggerid bigint, window_start timestamp_ntz, deliveries bigint, "
             "first_clock bigint, last_clock bigint",
             key=["triggerid", "window_start"],
+            part=month_of("window_start"),
         )
 
     def arrivals(self) -> DataFrame:
@@ -94,6 +99,8 @@ class AlertStorms(StreamJob):
         length = self.SLIDE_SECONDS * self.SLIDES_PER_WINDOW
         new = self.log.add(batch.distinct(), batch_id)
         first, last = extremes(new, "clock")
+        if first is None:
+            return
         nearby = skew_join(
             self.log.between(first - length, last + length), _reach(new, "triggerid"), "triggerid"
         ).where(F.col("clock").between(F.col("since") - length, F.col("until") + length))
@@ -136,39 +143,72 @@ class EventJob(StreamJob):
 
 
 class OutagePairing(EventJob):
-    """Pairs each problem with its first recovery, and corrects the pair if an earlier one comes."""
+    """Pairs each problem with its first recovery, and corrects the pair if an earlier one comes.
+
+    Pairs are stored by the months of both their ends, unpaired problems apart, so a batch opens
+    only those that reach into its own time.
+    """
+
+    PAIR = ["check_name", "start_clock", "end_clock"]
+    # In the place of an end month; as text it comes after all of them.
+    UNPAIRED = "open"
 
     def __init__(self, inputs: Inputs, target: str) -> None:
         super().__init__(inputs, target)
+        start, end = (clock_month(clock).cast("string") for clock in ("start_clock", "end_clock"))
         self.outages = KeyedTable(
             self.spark,
             f"{self.target}/outages",
             "check_name string, start_clock bigint, end_clock bigint, down_seconds bigint",
-            key=["check_name", "start_clock"],
+            key=self.PAIR,
+            part=F.concat_ws("_", start, F.coalesce(end, F.lit(self.UNPAIRED))),
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.log.add(batch.distinct(), batch_id).select(*EVENT)
-        reach, (first, _) = _reach(new, "check_name"), extremes(new, "clock")
+        new = self.log.add(batch.distinct(), batch_id)
+        reach, (first, last) = _reach(new, "check_name"), extremes(new, "clock")
+        if first is None:
+            return
+
+        def overlaps(part: str) -> bool:
+            start, end = part.split("_")
+            return start <= _month(last) and end >= _month(first)
 
         # A stored pair can change only if it had not ended by its check's first clock in this
         # batch. Like the new problems, it can then end only with a recovery from that clock on.
-        was_open = self.outages.where(F.isnull("end_clock") | (F.col("end_clock") > first))
         unsettled = (
-            skew_join(was_open, reach, "check_name")
-            .where("start_clock <= until AND (end_clock IS NULL OR end_clock > since)")
-            .select("check_name", F.lit(alerts.PROBLEM), "start_clock")
+            skew_join(self.outages.read(overlaps), reach, "check_name")
+            .where("start_clock <= until AND (end_clock IS NULL OR end_clock >= since)")
+            .select(*self.PAIR)
         )
-        recoveries = skew_join(self.log.between(first), reach, "check_name").where(
+        ends = F.create_map(F.lit(alerts.PROBLEM), "start_clock", F.lit(alerts.OK), "end_clock")
+        known = unsettled.select("check_name", F.explode(ends)).dropna()
+        recoveries = skew_join(self.log.since(first, last), reach, "check_name").where(
             (F.col("kind") == alerts.OK) & (F.col("clock") >= F.col("since"))
         )
-        problems = new.where(F.col("kind") == alerts.PROBLEM).union(unsettled)
-        pairs = outages.pair_with_next_recovery(problems.union(recoveries.select(*EVENT)))
-        self.outages.merge(pairs.withColumn("down_seconds", F.expr("end_clock - start_clock")))
+        events = new.union(known).union(recoveries.select(*EVENT))
+        with staged(outages.pair_with_next_recovery(events), "pairs") as nearby:
+            pairs = self._with_later_recoveries(nearby, last)
+            outdated = unsettled.subtract(pairs).withColumn("outdated", F.lit(True))
+            changes = pairs.unionByName(outdated, allowMissingColumns=True)
+            measured = changes.withColumn("down_seconds", F.expr("end_clock - start_clock"))
+            self.outages.merge(measured, delete=F.col("outdated"))
 
     def result(self) -> DataFrame:
         return self.outages.read()
 
+    def _with_later_recoveries(self, pairs: DataFrame, last: int) -> DataFrame:
+        """Look beyond the batch's months only for problems that found no recovery in them."""
+        waiting = pairs.where("end_clock IS NULL").select("check_name").distinct()
+        if waiting.isEmpty():
+            return pairs
+        later = self.log.since(last + 1).where(F.col("kind") == alerts.OK)
+        awaited = skew_join(later, waiting, "check_name", "left_semi")
+        firsts = awaited.groupBy("check_name").agg(F.min("clock").alias("clock"))
+        return skew_join(pairs, firsts, "check_name", "left").selectExpr(
+            "check_name", "start_clock", "coalesce(end_clock, clock) AS end_clock"
+        )
+
 
 class OverdueProblems(EventJob):
     """Escalates problems with no recovery in time, and withdraws those whose recovery comes late.
@@ -184,27 +224,29 @@ class OverdueProblems(EventJob):
             f"{self.target}/escalations",
             "check_name string, start_clock bigint, due_clock bigint",
             key=["check_name", "start_clock"],
+            part=clock_month("start_clock"),
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         new = self.log.add(batch.distinct(), batch_id)
-        first, last = new.agg(F.min("clock"), F.max("clock")).first()
+        first, last = extremes(new, "clock")
         if first is None:
             return
-        checked_until = self.escalations.changes.version().note.get("checked_until", first)
+        checked_until = self.escalations.table.version().note.get("checked_until", first)
         now = max(checked_until, last)
 
         # Look at the problems that have only now fallen due, and at those that a recovery in this
         # batch could have saved.
-        recent = self.log.between(F.lit(min(first, checked_until) - self.allowed_seconds))
+        allowed = self.allowed_seconds
+        recent = self.log.between(min(first, checked_until) - allowed, last + allowed)
         open_to_change = skew_join(recent, _reach(new, "check_name"), "check_name", "left").where(
-            F.col("clock") + self.allowed_seconds >= F.least("since", F.lit(checked_until))
+            F.col("clock") + allowed >= F.least("since", F.lit(checked_until))
         )
-        due = F.col("start_clock") + self.allowed_seconds
+        due = F.col("start_clock") + allowed
         problems = outages.pair_with_next_recovery(open_to_change).withColumn("due_clock", due)
-        self.escalations.merge(
-            problems.where(due < now), delete=F.col("end_clock") <= due, note={"checked_until": now}
-        )
+        decided = problems.where((due < now) & (F.col("start_clock") <= last))
+        in_time = F.col("end_clock") <= due
+        self.escalations.merge(decided, delete=in_time, note={"checked_until": now})
 
     def result(self) -> DataFrame:
         return self.escalations.read()
@@ -213,28 +255,28 @@ class OverdueProblems(EventJob):
 class UptimeLedger(StreamJob):
     """Keeps the uptime ledger of some months current, repricing only what a batch touches."""
 
+    key_rules = SCHEME_KEYS["uptime"]
+
     def __init__(self, inputs: Inputs, target: str, months: Months) -> None:
         super().__init__(inputs, target)
         self.months = months
-        self.log = Table(
-            self.spark,
-            f"{self.target}/events",
-            ["period_start"],
-            f"{EVENT_SCHEMA}, period_start date",
+        month = F.col("period_start")
+        self.log = Log(
+            self.spark, f"{self.target}/events", f"{EVENT_SCHEMA}, period_start date", month
         )
         self.ledger = KeyedTable(
             self.spark,
             f"{self.target}/ledger",
             ledger.LEDGER_SCHEMA,
             key=["component", "period_start"],
+            part=month,
         )
 
-    def start(self, **trigger: object) -> StreamingQuery:
-        if not self.ledger.changes.exists():
+    def prepare(self) -> None:
+        if not self.ledger.table.exists():
             grid = each_month(tariffs.services(self.inputs), self.months)
             unmeasured = grid.withColumn("down_seconds", F.lit(None).cast("long"))
             self.ledger.merge(ledger.uptime_entries(unmeasured, self.inputs.rules))
-        return super().start(**trigger)
 
     def arrivals(self) -> DataFrame:
         return self.inputs.stream("alerts").select("monitor", "clock", "subject")
@@ -243,7 +285,7 @@ class UptimeLedger(StreamJob):
         rules, arrived = self.inputs.rules, self.inputs.with_tables(alerts=batch)
         relevant = outages.service_month_alerts(arrived, self.months, rules.cutover)
         new = self.log.append_once(relevant.distinct(), batch_id)
-        touched = touched_part(self.log.read(), new, "period_start", "check_name")
+        touched = self.log.matching(new.select("period_start", "check_name"))
         seconds = outages.paired_seconds(outages.pair_within_months(touched, rules.uptime_timezone))
         owned = seconds.join(tariffs.services(self.inputs), "check_name")
         self.ledger.merge(ledger.uptime_entries(owned, rules))
@@ -255,3 +297,8 @@ class UptimeLedger(StreamJob):
 def _reach(batch: DataFrame, key: str) -> DataFrame:
     """Per key, the first (`since`) and the last clock (`until`) in a batch."""
     return batch.groupBy(key).agg(F.min("clock").alias("since"), F.max("clock").alias("until"))
+
+
+def _month(clock: int) -> str:
+    """The name of the part that holds a clock."""
+    return datetime.fromtimestamp(clock, UTC).date().replace(day=1).isoformat()

@@ -6,7 +6,7 @@ history on the executors. So these jobs keep their memory in tables instead. For
 
 1. appends what it needs of the batch to a log, once per batch id;
 2. reads back the part of the log that the batch touches, and recomputes those results;
-3. merges them into its output table.
+3. merges them into the partitions of its output table in which they change anything.
 
 Every step can be repeated, so a job may stop anywhere and start again from its checkpoint, and
 the final result does not depend on the order or batching of the rows.
@@ -19,12 +19,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from uptally.operators.keys import check_keys
 from uptally.sources.inputs import Inputs
 
 
 class StreamJob(ABC):
     """A job whose checkpoint, logs and output all lie under the folder `target`."""
 
+    # The lookup keys that the job's pay depends on.
+    key_rules: tuple[str, ...] = ()
+
     def __init__(self, inputs: Inputs, target: str) -> None:
         self.inputs, self.spark, self.target = inputs, inputs.spark, str(target)
 
@@ -40,11 +44,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The output table as it stands."""
 
+    def prepare(self) -> None:
+        """Write what has to be there before the first batch."""
+
     def start(self, **trigger: object) -> StreamingQuery:
         """Start the job with the arguments of `DataStreamWriter.trigger`, or once a minute."""
+        self.inputs = self.inputs.reopened()
+        if self.key_rules:
+            check_keys(self.inputs, *self.key_rules)
+        self.prepare()
         return (
             self.arrivals()
-            .writeStream.foreachBatch(self.absorb)
+            .writeStream.foreachBatch(self._absorb_with_current_tables)
             .option("checkpointLocation", f"{self.target}/checkpoint")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
             .start()
@@ -58,3 +69,9 @@ class StreamJob(ABC):
         finally:
             query.stop()
         return self.result()
+
+    def _absorb_with_current_tables(self, batch: DataFrame, batch_id: int) -> None:
+        self.inputs = self.inputs.reopened()
+        if self.key_rules and self.inputs.rules.on_repeated_keys == "fail":
+            check_keys(self.inputs, *self.key_rules)
+        self.absorb(batch, batch_id)

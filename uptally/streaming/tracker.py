@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptally.functions.times import month_of
 from uptally.operators import deadlines, history, issues, ledger
-from uptally.operators.increments import extremes, for_edits, touched_part
+from uptally.operators.increments import ISSUE_COLUMNS, extremes, for_edits, for_issues
 from uptally.operators.joins import flag_matches, skew_join
 from uptally.periods import Months
+from uptally.plans.ledgers import SCHEME_KEYS
 from uptally.session import together
 from uptally.sources.inputs import Inputs
-from uptally.sources.keyed import KeyedTable
+from uptally.sources.keyed import KeyedTable, Log, id_range
 from uptally.sources.tables import Table
+from uptally.sources.workspace import staged
 from uptally.streaming.job import StreamJob
 
-STEPS_SCHEMA = (
-    "groupid bigint, issue_id bigint, changed_at timestamp_ntz, opens bigint, closes bigint"
-)
-
 
 class StatusHistory(StreamJob):
     """Joins the streams of edits and of their items into a history of status changes.
@@ -73,39 +71,93 @@ class StatusHistory(StreamJob):
 
 
 class EditJob(StreamJob):
-    """A job that follows the stream of edits, and looks up their items and issues in tables."""
+    """A job that follows the edits, and recomputes the issues that a batch has news about.
+
+    An edit, its items and its issue may arrive in any order. Items and `issue_tables` that lie in
+    files are therefore followed as well, though only for their ids; what they say is looked up
+    afresh for each batch. Other sources must have an edit's items and issue when it arrives.
+    """
+
+    issue_tables: tuple[str, ...] = ("issues",)
+    # The columns of what `extract` returns, `issue_id` among them.
+    facts_schema: str
+
+    def __init__(self, inputs: Inputs, target: str) -> None:
+        super().__init__(inputs, target)
+        edit = "id bigint, issueid bigint, created timestamp_ntz"
+        self.edits = Log(self.spark, f"{self.target}/edits", edit, id_range("id"))
+        self.facts = Log(
+            self.spark, f"{self.target}/facts", self.facts_schema, id_range("issue_id")
+        )
+
+    @abstractmethod
+    def extract(self, edits: Inputs) -> DataFrame:
+        """What the job has to remember of some edits. An edit comes again if it gains an item."""
+
+    @abstractmethod
+    def refresh(self, touched: Inputs, ids: DataFrame, facts: DataFrame) -> None:
+        """Bring the output up to date for some issues, given their tables and all their facts."""
 
     def arrivals(self) -> DataFrame:
-        return self.inputs.stream("changegroup").select("id", "issueid", "created")
+        news = self.inputs.stream("changegroup").select("id", "issueid", "created")
+        signals = {table: f"{ISSUE_COLUMNS[table]} AS issueid" for table in self.issue_tables}
+        for table, signal in {"changeitem": "groupid AS id", **signals}.items():
+            if self.inputs.is_in_files(table):
+                ids = self.inputs.stream(table).selectExpr(signal)
+                news = news.unionByName(ids, allowMissingColumns=True)
+        return news
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        self.edits.add(batch.where("created IS NOT NULL"), batch_id)
+        edits = self.edits.matching(batch.select("id").dropna())
+        new = self.facts.add(self.extract(for_edits(self.inputs, edits)), batch_id)
+        named = new.select("issue_id").union(batch.where("id IS NULL").select("issueid"))
+        with staged(named.dropna().distinct(), "touched-issues") as ids:
+            touched = for_issues(self.inputs, ids, *self.issue_tables)
+            self.refresh(touched, ids, self.facts.matching(ids))
+
+
+class StepJob(EditJob):
+    """An `EditJob` that remembers the issues' opens and closes."""
+
+    facts_schema = (
+        "groupid bigint, issue_id bigint, changed_at timestamp_ntz, opens bigint, closes bigint"
+    )
+
+    def extract(self, edits: Inputs) -> DataFrame:
+        return history.step_edits(edits)
 
+    @staticmethod
+    def steps(facts: DataFrame) -> DataFrame:
+        """Items are only ever added, so an edit's greatest counts are its latest."""
+        edits = facts.groupBy("groupid", "issue_id", "changed_at")
+        return edits.agg(F.max("opens").alias("opens"), F.max("closes").alias("closes"))
 
-class OpenIncidents(EditJob):
+
+class OpenIncidents(StepJob):
     """Keeps a board of the incidents that are open now, since when, and after how many closes."""
 
     def __init__(self, inputs: Inputs, target: str) -> None:
         super().__init__(inputs, target)
-        self.steps = Table(self.spark, f"{self.target}/steps", schema=STEPS_SCHEMA)
         self.board = KeyedTable(
             self.spark,
             f"{self.target}/board",
             "issue_id bigint, pkey string, assignee string, open_since timestamp_ntz, "
             "reopenings bigint",
             key=["issue_id"],
+            part=id_range("issue_id"),
         )
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        rules = self.inputs.rules
-        new = self.steps.append_once(history.step_edits(for_edits(self.inputs, batch)), batch_id)
-        touched = self.inputs.with_steps(touched_part(self.steps.read(), new, "issue_id"))
+    def refresh(self, touched: Inputs, ids: DataFrame, facts: DataFrame) -> None:
         states = (
-            history.open_spans(touched)
+            history.open_spans(touched.with_steps(self.steps(facts)))
             .groupBy("issue_id")
             .agg(
                 F.expr("max(opened) FILTER (WHERE closed IS NULL) AS open_since"),
                 F.expr("count(*) - 1 AS reopenings"),
             )
         )
-        incidents = issues.all_issues(self.inputs).where(issues.is_live_incident(rules))
+        incidents = issues.all_issues(touched).where(issues.is_live_incident(touched.rules))
         self.board.merge(states.join(incidents, "issue_id"), delete=F.isnull("open_since"))
 
     def result(self) -> DataFrame:
@@ -115,14 +167,18 @@ class OpenIncidents(EditJob):
 class DeadlinePay(EditJob):
     """Keeps each assignee's deadline pay per calendar month current."""
 
+    issue_tables = ("issues", "nodeassociation")
+    facts_schema = "issue_id bigint, closed timestamp_ntz"
+
     def __init__(self, inputs: Inputs, target: str) -> None:
         super().__init__(inputs, target)
-        self.closes = Table(
+        self.closes = KeyedTable(
             self.spark,
             f"{self.target}/closes",
-            ["period_start"],
             "issue_id bigint, closed timestamp_ntz, assignee string, days_late int, "
             "issue_price int, period_start date",
+            key=["issue_id", "closed"],
+            part=F.col("period_start"),
         )
         self.totals = KeyedTable(
             self.spark,
@@ -130,77 +186,86 @@ class DeadlinePay(EditJob):
             "assignee string, period_start date, on_time bigint, late bigint, undated bigint, "
             "pay bigint",
             key=["assignee", "period_start"],
+            part=F.col("period_start"),
         )
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        closes = deadlines.priced_closes(for_edits(self.inputs, batch))
-        dated = closes.withColumn("period_start", month_of("closed"))
-        new = self.closes.append_once(dated, batch_id)
+    def extract(self, edits: Inputs) -> DataFrame:
+        return deadlines.closes(edits)
+
+    def refresh(self, touched: Inputs, ids: DataFrame, facts: DataFrame) -> None:
         # An edit that was saved twice may arrive in two batches, and is still one close.
-        touched = touched_part(self.closes.read(), new, "period_start", "assignee").distinct()
-        self.totals.merge(deadlines.deadline_totals(touched))
+        priced = deadlines.price_closes(facts.distinct(), touched)
+        dated = priced.withColumn("period_start", month_of("closed")).select(*self.closes.columns)
+        with staged(dated, "closes") as closes:
+            self.closes.merge(closes)
+            slips = self.closes.matching(closes.select("period_start", "assignee"))
+            self.totals.merge(deadlines.deadline_totals(slips))
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
-class PenaltyRefresh(EditJob):
-    """Keeps the penalty ledger of some months current, rewriting only the months that change.
+class PenaltyRefresh(StepJob):
+    """Keeps the penalty ledger of some months current, opening only the months that change.
 
-    One step can change an issue's deductions in any month, so the issues with new steps are
-    recomputed over all months and compared with what is stored for them.
+    One step can change an issue's deductions in any month, so the touched issues are recomputed
+    over all months, and compared with a stored digest of what each was charged in each month.
     """
 
+    issue_tables = tuple(ISSUE_COLUMNS)
+    key_rules = SCHEME_KEYS["penalty"]
+
     def __init__(self, inputs: Inputs, target: str, months: Months) -> None:
         super().__init__(inputs, target)
         self.months = months
-        self.steps = Table(self.spark, f"{self.target}/steps", schema=STEPS_SCHEMA)
         self.ledger = Table(
             self.spark, f"{self.target}/ledger", ["period_start"], ledger.LEDGER_SCHEMA
         )
+        self.charges = KeyedTable(
+            self.spark,
+            f"{self.target}/charges",
+            "issueid bigint, period_start date, digest decimal(38,0)",
+            key=["issueid", "period_start"],
+            part=id_range("issueid"),
+        )
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.steps.append_once(history.step_edits(for_edits(self.inputs, batch)), batch_id)
-        if self.ledger.exists():
-            self._refresh(new)
-        else:
+    def refresh(self, touched: Inputs, ids: DataFrame, facts: DataFrame) -> None:
+        if not self.ledger.exists():
             self._build()
+            return
+        ids = ids.toDF("issueid")
+        with staged(self._deductions(touched, facts), "deductions") as fresh:
+            old = self.charges.matching(ids).withColumnRenamed("digest", "old")
+            both = _digests(fresh).join(old, ["issueid", "period_start"], "full")
+            changed = both.where("digest IS DISTINCT FROM old")
+            months = {str(month) for (month,) in changed.select("period_start").distinct().collect()}
+            if months:
+                stored = flag_matches(self.ledger.read_partitions(months.__contains__), ids, "hit")
+                kept = stored.where(~F.col("hit") | (F.col("issuetype_uid") == ledger.MONTH_LABEL))
+                new = fresh.where(F.col("period_start").cast("string").isin(*months))
+                self.ledger.replace(new.union(kept.select(*fresh.columns)), zip(months))
+                self.charges.merge(changed, delete=F.isnull("digest"))
 
     def catch_up(self) -> DataFrame:
         result = super().catch_up()
-        # Owners are paid, and incidents without history charged, even if no edit ever arrives.
+        # Owners are paid even if nothing ever arrives.
         return result if self.ledger.exists() else self._build()
 
     def result(self) -> DataFrame:
         return self.ledger.read()
 
     def _build(self) -> DataFrame:
-        minutes = ledger.penalty_minutes(self.inputs.with_steps(self.steps.read()), self.months)
-        return self.ledger.overwrite(ledger.penalty_entries(self.inputs, self.months, minutes))
+        base = ledger.penalty_base(self.inputs, self.months, ledger.penalty_components(self.inputs))
+        with staged(self._deductions(self.inputs, self.facts.read()), "deductions") as deductions:
+            self.charges.merge(_digests(deductions))
+            return self.ledger.overwrite(base.unionByName(deductions))
 
-    def _refresh(self, new_steps: DataFrame) -> None:
-        ids = new_steps.select("issue_id").distinct()
-        affected = self.inputs.with_tables(
-            issues=self.inputs["issues"].join(ids.toDF("id"), "id", "left_semi")
-        )
-        steps = touched_part(self.steps.read(), new_steps, "issue_id")
-        minutes = ledger.penalty_minutes(affected.with_steps(steps), self.months)
-        paid = ledger.penalty_components(self.inputs)
-        fresh = ledger.penalty_deductions(self.inputs, minutes, paid).persist()
-        try:
-            stored = flag_matches(self.ledger.read(), ids.toDF("issueid"), "is_affected")
-            outdated = F.col("is_affected") & (F.col("issuetype_uid") != ledger.MONTH_LABEL)
-            months = _differing_months(stored.where(outdated).select(*fresh.columns), fresh)
-            if months:
-                rows = stored.where(~outdated).select(*fresh.columns).union(fresh)
-                in_months = rows.where(F.col("period_start").isin(*months))
-                self.ledger.replace(in_months, [(month,) for month in months])
-        finally:
-            fresh.unpersist()
-
-
-def _differing_months(old: DataFrame, new: DataFrame) -> list[date]:
-    """The months in which some ledger row is not in both equally often."""
-    signed = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
-    unequal = signed.groupBy(*old.columns).agg(F.sum("sign").alias("surplus")).where("surplus != 0")
-    return [month for (month,) in unequal.select("period_start").distinct().collect()]
+    def _deductions(self, inputs: Inputs, facts: DataFrame) -> DataFrame:
+        minutes = ledger.penalty_minutes(inputs.with_steps(self.steps(facts)), self.months)
+        return ledger.penalty_deductions(inputs, minutes, ledger.penalty_components(inputs))
+
+
+def _digests(deductions: DataFrame) -> DataFrame:
+    """Per issue and month, a number that changes whenever one of its ledger rows does."""
+    digest = F.sum(F.xxhash64(*deductions.columns).cast("decimal(28,0)"))
+    return deductions.groupBy("issueid", "period_start").agg(digest.alias("digest"))
