@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from uptally.operators import ledger, outages
 from uptally.operators.keys import checking_keys
 from uptally.periods import DateLike, Months
-from uptally.plans.ledgers import SCHEMES, PayRun, bonus_ledger
+from uptally.plans.ledgers import SCHEME_KEYS, SCHEMES, PayRun, bonus_ledger
 from uptally.plans.payroll import pay_slips
 from uptally.sources.inputs import Inputs
 from uptally.sources.tables import Table
@@ -58,7 +58,8 @@ def publish_uptime_with_outages(
 ) -> DataFrame:
     """Store the new monitor's outages by month, and return the uptime ledger that they give."""
     months = Months.begun(first_month, as_of)
-    pairs = outages.service_outages(inputs, months, cutover=months.start)
+    with checking_keys(inputs, *SCHEME_KEYS["uptime"]):
+        pairs = outages.service_outages(inputs, months, cutover=months.start)
     stored = Table(inputs.spark, target, ["period_start"]).replace(pairs, months.partitions)
     return ledger.uptime_entries(ledger.service_months(inputs, months, stored), inputs.rules)
 
@@ -69,7 +70,8 @@ def publish_payroll(
     """Store and return each person's pay slip over all five schemes, for every complete month."""
     run = PayRun.of(inputs.rules, as_of, start=start)
     months = run.months["penalty"]
-    slips = pay_slips(inputs, bonus_ledger(inputs, run), months)
+    with checking_keys(inputs, *run.key_rules):
+        slips = pay_slips(inputs, bonus_ledger(inputs, run), months)
     return Table(inputs.spark, target, ["period_start"]).replace(slips, months.partitions)
 
 

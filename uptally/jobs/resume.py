@@ -11,21 +11,23 @@ from pyspark.sql import functions as F
 
 from uptally.functions.pay import or_zero
 from uptally.jobs.publish import ledger_table
+from uptally.jobs.steps import store_steps, stored_steps
 from uptally.operators.calendars import each_month
+from uptally.operators.keys import check_keys
 from uptally.periods import DateLike, Months, first_of_month
-from uptally.plans.ledgers import PayRun, bonus_ledger
+from uptally.plans.ledgers import HISTORY_SCHEMES, SCHEME_KEYS, PayRun, bonus_ledger
 from uptally.sources.inputs import Inputs
 from uptally.sources.tables import Table
-from uptally.sources.workspace import materialize
 
 PROGRESS_SCHEMA = "scheme string, period_start date, finished_by int"
 
 
 class ResumableBackfill:
-    """Publishes a scheme's months in steps, and records each month once its rows are stored.
+    """Computes and publishes a scheme's months a few at a time, and records each once it is stored.
 
     A month without a record is unfinished, whatever rows it has, and the next run replaces it.
-    The ledger is at `target`, the records at `<target>/progress`.
+    The ledger is at `target`, the records at `<target>/progress`. The change log is joined once,
+    into `<target>/steps`; a restart with the same last month goes on from that state of it.
     """
 
     def __init__(
@@ -38,6 +40,7 @@ class ResumableBackfill:
         months_per_step: int = 6,
     ) -> None:
         self.inputs, self.scheme, self.months_per_step = inputs, scheme, months_per_step
+        self.target = target
         self.months = PayRun.of(inputs.rules, as_of, [scheme], start).months[scheme]
         self.ledger = ledger_table(inputs.spark, target)
         self.progress = Table(inputs.spark, f"{target}/progress", schema=PROGRESS_SCHEMA)
@@ -48,14 +51,18 @@ class ResumableBackfill:
         pending = [month for month in self.months.starts if month not in finished]
         if pending:
             run_number = max(finished.values(), default=0) + 1
-            reach = Months(pending[0], first_of_month(pending[-1], 1))
-            run = PayRun({self.scheme: reach}, self.inputs.rules.cutover)
-            rows = materialize(bonus_ledger(self.inputs, run), "backfill")
+            check_keys(self.inputs, *SCHEME_KEYS[self.scheme])
+            inputs = self._with_stored_steps() if self.scheme in HISTORY_SCHEMES else self.inputs
             for step in batched(pending, self.months_per_step):
-                self.write_months(rows.where(F.col("period_start").isin(*step)), step)
+                self.write_months(self.compute_months(inputs, step), step)
                 self._record(step, run_number)
         return self.status()
 
+    def compute_months(self, inputs: Inputs, months: Sequence[date]) -> DataFrame:
+        reach = Months(months[0], first_of_month(months[-1], 1))
+        rows = bonus_ledger(inputs, PayRun({self.scheme: reach}, inputs.rules.cutover))
+        return rows.where(F.col("period_start").isin(*months))
+
     def write_months(self, rows: DataFrame, months: Sequence[date]) -> None:
         self.ledger.replace(rows, [(self.scheme, month) for month in months])
 
@@ -74,6 +81,12 @@ class ResumableBackfill:
             .withColumns({name: or_zero(name) for name in ("n_rows", "total_bonus")})
         )
 
+    def _with_stored_steps(self) -> Inputs:
+        spark, path = self.inputs.spark, f"{self.target}/steps/{self.scheme}-{self.months.end}"
+        is_stored = Table(spark, path).exists()
+        steps = stored_steps(spark, path) if is_stored else store_steps(self.inputs, path)
+        return self.inputs.with_steps(steps)
+
     def _finished(self) -> DataFrame:
         """At most one row per month: `period_start` and `finished_by`."""
         return self.progress.read().where(F.col("scheme") == self.scheme).drop("scheme")

@@ -24,6 +24,8 @@ SCHEME_KEYS = {
     "uptime": ("service",),
 }
 SCHEMES = tuple(SCHEME_KEYS)
+# The schemes that read the change log.
+HISTORY_SCHEMES = ("penalty", "piece_rate")
 
 
 @dataclass(frozen=True)
