@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.building import at, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows
-from uptally import Inputs
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 from uptally.definitions import definition
-from uptally.operators import graph, history
+from uptally.operators import graph
 from uptally.operators.joins import COPIES_PER_CHUNK, repeat_rows
 from uptally.operators.ranking import value_ranks
 from uptally.operators.timeline import Timeline, state_runs, with_previous, with_running
@@ -79,16 +78,12 @@ def test_state_runs(events, timeline):
 
 
 @pytest.mark.parametrize("name", ["work_intervals", "status_dwell_times", "status_history_audit"])
-def test_a_crowded_hour_is_cut_into_ranges(spark, awkward, configure, monkeypatch, tmp_path, name):
+def test_a_crowded_hour_is_cut_into_ranges(spark, configure, tmp_path, name):
     configure(MANY_PARTITIONS)
-    monkeypatch.setattr(history, "CROWDED_EDITS", 100)
     site = awkward_tables(seed=1)
     for edit in site["changegroup"][::3]:
         edit.update(issueid=1, created=at("10-09 10:00"))
     folder = str(write_tables(tmp_path, site))
-
-    assert history.edit_timeline(awkward).slice is not None
-    assert history.edit_timeline(Inputs.from_folder(spark, folder)).slice is None
     assert_matches_sql(getattr(presets, name)(spark, folder), folder, definition(name))
 
 
@@ -142,6 +137,27 @@ def test_clusters(spark, min_occasions, max_paired):
     assert_same_rows(graph.clusters(rows, min_occasions, max_paired), expected)
 
 
+@pytest.mark.parametrize("min_occasions", [1, 4])
+def test_partly_overlapping_storms(spark, monkeypatch, min_occasions):
+    monkeypatch.setattr(graph, "BLOCK_COHORTS", 8)
+    dice = Random(1)
+    meetings = [(n // 2, "ab"[n % 2], 30) for n in range(8)] + [(n % 6, str(n), 3) for n in range(40)]
+    attendance = [(node, *own) for *own, size in meetings for node in dice.sample(range(90), size)]
+    rows = spark.createDataFrame(attendance, "node long, occasion long, place string")
+    found = graph.clusters(rows, min_occasions, max_paired=4)
+    assert_same_rows(found, brute_force_clusters(attendance, min_occasions))
+
+
+def test_one_storm_is_paired_in_many_tasks_and_its_pairs_are_not_shuffled(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    nodes = 1500
+    storm = spark.range(nodes).selectExpr("id AS node", "1 AS occasion", "1 AS place")
+    pairs = graph.count_shared_occasions(storm).withColumn("task", F.spark_partition_id())
+    per_task = [count for _, count in pairs.groupBy("task").count().collect()]
+    assert sum(per_task) == nodes * (nodes + 1) // 2 and max(per_task) < sum(per_task) / 3
+    assert plan_of(pairs).count("Exchange") == 1
+
+
 def test_a_storm_is_clustered_without_listing_its_pairs(spark):
     nodes = 100_000
     storms = spark.range(nodes).selectExpr("id node", "explode(array(1, 2, 3)) occasion", "0 place")

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptally.operators.joins import skew_join
-from uptally.sources.workspace import materialize
+from uptally.sources.workspace import materialize, release
 
 # Members are paired only in meetings smaller than this, and only in as many of those, from the
 # smallest up, as leave the average row no more than so many partners.
 MAX_PAIRED_MEETING = 1024
 PARTNERS_PER_ROW = 32
+# The cohorts of a large meeting are paired in blocks of about this many.
+BLOCK_COHORTS = 256
 
 
 def clusters(
@@ -25,22 +29,27 @@ def clusters(
 
     One alert storm can bring a third of all nodes together, so links are counted without being
     listed. Only small meetings are taken apart into encounters. Nodes that attend the same large
-    meetings form a cohort, and there only cohorts are compared. Both parts are exact, and they
-    are added up.
+    meetings form a cohort, and there only cohorts are compared, block by block in many tasks. Both
+    parts are exact, and they are added up.
     """
     meeting = ["occasion", "place"]
     present = attendance.select("node", *meeting).distinct()
+    if min_occasions > 1:
+        seen = present.groupBy("node").agg(F.count_distinct("occasion").alias("occasions"))
+        regulars = seen.where(F.col("occasions") >= min_occasions)
+        present = skew_join(present, regulars, "node", "left_semi")
     sizes = present.groupBy(*meeting).agg(F.count("*").alias("size")).where("size > 1")
     shared = materialize(skew_join(present, sizes, meeting), "meetings")
     large_from = _least_large_size(shared, max_paired)
     is_large = F.lit(False) if large_from is None else F.col("size") >= large_from
-    encounters = _encounters(shared.where(~is_large), F.col("node") < F.col("other"))
+    encounters = _encounters(shared.where(~is_large))
 
     if large_from is None:
         links = _single_links(_count_occasions(encounters), min_occasions)
     else:
         links = _links_with_cohorts(encounters, shared.where(is_large), min_occasions)
     links = materialize(links, "links")
+    release(shared)
 
     degrees = links.groupBy("node").agg(F.sum("partners").alias("links")).where("links > 0")
     roots = connected_components(links.select("node", "other"))
@@ -63,7 +72,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         "greatest(node, other) AS node", "least(node, other) AS other"
     )
     while True:
-        edges = materialize(_small_star(_large_star(edges)), "stars")
+        previous, edges = edges, materialize(_small_star(_large_star(edges)), "stars")
+        release(previous)
         if _are_stars(edges):
             return edges.withColumnRenamed("other", "cluster_id")
 
@@ -83,11 +93,11 @@ def _least_large_size(attendance: DataFrame, max_paired: int) -> int | None:
     return None
 
 
-def _encounters(attendance: DataFrame, wanted: Column) -> DataFrame:
-    """The distinct `node`, `other` and `occasion` of the wanted pairs that meet."""
+def _encounters(attendance: DataFrame) -> DataFrame:
+    """The distinct `node`, `other` and `occasion` of the pairs that meet, lower node first."""
     own = attendance.select("node", "occasion", "place")
     met = skew_join(own, own.withColumnRenamed("node", "other"), ["occasion", "place"])
-    return met.where(wanted).select("node", "other", "occasion").distinct()
+    return met.where("node < other").select("node", "other", "occasion").distinct()
 
 
 def _count_occasions(encounters: DataFrame) -> DataFrame:
@@ -106,14 +116,22 @@ def _links_with_cohorts(encounters: DataFrame, large: DataFrame, min_occasions:
     cohorts = _cohorts(large)
     leaders = cohorts.where("node = cohort").select("node")
     cohort_pair = ["cohort", "other_cohort"]
-    together = _encounters(skew_join(large, leaders, "node", "left_semi"), F.lit(True))
-    together = materialize(together.toDF(*cohort_pair, "occasion"), "cohort-encounters")
-    cohort_occasions = _count_occasions(together)
+    cohort_occasions = materialize(
+        count_shared_occasions(skew_join(large, leaders, "node", "left_semi")), "cohort-pairs"
+    )
+
+    # An occasion counts once, even if a pair also shares a large meeting on it.
+    crowds = large.select("node", "occasion", "place")
+    first_there = skew_join(encounters, crowds, ["node", "occasion"])
+    second = crowds.withColumnRenamed("node", "other")
+    both_there = skew_join(first_there, second, second.columns, "left_semi")
+    apart = encounters.join(both_there, encounters.columns, "left_anti")
 
     membership = cohorts.select("node", "cohort")
-    placed = skew_join(encounters, membership, "node", "left")
+    placed = skew_join(apart, membership, "node", "left")
     placed = skew_join(placed, membership.toDF("other", "other_cohort"), "other", "left")
-    further = skew_join(placed, together, [*cohort_pair, "occasion"], "left_anti")
+    ordered = F.sort_array(F.array(*cohort_pair))
+    further = placed.withColumns({"cohort": ordered[0], "other_cohort": ordered[1]})
     in_large = cohort_occasions.withColumnRenamed("occasions", "in_large")
     completed = (
         skew_join(_count_occasions(further), in_large, cohort_pair, "left")
@@ -125,6 +143,37 @@ def _links_with_cohorts(encounters: DataFrame, large: DataFrame, min_occasions:
     return _single_links(completed, min_occasions).union(_cohort_links(cohorts, linked_cohorts))
 
 
+def count_shared_occasions(attendance: DataFrame) -> DataFrame:
+    """The `occasions` on which each `cohort` meets itself and each higher `other_cohort`.
+
+    Cohorts are dealt into blocks, and each pair of blocks is a tile. A pair of cohorts always
+    falls in the same tile, so it is counted where it arises and its occasions are never shuffled.
+    """
+    largest = attendance.groupBy("occasion", "place").count().agg(F.max("count")).first()[0]
+    blocks = math.ceil((largest or 1) / BLOCK_COHORTS)
+    tasks = int(attendance.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiled = (
+        attendance.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumn("tile", F.least("block", "facing") * blocks + F.greatest("block", "facing"))
+        # The input is small beside its pairs, so Spark must not merge these tasks by its size.
+        .repartition(min(tasks, blocks**2), "tile")
+    )
+    sides = tiled.groupBy("tile", "occasion", "place").agg(
+        F.expr("collect_list(node) FILTER (WHERE block <= facing) AS near"),
+        F.expr("collect_list(node) FILTER (WHERE block >= facing) AS far"),
+        F.expr("max(block = facing) AS mirrored"),
+    )
+    return (
+        sides.withColumn("one", F.explode("near"))
+        .withColumn("another", F.explode("far"))
+        .where("one <= another OR NOT mirrored")
+        .groupBy("tile", "one", "another")
+        .agg(F.count_distinct("occasion").alias("occasions"))
+        .selectExpr("least(one, another) cohort", "greatest(one, another) other_cohort", "occasions")
+    )
+
+
 def _cohorts(large: DataFrame) -> DataFrame:
     """`node`, `cohort` (the lowest node with the same large meetings) and its `members`.
 
@@ -146,8 +195,9 @@ def _cohorts(large: DataFrame) -> DataFrame:
 def _cohort_links(cohorts: DataFrame, linked: DataFrame) -> DataFrame:
     """Edges that span linked cohorts: members to their leader, and leader to leader."""
     sizes = cohorts.where("node = cohort").selectExpr("cohort AS other_cohort", "members")
+    back = linked.where("cohort != other_cohort").select("other_cohort", "cohort", "occasions")
     reach = (
-        skew_join(linked, sizes, "other_cohort")
+        skew_join(linked.union(back), sizes, "other_cohort")
         .groupBy("cohort")
         .agg(F.expr("sum(members) - count_if(cohort = other_cohort) AS partners"))
     )

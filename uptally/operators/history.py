@@ -5,8 +5,6 @@ A *step* is a status change to open or closed. Other statuses do not stop the cl
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,34 +16,18 @@ from uptally.periods import Months
 from uptally.rules import Rules
 from uptally.sources.inputs import Inputs
 
-# Edits are counted in this many bins by issue and hour. A bin that is over both limits below
-# holds an hour that is too much for one task.
-CROWDING_BINS = 1 << 14
-CROWDED_EDITS = 200_000
-CROWDED_TIMES_AVERAGE = 8
-
 
 def issue_timeline(*tie_breaks: Column | str, time: str = "changed_at") -> Timeline:
     """An issue's distinct times in order, sliced by the hour."""
     return Timeline(["issue_id"], [time, *tie_breaks], hour_index(time))
 
 
-def edit_timeline(inputs: Inputs, *tie_breaks: str) -> Timeline:
+def edit_timeline(*tie_breaks: str) -> Timeline:
     """An issue's edits in order of time and id.
 
-    Any number of edits can share a time, so hours serve as slices only if none is crowded.
+    Any number of edits can share a time, so they are sliced into ranges of equal size.
     """
-    hourly = issue_timeline("groupid", *tie_breaks)
-    return replace(hourly, slice=None) if _has_crowded_hour(inputs) else hourly
-
-
-def _has_crowded_hour(inputs: Inputs) -> bool:
-    """Takes a scan of two columns, and shuffles no more than the bins."""
-    edits = edit_headers(inputs) if inputs.steps is None else inputs.steps
-    issue_hour = F.hash("issue_id", hour_index("changed_at"))
-    bins = edits.groupBy(F.pmod(issue_hour, CROWDING_BINS)).count()
-    fullest, total = bins.agg(F.max("count"), F.sum("count")).fillna(0).first()
-    return fullest > max(CROWDED_EDITS, CROWDED_TIMES_AVERAGE * total / CROWDING_BINS)
+    return Timeline(["issue_id"], ["changed_at", "groupid", *tie_breaks])
 
 
 def edit_headers(inputs: Inputs) -> DataFrame:
@@ -131,10 +113,9 @@ def status_runs(inputs: Inputs, closed: bool, numbered: bool = False) -> DataFra
     """
     states = F.array(F.when(F.col("opens") > 0, False), F.when(F.col("closes") > 0, True))
     steps = step_edits(inputs).withColumn("is_close", F.explode(states))
-    timeline = edit_timeline(inputs)
-    by_step = replace(timeline, order=[*timeline.order, "is_close"])
+    by_step = edit_timeline("is_close")
     runs = state_runs(steps.where("is_close IS NOT NULL"), by_step, "is_close", closed)
-    return with_running(runs, timeline, totals={"number": F.lit(1)}) if numbered else runs
+    return with_running(runs, edit_timeline(), totals={"number": F.lit(1)}) if numbered else runs
 
 
 def open_spans(inputs: Inputs, numbered: bool = False) -> DataFrame:

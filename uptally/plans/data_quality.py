@@ -20,7 +20,7 @@ def status_history_audit(inputs: Inputs) -> DataFrame:
     """
     items = history.field_items(inputs, "status").groupBy("groupid", "newvalue", "oldvalue")
     changes = history.with_edit(items.agg(F.count("*").alias("copies")), inputs)
-    in_order = history.edit_timeline(inputs, "newvalue", "oldvalue")
+    in_order = history.edit_timeline("newvalue", "oldvalue")
 
     # The first copy of a change follows the change before it; each further copy follows itself.
     further = F.col("copies") - 1

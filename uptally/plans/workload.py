@@ -114,7 +114,7 @@ def status_dwell_times(inputs: Inputs) -> DataFrame:
     """
     items = history.field_items(inputs, "status").where("newvalue IS NOT NULL")
     changes = history.with_edit(items.select("groupid", "newvalue").distinct(), inputs)
-    in_order = history.edit_timeline(inputs, "newvalue")
+    in_order = history.edit_timeline("newvalue")
     moves = with_previous(changes, in_order, "changed_at", "newvalue").where("previous IS NOT NULL")
     types = issues.all_issues(inputs).select("issue_id", "issuetype")
     stays = skew_join(moves, types, "issue_id").select(
