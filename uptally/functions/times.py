@@ -33,7 +33,9 @@ def day_literal(day: date) -> Column:
 
 
 def midnight(day: ColumnLike | date) -> Column:
-    """The zoneless time at which a day begins."""
+    """The zoneless time at which a day begins. A time, such as a period's bound, stays itself."""
+    if isinstance(day, datetime):
+        return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
     return (day_literal(day) if isinstance(day, date) else _column(day)).cast("timestamp_ntz")
 
 
@@ -103,6 +105,11 @@ def minute_index(moment: ColumnLike) -> Column:
     return bucket(clock_of(moment), 60) + _MINUTES_BEFORE_EPOCH
 
 
+def next_minute_index(moment: ColumnLike) -> Column:
+    """The index of the first minute that begins at or after a time."""
+    return minute_index(_column(moment) - F.expr("INTERVAL 1 MICROSECOND")) + 1
+
+
 def day_minute(day: ColumnLike) -> Column:
     """The minute index at which a day begins."""
     return F.unix_date(day).cast("long") * DAY_MINUTES + _MINUTES_BEFORE_EPOCH

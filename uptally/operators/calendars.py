@@ -2,22 +2,23 @@
 
 The periods are arguments of the run, so they travel inside the plan as a literal indexed by
 month. A row looks only at the periods of the months it touches: there is no join and no shuffle,
-and the work does not grow with periods that lie elsewhere.
+and the work does not grow with periods that lie elsewhere. `period_start` and `period_end` are
+dates, unless a bound has a time of day.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptally.functions.times import day_of, midnight, month_number
-from uptally.periods import Months, Period
+from uptally.periods import Months, Period, bounds
 
-_INDEX_TYPE = "array<array<struct<period_start: date, period_end: date, _first_month: int>>>"
+_INDEX_TYPE = "array<array<struct<period_start: {0}, period_end: {0}, _first_month: int>>>"
 
 
 def each_month(rows: DataFrame, months: Months) -> DataFrame:
@@ -58,8 +59,8 @@ def periods_touching(
     # A row and a period may share several months; only the first of them yields the pair.
     return by_month.where(
         "_month = greatest(_from, _first_month)"
-        " AND (_first_day IS NULL OR period_end >= _first_day)"
-        " AND (_last_day IS NULL OR period_start <= _last_day)"
+        " AND (_first_day IS NULL OR date(period_end) >= _first_day)"
+        " AND (_last_day IS NULL OR date(period_start) <= _last_day)"
     ).drop("_first_day", "_last_day", "_from", "_to", "_month", "_first_month")
 
 
@@ -69,7 +70,9 @@ def _index_by_month(periods: Iterable[Period]) -> tuple[Column, int, int]:
     def number(day: date) -> int:
         return day.year * 12 + day.month
 
-    periods = sorted(set(periods))
+    periods = list(dict.fromkeys(periods))
+    whole_days = all(bound.time() == time.min for bound in bounds(periods))
+    index_type = _INDEX_TYPE.format("date" if whole_days else "timestamp_ntz")
     origin = min((number(period.start) for period in periods), default=0)
     size = max((number(period.end) - origin + 1 for period in periods), default=0)
     index: list[list[dict]] = [[] for _ in range(size)]
@@ -78,4 +81,4 @@ def _index_by_month(periods: Iterable[Period]) -> tuple[Column, int, int]:
         entry = {"period_start": period.start, "period_end": period.end, "_first_month": first}
         for month in range(first, number(period.end) - origin + 1):
             index[month].append(entry)
-    return F.from_json(F.lit(json.dumps(index, default=str)), _INDEX_TYPE), origin, size
+    return F.from_json(F.lit(json.dumps(index, default=str)), index_type), origin, size

@@ -83,11 +83,11 @@ def is_named(column: str, name: str | None, rules: Rules) -> Column:
 
 
 def component_links(inputs: Inputs) -> DataFrame:
-    """`issue_id` and `component_id` of every component link, whether or not its ends exist."""
+    """`issue_id` and `component_id` of every component link, once, whether or not its ends exist."""
     links = inputs["nodeassociation"].where(
         F.col("association_type") == inputs.rules.component_link
     )
-    return links.selectExpr("source_node_id AS issue_id", "sink_node_id AS component_id")
+    return links.selectExpr("source_node_id AS issue_id", "sink_node_id AS component_id").distinct()
 
 
 def per_component(rows: DataFrame, inputs: Inputs, scope: DataFrame | None = None) -> DataFrame:
@@ -96,7 +96,8 @@ def per_component(rows: DataFrame, inputs: Inputs, scope: DataFrame | None = Non
     `scope` has one row per `component_id`, and its columns are added.
     """
     scope = components(inputs).select("component_id") if scope is None else scope
-    linked = skew_join(rows, component_links(inputs), "issue_id")
+    # An issue has few rows here, and they often are in its partition already. Components are hot.
+    linked = rows.join(component_links(inputs), "issue_id")
     return skew_join(linked, scope, "component_id")
 
 

@@ -23,15 +23,15 @@ task, so however many edits it has, it brings at most two rows for each hour.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptally.functions.times import day_minute, day_of, hour_index, midnight, minute_index
+from uptally.functions.times import day_of, hour_index, midnight, minute_index
 from uptally.operators.calendars import periods_touching
 from uptally.operators.history import repeats_previous, step_instants, step_time
-from uptally.periods import Period
+from uptally.periods import Period, bounds
 
 
 def minutes_in_work(issues: DataFrame, edits: DataFrame, periods: Iterable[Period]) -> DataFrame:
@@ -43,10 +43,10 @@ def minutes_in_work(issues: DataFrame, edits: DataFrame, periods: Iterable[Perio
     the period's ends (`opens_at_start`, `closes_at_end`).
     """
     periods = list(periods)
-    begins = midnight(min((period.start for period in periods), default=date.max))
-    ends = midnight(max((period.end for period in periods), default=date.min))
+    cuts = bounds(periods)
+    begins, ends = midnight(min(cuts, default=date.max)), midnight(max(cuts, default=date.min))
     live = issues.join(_lifetimes(edits, begins), "issue_id", "left").where(_is_live(begins, ends))
-    stretches = _stretches(edits.where(F.col("changed_at").between(begins, ends)))
+    stretches = _stretches(edits.where(F.col("changed_at").between(begins, ends)), cuts)
     histories = _link_stretches(live.join(stretches, "issue_id", "left"))
     return _settle(_in_live_periods(histories, periods), issues.columns)
 
@@ -68,16 +68,20 @@ def _is_live(begins: Column, ends: Column) -> Column:
     return opened_in_time & (F.isnull("live_until") | (F.col("live_until") >= begins))
 
 
-def _stretches(edits: DataFrame) -> DataFrame:
+def _stretches(edits: DataFrame, cuts: list[datetime]) -> DataFrame:
     """Sum each hour of an issue into two stretches: its first instant (`leads`), and the rest.
 
     Only the first instant depends on earlier hours, and only it can lie on a period's boundary.
+    To keep that so, an hour with one of the periods' bounds (`cuts`) inside it counts as two.
     """
     opens, closes, at = F.col("opens"), F.col("closes"), F.col("changed_at")
+    hour = hour_index(at)
+    if inside := [midnight(cut) for cut in cuts if cut.minute or cut.second or cut.microsecond]:
+        hour += F.size(F.filter(F.array(*inside), lambda cut: cut <= at))
     in_hour = Window.partitionBy("issue_id", "hour").orderBy("changed_at")
     instants = (
         step_instants(edits)
-        .withColumn("hour", hour_index(at))
+        .withColumn("hour", hour)
         .withColumn("previous", F.lag(F.struct(opens, closes)).over(in_hour))
         .withColumns(
             {
@@ -144,7 +148,7 @@ def _settle(stretches: DataFrame, issue_columns: list[str]) -> DataFrame:
             "max_by(left_open, changed_at) FILTER (WHERE counted AND left_open IS NOT NULL)"
         ).alias("left_open"),
     )
-    start, end = day_minute("period_start"), day_minute("period_end")
+    start, end = minute_index(midnight("period_start")), minute_index(midnight("period_end"))
     opens_at_start = F.expr("if(begins_closed OR open_minutes IS NULL, 1, 0)")
     closes_at_end = F.expr("if(left_open > 0, left_open, if(close_minutes IS NULL, 1, 0))")
     stepped = F.expr("coalesce(close_minutes, 0) - coalesce(open_minutes, 0)")

@@ -5,20 +5,41 @@ Nothing here reads the clock: a run always names its as-of date, so it can be re
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
+from itertools import pairwise
 
 DateLike = date | str
+TimeLike = datetime | date | str
 
 
-def as_date(value: DateLike) -> date:
-    """A date given as such, as day.month.year or as year-month-day."""
-    if isinstance(value, datetime):
-        return value.date()
-    if isinstance(value, date):
+def as_bound(value: TimeLike) -> date | datetime:
+    """A day or time given as such, or as day.month.year or year-month-day with an optional time.
+
+    Midnight comes back as a date. Times carry no zone, like those of the tracker.
+    """
+    if isinstance(value, str):
+        day, _, clock = value.replace("T", " ").partition(" ")
+        day = datetime.strptime(day, "%d.%m.%Y" if "." in day else "%Y-%m-%d")
+        value = datetime.combine(day, time.fromisoformat(clock or "00:00"))
+    if not isinstance(value, datetime):
         return value
-    return datetime.strptime(value, "%d.%m.%Y" if "." in value else "%Y-%m-%d").date()
+    if value.tzinfo is not None:
+        raise ValueError(f"give the tracker's own time without a zone, not {value}")
+    return value.date() if value.time() == time.min else value
+
+
+def as_date(value: DateLike) -> date:
+    """`as_bound` where only whole days make sense. A time of day is refused, not cut off."""
+    day = as_bound(value)
+    if isinstance(day, datetime):
+        raise ValueError(f"a date without a time of day is needed, not {day}")
+    return day
+
+
+def moment_of(bound: date | datetime) -> datetime:
+    return bound if isinstance(bound, datetime) else datetime.combine(bound, time.min)
 
 
 def first_of_month(day: DateLike, shift: int = 0) -> date:
@@ -33,20 +54,20 @@ def horizon(as_of: DateLike) -> date:
     return first_of_month(as_date(as_of) + timedelta(days=1))
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Period:
-    """Whole days, from midnight of `start` to midnight of `end`."""
+    """From `start` to `end`, each a time or a date, which stands for its midnight."""
 
-    start: date
-    end: date
+    start: date | datetime
+    end: date | datetime
 
     def __post_init__(self) -> None:
-        if self.start >= self.end:
+        if moment_of(self.start) >= moment_of(self.end):
             raise ValueError(f"a period must end after it starts, got {self.start} to {self.end}")
 
     @classmethod
-    def of(cls, start: DateLike, end: DateLike) -> Period:
-        return cls(as_date(start), as_date(end))
+    def of(cls, start: TimeLike, end: TimeLike) -> Period:
+        return cls(as_bound(start), as_bound(end))
 
     @classmethod
     def month_of(cls, day: DateLike) -> Period:
@@ -94,7 +115,20 @@ class Months:
         return map(Period.month_of, self.starts)
 
 
-def report_period(start: DateLike | None, end: DateLike | None, as_of: DateLike | None) -> Period:
+def bounds(periods: Iterable[Period]) -> list[datetime]:
+    """The distinct times at which some periods start or end, in order."""
+    return sorted({moment_of(bound) for period in periods for bound in (period.start, period.end)})
+
+
+def between_cutoffs(first: TimeLike, count: int) -> list[Period]:
+    """`count` consecutive periods, from a first cut-off to the same day and time of each month."""
+    first = moment_of(as_bound(first))
+    months = (first_of_month(first.date(), shift) for shift in range(count + 1))
+    cutoffs = (first.replace(year=month.year, month=month.month) for month in months)
+    return [Period.of(start, end) for start, end in pairwise(cutoffs)]
+
+
+def report_period(start: TimeLike | None, end: TimeLike | None, as_of: DateLike | None) -> Period:
     """The period asked for, or else the month before the as-of date."""
     if start is not None and end is not None:
         return Period.of(start, end)

@@ -2,48 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptally.functions import pay
 from uptally.operators import deadlines, downtime, issues, outages, tariffs
+from uptally.operators.calendars import periods_containing
 from uptally.operators.history import step_edits
 from uptally.operators.keys import checking_keys
 from uptally.operators.minutes import minutes_in_work
-from uptally.periods import DateLike, Months, Period, report_period
+from uptally.periods import DateLike, Months, Period, TimeLike, bounds, report_period
 from uptally.sources.inputs import Inputs
 
-_ISSUE_DETAILS = ["pkey", "summary", "created", "otv"]
-_LOOKUP_KEYS = ("responsible", "override", "tariff", "component_name")
+LOOKUP_KEYS = ("responsible", "override", "tariff", "component_name")
 
 
 def incident_report(
     inputs: Inputs,
-    start: DateLike | None = None,
-    end: DateLike | None = None,
+    start: TimeLike | None = None,
+    end: TimeLike | None = None,
     component: str | None = None,
     as_of: DateLike | None = None,
 ) -> DataFrame:
     """Every incident of a period with its downtime, and its component's availability and pay.
 
-    Without `start` and `end`, the period is the month before `as_of`. Without a `component`
-    name, all components are reported; one without incidents has no rows.
+    `start` and `end` may have a time of day. Without them, the period is the month before `as_of`.
+    Without a `component` name, all components are reported; one without incidents has no rows.
     """
     period = report_period(start, end, as_of)
-    with checking_keys(inputs, *_LOOKUP_KEYS):
-        chosen = issues.components(inputs, component)
-        scope = tariffs.with_amounts(chosen, inputs, "scaled", "guaranteed")
-        narrowed = issues.narrowed_to_component(inputs, component)
-        incidents = downtime.incident_downtime(narrowed, [period], scope, _ISSUE_DETAILS)
-        money = pay.availability_money(F.col("q"), F.col("scaled"), F.col("guaranteed"))
-        rated = downtime.with_availability(incidents, inputs.rules).withColumn("money", money)
-        return _listing(rated, inputs, "ti", "k", "q", "money")
+    with checking_keys(inputs, *LOOKUP_KEYS):
+        return incident_rows(inputs, [period], component).drop("period_end")
+
+
+def incident_rows(
+    inputs: Inputs, periods: Sequence[Period], component: str | None = None
+) -> DataFrame:
+    """The rows of `incident_report` for any number of periods, with their `period_end`."""
+    chosen = issues.components(inputs, component)
+    scope = tariffs.with_amounts(chosen, inputs, "scaled", "guaranteed")
+    narrowed = issues.narrowed_to_component(inputs, component)
+    incidents = downtime.incident_downtime(narrowed, periods, scope)
+    money = pay.availability_money(F.col("q"), F.col("scaled"), F.col("guaranteed"))
+    rated = downtime.with_availability(incidents, inputs.rules).withColumn("money", money)
+    return _listing(rated, inputs, "ti", "k", "q", "money", "period_end")
 
 
 def piece_rate_report(
     inputs: Inputs,
-    start: DateLike | None = None,
-    end: DateLike | None = None,
+    start: TimeLike | None = None,
+    end: TimeLike | None = None,
     component: str | None = None,
     as_of: DateLike | None = None,
 ) -> DataFrame:
@@ -53,57 +62,63 @@ def piece_rate_report(
     nears the target, and turns negative below it. The arguments are those of `incident_report`.
     """
     period = report_period(start, end, as_of)
-    with checking_keys(inputs, *_LOOKUP_KEYS):
-        minutes = downtime.issue_minutes(
-            issues.narrowed_to_component(inputs, component),
-            issues.is_piece_work(inputs.rules),
-            [period],
-            _ISSUE_DETAILS + downtime.PRICE_DETAILS,
-        )
-        work = downtime.price(minutes, inputs, issues.components(inputs, component))
-        return _listing(work, inputs, "issue_type", "issue_max_price", "ti", "k", "price")
+    with checking_keys(inputs, *LOOKUP_KEYS):
+        return piece_rate_rows(inputs, [period], component).drop("period_end")
+
+
+def piece_rate_rows(
+    inputs: Inputs, periods: Sequence[Period], component: str | None = None
+) -> DataFrame:
+    """The rows of `piece_rate_report` for any number of periods, with their `period_end`."""
+    narrowed = issues.narrowed_to_component(inputs, component)
+    piece_work = issues.is_piece_work(inputs.rules)
+    minutes = downtime.issue_minutes(narrowed, piece_work, periods, downtime.PRICE_DETAILS)
+    work = downtime.price(minutes, inputs, issues.components(inputs, component))
+    return _listing(work, inputs, "issue_type", "issue_max_price", "ti", "k", "price", "period_end")
 
 
 def time_in_work_report(
-    inputs: Inputs, start: DateLike, end: DateLike, component: str | None = None
+    inputs: Inputs, start: TimeLike, end: TimeLike, component: str | None = None
 ) -> DataFrame:
     """The resolved incidents of a period with their minutes, sorted by responsible person."""
     narrowed = issues.narrowed_to_component(inputs, component)
     resolved = issues.typed_issues(narrowed).where(issues.is_resolved_incident(inputs.rules))
-    incidents = issues.with_responsible(resolved, inputs)
-    minutes = minutes_in_work(
-        incidents.select("issue_id", "priority", *_ISSUE_DETAILS),
-        step_edits(narrowed),
-        [Period.of(start, end)],
-    )
+    incidents = resolved.select("issue_id", "priority")
+    minutes = minutes_in_work(incidents, step_edits(narrowed), [Period.of(start, end)])
     linked = issues.per_component(minutes, inputs, issues.components(inputs, component))
     return _listing(tariffs.with_priority_factor(linked, inputs), inputs).orderBy("otv", "id")
 
 
 def deadline_report(
-    inputs: Inputs, start: DateLike, end: DateLike, assignee: str | None = None
+    inputs: Inputs, start: TimeLike, end: TimeLike, assignee: str | None = None
 ) -> DataFrame:
-    """Every close from `start` to midnight of `end` with its reward or fine, sorted by key.
+    """Every close from `start` through `end` with its reward or fine, sorted by key.
 
-    An issue that is closed again is priced again.
+    A date stands for its midnight. An issue that is closed again is priced again.
     """
-    closes = deadlines.priced_closes(inputs, Period.of(start, end))
-    return (
-        closes.where(issues.is_named("assignee", assignee, inputs.rules))
-        .select(
-            "pkey",
-            "issue_type",
-            "status",
-            "created",
-            "closed",
-            "duedate",
-            "reporter",
-            "days_late",
-            "issue_price",
-            "assignee",
-            "summary",
-        )
-        .orderBy("pkey", "closed")
+    closes = deadline_rows(inputs, [Period.of(start, end)]).drop("period_start", "period_end")
+    chosen = closes.where(issues.is_named("assignee", assignee, inputs.rules))
+    return chosen.orderBy("pkey", "closed")
+
+
+def deadline_rows(inputs: Inputs, periods: Sequence[Period]) -> DataFrame:
+    """The rows of `deadline_report` for any number of periods, with the bounds of theirs."""
+    cuts = bounds(periods)
+    closes = deadlines.priced_closes(inputs, Period(cuts[0], cuts[-1]) if cuts else None)
+    return periods_containing(closes, periods, F.col("closed")).select(
+        "pkey",
+        "issue_type",
+        "status",
+        "created",
+        "closed",
+        "duedate",
+        "reporter",
+        "days_late",
+        "issue_price",
+        "assignee",
+        "summary",
+        "period_start",
+        "period_end",
     )
 
 
@@ -118,8 +133,13 @@ def outage_report(inputs: Inputs, first_month: DateLike, as_of: DateLike) -> Dat
 
 
 def _listing(rows: DataFrame, inputs: Inputs, *amounts: str) -> DataFrame:
-    """The columns that the three issue reports share, followed by a report's own."""
-    return issues.with_label(rows, inputs, "priority", "pname").select(
+    """The columns that the three issue reports share, followed by a report's own.
+
+    Amounts are computed on ids alone; only here do the rows get their text.
+    """
+    texts = issues.all_issues(inputs).select("issue_id", "pkey", "summary", "created")
+    described = issues.with_responsible(rows.join(texts, "issue_id"), inputs)
+    return issues.with_label(described, inputs, "priority", "pname").select(
         "component_id",
         "component",
         "period_start",
