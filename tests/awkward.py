@@ -37,6 +37,7 @@ def awkward_tables(seed: int) -> Site:
     site["issues"].pop()
     site.add("changeitem", -5, "status", None, OPEN)
     _add_alerts(site, dice)
+    _add_moved_due_dates(site, dice)
     for rows in site.values():
         dice.shuffle(rows)
     return site
@@ -108,6 +109,13 @@ def _add_issue(site: Site, dice: Random, issue_id: int) -> None:
         site.edit(issue_id, _near(dice, edges), *items, author=dice.choice(PEOPLE))
 
 
+def _add_moved_due_dates(site: Site, dice: Random) -> None:
+    dates = [*EDGES, "2013-02-30", "2013-2-1", "2013-10-01 ", "2013-10-01\n", "", None, None]
+    for issue_id in dice.choices(ISSUE_IDS, k=150):
+        items = [("duedate", *dice.choices(dates, k=2)) for _ in range(dice.choice([1, 1, 2]))]
+        site.edit(issue_id, at(dice.choice(EDGES)), *items, author=dice.choice(PEOPLE))
+
+
 def _add_alerts(site: Site, dice: Random) -> None:
     # Thursdays at midnight are where a check's events are cut into slices.
     edges = [*EDGES[4:], "2013-10-03", "2014-01-30", "2014-02-06", "2014-08-01"]

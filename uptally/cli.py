@@ -21,15 +21,18 @@ from uptally.jobs import (
     issue_state,
     loads,
     publish,
+    report_run,
     resume,
     steps,
+    uptime_run,
 )
 from uptally.models import deadline_miss, forecast, priority, repair_time, themes, tiers
-from uptally.periods import Months, Period, as_date
+from uptally.periods import Months, Period, as_bound, as_date
 from uptally.plans import (
     availability,
     common_causes,
     data_quality,
+    hindsight,
     ledgers,
     lookups,
     monitoring,
@@ -43,7 +46,7 @@ from uptally.plans import (
 from uptally.rules import Rules
 from uptally.session import build_session
 from uptally.sources.inputs import Inputs
-from uptally.sources.readers import CatalogSource, FileSource, Source
+from uptally.sources.readers import CatalogSource, FileSource, JdbcSource, Source
 from uptally.streaming import alerts, tracker
 from uptally.streaming.job import StreamJob
 
@@ -71,6 +74,9 @@ _FUNCTIONS = (
     publish.backfill,
     publish.publish_uptime_with_outages,
     publish.publish_payroll,
+    report_run.publish_reports,
+    uptime_run.uptime_run,
+    uptime_run.pay_uptime_from_events,
     resume.resume_backfill,
     downtime.publish_downtime,
     downtime.restate_downtime,
@@ -80,6 +86,7 @@ _FUNCTIONS = (
     loads.key_validation,
     issue_files.ingest_issues,
     issue_state.merge_issue_state,
+    issue_state.publish_issue_versions,
     activity.summarize_activity,
     steps.store_steps,
     worktime.issue_month_minutes,
@@ -120,6 +127,8 @@ _FUNCTIONS = (
     pay_audits.assignee_at_close,
     pay_audits.misdirected_deadline_pay,
     pay_audits.payout_audit_sample,
+    hindsight.priority_change_audit,
+    hindsight.moved_deadline_audit,
     data_quality.status_history_audit,
     data_quality.loose_name_matches,
     data_quality.tariff_gaps,
@@ -146,6 +155,25 @@ COMMANDS: dict[str, Callable] = {
     "stream_penalty_refresh": tracker.PenaltyRefresh,
 }
 
+_SOURCE_KINDS = "a folder of Parquet tables, loaded:FOLDER, catalog:DATABASE or a jdbc: URL"
+
+
+def _source(text: str) -> Source:
+    kind, _, place = text.partition(":")
+    if kind == "loaded":
+        return loads.LoadedSource(place)
+    if kind == "catalog":
+        return CatalogSource(place)
+    if kind == "jdbc":
+        return JdbcSource(text)
+    return FileSource(text, verify=True)
+
+
+def _period(text: str) -> Period:
+    """Bounds are parted by a slash; dates without a time of day may also be by a colon."""
+    return Period.of(*text.split("/" if "/" in text else ":"))
+
+
 # How a parameter of each annotated type is given. Parameters of other types keep their default.
 _OPTION_KINDS = {
     "str": {},
@@ -153,14 +181,12 @@ _OPTION_KINDS = {
     "float": {"type": float},
     "bool": {"action": "store_true"},
     "DateLike": {"type": as_date, "metavar": "DATE"},
+    "TimeLike": {"type": as_bound, "metavar": "DATE[THH:MM[:SS]]"},
     "Months": {"type": lambda text: Months.between(*text.split(":")), "metavar": "START:END"},
     "Sequence[str]": {"nargs": "+"},
     "Sequence[int]": {"nargs": "+", "type": int},
-    "Sequence[Period]": {
-        "nargs": "+",
-        "type": lambda text: Period.of(*text.split(":")),
-        "metavar": "START:END",
-    },
+    "Sequence[Period]": {"nargs": "+", "type": _period, "metavar": "START/END"},
+    "Source": {"type": _source, "help": _SOURCE_KINDS},
 }
 
 
@@ -201,8 +227,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.name == "inputs":
-        kinds = "a folder of Parquet tables, loaded:FOLDER or catalog:DATABASE"
-        parser.add_argument("--source", required=True, help=kinds)
+        parser.add_argument("--source", required=True, help=_SOURCE_KINDS)
+        separate = "read issuetype, priority and issuestatus in the place of issue_codes"
+        parser.add_argument("--code-tables", action="store_true", help=separate)
         parser.add_argument("--alerts", help="the source of the alerts, if they lie elsewhere")
         parser.add_argument("--rules", help="a TOML file that overrides codes and amounts")
         parser.add_argument("--steps", help="the target of store_steps, to spare the largest join")
@@ -217,6 +244,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     rules = Rules.from_toml(options.rules) if options.rules else Rules()
     inputs = Inputs(spark, _source(options.source), rules)
+    if options.code_tables:
+        inputs = inputs.with_code_tables()
     if options.alerts:
         inputs = inputs.with_tables(alerts=_source(options.alerts))
     if options.steps:
@@ -224,15 +253,6 @@ def _inputs(spark: SparkSession, options: argparse.Namespace) -> Inputs:
     return inputs
 
 
-def _source(text: str) -> Source:
-    kind, _, place = text.partition(":")
-    if kind == "loaded":
-        return loads.LoadedSource(place)
-    if kind == "catalog":
-        return CatalogSource(place)
-    return FileSource(text, verify=True)
-
-
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.format(options.format).option("header", True).save(options.output)

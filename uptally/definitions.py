@@ -24,10 +24,10 @@ def has_definition(name: str) -> bool:
     return name in _files()
 
 
-def compose(query: str) -> str:
-    """Put the definitions that a query selects from in front of it."""
+def compose(query: str, periods: str | None = None) -> str:
+    """Put the definitions that a query selects from in front of it, and any own `periods`."""
     chosen = _PERIODS.search(query)
-    texts = {**_files(), "periods": f"FROM {chosen[1] if chosen else 'pay_months'}"}
+    texts = {**_files(), "periods": periods or f"FROM {chosen[1] if chosen else 'pay_months'}"}
     needed: dict[str, str] = {}
 
     def gather(text: str) -> None:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from uptally.jobs import activity, alert_feeds, downtime, loads, publish
+from uptally.jobs import activity, alert_feeds, downtime, issue_state, loads, publish
 from uptally.plans.presets import AS_OF, PAY_MONTHS
 from uptally.rules import Rules
 from uptally.sources.inputs import Inputs
@@ -88,3 +88,9 @@ def approx_active_issues(spark: SparkSession, folder: str) -> DataFrame:
     """How many issues and people each project kept busy, per month, year and overall."""
     inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "activity")
     return activity.summarize_activity(inputs, target)
+
+
+def issue_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the past states of every issue, of which pay sees only the last."""
+    inputs, target = Inputs.from_folder(spark, folder), new_folder(spark, "issue-versions")
+    return issue_state.publish_issue_versions(inputs, target)

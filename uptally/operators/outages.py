@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptally.functions.times import clock_at, clock_time, day_literal, seconds_between
@@ -40,16 +40,26 @@ def service_month_alerts(inputs: Inputs, months: Months, cutover: date) -> DataF
     in_range = F.col("clock").between(clock_at(months.start, zone), clock_at(months.end, zone))
     monitors = {OLD_MONITOR if start < cutover else NEW_MONITOR for start in months.starts}
     alerts = inputs["alerts"].where(in_range & F.col("monitor").isin(*sorted(monitors)))
-    relevant = only_services(classify(alerts), inputs)
+    return service_month_events(classify(alerts), inputs, months, cutover)
 
-    before_cutover = F.col("period_start") < day_literal(cutover)
+
+def service_month_events(
+    events: DataFrame, inputs: Inputs, months: Months, cutover: date
+) -> DataFrame:
+    """`service_month_alerts` for rows that are classified already and name their `monitor`."""
+    moment = clock_time("clock", inputs.rules.uptime_timezone)
     return (
-        periods_containing(relevant, months, clock_time("clock", zone))
-        .where(F.col("monitor") == F.when(before_cutover, OLD_MONITOR).otherwise(NEW_MONITOR))
+        periods_containing(only_services(events, inputs), months, moment)
+        .where(F.col("monitor") == deciding_monitor(cutover))
         .select("check_name", "period_start", "kind", "clock")
     )
 
 
+def deciding_monitor(cutover: date) -> Column:
+    """The monitor by which the month `period_start` is paid."""
+    return F.when(F.col("period_start") < day_literal(cutover), OLD_MONITOR).otherwise(NEW_MONITOR)
+
+
 def pair_within_months(alerts: DataFrame, zone: str) -> DataFrame:
     """Give each problem of `service_month_alerts` the month's first recovery at or after it.
 
@@ -73,12 +83,16 @@ def pair_within_months(alerts: DataFrame, zone: str) -> DataFrame:
 
 
 def paired_seconds(pairs: DataFrame) -> DataFrame:
-    """`down_seconds` per service and month; null if no problem was paired.
+    """Per service and month: `problems`, those `unpaired`, and the others' `down_seconds` or null.
 
     Problems that share a recovery each count in full.
     """
     length = seconds_between("starttime", "endtime")
-    return pairs.groupBy("check_name", "period_start").agg(F.sum(length).alias("down_seconds"))
+    return pairs.groupBy("check_name", "period_start").agg(
+        F.count("*").alias("problems"),
+        F.count_if(F.isnull("endtime")).alias("unpaired"),
+        F.sum(length).alias("down_seconds"),
+    )
 
 
 def pair_with_next_recovery(alerts: DataFrame) -> DataFrame:

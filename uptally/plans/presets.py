@@ -16,6 +16,7 @@ from uptally.plans import (
     availability,
     common_causes,
     data_quality,
+    hindsight,
     ledgers,
     lookups,
     monitoring,
@@ -339,3 +340,14 @@ def shared_incident_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def cofailing_check_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The triggers that fail together often enough to suggest a common cause."""
     return common_causes.cofailing_check_groups(Inputs.from_folder(spark, folder))
+
+
+def priority_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The downtime of the pay months that a later change of priority has repriced."""
+    return hindsight.priority_change_audit(Inputs.from_folder(spark, folder), PAY_MONTHS)
+
+
+def moved_deadline_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The rewards and fines of the pay months that a moved due date has changed."""
+    inputs = Inputs.from_folder(spark, folder)
+    return hindsight.moved_deadline_audit(inputs, PAY_MONTHS.start, PAY_MONTHS.end)
