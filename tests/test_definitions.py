@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import os
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -34,23 +35,27 @@ def check(spark: SparkSession, folder: Path, name: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, awkward_dir, data_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
+def checks(request, spark, awkward_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
     """The selected checks, run a few at a time: on tables this small each keeps one core busy."""
     folders = {
         "awkward": awkward_dir,
-        "sample": data_dir / "sf0.01",
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = request.getfixturevalue("data_dir") / "sf0.01"
     selected = (item.callspec for item in request.session.items if item.module is request.module)
     pool = ThreadPoolExecutor(4)
     yield {
         case.id: pool.submit(check, spark, folders[case.params["tables"]], case.params["name"])
         for case in selected
+        if case.params["tables"] in folders
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
-def test_preset_matches_its_definition(checks, tables, name):
+def test_preset_matches_its_definition(request, checks, tables, name):
+    if tables == "sample":
+        request.getfixturevalue("data_dir")
     checks[f"{tables}-{name}"].result()

@@ -51,11 +51,12 @@ def test_longer_periods_are_answered_from_the_stored_months(awkward, awkward_dir
 
 def test_the_audit_sample_is_stratified_and_repeatable(awkward, awkward_dir):
     columns, ledger = run_sql(awkward_dir, definition("piece_rate_backfill"))
-    strata = {}
+    strata, payments = {}, {}
     for row in (dict(zip(columns, values)) for values in ledger):
         bonus = row["bonus"]
         stratum = "unpriced" if bonus is None else "negative" if bonus < -0.001 else "regular"
-        strata[row["period_start"], row["component"], row["issueid"]] = stratum
+        key = row["period_start"], row["component"], row["issueid"]
+        strata[key], payments[key] = stratum, (row["person_uid"], bonus)
     sizes = Counter((key[0], stratum) for key, stratum in strata.items())
 
     def draw(inputs: Inputs, seed: int) -> list:
@@ -65,6 +66,7 @@ def test_the_audit_sample_is_stratified_and_repeatable(awkward, awkward_dir):
     drawn = Counter((row.period_start, row.stratum) for row in sample)
     assert drawn == {stratum: min(size, 3) for stratum, size in sizes.items()}
     for row in sample:
+        assert (row.person_uid, row.bonus) == pytest.approx(payments[row[:3]], abs=1e-6)
         stratum = row.period_start, strata[row[:3]]
         assert (row.stratum_rows, row.weight) == (sizes[stratum], sizes[stratum] / drawn[stratum])
 
