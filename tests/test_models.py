@@ -72,8 +72,8 @@ def test_priorities_follow_the_words_in_any_case_and_alphabet(make_inputs, tmp_p
 def test_no_two_of_very_many_traits_share_an_effect(spark):
     labels = spark.range(100_000).selectExpr("id AS issue_id", "double(id % 7) AS label")
     traits = labels.selectExpr(
-        "issue_id", "stack(2, 'everyone', '', 'own', string(issue_id)) AS (family, trait)", "1D share"
-    )
+        "issue_id", "stack(2, 'everyone', '', 'own', string(issue_id)) AS (family, trait)"
+    ).withColumn("share", F.lit(1.0))
     fitted = effects.fit_effects(labels, traits, ["own"], effects.IDENTITY, 0.0, shrinkage=0.0)
     errors = effects.margins(traits, fitted).join(labels, "issue_id")
     assert errors.where("abs(margin - label) < 1e-9").count() == 100_000

@@ -141,7 +141,8 @@ def test_clusters(spark, min_occasions, max_paired):
 def test_partly_overlapping_storms(spark, monkeypatch, min_occasions):
     monkeypatch.setattr(graph, "BLOCK_COHORTS", 8)
     dice = Random(1)
-    meetings = [(n // 2, "ab"[n % 2], 30) for n in range(8)] + [(n % 6, str(n), 3) for n in range(40)]
+    meetings = [(n // 2, "ab"[n % 2], 30) for n in range(8)]
+    meetings += [(n % 6, str(n), 3) for n in range(40)]
     attendance = [(node, *own) for *own, size in meetings for node in dice.sample(range(90), size)]
     rows = spark.createDataFrame(attendance, "node long, occasion long, place string")
     found = graph.clusters(rows, min_occasions, max_paired=4)

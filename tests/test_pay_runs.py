@@ -145,8 +145,9 @@ def test_two_feeds_pay_like_the_backfill_and_a_rerun_loses_nothing(awkward, awkw
 def test_the_second_of_the_cutover_belongs_to_each_monitors_own_month(make_inputs, tmp_path):
     site, cutover = Site(), clock("2014-02-01")
     site.add("sla_owner", 1, "web", 2, 7, "web")
-    for kind, offset, monitor in [("PROBLEM", -60, 1), ("OK", 0, 1), ("PROBLEM", 0, 2), ("OK", 5, 2)]:
-        site.alert("web", kind, cutover + offset, monitor)
+    for monitor, start, end in [(1, cutover - 60, cutover), (2, cutover, cutover + 5)]:
+        site.alert("web", "PROBLEM", start, monitor)
+        site.alert("web", "OK", end, monitor)
     inputs = make_inputs(site)
     feeds = write_feeds(inputs, tmp_path)
     paid = uptime_run(inputs, str(tmp_path), *feeds, "2014-02-10", "2014-01-01").drop("bonus")

@@ -34,6 +34,7 @@ JOBS = {
     "stream_deadline_pay": (tracker.DeadlinePay, ["changegroup"]),
     "penalty_backfill": (partial(tracker.PenaltyRefresh, months=PAY_MONTHS), ["changegroup"]),
 }
+EDIT_JOBS = ["stream_open_incidents", "stream_deadline_pay", "penalty_backfill"]
 TIME_COLUMNS = {"alerts": "clock", "changegroup": "created", "changeitem": "groupid"}
 
 
@@ -181,7 +182,7 @@ def test_the_penalty_ledger_keeps_the_files_of_unchanged_months(spark, tmp_path)
     assert [Path(folder).name for folder in folders[0] & folders[1]] == ["period_start=2013-09-01"]
 
 
-@pytest.mark.parametrize("name", ["stream_open_incidents", "stream_deadline_pay", "penalty_backfill"])
+@pytest.mark.parametrize("name", EDIT_JOBS)
 def test_a_running_job_takes_issues_items_and_edits_in_any_order(spark, tmp_path, name):
     site, tables = Site(), ["issues", "nodeassociation", "changegroup", "changeitem"]
     site.component(1, "mail", {1: 1.0, 996: 43200.0})
@@ -237,7 +238,7 @@ def distant_issues() -> Site:
     return site
 
 
-@pytest.mark.parametrize("name", ["stream_open_incidents", "stream_deadline_pay", "penalty_backfill"])
+@pytest.mark.parametrize("name", EDIT_JOBS)
 def test_a_late_edit_opens_only_its_own_issues_and_month(spark, tmp_path, opened, name):
     site = distant_issues()
     inbox = Inbox(spark, tmp_path / "inbox", site, ["changegroup"])

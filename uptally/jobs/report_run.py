@@ -50,8 +50,8 @@ def publish_reports(inputs: Inputs, target: str, periods: Sequence[Period]) -> D
         incidents, work, closes = together(inputs.spark, *jobs)
 
     def totals(rows: DataFrame, key: str, amount: Column, *more: Column) -> DataFrame:
-        groups = rows.groupBy("report", *BOUNDS, key)
-        return groups.agg(F.count("*").alias("n_rows"), amount.cast("double").alias("amount"), *more)
+        sums = F.count("*").alias("n_rows"), amount.cast("double").alias("amount"), *more
+        return rows.groupBy("report", *BOUNDS, key).agg(*sums)
 
     minutes = F.sum("in_work_minutes").alias("minutes")
     return (

@@ -170,7 +170,8 @@ def count_shared_occasions(attendance: DataFrame) -> DataFrame:
         .where("one <= another OR NOT mirrored")
         .groupBy("tile", "one", "another")
         .agg(F.count_distinct("occasion").alias("occasions"))
-        .selectExpr("least(one, another) cohort", "greatest(one, another) other_cohort", "occasions")
+        .select(F.least("one", "another"), F.greatest("one", "another"), "occasions")
+        .toDF("cohort", "other_cohort", "occasions")
     )
 
 

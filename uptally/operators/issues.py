@@ -83,7 +83,7 @@ def is_named(column: str, name: str | None, rules: Rules) -> Column:
 
 
 def component_links(inputs: Inputs) -> DataFrame:
-    """`issue_id` and `component_id` of every component link, once, whether or not its ends exist."""
+    """`issue_id` and `component_id` of each distinct link, whether or not its ends exist."""
     links = inputs["nodeassociation"].where(
         F.col("association_type") == inputs.rules.component_link
     )

@@ -39,7 +39,7 @@ def repeated_keys(inputs: Inputs, *key_rules: str) -> DataFrame:
 
 
 def check_keys(inputs: Inputs, *key_rules: str) -> None:
-    """Report repeated keys as `Rules.on_repeated_keys` says: by a warning, an error or not at all."""
+    """Report repeated keys as `Rules.on_repeated_keys` says: warn, fail or ignore them."""
     mode = inputs.rules.on_repeated_keys
     if mode != "ignore":
         report_repeats(repeated_keys(inputs, *key_rules), strict=mode == "fail")

@@ -238,7 +238,7 @@ class PenaltyRefresh(StepJob):
             old = self.charges.matching(ids).withColumnRenamed("digest", "old")
             both = _digests(fresh).join(old, ["issueid", "period_start"], "full")
             changed = both.where("digest IS DISTINCT FROM old")
-            months = {str(month) for (month,) in changed.select("period_start").distinct().collect()}
+            months = {str(day) for (day,) in changed.select("period_start").distinct().collect()}
             if months:
                 stored = flag_matches(self.ledger.read_partitions(months.__contains__), ids, "hit")
                 kept = stored.where(~F.col("hit") | (F.col("issuetype_uid") == ledger.MONTH_LABEL))
