@@ -98,8 +98,8 @@ def test_odd_rows_have_their_stated_results(spark):
         (3, "http://alone.example/", "<p>same<p>page", "same\n\npage"),
         (4, "http://b.example/1", f"<p>{prose(1)}<p>one", f"{prose(1)}\n\none"),
         (5, "http://b.example/2", f"<p>{prose(1)}<p>two", f"{prose(1)}\n\ntwo"),
-        (6, "http://c.example/1", "<article><p>ours<p>first one<div>Like</div>", "ours\n\nfirst one"),
-        (7, "http://c.example/2", "<article><p>ours<p>other one<div>Like</div>", "ours\n\nother one"),
+        (6, "http://c.example/1", "<article><p>ours<p>mine!<div>Like</div>", "ours\n\nmine!"),
+        (7, "http://c.example/2", "<article><p>ours<p>yours<div>Like</div>", "ours\n\nyours"),
         (8, "http://d.example/1", unmarked_page("d", *lines[0]), "\n\n".join(lines[0])),
         (9, "http://d.example/2", unmarked_page("d", *lines[1]), "\n\n".join(lines[1])),
     ]

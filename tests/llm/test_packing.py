@@ -62,7 +62,8 @@ def test_shortcuts_give_the_tokenizers_own_ids(name):
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(max_size=20))
     def check(text):
-        assert encode(pa.array([text]))[0].tolist() == own.encode(text, add_special_tokens=False).ids
+        ids, _ = encode(pa.array([text]))
+        assert ids.tolist() == own.encode(text, add_special_tokens=False).ids
 
     check()
 

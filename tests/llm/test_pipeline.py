@@ -10,7 +10,7 @@ FOOTER = "All of the lobade is in the kimuna."
 
 def write_tables(spark, folder, rows: list[tuple], trusted: range):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    labels = spark.createDataFrame([(n, 1, 0) for n in trusted], "doc_id long, quality int, toxic int")
+    labels = spark.createDataFrame([(n, 1) for n in trusted], "doc_id long, quality int")
     labels.write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 

@@ -37,7 +37,8 @@ def brute_force(vectors: dict[int, dict], k: int, queries=None) -> list[tuple]:
 
 @pytest.mark.parametrize(("search", "sql"), SEARCHES)
 def test_the_sample_matches_its_definition(spark, data_dir, search, sql):
-    assert_matches_sql(search(spark, str(data_dir / "sf0.1")), data_dir / "sf0.1", "embeddings", sql)
+    folder = data_dir / "sf0.1"
+    assert_matches_sql(search(spark, str(folder)), folder, "embeddings", sql)
 
 
 @pytest.mark.parametrize(("search", "sql"), SEARCHES)

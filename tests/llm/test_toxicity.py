@@ -20,7 +20,7 @@ LABELS = "doc_id long, toxic int"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, edited(prose(n), n % 120, by=INSULTS[n % 4] if n < 40 else "so")) for n in range(120)]
+    rows = [(n, edited(prose(n), n, by=INSULTS[n % 4] if n < 40 else "so")) for n in range(120)]
     labels = [(n, int(n < 40)) for n in range(120)] + [(0, 0), (50, None), (None, 1), (999, 1)]
     docs = documents(spark, [*rows, rows[0], (1000, None)])
     return fit_toxicity(docs, spark.createDataFrame(labels, LABELS), schedule=Schedule(steps=60))

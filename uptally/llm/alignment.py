@@ -44,5 +44,6 @@ def _lengths(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The length of the longest subsequence that `first` shares with each prefix of `second`."""
     lengths = np.zeros(len(second) + 1, np.int32)
     for value in first:
-        lengths[1:] = np.maximum.accumulate(np.where(second == value, lengths[:-1] + 1, lengths[1:]))
+        extended = np.where(second == value, lengths[:-1] + 1, lengths[1:])
+        lengths[1:] = np.maximum.accumulate(extended)
     return lengths

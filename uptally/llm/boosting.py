@@ -23,7 +23,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 5,
+        rate: float = 0.3,
     ) -> BoostedTrees:
         """Newton boosting of the logistic loss, with splits chosen from histograms."""
         cuts = np.array([_cuts(column) for column in rows.T])

@@ -98,7 +98,8 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     """
     page = F.struct("path", "content", "lines").alias("page")
     ranges = outlines.repartitionByRange("site", "path", "content")
-    sliced = materialize(ranges.select("site", F.spark_partition_id().alias("slice"), page), "order")
+    numbered = ranges.select("site", F.spark_partition_id().alias("slice"), page)
+    sliced = materialize(numbered, "page-order")
     ends = sliced.groupBy("site", "slice").agg(
         F.min("page").alias("first"), F.max("page").alias("last")
     )

@@ -89,7 +89,9 @@ class SpanModel:
                     yield span._replace(probability=float(chance))
 
 
-def redact(docs: DataFrame, model: SpanModel | None = None, spans: str | None = "spans") -> DataFrame:
+def redact(
+    docs: DataFrame, model: SpanModel | None = None, spans: str | None = "spans"
+) -> DataFrame:
     """Replace the personal data in every whole `text` by tags such as `[EMAIL]`.
 
     Adds a column named by `spans`, unless that is None: per span its `kind`, `start` and `end`

@@ -42,7 +42,9 @@ PERSONAL_FORMS = {
         "2001:<h3>:<h4>:<h4>:<h4>:<h4>:<h3>:<h4>|2a<h2>:<h4>::<h4>:<h2>|fe80::<h4>:<h4>:<h4>:<h4>"
         "|1<d2>[.]<d2>[.]<d1>[.]1<d2>"
     ),
-    "card": "<d16>|<d16>|<d4> <d4> <d4> <d4>|<d4>-<d4>-<d4>-<d4>|<d4>.<d4>.<d4>.<d4>|3<d3> <d6> <d5>",
+    "card": (
+        "<d16>|<d16>|<d4> <d4> <d4> <d4>|<d4>-<d4>-<d4>-<d4>|<d4>.<d4>.<d4>.<d4>|3<d3> <d6> <d5>"
+    ),
     "phone": (
         "(<d3>) <d3>-<d4>|<n1><d2>-<d3>-<d4>|<n1><d2>.<d3>.<d4>|1-<d3>-<d3>-<d4>|0<d2> <d4> <d4>"
         "|0<n1> <d2> <d2> <d2> <d2>|0<d3>/<d7>|0<d2> <d8>|00<d2> <d3> <d7>"
@@ -108,8 +110,8 @@ def _fill(form: str, random: Random) -> str:
         if field[1] == "t":
             return random.choice(COMMON_DOMAINS.split())
         if field[1] == "w":
-            syllables = range(random.randint(1, 4))
-            return "".join(random.choice("bdfklmnprstv") + random.choice("aeiou") for _ in syllables)
+            length = range(random.randint(1, 4))
+            return "".join(random.choice("bdfklmnprstv") + random.choice("aeiou") for _ in length)
         return "".join(random.choices(ALPHABETS[field[1]], k=int(field[2])))
 
     return re.sub(r"<(\w)(\d*)>", draw, form)
