@@ -11,6 +11,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import assert_matches_sql, with_clashes
 from uptally.llm import definitions, presets
+from uptally.llm.__main__ import main
 from uptally.llm.exact_search import top_k
 from uptally.llm.neighbours import Quantised, nearest_neighbours, score_bounds
 from uptally.llm.tiles import Tiling
@@ -53,6 +54,13 @@ def test_unusable_vectors_take_no_part(spark, tmp_path, search, sql, count):
     assert_matches_sql(found, tmp_path / "plain", "embeddings", sql)
 
 
+def test_the_command_line_writes_a_result(spark, data_dir, tmp_path):
+    folder, output = data_dir / "sf0.001", f"{tmp_path}/found"
+    main(["exact_top_k", str(folder), output], spark)
+    written = spark.read.parquet(output)
+    assert_matches_sql(written, folder, "embeddings", definitions.INTEGER_TOP_FIVE_SQL)
+
+
 def test_sparse_vectors_over_many_tiles(spark):
     dice = Random(0)
     terms = [dice.getrandbits(60) for _ in range(30)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -80,10 +81,10 @@ def supply_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as files:
             for source in sorted(package.rglob("*.py")):
                 files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder = Folder(spark, new_folder(spark, "library"))
-        folder.publish("uptally-tasks.zip", archive.getvalue())
+        folder, name = Folder(spark, new_folder(spark, "library")), f"{uuid.uuid4().hex}.zip"
+        folder.publish(name, archive.getvalue())
         folder.discard_at_exit()
-        spark.sparkContext.addPyFile(f"{folder.path}/uptally-tasks.zip")
+        spark.sparkContext.addPyFile(f"{folder.path}/{name}")
     _supplied.add(spark.sparkContext)
 
 
