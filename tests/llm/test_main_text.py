@@ -57,6 +57,7 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("<div class=has-sidebar><p>a</p><div id=comments><article>b</article></div>", ["a"]),
         ("<form><main><p>wrapped</p><p hidden>no</p></main></form>", ["wrapped"]),
         ("</div></p>stray<div" + "<" * 5000, ["stray"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("<div>" * 50_000 + "deep<style>never closed", ["deep"]),
     ],
     ids=lambda value: str(value)[:20],

@@ -45,6 +45,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # A name such as "has-sidebar" describes the layout around an element, not the element.
 _LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
+# Far beyond any code point, and possibly too long for Python to read as a number.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN, _ARTICLE, _PROSE, _LINK = 1, 2, 4, 8
 
 
@@ -54,6 +56,7 @@ def page_blocks(html: str) -> list[tuple[str, Role]]:
     If a page marks an article, everything outside it is furniture. Broken markup is read the way
     browsers mostly do: stray end tags are ignored, and an end tag closes all that is open inside.
     """
+    html = _OVERLONG_REFERENCE.sub("\ufffd", html)
     page, place = _Page(), 0
     for match in _MARKUP.finditer(html):
         if match.start() > place:
