@@ -13,7 +13,7 @@ from uptally.llm.window_classifier import Architecture, Schedule, WindowClassifi
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    sample_per_class: int = 1500,
+    sample_per_class: int = 3000,
     longest_sample: int = 16_000,
     shape: Architecture = Architecture(),
     schedule: Schedule = Schedule(),
