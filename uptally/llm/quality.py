@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptally.llm.language_model import LanguageModel
@@ -13,7 +13,8 @@ from uptally.sources.workspace import materialize
 
 # One trusted document in so many is not trained on, to show how unseen good text scores.
 FOLDS = 5
-# Quantiles are read from a histogram of all scores, with so many bins per factor of e.
+# Scores are rounded up to so many steps per factor of e, so that the quantiles of any number of
+# them take only a small table of counts.
 BINS_PER_NAT = 128
 
 
@@ -44,19 +45,11 @@ def classify_quality(
 
     unseen = scored.where("held_out IS NOT FALSE AND n_words > 0 AND perplexity IS NOT NULL")
     edge = F.exp(F.floor(F.ln("perplexity") * BINS_PER_NAT + 1) / BINS_PER_NAT)
-    bins = unseen.groupBy("lang", edge.alias("edge")).agg(
-        F.count("*").alias("documents"), F.count("held_out").alias("trusted")
-    )
-    language = Window.partitionBy("lang")
-    reached = {
-        name: F.try_divide(F.sum(name).over(language.orderBy("edge")), F.sum(name).over(language))
-        for name in ("documents", "trusted")
-    }
     threshold = F.greatest(
-        F.min(F.when(F.col("trusted") >= trusted_quantile, F.col("edge"))),
-        F.min(F.when(F.col("documents") >= corpus_quantile, F.col("edge"))) * tolerance,
+        F.percentile(F.when(F.col("held_out"), edge), trusted_quantile),
+        F.percentile(edge, corpus_quantile) * tolerance,
     )
-    thresholds = bins.withColumns(reached).groupBy("lang").agg(threshold.alias("threshold"))
+    thresholds = unseen.groupBy("lang").agg(threshold.alias("threshold"))
     keep = F.expr("n_words > 0 AND (perplexity <= threshold) IS NOT FALSE").alias("keep")
     judged = skew_join(scored, thresholds, "lang", "left")
     return judged.select("doc_id", "lang", "n_words", "perplexity", "threshold", keep)
