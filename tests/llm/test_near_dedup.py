@@ -9,11 +9,13 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, edited, prose
 from uptally.llm import near_dedup
 from uptally.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
-from uptally.llm.probminhash import Shingles, arrivals, probability_jaccard
+from uptally.llm.probminhash import Shingles, arrivals, probability_jaccard, similarity_ceiling
 
 
 def shingle_counts(text: str | None) -> Counter:
@@ -49,6 +51,16 @@ def test_the_similarity_is_that_of_the_definition():
         assert probability_jaccard(shingles[a], shingles[b]) == pytest.approx(expected)
 
 
+@settings(max_examples=500, deadline=None)
+@given(*[st.lists(st.sampled_from("aaabbcdefgh"), max_size=30).map(" ".join)] * 2)
+def test_no_pair_is_more_similar_than_its_ceiling(first, second):
+    shingles = Shingles.of(pa.array([first, second]), 1)
+    differing = int(np.bitwise_count(np.bitwise_xor(*shingles.parities())).sum())
+    totals = np.array([shingles[text][1].sum() for text in (0, 1)])
+    ceiling = similarity_ceiling(differing, np.diff(shingles.offsets), totals)
+    assert probability_jaccard(shingles[0], shingles[1]) <= ceiling + 1e-12
+
+
 def test_stopping_early_changes_no_register():
     shingles = Shingles.of(pa.array(WEIGHTED), 5)
     for text, signature in enumerate(shingles.signatures(16)):

@@ -6,10 +6,12 @@ are found without listing a bucket's pairs, so a group of copies may be of any s
 1. Texts with the same shingles are replaced by the first of them.
 2. Every text is verified against one other, the one that leads most of its buckets. That joins
    most of each group with linear work.
-3. Buckets that still hold several classes are cut into tiles, in which signatures of different
-   classes are compared. Each text has its most promising partners verified. A text that had no
-   more than those is finished, and the rest go round again with a larger allowance, until none
-   is left. Pairs that have come into one class by then are never looked at.
+3. Buckets that still hold several classes are cut into tiles, in which sketches of different
+   classes are compared. An exact ceiling on the similarity rules out the many pairs that are
+   only nearly similar, as in a loose group or around a shared passage. Each text has its most
+   promising partners verified. A text that had no more than those is finished, and the rest go
+   round again with a larger allowance, until none is left. Pairs that have come into one class
+   by then are never looked at.
 """
 
 from __future__ import annotations
@@ -25,14 +27,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptally.llm.lookups import only_documents, without_documents
-from uptally.llm.probminhash import Shingles, probability_jaccard
+from uptally.llm.probminhash import Shingles, probability_jaccard, similarity_ceiling
 from uptally.llm.tasks import Columns, map_chunks, map_partitions, runs_of
+from uptally.llm.words import places_in
 from uptally.operators.graph import connected_components
 from uptally.operators.joins import skew_join
-from uptally.sources.workspace import materialize
+from uptally.sources.workspace import materialize, release
 
 FIRST_ALLOWANCE, ALLOWANCE_GROWTH = 4, 16
-TILES_PER_BATCH = 64
+TILES_PER_BATCH, PAIRS_PER_PASS = 64, 2048
 # Similarities are sums of fractions; one that is exactly the threshold may come out just below.
 ROUNDING = 1e-9
 
@@ -42,14 +45,14 @@ class Similarity:
     """Texts are linked from a probability Jaccard similarity of `threshold` on.
 
     With the defaults, about one pair in 10,000 at exactly the threshold is overlooked, and one
-    in 100 million at 0.85. A tile holds about twice `cell` signatures.
+    in 100 million at 0.85. A tile holds about twice `cell` sketches.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     rows: int = 5
-    cell: int = 256
+    cell: int = 512
 
     @property
     def registers(self) -> int:
@@ -79,22 +82,27 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     members = materialize(_shared_buckets(originals, similarity), "buckets")
     involved = members.select(F.col("node").alias("doc_id")).distinct()
-    texts = materialize(only_documents(texts, materialize(involved, "involved")), "candidates")
+    sketched = _sketched(only_documents(texts, materialize(involved, "involved")), similarity)
+    candidates = materialize(sketched, "candidates")
     led = members.where("node != leader").groupBy("node")
     to_leader = led.agg(F.mode("leader", deterministic=True).alias("other"))
-    links = _verified(to_leader, texts, similarity).union(placed.select("node", "other"))
+    links = _verified(to_leader, candidates, similarity).union(placed.select("node", "other"))
     roots = connected_components(links)
 
     allowance = FIRST_ALLOWANCE
     while not (members := _in_mixed_buckets(members, roots, similarity)).isEmpty():
-        proposals = _proposals(members, originals, allowance + 1, similarity)
-        links = _verified(proposals.where(F.col("rank") <= allowance), texts, similarity)
-        if not links.isEmpty():
-            roots = connected_components(links.union(roots))
+        proposals = _proposals(members, candidates.drop("text"), allowance + 1, similarity)
+        most_partners = proposals.agg(F.max("rank")).first()[0] or 0
+        if most_partners:
+            links = _verified(proposals.where(F.col("rank") <= allowance), candidates, similarity)
+            roots = roots if links.isEmpty() else connected_components(links.union(roots))
+        if most_partners <= allowance:
+            break
         members = skew_join(members, proposals.where(F.col("rank") > allowance), "node", "semi")
         allowance *= ALLOWANCE_GROWTH
 
-    classes = signed.select("node").distinct().join(roots, "node", "left")
+    release(signed, candidates)
+    classes = placed.select("node").distinct().join(roots, "node", "left")
     return classes.selectExpr("node AS doc_id", "coalesce(cluster_id, node) AS class_id")
 
 
@@ -112,12 +120,30 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(chunk: pa.RecordBatch) -> Columns:
         shingles = Shingles.of(chunk["text"], similarity.shingle_words)
-        signatures = [row.tobytes() for row in shingles.signatures(similarity.registers)]
+        signatures = list(map(bytes, shingles.signatures(similarity.registers)))
         return chunk["doc_id"], *shingles.digests(), signatures
 
     return map_chunks(texts, sign, "node long, high long, low long, signature binary")
 
 
+def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that have to be compared, each with what a tile needs to know of it."""
+
+    def sketch(chunk: pa.RecordBatch) -> Columns:
+        shingles = Shingles.of(chunk["text"], similarity.shingle_words)
+        return (
+            chunk["doc_id"],
+            chunk["text"].fill_null(""),
+            list(map(bytes, shingles.signatures(similarity.registers))),
+            list(map(bytes, shingles.parities())),
+            np.diff(shingles.offsets),
+            np.add.reduceat(shingles.weights, shingles.offsets[:-1]),
+        )
+
+    schema = "node long, text string, signature binary, parity binary, shingles long, weight long"
+    return map_chunks(texts, sketch, schema)
+
+
 def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
     """`bucket`, `node` and the bucket's lowest node, its `leader`, where there is another."""
     size = 2 * similarity.rows
@@ -153,20 +179,20 @@ def _in_mixed_buckets(members: DataFrame, roots: DataFrame, similarity: Similari
 
 
 def _proposals(
-    members: DataFrame, originals: DataFrame, most: int, similarity: Similarity
+    members: DataFrame, sketches: DataFrame, most: int, similarity: Similarity
 ) -> DataFrame:
     """Each `node`'s `most` best partners (`other`) in other classes, by `rank`."""
     partner_cells = F.expr("sequence(0, if(cell < minor_cells, cells, minor_cells) - 1)")
-    copied = skew_join(members, originals, "node").withColumn("facing", F.explode(partner_cells))
+    copied = skew_join(members, sketches, "node").withColumn("facing", F.explode(partner_cells))
     tile = F.xxhash64("bucket", F.least("cell", "facing"), F.greatest("cell", "facing"))
-    tiles = copied.select(tile.alias("tile"), "cell", "facing", "node", "class_id", "signature")
+    tiles = copied.select(tile.alias("tile"), "cell", "facing", "class_id", *sketches.columns)
 
     def compare(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         found = (_best_in_tile(rows, most, similarity) for rows in runs_of(chunks, "tile"))
         for several in batched(found, TILES_PER_BATCH):
             yield [np.concatenate(column) for column in zip(*several)]
 
-    ordered = tiles.repartition("tile").sortWithinPartitions("tile", "node")
+    ordered = tiles.repartition("tile").sortWithinPartitions("tile")
     pairs = map_partitions(ordered, compare, "node long, other long, agreement long")
     best_first = Window.partitionBy("node").orderBy(F.desc("agreement"), "other")
     ranked = pairs.withColumn("rank", F.dense_rank().over(best_first)).where(F.col("rank") <= most)
@@ -174,25 +200,47 @@ def _proposals(
 
 
 def _best_in_tile(rows: pa.RecordBatch, most: int, similarity: Similarity) -> Columns:
-    _, cell, facing, nodes, classes = (column.to_numpy() for column in rows.columns[:5])
-    signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16)
-    signatures = signatures.reshape(len(nodes), -1)
-    near, far = np.flatnonzero(cell <= facing), np.flatnonzero(cell >= facing)
-    agreement = np.zeros((len(nodes), len(nodes)), np.int16)
-    equal = signatures[near, None] == signatures[far]
-    agreement[near[:, None], far] = np.bitwise_count(np.packbits(equal, axis=2)).sum(axis=2)
-    agreement = np.maximum(agreement, agreement.T) * (classes[:, None] != classes)
-    # Rows that share an id must not use up more than one of a node's places.
-    nodes, firsts = np.unique(nodes, return_index=True)
-    if len(nodes) < len(agreement):
-        agreement = np.maximum.reduceat(np.maximum.reduceat(agreement, firsts), firsts, axis=1)
-    best = np.argsort(-agreement, axis=1, kind="stable")[:, :most]
-    agreement = np.take_along_axis(agreement, best, axis=1)
-    node, place = np.nonzero(agreement >= similarity.least_agreement)
-    return nodes[node], nodes[best[node, place]], agreement[node, place]
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    cell, facing, nodes, classes = (
+        rows[name].to_numpy() for name in ("cell", "facing", "node", "class_id")
+    )
+    across = (cell[:, None] == facing) & (classes[:, None] < classes)
+    pairs, agreement = _promising(rows, np.array(np.nonzero(across)), similarity)
+    if not len(agreement):
+        return nodes[:0], nodes[:0], agreement
+    both_ways = [nodes[pairs].ravel(), -np.tile(agreement, 2), nodes[pairs[::-1]].ravel()]
+    node, negated, other = np.unique(both_ways, axis=1)
+    best = places_in(np.unique(node, return_counts=True)[1]) < most
+    return node[best], other[best], -negated[best]
+
+
+def _promising(
+    rows: pa.RecordBatch, pairs: np.ndarray, similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those pairs of a tile's rows that may be similar, and how many registers each agrees in.
+
+    A pair that also shares an earlier band than this tile's is left to that band.
+    """
+    parities, signatures = (
+        np.frombuffer(b"".join(rows[name].to_pylist()), kind).reshape(rows.num_rows, -1)
+        for name, kind in (("parity", np.uint64), ("signature", np.uint16))
+    )
+    counts, totals = rows["shingles"].to_numpy(), rows["weight"].to_numpy()
+    bands = signatures.reshape(rows.num_rows, similarity.bands, similarity.rows)
+    own_band = (bands == bands[0]).all(axis=(0, 2)).argmax()
+    kept, agreements = [], []
+    for some in np.array_split(pairs, 1 + pairs.shape[1] // PAIRS_PER_PASS, axis=1):
+        differing = np.bitwise_count(parities[some[0]] ^ parities[some[1]]).sum(axis=1, dtype=int)
+        ceilings = similarity_ceiling(differing, counts[some], totals[some])
+        some = some[:, ceilings >= similarity.threshold - ROUNDING]
+        equal = bands[some[0]] == bands[some[1]]
+        agreement, first_band = equal.sum(axis=(1, 2)), equal.all(axis=2).argmax(axis=1)
+        wanted = (agreement >= similarity.least_agreement) & (first_band == own_band)
+        kept.append(some[:, wanted])
+        agreements.append(agreement[wanted])
+    return np.hstack(kept), np.concatenate(agreements)
+
+
+def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of `node` and `other` whose whole texts reach the threshold."""
 
     def verify(chunk: pa.RecordBatch) -> Columns:
@@ -204,6 +252,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         return chunk["node"].filter(similar), chunk["other"].filter(similar)
 
     pairs = pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    one_side = skew_join(pairs.distinct(), texts.toDF("node", "text"), "node")
+    texts = candidates.select("node", "text")
+    one_side = skew_join(pairs.distinct(), texts, "node")
     both_sides = skew_join(one_side, texts.toDF("other", "other_text"), "other")
     return materialize(map_chunks(both_sides, verify, "node long, other long"), "links")

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 from uptally.llm.words import Words, chain_hash, hash_strings, offsets_of, owners_of, scramble
 
+PARITY_BITS = 4096
+
 
 @dataclass(frozen=True)
 class Shingles:
@@ -55,6 +57,18 @@ class Shingles:
         halves = (self.hashes, scramble(self.hashes))
         return [np.add.reduceat(h * weights, self.offsets[:-1]).view(np.int64) for h in halves]
 
+    def parities(self) -> np.ndarray:
+        """Per text, a bitmap in which each distinct shingle flips one bit.
+
+        Two texts differ in at least as many shingles as their bitmaps do in bits.
+        """
+        texts = len(self.offsets) - 1
+        bits = (self.hashes % PARITY_BITS).view(np.int64)
+        slots = owners_of(np.diff(self.offsets)) * PARITY_BITS + bits
+        flips = np.zeros(texts * PARITY_BITS, np.uint8)
+        np.add.at(flips, slots, np.uint8(1))
+        return np.packbits(flips & 1).reshape(texts, -1)
+
     def signatures(self, registers: int) -> np.ndarray:
         """Per text and register, 16 bits of the shingle that arrives there first.
 
@@ -89,6 +103,19 @@ def arrivals(hashes: np.ndarray, numbers: np.ndarray, registers: int) -> tuple[n
     return gaps, ((random & 0xFFFFFFFF) * registers >> 32).view(np.int64)
 
 
+def similarity_ceiling(differing: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The most that pairs of texts can be alike if they differ in so many shingles.
+
+    `counts` and `totals` have a row for each side: its distinct shingles and their total weight.
+    With odds a and b of drawing a shingle that the other side lacks, the similarity is at most
+    1 / (1 + a + b), and exactly that if no shingle repeats.
+    """
+    shared = np.minimum((counts.sum(axis=0) - differing) / 2, counts.min(axis=0))
+    own = counts - shared
+    with np.errstate(divide="ignore"):
+        return 1 / (1 + (own / (totals - own)).sum(axis=0))
+
+
 def probability_jaccard(first: tuple[np.ndarray, ...], second: tuple[np.ndarray, ...]) -> float:
     """The sum over shared shingles i of 1 / sum over all j of max(x_j / x_i, y_j / y_i).
 
