@@ -12,7 +12,7 @@ import regex
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 BASE_KINDS = KINDS[:4]
 # No pattern below matches a text in which this finds nothing.
-TRIGGER = r"[0-9@:=]|(?i:[ \[({]dot[ \])}]|[\[({]at[\])}])"
+TRIGGER = r"[0-9@:=]|(?i:[ \[({]dot[ \])}]|[\[({]at[\])}]| at [^ .]+\.[^ ])"
 CONTEXT = 40
 
 # (*SKIP) only saves trying again from inside a run that has failed; the matches are the same.
