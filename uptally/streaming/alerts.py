@@ -284,7 +284,7 @@ class UptimeLedger(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         rules, arrived = self.inputs.rules, self.inputs.with_tables(alerts=batch)
         relevant = outages.service_month_alerts(arrived, self.months, rules.cutover)
-        new = self.log.append_once(relevant.distinct(), batch_id)
+        new = self.log.add(relevant.distinct(), batch_id)
         touched = self.log.matching(new.select("period_start", "check_name"))
         seconds = outages.paired_seconds(outages.pair_within_months(touched, rules.uptime_timezone))
         owned = seconds.join(tariffs.services(self.inputs), "check_name")
