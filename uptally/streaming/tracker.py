@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from uptally.functions.times import month_of
 from uptally.operators import deadlines, history, issues, ledger
-from uptally.operators.increments import ISSUE_COLUMNS, extremes, for_edits, for_issues
+from uptally.operators.increments import ISSUE_COLUMNS, for_edits, for_issues
 from uptally.operators.joins import flag_matches, skew_join
 from uptally.periods import Months
 from uptally.plans.ledgers import SCHEME_KEYS
@@ -30,12 +30,15 @@ class StatusHistory(StreamJob):
     def __init__(self, inputs: Inputs, target: str) -> None:
         super().__init__(inputs, target)
         edit, item = "issueid bigint, changed_at timestamp_ntz", "oldvalue string, newvalue string"
-        self.edits = Table(self.spark, f"{self.target}/edits", schema=f"groupid bigint, {edit}")
-        self.items = Table(self.spark, f"{self.target}/items", schema=f"groupid bigint, {item}")
-        self.history = Table(
+        part = id_range("groupid")
+        self.edits = Log(self.spark, f"{self.target}/edits", f"groupid bigint, {edit}", part)
+        self.items = Log(self.spark, f"{self.target}/items", f"groupid bigint, {item}", part)
+        self.history = KeyedTable(
             self.spark,
             f"{self.target}/history",
-            schema=f"groupid bigint, {item}, {edit}, is_step boolean",
+            f"groupid bigint, {item}, {edit}, is_step boolean",
+            key=self.items.columns,
+            part=part,
         )
 
     def arrivals(self) -> DataFrame:
@@ -52,19 +55,16 @@ class StatusHistory(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         new_edits, new_items = together(
             self.spark,
-            lambda: self.edits.append_once(batch.where("is_edit"), batch_id),
-            lambda: self.items.append_once(batch.where("NOT is_edit"), batch_id),
+            lambda: self.edits.add(batch.where("is_edit"), batch_id),
+            lambda: self.items.add(batch.where("NOT is_edit"), batch_id),
         )
         new_ids = new_edits.select("groupid").union(new_items.select("groupid"))
-        in_range = F.col("groupid").between(*extremes(new_ids, "groupid"))
-        edits = self.edits.read().where(in_range).join(new_ids.distinct(), "groupid", "left_semi")
-        items = self.items.read().where(in_range).distinct()
-        unseen = items.subtract(self.history.read().where(in_range).select(*items.columns))
+        edits, items = (log.matching(new_ids).distinct() for log in (self.edits, self.items))
 
         rules = self.inputs.rules
         is_step = F.col("newvalue").isin(str(rules.open_status), str(rules.closed_status))
-        changes = skew_join(unseen, edits, "groupid")
-        self.history.append(changes.withColumn("is_step", F.coalesce(is_step, F.lit(False))))
+        changes = skew_join(items, edits, "groupid")
+        self.history.merge(changes.withColumn("is_step", F.coalesce(is_step, F.lit(False))))
 
     def result(self) -> DataFrame:
         return self.history.read()
