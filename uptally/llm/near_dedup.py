@@ -9,8 +9,8 @@ are found without listing a bucket's pairs, so a group of copies may be of any s
 3. Buckets that still hold several classes are cut into tiles, in which sketches of different
    classes are compared. An exact ceiling on the similarity rules out the many pairs that are
    only nearly similar, as in a loose group or around a shared passage. Each text has its most
-   promising partners verified. A text that had no more than those is finished, and the rest go
-   round again with a larger allowance, until none is left. Pairs that have come into one class
+   promising partners verified. A text that had no more than those is finished, and the rest are
+   taken again with a larger allowance, until none is left. Pairs that have come into one class
    by then are never looked at.
 """
 

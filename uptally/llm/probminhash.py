@@ -81,7 +81,7 @@ class Shingles:
         hashes, weights, owners = self.hashes, self.weights, owners_of(np.diff(self.offsets))
         clocks, drawn = np.zeros(len(hashes)), 0
         while len(hashes):
-            # Only short texts need many arrivals, so the later rounds draw several at a time.
+            # Only short texts need many arrivals, so the later passes draw several at a time.
             numbers = np.arange(drawn, drawn + 1 + drawn // 8, dtype=np.uint64)
             gaps, targets = arrivals(hashes, numbers[:, None], registers)
             times = clocks + (gaps / weights).cumsum(axis=0)
