@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from uptally.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
@@ -30,7 +31,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    with _freeing_shuffle_files(spark):
+        rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _scratch[stored] = Folder(spark, path)
     _scratch[stored].discard_at_exit()
@@ -54,6 +56,19 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         release(stored)
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Once rows are stored, their shuffle files need not wait for a garbage collection."""
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true":
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
