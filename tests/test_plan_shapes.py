@@ -7,10 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, plan_of
 from uptally import Months
+from uptally.operators import issues
 from uptally.operators.joins import skew_join
-from uptally.plans import availability, ledgers, presets, worktime
+from uptally.plans import availability, ledgers, presets, reports, worktime
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -43,6 +44,24 @@ def test_more_months_take_no_more_scans_or_shuffles(awkward, configure):
     assert (one_month.count("FileScan"), one_month.count("Exchange")) == (5, 9)
 
 
+def test_monthly_runs_take_few_shuffles_even_if_nothing_is_broadcast(awkward, configure):
+    configure(NO_BROADCASTS)
+    assert plan_of(ledgers.penalty_ledger(awkward, "2013-10-01")).count("Exchange") == 29
+    listing = plan_of(reports.time_in_work_report(awkward, "2013-10-01", "2013-11-01"))
+    assert listing.count("Exchange") == 19
+    assert not re.search(r"(Window|Aggregate).*(summary|pkey)", listing)
+
+
+def test_a_long_code_list_is_joined_to_the_same_effect(awkward, monkeypatch):
+    def labelled():
+        return issues.with_label(issues.typed_issues(awkward), awkward, "priority", "pname")
+
+    inline = labelled()
+    monkeypatch.setattr(issues, "INLINE_CODES", 2)
+    assert "Join" in plan_of(labelled()) and "Join" not in plan_of(inline)
+    assert_same_rows(labelled().select(*inline.columns), inline)
+
+
 def test_a_month_sorts_only_its_own_edits_and_reads_their_items_once(awkward, configure):
     configure({**NO_BROADCASTS, "spark.sql.maxMetadataStringLength": "1000"})
     minutes = worktime.issue_month_minutes(awkward, Months.single("2013-10-01"))

@@ -14,6 +14,9 @@ from uptally.operators.joins import skew_join
 from uptally.rules import Rules
 from uptally.sources.inputs import Inputs
 
+# A code list of up to this many entries is written into the plan instead of being joined.
+INLINE_CODES = 100
+
 
 def all_issues(inputs: Inputs) -> DataFrame:
     """The issues table, keyed by `issue_id` like everything derived from it."""
@@ -65,8 +68,14 @@ def with_label(
     rows: DataFrame, inputs: Inputs, kind: str, label: str, how: str = "left"
 ) -> DataFrame:
     """Add the name of the code in column `kind`: 'issuetype', 'priority' or 'issuestatus'."""
-    names = inputs["issue_codes"].where(F.col("kind") == kind)
-    return skew_join(rows, names.selectExpr(f"code AS {kind}", f"pname AS {label}"), kind, how)
+    codes = inputs["issue_codes"].where(F.col("kind") == kind)
+    names = codes.selectExpr(f"code AS {kind}", f"pname AS {label}")
+    listed = names.take(INLINE_CODES + 1)
+    if not 0 < len(listed) <= INLINE_CODES:
+        return skew_join(rows, names, kind, how)
+    name = F.coalesce(*(F.when(F.col(kind) == code, pname) for code, pname in listed))
+    known = rows.where(F.col(kind).isin(*(code for code, _ in listed)))
+    return (known if how == "inner" else rows).withColumn(label, name)
 
 
 def components(inputs: Inputs, name: str | None = None) -> DataFrame:
@@ -87,7 +96,9 @@ def component_links(inputs: Inputs) -> DataFrame:
     links = inputs["nodeassociation"].where(
         F.col("association_type") == inputs.rules.component_link
     )
-    return links.selectExpr("source_node_id AS issue_id", "sink_node_id AS component_id").distinct()
+    pairs = links.selectExpr("source_node_id AS issue_id", "sink_node_id AS component_id")
+    # One shuffle then serves both to drop repeats and to join the links to their issues.
+    return pairs.repartition("issue_id").distinct()
 
 
 def per_component(rows: DataFrame, inputs: Inputs, scope: DataFrame | None = None) -> DataFrame:
@@ -126,22 +137,20 @@ def _with_custom_field(
 
 def with_person(rows: DataFrame, inputs: Inputs, username: str) -> DataFrame:
     """Add `person_uid`, the lowest account id with that username; null without one."""
-    accounts = inputs["userbase"].selectExpr("username AS name", "id")
-    return _with_lowest_id(rows, username, accounts, "person_uid", inputs.rules)
+    accounts = _lowest_ids(inputs["userbase"], "username", inputs.rules).toDF("_name", "person_uid")
+    keyed = rows.withColumn("_name", name_key(F.col(username), inputs.rules))
+    return skew_join(keyed, accounts, "_name", "left").drop("_name")
 
 
 def with_component_id(rows: DataFrame, inputs: Inputs, name: str) -> DataFrame:
-    """Add `component_id`, the lowest id of a component with that name; null without one."""
-    named = inputs["component"].selectExpr("cname AS name", "id")
-    return _with_lowest_id(rows, name, named, "component_id", inputs.rules)
+    """Add `component_id` to one row per name: the lowest id of a component so named, or null."""
+    named = _lowest_ids(inputs["component"], "cname", inputs.rules).toDF("_name", "component_id")
+    keyed = rows.withColumn("_name", name_key(F.col(name), inputs.rules))
+    return keyed.join(named, "_name", "left").drop("_name")
 
 
-def _with_lowest_id(
-    rows: DataFrame, name: str, named_ids: DataFrame, result: str, rules: Rules
-) -> DataFrame:
-    ids = named_ids.groupBy(name_key(F.col("name"), rules).alias("_name"))
-    keyed = rows.withColumn("_name", name_key(F.col(name), rules))
-    return skew_join(keyed, ids.agg(F.min("id").alias(result)), "_name", "left").drop("_name")
+def _lowest_ids(table: DataFrame, name: str, rules: Rules) -> DataFrame:
+    return table.groupBy(name_key(F.col(name), rules)).agg(F.min("id"))
 
 
 def narrowed_to_component(inputs: Inputs, name: str | None) -> Inputs:

@@ -111,7 +111,7 @@ def fixed_entries(inputs: Inputs, months: Months, pattern: str | None = None) ->
     sheet = tariffs.with_amounts(
         tariffs.owner_counts(owners, "component_id"), inputs, "fixed_amount"
     )
-    priced = skew_join(names, sheet, "component_id")
+    priced = names.join(sheet, "component_id")
     shares = each_month(skew_join(owners.drop("component"), priced, "component_id"), months)
     share = pay.owner_share(F.col("fixed_amount"), F.col("owners"))
     return _month_entries(shares, inputs.rules.fixed_bonus_type, share)

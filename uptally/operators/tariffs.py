@@ -13,7 +13,7 @@ from uptally.sources.inputs import Inputs
 
 
 def with_amounts(rows: DataFrame, inputs: Inputs, *amounts: str) -> DataFrame:
-    """Add some of the amounts in `Rules.amount_codes` for each row's `component_id`.
+    """Add some of the amounts in `Rules.amount_codes` to a few rows per `component_id`.
 
     Of repeated entries the greatest counts. A missing amount is 0, except that a missing
     `fixed_amount` stays null: such a component is unpriced rather than unpaid.
@@ -27,7 +27,7 @@ def with_amounts(rows: DataFrame, inputs: Inputs, *amounts: str) -> DataFrame:
         .agg(*(F.max(F.when(code == value, factor)).alias(name) for name, value in codes.items()))
     )
     defaults = {name: or_zero(name) for name in amounts if name != "fixed_amount"}
-    return skew_join(rows, sheet, "component_id", "left").withColumns(defaults)
+    return rows.join(sheet, "component_id", "left").withColumns(defaults)
 
 
 def with_priority_factor(rows: DataFrame, inputs: Inputs) -> DataFrame:
