@@ -6,7 +6,9 @@ lowest id, so that a result never depends on row order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from uptally.functions.text import name_key
@@ -14,8 +16,10 @@ from uptally.operators.joins import skew_join
 from uptally.rules import Rules
 from uptally.sources.inputs import Inputs
 
-# A code list of up to this many entries is written into the plan instead of being joined.
-INLINE_CODES = 100
+# Up to this many codes are written into the plan instead of being joined.
+INLINE_CODES = 200
+
+_first_codes: WeakKeyDictionary[DataFrame, list[Row]] = WeakKeyDictionary()
 
 
 def all_issues(inputs: Inputs) -> DataFrame:
@@ -68,14 +72,16 @@ def with_label(
     rows: DataFrame, inputs: Inputs, kind: str, label: str, how: str = "left"
 ) -> DataFrame:
     """Add the name of the code in column `kind`: 'issuetype', 'priority' or 'issuestatus'."""
-    codes = inputs["issue_codes"].where(F.col("kind") == kind)
-    names = codes.selectExpr(f"code AS {kind}", f"pname AS {label}")
-    listed = names.take(INLINE_CODES + 1)
-    if not 0 < len(listed) <= INLINE_CODES:
-        return skew_join(rows, names, kind, how)
-    name = F.coalesce(*(F.when(F.col(kind) == code, pname) for code, pname in listed))
-    known = rows.where(F.col(kind).isin(*(code for code, _ in listed)))
-    return (known if how == "inner" else rows).withColumn(label, name)
+    codes = inputs["issue_codes"]
+    if codes not in _first_codes:
+        _first_codes[codes] = codes.take(INLINE_CODES + 1)
+    names = {row.code: row.pname for row in _first_codes[codes] if row.kind == kind}
+    if not names or len(_first_codes[codes]) > INLINE_CODES:
+        own = codes.where(F.col("kind") == kind)
+        return skew_join(rows, own.selectExpr(f"code AS {kind}", f"pname AS {label}"), kind, how)
+    code = F.col(kind)
+    name = F.coalesce(*(F.when(code == number, pname) for number, pname in names.items()))
+    return (rows.where(code.isin(*names)) if how == "inner" else rows).withColumn(label, name)
 
 
 def components(inputs: Inputs, name: str | None = None) -> DataFrame:

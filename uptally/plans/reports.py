@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptally.functions import pay
@@ -46,7 +46,8 @@ def incident_rows(
     incidents = downtime.incident_downtime(narrowed, periods, scope)
     money = pay.availability_money(F.col("q"), F.col("scaled"), F.col("guaranteed"))
     rated = downtime.with_availability(incidents, inputs.rules).withColumn("money", money)
-    return _listing(rated, inputs, "ti", "k", "q", "money", "period_end")
+    chargeable = issues.is_chargeable(inputs.rules)
+    return _listing(rated, narrowed, chargeable, "ti", "k", "q", "money", "period_end")
 
 
 def piece_rate_report(
@@ -74,7 +75,8 @@ def piece_rate_rows(
     piece_work = issues.is_piece_work(inputs.rules)
     minutes = downtime.issue_minutes(narrowed, piece_work, periods, downtime.PRICE_DETAILS)
     work = downtime.price(minutes, inputs, issues.components(inputs, component))
-    return _listing(work, inputs, "issue_type", "issue_max_price", "ti", "k", "price", "period_end")
+    amounts = "issue_type", "issue_max_price", "ti", "k", "price"
+    return _listing(work, narrowed, piece_work, *amounts, "period_end")
 
 
 def time_in_work_report(
@@ -82,11 +84,12 @@ def time_in_work_report(
 ) -> DataFrame:
     """The resolved incidents of a period with their minutes, sorted by responsible person."""
     narrowed = issues.narrowed_to_component(inputs, component)
-    resolved = issues.typed_issues(narrowed).where(issues.is_resolved_incident(inputs.rules))
-    incidents = resolved.select("issue_id", "priority")
+    resolved = issues.is_resolved_incident(inputs.rules)
+    incidents = issues.typed_issues(narrowed).where(resolved).select("issue_id", "priority")
     minutes = minutes_in_work(incidents, step_edits(narrowed), [Period.of(start, end)])
     linked = issues.per_component(minutes, inputs, issues.components(inputs, component))
-    return _listing(tariffs.with_priority_factor(linked, inputs), inputs).orderBy("otv", "id")
+    weighted = tariffs.with_priority_factor(linked, inputs)
+    return _listing(weighted, narrowed, resolved).orderBy("otv", "id")
 
 
 def deadline_report(
@@ -132,12 +135,13 @@ def outage_report(inputs: Inputs, first_month: DateLike, as_of: DateLike) -> Dat
     return pairs.orderBy(F.desc("starttime"), "check_name")
 
 
-def _listing(rows: DataFrame, inputs: Inputs, *amounts: str) -> DataFrame:
+def _listing(rows: DataFrame, inputs: Inputs, chosen: Column, *amounts: str) -> DataFrame:
     """The columns that the three issue reports share, followed by a report's own.
 
-    Amounts are computed on ids alone; only here do the rows get their text.
+    Amounts are computed on ids alone; only here do the rows get the text of the `chosen` issues.
     """
-    texts = issues.all_issues(inputs).select("issue_id", "pkey", "summary", "created")
+    listed = issues.typed_issues(inputs).where(chosen)
+    texts = listed.select("issue_id", "pkey", "summary", "created")
     described = issues.with_responsible(rows.join(texts, "issue_id"), inputs)
     return issues.with_label(described, inputs, "priority", "pname").select(
         "component_id",
