@@ -14,6 +14,7 @@ from uptally.sources.workspace import materialize
 
 # The precision of the Gaussian prior on each coefficient.
 SHRINKAGE = 2.0
+# The order in which the families are fitted; the strongest are adjusted to the others again.
 TURNS = ("allowance", *training.FAMILIES, "allowance", "urgency", "assignee", "allowance")
 
 

@@ -17,6 +17,7 @@ from uptally.sources.workspace import materialize
 # A person or component needs about this many incidents before half of its effect is believed.
 SHRINKAGE = 6.0
 MINUTES_WITHOUT_HISTORY = 60
+# The order in which the families are fitted; the strongest are adjusted to the others again.
 TURNS = (*training.FAMILIES, "urgency", "component")
 
 
