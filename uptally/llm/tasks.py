@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -44,6 +46,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(chunk for batch in batches for chunk in _chunks(batch)):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_fields)
+        _return_free_memory()
 
     return rows.mapInArrow(run, fields)
 
@@ -88,6 +91,13 @@ def supply_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and what their allocators keep counts against the executor."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sizes = np.full(batch.num_rows, ROW_BYTES, np.int64)
     for column in batch.columns:

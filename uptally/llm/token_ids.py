@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +88,6 @@ def _id_lists(encoded: Iterable[list[int]]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
 
 
-@lru_cache(maxsize=1)
 def _load(definition: str) -> Tokenizer:
     # Spark already runs one task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
