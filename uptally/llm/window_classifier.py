@@ -196,12 +196,16 @@ class WindowClassifier:
             worst = batch.only_words(windows[filled], filled.sum(axis=0))
             windows[filled] = worst.codes
 
-            forward = Pass(self.weights, self._embed(worst), windows, learning=True)
+            # An unseen form has no embedding of its own and only some known n-grams.
+            count = len(worst.word_slots)
+            known = np.float32([random.random(count) < 0.9, random.uniform(0.8, 1, count)])
+            kept = known.T.repeat(self.shape.embedding, axis=1)
+            forward = Pass(self.weights, self._embed(worst) * kept, windows, learning=True)
             errors = (sigmoid(forward.logits) - labels) / len(labels)
             gradients, d_vectors = forward.gradients(errors)
             for name, gradient in gradients.items():
                 optimisers[name].step(gradient, rate)
-            d_words, d_characters = np.hsplit(d_vectors, 2)
+            d_words, d_characters = np.hsplit(d_vectors * kept, 2)
             _step_rows(tables[0], worst.word_slots, d_words, rate)
             d_grams = d_characters.repeat(worst.gram_counts, axis=0)
             _step_rows(tables[1], worst.gram_slots, d_grams, rate)
