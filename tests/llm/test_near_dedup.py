@@ -92,6 +92,25 @@ def test_classes_equal_brute_force_on_loose_groups_and_chains(spark, monkeypatch
     assert dict(found.collect()) == brute_force_classes(rows)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    passage = prose(2, 200)
+    texts = [f"{passage} {prose(100 + n, 70)}" for n in range(200)]
+    # Short endings leave these texts on either side of the threshold from one another.
+    texts += [f"{passage} {prose(400 + n, n)}" for n in (10, 20, 29, 30, 39, 40, 45)]
+    texts += [edited(text, 100, 240) for text in texts[:5]]
+    rows = [*enumerate(texts), (7, texts[7]), (8, f"{passage} {prose(500, 12)}")]
+    largest, propose = [], near_dedup._proposals
+
+    def measured(members, *others):
+        largest.append(max(row["count"] for row in members.groupBy("bucket").count().collect()))
+        return propose(members, *others)
+
+    monkeypatch.setattr(near_dedup, "_proposals", measured)
+    found = near_duplicate_classes(documents(spark, rows), Similarity(cell=8))
+    assert dict(found.collect()) == brute_force_classes(rows)
+    assert max(largest, default=0) <= 16
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long_text, words = prose(5, 60_000), [f"w{n}" for n in range(14)]
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS"), (6, "two")]

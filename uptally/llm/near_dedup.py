@@ -6,12 +6,14 @@ are found without listing a bucket's pairs, so a group of copies may be of any s
 1. Texts with the same shingles are replaced by the first of them.
 2. Every text is verified against one other, the one that leads most of its buckets. That joins
    most of each group with linear work.
-3. Buckets that still hold several classes are cut into tiles, in which sketches of different
+3. A passage that many texts share crowds them into a few buckets. Counting their shingles shows,
+   again with linear work, which texts have too much of their own to be similar to any other
+   there. These leave the bucket.
+4. Buckets that still hold several classes are cut into tiles, in which sketches of different
    classes are compared. An exact ceiling on the similarity rules out the many pairs that are
-   only nearly similar, as in a loose group or around a shared passage. Each text has its most
-   promising partners verified. A text that had no more than those is finished, and the rest are
-   taken again with a larger allowance, until none is left. Pairs that have come into one class
-   by then are never looked at.
+   only nearly similar, as in a loose group. Each text has its most promising partners verified.
+   A text that had no more than those is finished, and the rest are taken again with a larger
+   allowance, until none is left. Pairs that have come into one class by then are never looked at.
 """
 
 from __future__ import annotations
@@ -29,10 +31,10 @@ from pyspark.sql import functions as F
 from uptally.llm.lookups import only_documents, without_documents
 from uptally.llm.probminhash import Shingles, probability_jaccard, similarity_ceiling
 from uptally.llm.tasks import Columns, map_chunks, map_partitions, runs_of
-from uptally.llm.words import places_in
+from uptally.llm.words import owners_of, places_in
 from uptally.operators.graph import connected_components
 from uptally.operators.joins import skew_join
-from uptally.sources.workspace import materialize, release
+from uptally.sources.workspace import materialize, release, staged
 
 FIRST_ALLOWANCE, ALLOWANCE_GROWTH = 4, 16
 TILES_PER_BATCH, PAIRS_PER_PASS = 64, 2048
@@ -89,8 +91,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     links = _verified(to_leader, candidates, similarity).union(placed.select("node", "other"))
     roots = connected_components(links)
 
+    members = _in_mixed_buckets(members, roots, similarity)
+    crowded = F.col("minor_cells") > 1
+    if not members.where(crowded).isEmpty():
+        thinned = _thinned(members.where(crowded), candidates, similarity)
+        members = _in_mixed_buckets(members.where(~crowded).union(thinned), roots, similarity)
+
     allowance = FIRST_ALLOWANCE
-    while not (members := _in_mixed_buckets(members, roots, similarity)).isEmpty():
+    while not members.isEmpty():
         proposals = _proposals(members, candidates.drop("text"), allowance + 1, similarity)
         most_partners = proposals.agg(F.max("rank")).first()[0] or 0
         if most_partners:
@@ -98,7 +106,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
             roots = roots if links.isEmpty() else connected_components(links.union(roots))
         if most_partners <= allowance:
             break
-        members = skew_join(members, proposals.where(F.col("rank") > allowance), "node", "semi")
+        unfinished = skew_join(members, proposals.where(F.col("rank") > allowance), "node", "semi")
+        members = _in_mixed_buckets(unfinished, roots, similarity)
         allowance *= ALLOWANCE_GROWTH
 
     release(signed, candidates)
@@ -145,13 +154,17 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """`bucket`, `node` and the bucket's lowest node, its `leader`, where there is another."""
+    """`bucket`, `node` and the bucket's lowest node, its `leader`, where there is another.
+
+    A bucket's remainder by the number of bands is its band.
+    """
     size = 2 * similarity.rows
-    bands = [
-        F.xxhash64(F.lit(band), F.substring("signature", band * size + 1, size))
+    hashes = [
+        F.shiftright(F.xxhash64(F.substring("signature", band * size + 1, size)), 1)
         for band in range(similarity.bands)
     ]
-    entries = originals.select("node", F.explode(F.array(*bands)).alias("bucket"))
+    banded = originals.select("node", F.posexplode(F.array(*hashes)).alias("band", "hash"))
+    entries = banded.selectExpr("node", f"hash - pmod(hash, {similarity.bands}) + band AS bucket")
     ends = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     return skew_join(entries, ends.where("leader < last").drop("last"), "bucket")
 
@@ -178,6 +191,41 @@ def _in_mixed_buckets(members: DataFrame, roots: DataFrame, similarity: Similari
     return materialize(mixed.withColumn("cell", cell).drop("largest"), "mixed-buckets")
 
 
+def _thinned(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may be similar to a text of another class in their bucket.
+
+    As in `similarity_ceiling`, texts with odds a and b of a shingle that the other lacks are at
+    most 1 / (1 + a + b) alike. A member goes only if even the bucket's least b is too much.
+    """
+    texts = candidates.join(members.select("node", "class_id").distinct(), "node")
+    rated = members.join(_odds_of_own_shingles(texts, similarity), "node")
+    least = rated.groupBy("bucket").agg(F.min("odds").alias("least_odds"))
+    ceiling = 1 / (1 + F.col("odds") + F.col("least_odds"))
+    hopeful = skew_join(rated, least, "bucket").where(ceiling >= similarity.threshold - ROUNDING)
+    return hopeful.select(members.columns)
+
+
+def _odds_of_own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per `node` that shares any: the `odds` that a shingle of it is in no other class's texts.
+
+    For a node with several texts, they are at most those of each.
+    """
+
+    def list_shingles(chunk: pa.RecordBatch) -> Columns:
+        shingles = Shingles.of(chunk["text"], similarity.shingle_words)
+        holders = chunk.select(["node", "class_id"]).take(owners_of(np.diff(shingles.offsets)))
+        return *holders.columns, shingles.hashes.view(np.int64), shingles.weights
+
+    schema = "node long, class_id long, shingle long, weight long"
+    held = map_chunks(texts.select("node", "class_id", "text"), list_shingles, schema)
+    spread = held.groupBy("shingle").agg((F.min("class_id") < F.max("class_id")).alias("common"))
+    with staged(spread.where("common").select("shingle"), "common-shingles") as common:
+        shared = skew_join(held, common, "shingle", "semi").groupBy("node")
+        totals = texts.groupBy("node").agg(F.min("weight").alias("total"))
+        both = shared.agg(F.sum("weight").alias("shared")).join(totals, "node")
+        return materialize(both.selectExpr("node", "greatest(total / shared - 1, 0) odds"), "odds")
+
+
 def _proposals(
     members: DataFrame, sketches: DataFrame, most: int, similarity: Similarity
 ) -> DataFrame:
@@ -185,7 +233,8 @@ def _proposals(
     partner_cells = F.expr("sequence(0, if(cell < minor_cells, cells, minor_cells) - 1)")
     copied = skew_join(members, sketches, "node").withColumn("facing", F.explode(partner_cells))
     tile = F.xxhash64("bucket", F.least("cell", "facing"), F.greatest("cell", "facing"))
-    tiles = copied.select(tile.alias("tile"), "cell", "facing", "class_id", *sketches.columns)
+    band = F.pmod("bucket", F.lit(similarity.bands)).alias("band")
+    tiles = copied.select(tile.alias("tile"), band, "cell", "facing", "class_id", *sketches.columns)
 
     def compare(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         found = (_best_in_tile(rows, most, similarity) for rows in runs_of(chunks, "tile"))
@@ -226,7 +275,7 @@ def _promising(
     )
     counts, totals = rows["shingles"].to_numpy(), rows["weight"].to_numpy()
     bands = signatures.reshape(rows.num_rows, similarity.bands, similarity.rows)
-    own_band = (bands == bands[0]).all(axis=(0, 2)).argmax()
+    own_band = rows["band"][0].as_py()
     kept, agreements = [], []
     for some in np.array_split(pairs, 1 + pairs.shape[1] // PAIRS_PER_PASS, axis=1):
         differing = np.bitwise_count(parities[some[0]] ^ parities[some[1]]).sum(axis=1, dtype=int)
