@@ -56,6 +56,12 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("<p>out<article><header><h1>T</h1></header><p>in</article><p>out", ["T", "in"]),
         ("<div class=has-sidebar><p>a</p><div id=comments><article>b</article></div>", ["a"]),
         ("<form><main><p>wrapped</p><p hidden>no</p></main></form>", ["wrapped"]),
+        ("<article class='post tag-cookies'><h1>T</h1><p>bake<p class=ad>buy", ["T", "bake"]),
+        ("<form><article><h1>T</h1>in</article><ul id=comments><article>no", ["T", "in"]),
+        ("<div class=sidebar-left><nav>n</nav><article><h1>T</h1>in</article>o", ["T", "in"]),
+        ("<div class=related><article><h1>Teaser</h1></div><p>the story", ["the story"]),
+        ("<aside><article><h1>Teaser</h1></article></aside>", []),
+        ("<p>out<main><a href=/>Home</a><h1>T</h1><article><p>in</article></main>", ["T", "in"]),
         ("</div></p>stray<div" + "<" * 5000, ["stray"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("<div>" * 50_000 + "deep<style>never closed", ["deep"]),
@@ -101,6 +107,8 @@ def test_odd_rows_have_their_stated_results(spark):
         (5, "http://b.example/2", f"<p>{prose(1)}<p>two", f"{prose(1)}\n\ntwo"),
         (6, "http://c.example/1", "<article><p>ours<p>mine!<div>Like</div>", "ours\n\nmine!"),
         (7, "http://c.example/2", "<article><p>ours<p>yours<div>Like</div>", "ours\n\nyours"),
+        (10, "http://e.example/1", f"<main><p>{prose(2)}<p>Follow us", prose(2)),
+        (11, "http://e.example/2", f"<main><p>{prose(3)}<p>Follow us", prose(3)),
         (8, "http://d.example/1", unmarked_page("d", *lines[0]), "\n\n".join(lines[0])),
         (9, "http://d.example/2", unmarked_page("d", *lines[1]), "\n\n".join(lines[1])),
     ]

@@ -29,9 +29,10 @@ BLOCK_TAGS = PROSE_TAGS | set(
 SIBLING_TAGS = set("dd dt li td th tr".split())
 # Words in a class, id or role by which sites commonly name what surrounds an article.
 FURNITURE_NAMES = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu nav navbar navigation "
-    "newsletter notice popup promo related share sidebar social sponsor sponsored".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies footer masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
+    "social sponsor sponsored subscribe toolbar".split()
 )
 
 _MARKUP = re.compile(
@@ -47,17 +48,28 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 # Far beyond any code point, and possibly too long for Python to read as a number.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_HIDDEN, _ARTICLE, _PROSE, _LINK = 1, 2, 4, 8
+_HIDDEN, _ARTICLE, _MAIN, _PROSE, _LINK = 1, 2, 4, 8, 16
 
 
 def page_blocks(html: str) -> list[tuple[str, Role]]:
     """The non-empty blocks in page order, decoded, trimmed and with single spaces.
 
-    If a page marks an article, everything outside it is furniture. Broken markup is read the way
-    browsers mostly do: stray end tags are ignored, and an end tag closes all that is open inside.
+    If a page marks an article or a main region, everything outside them is furniture. Broken
+    markup is read the way browsers mostly do: stray end tags are ignored, and an end tag closes
+    all that is open inside.
+
+    Some sites put the whole page in a form, or give the article a class such as `tag-cookies`.
+    If that hides every article, the one with the headline counts unless it gives less text.
     """
     html = _OVERLONG_REFERENCE.sub("\ufffd", html)
-    page, place = _Page(), 0
+    page = _read(html, frozenset())
+    if page.around_headline and not page.shows(_ARTICLE):
+        return max(page.roles(), _read(html, page.around_headline).roles(), key=_main_length)
+    return page.roles()
+
+
+def _read(html: str, wrappers: frozenset[int]) -> _Page:
+    page, place = _Page(wrappers), 0
     for match in _MARKUP.finditer(html):
         if match.start() > place:
             page.add_text(html[place : match.start()])
@@ -66,32 +78,49 @@ def page_blocks(html: str) -> list[tuple[str, Role]]:
         if end:
             page.close(tag.lower())
         elif tag:
-            page.open(tag.lower(), attributes)
+            page.open(tag.lower(), attributes, place)
     page.add_text(html[place:])
     page.end_block()
-    has_article = any(flags & (_ARTICLE | _HIDDEN) == _ARTICLE for _, flags in page.blocks)
-    return [(text, _role(flags, has_article)) for text, flags in page.blocks]
+    return page
+
+
+def _main_length(blocks: list[tuple[str, Role]]) -> int:
+    return sum(len(text) for text, role in blocks if role != Role.FURNITURE)
 
 
-def _role(flags: int, has_article: bool) -> Role:
-    if flags & _HIDDEN or not flags & _ARTICLE and (has_article or flags & _LINK):
+def _role(flags: int, is_marked: bool) -> Role:
+    if flags & (_ARTICLE | _HIDDEN) == _ARTICLE:
+        return Role.PROSE if flags & _PROSE else Role.OPEN
+    if flags & (_HIDDEN | _LINK) or is_marked and not flags & _MAIN:
         return Role.FURNITURE
-    return Role.PROSE if flags & _ARTICLE and flags & _PROSE else Role.OPEN
+    return Role.OPEN
 
 
 class _Page:
-    """The open elements with the flags that they pass down, and the blocks read so far."""
+    """The open elements with the flags that they pass down, and the blocks read so far.
 
-    def __init__(self) -> None:
+    An element is known by its place in the page. The `wrappers` only hold the main text.
+    """
+
+    def __init__(self, wrappers: frozenset[int]) -> None:
         self.blocks: list[tuple[str, int]] = []
-        self._open: list[tuple[str, int]] = [("", 0)]
+        self.around_headline: frozenset[int] = frozenset()
+        self._wrappers = wrappers
+        self._open: list[tuple[str, int, int]] = [("", 0, 0)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[tuple[str, int]] = []
 
+    def shows(self, regions: int) -> bool:
+        return any(flags & regions and not flags & _HIDDEN for _, flags in self.blocks)
+
+    def roles(self) -> list[tuple[str, Role]]:
+        is_marked = self.shows(_ARTICLE | _MAIN)
+        return [(text, _role(flags, is_marked)) for text, flags in self.blocks]
+
     def add_text(self, text: str) -> None:
         self._parts.append((unescape(text), self._open[-1][1]))
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, place: int) -> None:
         if tag in BLOCK_TAGS:
             self.close("p")
             if tag in SIBLING_TAGS and self._open[-1][0] == tag:
@@ -99,8 +128,11 @@ class _Page:
         if tag == "br":
             self.add_text(" ")
         if tag not in VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
-            self._open.append((tag, _flags(tag, attributes, self._open[-1][1])))
+            flags = _flags(tag, attributes, self._open[-1][1], place in self._wrappers)
+            self._open.append((tag, flags, place))
             self._open_tags[tag] += 1
+            if tag == "h1" and flags & _ARTICLE and not self.around_headline:
+                self.around_headline = frozenset(place for *_, place in self._open)
 
     def close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -124,19 +156,21 @@ class _Page:
                 return
 
 
-def _flags(tag: str, attributes: str, flags: int) -> int:
+def _flags(tag: str, attributes: str, flags: int, is_wrapper: bool) -> int:
     if tag in ("html", "body"):
         return flags
     values = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes else {}
     if tag == "main" or values.get("role", "").strip("\"'") == "main":
-        return _ARTICLE
+        return flags & _ARTICLE | _MAIN
     if tag == "article":
         flags = flags & ~_PROSE | _ARTICLE
     elif tag in PROSE_TAGS:
         flags |= _PROSE
     elif tag == "a" and "href" in values:
         flags |= _LINK
-    return flags | _HIDDEN if not flags & _HIDDEN and _is_furniture(tag, values, flags) else flags
+    if flags & _HIDDEN or is_wrapper and (tag == "form" or tag not in FURNITURE_TAGS):
+        return flags
+    return flags | _HIDDEN if _is_furniture(tag, values, flags) else flags
 
 
 def _is_furniture(tag: str, values: dict[str, str], flags: int) -> bool:
