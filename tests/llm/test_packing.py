@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import chain
 
 import numpy as np
@@ -100,5 +100,12 @@ def test_odd_rows_come_back_from_their_sequences(spark, tokenizer):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_equal_pieces_without_an_id_are_spread_over_all_lots(spark):
+    pieces = spark.range(3000).selectExpr("if(id < 1000, NULL, id) doc_id", "0 piece", "4L length")
+    packed = pack_pieces(pieces, 16, pieces_per_task=150).collect()
+    assert len({(row.sequence_id, row.offset) for row in packed}) == len(packed) == 3000
+    assert max(Counter(row.sequence_id % 20 for row in packed).values()) <= 300
+
+
 def test_an_empty_table_gives_no_rows(spark):
-    assert presets.packing_plan(documents(spark, [])).isEmpty()
+    assert pack_pieces(presets.word_pieces(documents(spark, []))).isEmpty()

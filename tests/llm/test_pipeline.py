@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, prose
+from uptally.llm.presets import WORD_TOKENIZER
+from uptally.llm.vocabularies import vocabulary_file
 
 FOOTER = "All of the lobade is in the kimuna."
 
@@ -46,6 +51,10 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     assert texts["pii"] == expected
     assert spark.read.parquet(f"{tmp_path}/pii").where("n_chars != length(text)").isEmpty()
     assert docs.where("piece = 0").count() == len(expected)
+    tokenizer, packed = Tokenizer.from_file(str(vocabulary_file(WORD_TOKENIZER))), {}
+    for piece in docs.orderBy("piece").collect():
+        packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    assert packed == {n: [*tokenizer.encode(text).ids, 1] for n, text in expected.items()}
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

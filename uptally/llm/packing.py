@@ -12,7 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptally.llm.bin_completion import pack_sizes
@@ -68,11 +68,14 @@ def pack_pieces(
     lengths, and every lot is packed by bin completion. Packing them apart costs about one partly
     filled sequence per lot. A search that uses up its `search_steps` keeps the best packing so
     far, which is never worse than best fit; no piece is ever left out.
+
+    The packing does not depend on the order of rows, unless so many are repeated or lack an id
+    that their lot would overflow. Pieces are then dealt by their place in the table.
     """
     supply_library(pieces.sparkSession)
     stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     lots = max(1, math.ceil(stored.count() / pieces_per_task))
-    lot = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(lots))
+    lot = _lot(stored, lots, 2 * pieces_per_task)
     dealt = stored.withColumns({"sequence_id": lot, "offset": F.lit(0).cast("long")})
 
     def pack_lot(rows: pa.Table) -> pa.Table:
@@ -97,6 +100,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _lot(stored: DataFrame, lots: int, most: int) -> Column:
+    by_identity = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(lots))
+    if lots == 1 or stored.groupBy(by_identity).count().where(F.col("count") > most).isEmpty():
+        return by_identity
+    file = stored.metadataColumn("_metadata")
+    return F.pmod(F.xxhash64(file["file_name"], file["row_index"]), F.lit(lots))
+
+
 def _place(sizes: list[int], capacity: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each of some ascending sizes, and its offset there."""
     if None in sizes or sizes[0] < 1 or sizes[-1] > capacity:

@@ -64,7 +64,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    return packing.pack_pieces(word_pieces(read_table(spark, folder, "documents")).drop("ids"))
 
 
 def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,10 +95,10 @@ def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of some documents, with a checksum in the place of their ids."""
+def word_pieces(docs: DataFrame) -> DataFrame:
+    """The `token_pieces` of some documents by the word tokenizer, with a checksum of their ids."""
     pieces = packing.token_pieces(docs, vocabulary_file(WORD_TOKENIZER))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
