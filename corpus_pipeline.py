@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptally.llm import line_dedup, near_dedup, pii, quality
-from uptally.llm.presets import packing_plan, read_table, trusted_ids
-from uptally.sources.workspace import materialize
+from uptally.llm import line_dedup, near_dedup, packing, pii, quality
+from uptally.llm.presets import read_table, trusted_ids, word_pieces
+from uptally.sources.workspace import materialize, release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +36,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and return each piece's place in sequences of 4096 tokens."""
-    return packing_plan(docs)
+    """Each piece's token `ids` and its place in sequences of 4096; see `assemble_sequences`."""
+    return packing.pack_pieces(word_pieces(docs))
 
 
 STAGES = [
@@ -53,7 +53,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each one's result as Parquet on shared storage."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        given, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        release(given)
     return docs
 
 
