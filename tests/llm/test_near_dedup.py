@@ -106,7 +106,7 @@ def test_texts_that_only_share_a_passage_are_not_compared_in_pairs(spark, monkey
         return propose(members, *others)
 
     monkeypatch.setattr(near_dedup, "_proposals", measured)
-    found = near_duplicate_classes(documents(spark, rows), Similarity(cell=8))
+    found = near_duplicate_classes(documents(spark, rows), Similarity(cell=8, crowd=1))
     assert dict(found.collect()) == brute_force_classes(rows)
     assert max(largest, default=0) <= 16
 

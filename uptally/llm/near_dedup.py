@@ -47,7 +47,8 @@ class Similarity:
     """Texts are linked from a probability Jaccard similarity of `threshold` on.
 
     With the defaults, about one pair in 10,000 at exactly the threshold is overlooked, and one
-    in 100 million at 0.85. A tile holds about twice `cell` sketches.
+    in 100 million at 0.85. A tile holds about twice `cell` sketches. A bucket is thinned first
+    if more than `crowd` cells lie outside its largest class. Neither affects the result.
     """
 
     threshold: float = 0.8
@@ -55,6 +56,7 @@ class Similarity:
     bands: int = 32
     rows: int = 5
     cell: int = 512
+    crowd: int = 8
 
     @property
     def registers(self) -> int:
@@ -92,7 +94,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     roots = connected_components(links)
 
     members = _in_mixed_buckets(members, roots, similarity)
-    crowded = F.col("minor_cells") > 1
+    crowded = F.col("minor_cells") > similarity.crowd
     if not members.where(crowded).isEmpty():
         thinned = _thinned(members.where(crowded), candidates, similarity)
         members = _in_mixed_buckets(members.where(~crowded).union(thinned), roots, similarity)
