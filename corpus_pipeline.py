@@ -36,8 +36,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece's token `ids` and its place in sequences of 4096; see `assemble_sequences`."""
-    return packing.pack_pieces(word_pieces(docs))
+    """Tokenize, and return each piece's checksum and its place in sequences of 4096 tokens."""
+    return packing.pack_pieces(word_pieces(docs).drop("ids"))
 
 
 STAGES = [
@@ -51,8 +51,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each one's result as Parquet on shared storage."""
+    return _after(STAGES, spark, sf_dir)
+
+
+def publish(spark: SparkSession, sf_dir: str, target: str) -> None:
+    """Write the cleaned `documents`, and the token ids of the `sequences` that `run` lays out."""
+    docs = _after(STAGES[:-1], spark, sf_dir)
+    docs.write.parquet(f"{target}/documents.parquet")
+    sequences = packing.assemble_sequences(packing.pack_pieces(word_pieces(docs)))
+    sequences.write.parquet(f"{target}/sequences.parquet")
+
+
+def _after(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         given, docs = docs, materialize(stage(spark, docs, sf_dir), name)
         release(given)
     return docs
