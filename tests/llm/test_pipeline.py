@@ -51,9 +51,21 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     assert texts["pii"] == expected
     assert spark.read.parquet(f"{tmp_path}/pii").where("n_chars != length(text)").isEmpty()
     assert docs.where("piece = 0").count() == len(expected)
-    tokenizer, packed = Tokenizer.from_file(str(vocabulary_file(WORD_TOKENIZER))), {}
-    for piece in docs.orderBy("piece").collect():
-        packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+
+
+def test_published_sequences_hold_the_tokens_of_the_cleaned_texts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    # The address is made up.
+    write_tables(spark, tmp_path, [(1, prose(1)), (2, "Ask ann@example.org now")], range(0))
+    expected = {1: prose(1), 2: "Ask [EMAIL] now"}
+    corpus_pipeline.publish(spark, str(tmp_path), f"{tmp_path}/out")
+
+    cleaned = spark.read.parquet(f"{tmp_path}/out/documents.parquet")
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+    (sequence,) = spark.read.parquet(f"{tmp_path}/out/sequences.parquet").collect()
+    pieces = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
+    packed = dict(zip(sequence.doc_ids, map(np.ndarray.tolist, pieces)))
+    tokenizer = Tokenizer.from_file(str(vocabulary_file(WORD_TOKENIZER)))
     assert packed == {n: [*tokenizer.encode(text).ids, 1] for n, text in expected.items()}
 
 
