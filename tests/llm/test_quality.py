@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -82,11 +83,24 @@ def test_perplexities_equal_those_of_the_textbook_recursion(spark, spelled, hot_
         assert found[doc_id] == pytest.approx(math.exp(-total / (len(text.split()) + 1)))
 
 
-def test_every_token_of_a_text_is_predicted():
+@pytest.mark.parametrize(("reading", "in_bands"), [(Reading(), []), (Reading(spelled=3), [0, 0])])
+def test_every_token_of_a_text_is_predicted(reading, in_bands):
     words = Words.split(pa.array(["«Quoted», ok | ДЛИННОЕ", None]))
-    *orders, banded = Reading().events(words, pa.array(["ru", "ru"]))
+    *orders, banded = reading.events(words, pa.array(["ru", "ru"]))
     assert [np.bincount(events.text).tolist() for events in orders] == [[7, 1]] * 3
-    assert banded.text.tolist() == [0, 0]
+    assert banded.text.tolist() == in_bands
+
+
+def test_a_text_with_its_longer_words_scrambled_is_rejected(spark):
+    # The phrases are made up, and the last text is deliberately corrupted by reversing each.
+    phrases = ["bakers knead dough", "pilots steer planes", "farmers grow wheat", "cats chase mice"]
+    drawn = [Random(n).choices(phrases, k=20) for n in range(61)]
+    drawn.append([" ".join(reversed(phrase.split())) for phrase in drawn[60]])
+    docs = documents(spark, [(n, " and ".join(own)) for n, own in enumerate(drawn)])
+    trusted = docs.where("doc_id < 60")
+    judged = {row.doc_id: row for row in classify_quality(docs, trusted).collect()}
+    assert judged[61].perplexity > 10 * judged[60].perplexity
+    assert judged[60].keep and not judged[61].keep
 
 
 def test_the_sample_is_sorted_as_its_labels_say(spark, data_dir):

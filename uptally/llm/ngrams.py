@@ -1,9 +1,11 @@
 """The n-grams by which the language model reads a text.
 
-The model is class-based (Brown et al., 1992). N-grams run over tokens that keep a word's case,
-its punctuation and how often it has just been repeated. Short words, which carry the grammar,
-also keep their spelling. A longer word's token has only its band of lengths, and the word is
-then drawn from a unigram model of that band. So every word counts and the vocabulary is open.
+N-grams run over tokens that keep a word's spelling, its case, its punctuation and how often it has
+just been repeated. So every word is predicted from those before it, and the vocabulary is open.
+
+A smaller, class-based model (Brown et al., 1992) can be asked for with `Reading.spelled`. A longer
+word's token then has only its band of lengths, and the word is drawn from a unigram model of that
+band. Such a model cannot tell in which order the longer words of a band stand.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ class Reading:
     """Words of up to `spelled` letters are tokens themselves; with None, all are."""
 
     order: int = 3
-    spelled: int | None = 3
+    spelled: int | None = None
 
     def events(self, words: Words, languages: pa.Array) -> Iterator[Events]:
         """Every token of every text, and its end, at each order; then the banded words."""
