@@ -103,6 +103,19 @@ def test_a_text_with_its_longer_words_scrambled_is_rejected(spark):
     assert judged[60].keep and not judged[61].keep
 
 
+@pytest.mark.parametrize(("n_good", "distinct_junk"), [(40, 1), (400, 1600)])
+def test_junk_in_a_third_of_all_rows_does_not_raise_its_threshold(spark, n_good, distinct_junk):
+    good = [(prose(n, 40), "es") for n in range(n_good)]
+    # The junk is deliberately corrupted prose: copies of one text, or all different.
+    seeds = [9000 + n % distinct_junk for n in range(4 * n_good)]
+    junk = [(prose(seed, 20).upper().replace(" ", "!! "), "es") for seed in seeds]
+    other = [(prose(n, 5), "en") for n in range(7 * n_good)]
+    docs = documents(spark, [(n, *row) for n, row in enumerate(good + junk + other)])
+    judged = classify_quality(docs, docs.where(f"doc_id < {n_good}"))
+    kept = {row.doc_id for row in judged.where("keep AND lang = 'es'").collect()}
+    assert kept <= set(range(n_good)) and len(kept) > 0.98 * n_good
+
+
 def test_the_sample_is_sorted_as_its_labels_say(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     judged = presets.quality_perplexity(spark, folder)

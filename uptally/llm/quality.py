@@ -13,6 +13,9 @@ from uptally.sources.workspace import materialize
 
 # One trusted document in so many is not trained on, to show how unseen good text scores.
 FOLDS = 5
+# So many held-out texts set a threshold alone. Of good texts, about one in as many scores worse
+# than them all.
+ENOUGH_HELD_OUT = 50
 # Scores are rounded up to so many steps per factor of e, so that the quantiles of any number of
 # them take only a small table of counts.
 BINS_PER_NAT = 128
@@ -28,10 +31,10 @@ def classify_quality(
 ) -> DataFrame:
     """`doc_id`, `lang`, `n_words`, `perplexity`, its language's `threshold`, and `keep`.
 
-    `trusted` lists the `doc_id`s of good documents. A language's threshold is the greater of two
-    quantiles of the documents that were not trained on: `trusted_quantile` of the trusted ones,
-    and `tolerance` times `corpus_quantile` of all. The second protects languages with few
-    trusted documents. Neither rejects a fixed share, so a clean corpus stays nearly whole.
+    `trusted` lists the `doc_id`s of good documents. Thresholds come from the distinct texts that
+    were not trained on, so copies do not move them. A language's threshold is `trusted_quantile`
+    of its trusted ones. Only with fewer than `ENOUGH_HELD_OUT` of those is it at least `tolerance`
+    times `corpus_quantile` of all, which presumes that this share of its distinct texts is good.
 
     A null or blank text is rejected. A null language counts as the language "". A language with
     nothing to train on or to measure by has no threshold, and its texts are kept. A perplexity
@@ -43,13 +46,12 @@ def classify_quality(
     model = LanguageModel.fit(only_documents(docs, ids.where("NOT held_out")), reading)
     scored = materialize(model.perplexities(docs).join(ids.distinct(), "doc_id", "left"), "scores")
 
-    unseen = scored.where("held_out IS NOT FALSE AND n_words > 0 AND perplexity IS NOT NULL")
     edge = F.exp(F.floor(F.ln("perplexity") * BINS_PER_NAT + 1) / BINS_PER_NAT)
-    threshold = F.greatest(
-        F.percentile(F.when(F.col("held_out"), edge), trusted_quantile),
-        F.percentile(edge, corpus_quantile) * tolerance,
-    )
-    thresholds = unseen.groupBy("lang").agg(threshold.alias("threshold"))
+    by_trusted = F.percentile(F.when(F.col("held_out"), edge), trusted_quantile)
+    fallback = F.greatest(by_trusted, F.percentile(edge, corpus_quantile) * tolerance)
+    threshold = F.when(F.count_if("held_out") >= ENOUGH_HELD_OUT, by_trusted).otherwise(fallback)
+    per_language = _unseen_texts(scored, docs).groupBy("lang").agg(threshold.alias("threshold"))
+    thresholds = materialize(per_language, "thresholds")
     keep = F.expr("n_words > 0 AND (perplexity <= threshold) IS NOT FALSE").alias("keep")
     judged = skew_join(scored, thresholds, "lang", "left")
     return judged.select("doc_id", "lang", "n_words", "perplexity", "threshold", keep)
@@ -59,3 +61,14 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The rows of `docs` that `classify_quality` does not reject, with all their columns."""
     rejected = classify_quality(docs, trusted).where("NOT keep").select("doc_id")
     return without_documents(docs, materialize(rejected, "rejected"))
+
+
+def _unseen_texts(scored: DataFrame, docs: DataFrame) -> DataFrame:
+    """A row per language and scored text with no copy trained on, `held_out` if any copy is."""
+    hashes = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+        F.min(F.xxhash64(F.col("text").cast("string"))).alias("content")
+    )
+    texts = scored.join(hashes, "doc_id").where("n_words > 0").groupBy("lang", "content").agg(
+        F.min("perplexity").alias("perplexity"), F.bool_and("held_out").alias("held_out")
+    )
+    return texts.where("held_out IS NOT FALSE AND perplexity IS NOT NULL")
