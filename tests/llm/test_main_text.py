@@ -95,6 +95,26 @@ def test_each_section_loses_its_own_template_across_slices(spark, configure):
     assert_same_rows(extracted(spark, rows).select("page_id", "text", "n_shared"), expected)
 
 
+def test_a_run_of_near_copies_is_compared_with_the_sibling_beyond_it(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "7"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    pages = [("news", "a", [prose(1)]), ("shop", "z", [prose(2)])]
+    for seed, section in enumerate(["news", "shop"], 3):
+        pages += [(section, f"m{n:02d}", [prose(seed), f"Version {n}"]) for n in range(20)]
+    rows = [
+        (n, f"http://a.example/{section}/{name}", unmarked_page(section, *paragraphs))
+        for n, (section, name, paragraphs) in enumerate(pages)
+    ]
+    expected = [(n, "\n\n".join(paragraphs), 4) for n, (*_, paragraphs) in enumerate(pages)]
+    assert_same_rows(extracted(spark, rows).select("page_id", "text", "n_shared"), expected)
+
+
+def test_shared_furniture_does_not_count_as_cut(spark):
+    rows = [(n, f"//a.example/{n}", f"<nav>Menu</nav><p>{prose(n)}<p>Imprint") for n in (1, 2)]
+    expected = [(prose(1), 1), (prose(2), 1)]
+    assert_same_rows(extracted(spark, rows).select("text", "n_shared"), expected)
+
+
 def test_odd_rows_have_their_stated_results(spark):
     lines = [[f"{side} {n}" for n in range(20_000)] for side in "ab"]
     cases = [

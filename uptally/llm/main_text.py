@@ -8,6 +8,7 @@ and paragraphs of a marked article that its neighbour happens to have too.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -25,6 +26,11 @@ from uptally.sources.workspace import materialize
 COPY_SHARE = 0.8
 _HOST_AND_PATH = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 _PAGE = ["site", "content"]
+_SIDES = ("before", "after")
+_COMPARED = (
+    "site long, slice int, path string, content long, nearness int, shared array<int>, "
+    "before long, after long, copy_before boolean, copy_after boolean"
+)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -32,9 +38,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks
     are joined in page order by an empty line. A null page, or one without main text, gives an
-    empty text. A page without a URL, alone on its host or between copies of itself is cleaned by
-    its markup only. Every row gives one row, even if it is repeated or has no id, so an empty
-    table gives none. Other columns are ignored.
+    empty text. Every row gives one row, even if it is repeated or has no id, so an empty table
+    gives none. Other columns are ignored.
+
+    Near copies that follow each other in URL order form a run, of any length. A page's sibling is
+    the nearest page next to it or to its run that is no copy of it. A page without a URL or a
+    sibling is cleaned by its markup only. `n_shared` leaves out lines that markup removes anyway.
     """
     parsed = _parsed(pages)
     # Copies of a page are compared once. Only hashes of lines are stored and sorted; reading the
@@ -42,9 +51,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     outlines = parsed.where("host != ''").groupBy(*_PAGE).agg(
         F.min("path").alias("path"), F.any_value("lines").alias("lines")
     )
-    neighboured = _with_neighbours(materialize(outlines, "outlines"))
-    compared = map_chunks(neighboured, _difference, "site long, content long, shared array<int>")
-    template = materialize(compared.where(F.size("shared") > 0), "template-lines")
+    template = materialize(_template_lines(materialize(outlines, "outlines")), "template-lines")
     values = template.agg(F.sum(F.size("shared") + len(_PAGE))).first()[0] or 0
 
     joined = skew_join(
@@ -90,6 +97,16 @@ def _parsed(pages: DataFrame) -> DataFrame:
     )
 
 
+def _template_lines(outlines: DataFrame) -> DataFrame:
+    """The places of the lines that each page has `shared` with its sibling, if there are any."""
+    adjacent = materialize(map_chunks(_with_neighbours(outlines), _difference, _COMPARED), "pairs")
+    runs = adjacent.where("copy_before OR copy_after")
+    distant = map_chunks(_with_run_neighbours(runs, outlines), _difference, _COMPARED)
+    both = adjacent.withColumn("next", F.lit(True)).union(distant.withColumn("next", F.lit(False)))
+    nearest = F.max_by("shared", F.struct("nearness", "next")).alias("shared")
+    return both.groupBy(*_PAGE).agg(nearest).where(F.size("shared") > 0)
+
+
 def _with_neighbours(outlines: DataFrame) -> DataFrame:
     """Add the outlines `before` and `after` each one in its site's order of paths.
 
@@ -109,26 +126,77 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     pages = sliced.withColumn("own", F.lit(True)).union(borrowed.withColumn("own", F.lit(False)))
     paths = Window.partitionBy("site", "slice").orderBy("page.path", "page.content")
     sides = {"before": F.lag("page").over(paths), "after": F.lead("page").over(paths)}
-    return pages.withColumns(sides).where("own").select("site", "page", *sides)
+    return pages.withColumns(sides).where("own").select("site", "slice", "page", *sides)
+
+
+def _with_run_neighbours(runs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each page of a run of near copies, with the outlines `before` and `after` the whole run.
+
+    A run may span slices, so each slice is told the last start before it and the first end after.
+    """
+    pages = runs.select("site", "slice", "path", "content", *_SIDES, "copy_before", "copy_after")
+    for side, closest, order in zip(_SIDES, (F.max, F.min), (F.asc, F.desc)):
+        edge = F.when(~F.col(f"copy_{side}"), F.struct("path", "content", side))
+        slices = Window.partitionBy("site").orderBy(order("slice"))
+        earlier = closest("edge").over(slices.rowsBetween(Window.unboundedPreceding, -1))
+        edges = runs.groupBy("site", "slice").agg(closest(edge).alias("edge"))
+        carried = edges.select("site", "slice", earlier.alias("carried"))
+        paths = Window.partitionBy("site", "slice").orderBy(order("path"), order("content"))
+        outside = F.coalesce(closest(edge).over(paths), "carried")[side]
+        pages = pages.join(carried, ["site", "slice"]).withColumn(side, outside).drop("carried")
+
+    pages = pages.select("site", "slice", F.col("content").alias("page"), *_SIDES)
+    outline = F.struct("path", "content", "lines").alias("outline")
+    for name in ("page", *_SIDES):
+        named = outlines.select("site", F.col("content").alias(name), outline)
+        found = skew_join(pages, named, ["site", name], "left")
+        pages = found.drop(name).withColumnRenamed("outline", name)
+    return pages.repartition("site", "page.content")
 
 
 def _difference(chunk: pa.RecordBatch) -> Columns:
-    pages, *sides = (chunk[name].to_pylist() for name in ("page", "before", "after"))
-    shared = [_template_places(page, others) for page, *others in zip(pages, *sides)]
-    return chunk["site"], chunk["page"].field("content"), shared
+    pages, *sides = (chunk[name].to_pylist() for name in ("page", *_SIDES))
+    found = [_template_places(page, others) for page, *others in zip(pages, *sides)]
+    return (
+        chunk["site"],
+        chunk["slice"],
+        chunk["page"].field("path"),
+        chunk["page"].field("content"),
+        *map(list, zip(*found)),
+        *([other and other["content"] for other in side] for side in sides),
+        *(list(map(_in_one_run, pages, side)) for side in sides),
+    )
 
 
-def _template_places(page: dict, neighbours: list[dict | None]) -> list[int]:
-    """The lines, other than an article's prose, shared with the nearest page that is no copy."""
-    lines = page["lines"]
-    sizes = [0 if line["role"] == Role.FURNITURE else line["size"] for line in lines]
+def _template_places(page: dict, neighbours: list[dict | None]) -> tuple[int, list[int]]:
+    """How near the nearest page that is no copy is (-1 without one), and the open lines shared."""
 
-    def distance(other: dict) -> int:
-        return -len(commonprefix([page["path"], other["path"]]))
+    def nearness(other: dict) -> int:
+        return len(commonprefix([page["path"], other["path"]]))
 
-    for other in sorted(filter(None, neighbours), key=distance):
-        places = common_places(*([line["hash"] for line in own["lines"]] for own in (page, other)))
+    for other in sorted(filter(None, neighbours), key=nearness, reverse=True):
+        if not _is_copied(page, other):
+            lines, places = page["lines"], _aligned(page, other)
+            return nearness(other), [place for place in places if lines[place]["role"] == Role.OPEN]
+    return -1, []
+
+
+def _in_one_run(page: dict, other: dict | None) -> bool:
+    return other is not None and (_is_copied(page, other) or _is_copied(other, page))
+
+
+def _is_copied(page: dict, other: dict) -> bool:
+    sizes = [0 if line["role"] == Role.FURNITURE else line["size"] for line in page["lines"]]
+
+    def cover(places: Iterable[int]) -> bool:
         shared = [sizes[place] for place in places]
-        if not any(shared) or max(shared) < max(sizes) or sum(shared) < COPY_SHARE * sum(sizes):
-            return [place for place in places if lines[place]["role"] != Role.PROSE]
-    return []
+        return any(shared) and max(shared) == max(sizes) and sum(shared) >= COPY_SHARE * sum(sizes)
+
+    # Most pairs share too little in any order, which spares aligning them.
+    theirs = {line["hash"] for line in other["lines"]}
+    anywhere = (place for place, line in enumerate(page["lines"]) if line["hash"] in theirs)
+    return cover(anywhere) and cover(_aligned(page, other))
+
+
+def _aligned(page: dict, other: dict) -> list[int]:
+    return common_places(*([line["hash"] for line in own["lines"]] for own in (page, other)))
