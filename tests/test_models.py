@@ -152,6 +152,20 @@ def test_themes_group_variants_of_a_problem_and_rank_them_by_downtime(make_input
     ]
 
 
+def test_a_statement_keeps_all_but_tags_hosts_and_places(spark):
+    stated = {
+        'Service "billing" is down': "service billing is down",
+        "Service 'mail' is slow on mx1.example.org, North yard": "service mail is slow",
+        "URGENT: Billing: import/export fails (room 4)": "billing import export fails",
+        "[prod] [mail] Queue is full. Nothing is sent": "mail queue is full nothing is sent",
+        "Tape stalls, nothing copied; see note": "tape stalls nothing copied",
+        "Pump stopped, office is flooded, Annex B": "pump stopped office is flooded",
+        "Сервер встал, работа остановлена, Склад Лесной": "сервер встал работа остановлена",
+    }
+    summaries = spark.createDataFrame([(summary,) for summary in stated], "summary string")
+    assert dict(summaries.select("summary", themes.statement(F.col("summary"))).collect()) == stated
+
+
 def test_themes_of_any_length_do_not_depend_on_other_incidents(make_inputs):
     site, long = Site(), "the nightly copy of the main ledger never reaches the second site"
     site.component(1, "network", {1: 1.0})

@@ -13,12 +13,24 @@ from uptally.periods import Months
 from uptally.sources.inputs import Inputs
 from uptally.sources.workspace import materialize
 
-# Labels in front of a summary, such as '[prod]' or 'URGENT:'.
-LEADING_TAGS = r"(?U)^(?:\s*(?:\[[^\]]*\]|\w+[:!]+))+(?=\W*\p{L})"
-# A word with a digit or an underscore names a host, a room or a count. It goes, with a
-# preposition before it.
-IDENTIFIER = r"(?U)(\b(on|at|in|на|в)\s+)?(?<![\w-])[\w-]*[\d_][\w-]*"
-FIRST_CLAUSE = r"\p{L}[\p{L}\p{M}'-]*(?: +\p{L}[\p{L}\p{M}'-]*)*"
+# Labels in front of a summary, such as '[prod]' or 'URGENT:'. Any other may name what is broken.
+TAG = r"(?:urgent|critical|important|alert|asap|prod|staging|test|re|fwd?|срочно|важно|внимание)"
+LEADING_TAGS = rf"(?U)^(?:\s*(?:\[\s*{TAG}\s*\]|{TAG}[:!]+))+(?=\W*\p{{L}})"
+# A place goes only as a clause of its own: 'office is flooded' states a problem.
+PLACE_NAME = (
+    r"(?:(?:north|south|east|west|hill|main)\s+)?(?:annex|depot|dock|office|room|warehouse|yard)"
+    r"|(?:каб\.?|кабинет|офис|склад|цех)(?:\s+\w+[иоы]й)?"
+)
+# So do a file's path and a label on how the ticket is handled.
+REMARK = r"path\s+[a-z]:\\\S*|copied|duplicate|see\s+notes?|(?:first|second)\s+line"
+PLACE_OR_REMARK = (
+    rf"(?U)[,;(\\\t\n]\s*(?:(?:{PLACE_NAME})(?:\s*\d[\w-]*|\s+\p{{L}})?|{REMARK})"
+    r"(?= *(?:$|[^\w -]))"
+)
+# A word with a digit or an underscore names a host, a room or a count. It goes, with its domain
+# and a preposition before it.
+IDENTIFIER = r"(?U)(\b(on|at|in|на|в)\s+)?(?<![\w-])[\w-]*[\d_][\w-]*(?:\.[\w-]+)*"
+WORD = r"\p{L}[\p{L}\p{M}]*(?:['-]\p{L}[\p{L}\p{M}]*)*"
 # Words that say that a problem recurs, not which one it is.
 RECURRENCE_WORDS = ("again", "still", "опять", "снова")
 
@@ -69,10 +81,13 @@ def recurring_incident_themes(inputs: Inputs, months: Months, min_incidents: int
 
 
 def statement(summary: Column) -> Column:
-    """A summary's first clause, of any length, in lower case and without tags, hosts and numbers.
+    """All the words of a summary, in lower case and without tags, places, hosts and numbers.
 
-    So 'URGENT: Tunnel is slow again on vpn7, dock 2' states 'tunnel is slow'.
+    So 'URGENT: Tunnel is slow again on vpn7, dock 2' states 'tunnel is slow'. Tags, places and
+    remarks that are not recognised stay, and make a statement of their own.
     """
-    untagged = F.regexp_replace(F.lower(F.coalesce(summary, F.lit(""))), LEADING_TAGS, "")
-    clause = F.regexp_extract(F.regexp_replace(untagged, IDENTIFIER, ""), FIRST_CLAUSE, 0)
-    return F.array_join(F.filter(F.split(clause, " +"), lambda w: ~w.isin(*RECURRENCE_WORDS)), " ")
+    text = F.lower(F.coalesce(summary, F.lit("")))
+    for pattern in (LEADING_TAGS, PLACE_OR_REMARK, IDENTIFIER):
+        text = F.regexp_replace(text, pattern, " ")
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_join(F.filter(words, lambda word: ~word.isin(*RECURRENCE_WORDS)), " ")
