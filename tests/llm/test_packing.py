@@ -107,5 +107,15 @@ def test_equal_pieces_without_an_id_are_spread_over_all_lots(spark):
     assert max(Counter(row.sequence_id % 20 for row in packed).values()) <= 300
 
 
+def test_partly_filled_sequences_of_different_lots_are_packed_together(spark):
+    pieces = spark.range(1200).selectExpr("id doc_id", "0 piece", "1L length")
+    packed = pack_pieces(pieces, 16, pieces_per_task=50).collect()
+    assert sorted(row.doc_id for row in packed) == list(range(1200))
+    offsets = defaultdict(list)
+    for row in packed:
+        offsets[row.sequence_id].append(row.offset)
+    assert [sorted(own) for own in offsets.values()] == [list(range(16))] * 75
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert pack_pieces(presets.word_pieces(documents(spark, []))).isEmpty()

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 from pathlib import Path
 
@@ -19,10 +20,11 @@ from uptally.llm.bin_completion import pack_sizes
 from uptally.llm.tasks import Columns, map_partitions, supply_library
 from uptally.llm.token_ids import text_encoder
 from uptally.llm.words import offsets_of, owners_of, places_in
-from uptally.sources.workspace import materialize
+from uptally.sources.workspace import materialize, release
 
 SEQUENCE_LENGTH = 4096
 END_ID = 1
+_BY_LENGTH = [(name, "ascending") for name in ("length", "doc_id", "piece")]
 
 
 def token_pieces(
@@ -65,9 +67,10 @@ def pack_pieces(
     columns stay, unless they have the two new names. An empty table gives an empty result.
 
     Pieces are dealt by hash into lots of about `pieces_per_task`, each a fair sample of all
-    lengths, and every lot is packed by bin completion. Packing them apart costs about one partly
-    filled sequence per lot. A search that uses up its `search_steps` keeps the best packing so
-    far, which is never worse than best fit; no piece is ever left out.
+    lengths, and every lot is packed by bin completion. The least filled sequences of all lots are
+    then packed together, in ever fewer lots until one is left. A search that uses up its
+    `search_steps` keeps the best packing so far, which is never worse than best fit; no piece is
+    ever left out.
 
     The packing does not depend on the order of rows, unless so many are repeated or lack an id
     that their lot would overflow. Pieces are then dealt by their place in the table.
@@ -76,17 +79,33 @@ def pack_pieces(
     stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     lots = max(1, math.ceil(stored.count() / pieces_per_task))
     lot = _lot(stored, lots, 2 * pieces_per_task)
-    dealt = stored.withColumns({"sequence_id": lot, "offset": F.lit(0).cast("long")})
+    unplaced = {name: F.lit(0).cast("long") for name in ("sequence_id", "offset")}
+    dealt = stored.withColumns({"_lot": lot, **unplaced, "_loose": F.lit(False)})
 
     def pack_lot(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
+        rows = rows.sort_by(_BY_LENGTH)
         sequences, offsets = _place(rows["length"].to_pylist(), length, search_steps)
-        ids = sequences * lots + rows["sequence_id"].to_numpy()
-        rows = rows.drop_columns(["sequence_id", "offset"])
-        return rows.append_column("sequence_id", [ids]).append_column("offset", [offsets])
+        return _placed(rows, sequences * lots + rows["_lot"].to_numpy(), offsets, length)
 
-    spread = dealt.repartition(lots, "sequence_id")
-    return spread.groupBy("sequence_id").applyInArrow(pack_lot, dealt.schema)
+    def repack_lot(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(_BY_LENGTH)
+        sequences, offsets = _place(rows["length"].to_pylist(), length, search_steps)
+        ids = np.unique(rows["sequence_id"].to_numpy())
+        if sequences.max() < len(ids):
+            return _placed(rows, ids[sequences], offsets, length)
+        return _placed(rows, rows["sequence_id"].to_numpy(), rows["offset"].to_numpy(), length)
+
+    packed = dealt.repartition(lots, "_lot").groupBy("_lot").applyInArrow(pack_lot, dealt.schema)
+    settled, left = [], lots
+    while left > 1:
+        packed = materialize(packed, "lots")
+        release(stored)
+        settled.append(packed.where("NOT _loose"))
+        loose = packed.where("_loose")
+        left = max(1, min(left // 2, math.ceil(loose.count() / pieces_per_task)))
+        merged = loose.withColumn("_lot", F.pmod("_lot", F.lit(left))).repartition(left, "_lot")
+        packed = merged.groupBy("_lot").applyInArrow(repack_lot, merged.schema)
+    return reduce(lambda some, more: some.union(more), settled, packed).drop("_lot", "_loose")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -108,6 +127,16 @@ def _lot(stored: DataFrame, lots: int, most: int) -> Column:
     return F.pmod(F.xxhash64(file["file_name"], file["row_index"]), F.lit(lots))
 
 
+def _placed(rows: pa.Table, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.Table:
+    """A lot's rows with their places, and `_loose` in its least filled sequence unless full."""
+    _, sequences = np.unique(ids, return_inverse=True)
+    filled = np.bincount(sequences, rows["length"].to_numpy())
+    loose = (sequences == filled.argmin()) & (filled.min() < capacity)
+    for name, values in (("sequence_id", ids), ("offset", offsets), ("_loose", loose)):
+        rows = rows.drop_columns(name).append_column(name, [values])
+    return rows
+
+
 def _place(sizes: list[int], capacity: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each of some ascending sizes, and its offset there."""
     if None in sizes or sizes[0] < 1 or sizes[-1] > capacity:
