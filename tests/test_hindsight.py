@@ -7,8 +7,10 @@ from datetime import date
 import pytest
 
 from tests.building import Site, at, clock
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 from uptally import Months
+from uptally.definitions import definition
+from uptally.operators import versions
 from uptally.operators.versions import issue_versions
 from uptally.plans import hindsight, pay_audits, uptime
 
@@ -40,6 +42,18 @@ def test_versions_keep_nulls_and_merge_equal_neighbours(site, make_inputs):
     assert_same_rows(issue_versions(make_inputs(site)), expected)
 
 
+def test_short_histories_are_shuffled_once_for_all_their_windows(awkward):
+    rows = issue_versions(awkward)
+    assert rows.collect()
+    as_run, _ = plan_of(rows).split("== Initial Plan ==")
+    assert as_run.count("Exchange hashpartitioning") == 1
+
+
+def test_sliced_and_whole_histories_give_the_same_versions(awkward, awkward_dir, monkeypatch):
+    monkeypatch.setattr(versions, "SHORT_HISTORY", 4)
+    assert_matches_sql(issue_versions(awkward), awkward_dir, definition("issue_versions"))
+
+
 def test_a_downgrade_counts_from_the_next_whole_minute(site, make_inputs):
     site.issue(1, "1@10-05 10:00, 5@10-05 11:00", priority=3)
     site.edit(1, at("10-05 10:39:00.001"), ("priority", "1", "3"))

@@ -25,11 +25,15 @@ class Timeline:
     `order` must leave no ties that matter, and `slice` must never fall as `order` rises. Without
     a `slice`, rows are cut into ranges of about equal size. That copes with any distribution, at
     the price of one more shuffle and of the pass in which Spark finds the ranges.
+
+    If every key is known to have few rows, `short` lets `with_previous` and `with_running` take
+    them in one window. Any number of such steps then share one shuffle.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
     slice: Column | None = None
+    short: bool = False
 
     def cut(self, rows: DataFrame) -> DataFrame:
         if self.slice is not None:
@@ -37,6 +41,9 @@ class Timeline:
         ranged = rows.repartitionByRange(*self.keys, *self.order)
         return ranged.withColumn("_slice", F.spark_partition_id())
 
+    def within_key(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
     def within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
 
@@ -60,6 +67,8 @@ def _whole(window: WindowSpec) -> WindowSpec:
 def with_previous(rows: DataFrame, timeline: Timeline, *columns: str) -> DataFrame:
     """Add `previous`: a struct of these columns from the key's previous row; null on its first."""
     values, inside = F.struct(*columns), timeline.within_slice()
+    if timeline.short:
+        return rows.withColumn("previous", F.lag(values).over(timeline.within_key()))
     local = timeline.cut(rows).withColumns(
         {"previous": F.lag(values).over(inside), "_last": F.lead("_slice").over(inside).isNull()}
     )
@@ -85,6 +94,12 @@ def with_running(
     def fold(name: str, value: Column | str) -> Column:
         return F.sum(value) if name in totals else F.last(value, ignorenulls=True)
 
+    if timeline.short:
+        so_far = _up_to_here(timeline.within_key())
+        folded = {name: fold(name, value).over(so_far) for name, value in values.items()}
+        from_zero = {name: F.coalesce(folded[name], F.lit(0)) for name in totals}
+        return rows.withColumns(folded | from_zero)
+
     inside = timeline.within_slice()
     local = timeline.cut(rows).withColumns(
         {name: fold(name, value).over(_up_to_here(inside)) for name, value in values.items()}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from uptally.operators import history, issues
 from uptally.operators.joins import skew_join
 from uptally.operators.timeline import Timeline, with_previous, with_running
 from uptally.sources.inputs import Inputs
+from uptally.sources.workspace import materialize
 
 # The fields as the change log names them, each with the issue's column for its present value.
 FIELDS = {
@@ -20,6 +24,8 @@ FIELDS = {
 }
 CHANGE_ORDER = ("changed_at", "groupid", "newvalue", "oldvalue")
 VERSIONS_PER_SLICE = 100_000
+# An issue that changes at up to so many times is sorted whole. Slicing takes ten shuffles for one.
+SHORT_HISTORY = 20_000
 
 
 def version_starts(inputs: Inputs, *fields: str) -> DataFrame:
@@ -29,6 +35,33 @@ def version_starts(inputs: Inputs, *fields: str) -> DataFrame:
     change, and without changes the issue's own. Null is a value like any other. `is_first` marks
     the row of the issue's creation, in which any earlier changes have already taken effect.
     """
+    short, long = (_starts(*own, fields) for own in _histories(inputs, fields))
+    return short.union(long)
+
+
+def issue_versions(inputs: Inputs) -> DataFrame:
+    """One row per issue and longest stretch in which none of `FIELDS` changes.
+
+    Versions are numbered from 1. `valid_to` is excluded, and null on an issue's last version.
+    """
+    short, long = (_versions(*own) for own in _histories(inputs, list(FIELDS)))
+    return short.union(long)
+
+
+def _histories(inputs: Inputs, fields: Sequence[str]) -> list[tuple[DataFrame, Timeline]]:
+    """The `_instants` of the issues that have few and of the others, each with its timeline."""
+    instants = materialize(_instants(inputs, fields), "instants")
+    sizes = instants.groupBy("issue_id").count()
+    busy = materialize(sizes.where(F.col("count") > SHORT_HISTORY).drop("count"), "busy-issues")
+    timeline = history.issue_timeline(time="valid_from")
+    return [
+        (skew_join(instants, busy, "issue_id", "left_anti"), replace(timeline, short=True)),
+        (skew_join(instants, busy, "issue_id", "left_semi"), timeline),
+    ]
+
+
+def _instants(inputs: Inputs, fields: Sequence[str]) -> DataFrame:
+    """Per issue and time from its creation on, the `value` of each field that is set then."""
 
     def of_field(field: str, value: Column) -> Column:
         return F.when(F.col("field") == field, value)
@@ -55,13 +88,15 @@ def version_starts(inputs: Inputs, *fields: str) -> DataFrame:
     origins = known.join(firsts, "issue_id", "left").select(
         "issue_id", "created", *map(initial, fields)
     )
-    instants = (
+    return (
         skew_join(changes, known.select("issue_id", "created"), "issue_id")
         .unionByName(origins, allowMissingColumns=True)
         .groupBy("issue_id", F.greatest("created", "change.changed_at").alias("valid_from"))
         .agg(*map(latest, fields))
     )
-    timeline = history.issue_timeline(time="valid_from")
+
+
+def _starts(instants: DataFrame, timeline: Timeline, fields: Sequence[str]) -> DataFrame:
     filled = with_running(instants, timeline, latest={field: F.col(field) for field in fields})
     return (
         with_previous(filled, timeline, *fields)
@@ -75,16 +110,11 @@ def version_starts(inputs: Inputs, *fields: str) -> DataFrame:
     )
 
 
-def issue_versions(inputs: Inputs) -> DataFrame:
-    """One row per issue and longest stretch in which none of `FIELDS` changes.
-
-    Versions are numbered from 1. `valid_to` is excluded, and null on an issue's last version.
-    """
-    starts = version_starts(inputs, *FIELDS)
-    timeline = history.issue_timeline(time="valid_from")
+def _versions(instants: DataFrame, timeline: Timeline) -> DataFrame:
+    starts = _starts(instants, timeline, list(FIELDS))
     numbered = with_running(starts, timeline, totals={"version": F.lit(1)})
     countdown = -F.col("version")
-    backwards = Timeline(["issue_id"], [countdown], bucket(countdown, VERSIONS_PER_SLICE))
+    backwards = replace(timeline, order=[countdown], slice=bucket(countdown, VERSIONS_PER_SLICE))
     return with_previous(numbered, backwards, "valid_from").select(
         "issue_id", "version", "valid_from", F.col("previous.valid_from").alias("valid_to"), *FIELDS
     )
