@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of
 from uptally import Months
-from uptally.operators import issues
+from uptally.operators import issues, outages
 from uptally.operators.joins import skew_join
 from uptally.plans import availability, ledgers, presets, reports, worktime
 
@@ -80,6 +80,17 @@ def test_filters_and_columns_reach_the_scans(awkward, configure):
     assert "summary" not in tracker and "oldvalue" not in tracker
 
 
+def test_events_are_paired_once_each_without_a_hash_table_of_them(spark):
+    week = 7 * 86400
+    events = [("PROBLEM", 5), ("OK", 5), ("PROBLEM", 6), ("OK", 3 * week), ("PROBLEM", 4 * week)]
+    rows = [("web", *event) for event in events] * 2
+    pairs = outages.pair_with_next_recovery(
+        spark.createDataFrame(rows, "check_name string, kind string, clock long")
+    )
+    assert "Aggregate" not in plan_of(pairs) and plan_of(pairs).count("Exchange") == 3
+    assert_same_rows(pairs, [("web", 5, 5), ("web", 6, 3 * week), ("web", 4 * week, None)])
+
+
 def test_top_rows_are_cut_before_the_shuffle(awkward):
     plan = plan_of(availability.costliest_incidents(awkward, presets.PAY_MONTHS))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -98,13 +99,19 @@ def paired_seconds(pairs: DataFrame) -> DataFrame:
 def pair_with_next_recovery(alerts: DataFrame) -> DataFrame:
     """Every problem of classified alerts with the check's next recovery, however much later.
 
-    Returns `check_name`, `start_clock` and `end_clock` or null.
+    Returns `check_name`, `start_clock` and `end_clock` or null, once per problem. An event may
+    come a few times. Copies are dropped where they lie sorted, since grouping nearly distinct
+    rows would keep all that a task reads in a hash table.
     """
-    seconds = _per_second(alerts, "check_name")
-    recovery = {"end_clock": F.col("ok_clock")}
+    events = alerts.select("check_name", "clock", (F.col("kind") != OK).alias("is_problem"))
+    timeline = reverse_timeline("check_name", "is_problem")
+    event = F.struct("clock", "is_problem")
+    is_copy = F.lag(event).over(timeline.within_slice()).eqNullSafe(event)
+    distinct = timeline.cut(events).withColumn("is_copy", is_copy).where("NOT is_copy")
+    recovery = {"end_clock": F.when(~F.col("is_problem"), F.col("clock"))}
     return (
-        with_running(seconds, reverse_timeline("check_name"), latest=recovery)
-        .where("has_problem")
+        with_running(distinct, replace(timeline, slice=F.col("_slice")), latest=recovery)
+        .where("is_problem")
         .selectExpr("check_name", "clock AS start_clock", "end_clock")
     )
 

@@ -239,9 +239,12 @@ class OverdueProblems(EventJob):
         # batch could have saved.
         allowed = self.allowed_seconds
         recent = self.log.between(min(first, checked_until) - allowed, last + allowed)
-        open_to_change = skew_join(recent, _reach(new, "check_name"), "check_name", "left").where(
-            F.col("clock") + allowed >= F.least("since", F.lit(checked_until))
-        )
+        undecided = F.col("clock") >= checked_until - allowed
+        open_to_change = recent.where(undecided)
+        if first < checked_until:
+            earlier = skew_join(recent.where(~undecided), _reach(new, "check_name"), "check_name")
+            reached = earlier.where(F.col("clock") + allowed >= F.col("since"))
+            open_to_change = open_to_change.union(reached.select(*EVENT))
         due = F.col("start_clock") + allowed
         problems = outages.pair_with_next_recovery(open_to_change).withColumn("due_clock", due)
         decided = problems.where((due < now) & (F.col("start_clock") <= last))
