@@ -15,6 +15,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from uptally import Inputs, Months
 from uptally.definitions import definition
 from uptally.jobs.issue_state import merge_issue_state
+from uptally.operators import ledger as ledger_rows
 from uptally.plans.presets import AS_OF, PAY_MONTHS
 from uptally.sources.schemas import SCHEMAS
 from uptally.sources.tables import Table
@@ -259,3 +260,43 @@ def test_an_upsert_rewrites_only_what_changes(make_inputs, tmp_path):
         merge_issue_state(inputs.with_tables(changegroup=edits), str(tmp_path))
         written.append({file.parent.name for file in stored_files(tmp_path) - before})
     assert written == [{"part=0", "part=15", "part=30"}, {"part=0"}, set()]
+
+
+def test_a_batch_runs_in_small_tasks_and_leaves_the_settings_as_they_were(
+    spark, tmp_path, configure
+):
+    files = "spark.sql.files.maxPartitionBytes"
+    shuffles = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    configure({files: "1g", shuffles: "1m"})
+    site, seen = distant_issues(), []
+    inbox = Inbox(spark, tmp_path / "inbox", site, ["changegroup"])
+    inbox.deliver("changegroup", site["changegroup"])
+
+    class Watched(tracker.PenaltyRefresh):
+        def absorb(self, batch, batch_id):
+            super().absorb(batch, batch_id)
+            for session in (spark, batch.sparkSession):
+                seen.append([session.conf.get(key) for key in (files, shuffles)])
+
+    ledger = Watched(inbox.inputs, tmp_path / "job", PAY_MONTHS).catch_up()
+    assert seen == [[str(16 << 20), "1m"]] * 2
+    assert [spark.conf.get(key) for key in (files, shuffles)] == ["1g", "1m"]
+    assert_matches_sql(ledger, inbox.folder, definition("penalty_backfill"))
+
+
+def test_issues_that_count_in_every_month_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    site, sizes, deduct = distant_issues(), [], ledger_rows.penalty_deductions
+    for issue_id in range(100, 300):
+        site.issue(issue_id)
+    inbox = Inbox(spark, tmp_path / "inbox", site, ["changegroup"])
+    inbox.deliver("changegroup", site["changegroup"])
+
+    def measuring(inputs, minutes, paid):
+        sizes.extend(spark.read.parquet(file).count() for file in minutes.inputFiles())
+        return deduct(inputs, minutes, paid)
+
+    monkeypatch.setattr(ledger_rows, "penalty_deductions", measuring)
+    monkeypatch.setattr(tracker.PenaltyRefresh, "ISSUE_MONTHS_PER_TASK", 500)
+    result = tracker.PenaltyRefresh(inbox.inputs, tmp_path / "job", PAY_MONTHS).catch_up()
+    assert sum(sizes) == 200 * 18 + 3 and max(sizes) < 1000
+    assert_matches_sql(result, inbox.folder, definition("penalty_backfill"))

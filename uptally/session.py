@@ -24,6 +24,12 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The most bytes, as compressed, that a task reads from files or from a shuffle in `small_tasks`.
+SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,3 +54,22 @@ def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[Non
         running = pool.submit(inheritable_thread_target(spark)(action))
         yield
     running.result()
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keep the session's tasks within `SMALL_TASK_BYTES` for the length of a block.
+
+    Spark sizes tasks by compressed bytes, and rows of ids and times take dozens of times as much
+    in its sorts and hash tables. Settings that are lower already are left alone.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    current = {key: spark.conf.get(key) for key in SMALL_TASK_BYTES}
+    larger = {key: own for key, own in current.items() if as_bytes(own) > SMALL_TASK_BYTES[key]}
+    for key in larger:
+        spark.conf.set(key, SMALL_TASK_BYTES[key])
+    try:
+        yield
+    finally:
+        for key, own in larger.items():
+            spark.conf.set(key, own)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from uptally.operators.keys import check_keys
+from uptally.session import small_tasks
 from uptally.sources.inputs import Inputs
 
 
@@ -74,4 +75,6 @@ class StreamJob(ABC):
         self.inputs = self.inputs.reopened()
         if self.key_rules and self.inputs.rules.on_repeated_keys == "fail":
             check_keys(self.inputs, *self.key_rules)
-        self.absorb(batch, batch_id)
+        # The batch belongs to the stream's own copy of the session.
+        with small_tasks(self.spark), small_tasks(batch.sparkSession):
+            self.absorb(batch, batch_id)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from abc import abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -214,6 +217,7 @@ class PenaltyRefresh(StepJob):
 
     issue_tables = tuple(ISSUE_COLUMNS)
     key_rules = SCHEME_KEYS["penalty"]
+    ISSUE_MONTHS_PER_TASK = 1_000_000
 
     def __init__(self, inputs: Inputs, target: str, months: Months) -> None:
         super().__init__(inputs, target)
@@ -234,7 +238,7 @@ class PenaltyRefresh(StepJob):
             self._build()
             return
         ids = ids.toDF("issueid")
-        with staged(self._deductions(touched, facts), "deductions") as fresh:
+        with self._deductions(touched, facts) as fresh:
             old = self.charges.matching(ids).withColumnRenamed("digest", "old")
             both = _digests(fresh).join(old, ["issueid", "period_start"], "full")
             changed = both.where("digest IS DISTINCT FROM old")
@@ -256,13 +260,33 @@ class PenaltyRefresh(StepJob):
 
     def _build(self) -> DataFrame:
         base = ledger.penalty_base(self.inputs, self.months, ledger.penalty_components(self.inputs))
-        with staged(self._deductions(self.inputs, self.facts.read()), "deductions") as deductions:
+        with self._deductions(self.inputs, self.facts.read()) as deductions:
             self.charges.merge(_digests(deductions))
             return self.ledger.overwrite(base.unionByName(deductions))
 
-    def _deductions(self, inputs: Inputs, facts: DataFrame) -> DataFrame:
-        minutes = ledger.penalty_minutes(inputs.with_steps(self.steps(facts)), self.months)
-        return ledger.penalty_deductions(inputs, minutes, ledger.penalty_components(inputs))
+    @contextmanager
+    def _deductions(self, inputs: Inputs, facts: DataFrame) -> Iterator[DataFrame]:
+        """Steps and minutes are stored, or one task would hold the sorts and sums of all three."""
+        with staged(self.steps(facts), "steps") as steps:
+            in_work = ledger.penalty_minutes(self._spread(inputs).with_steps(steps), self.months)
+            paid = ledger.penalty_components(inputs)
+            with (
+                staged(in_work, "minutes") as minutes,
+                staged(ledger.penalty_deductions(inputs, minutes, paid), "deductions") as stored,
+            ):
+                yield stored
+
+    def _spread(self, inputs: Inputs) -> Inputs:
+        """Deal out the issues by the rows that they may turn into, which Spark cannot foresee.
+
+        An issue whose steps have not arrived yet counts in every month.
+        """
+        issue_months = inputs["issues"].count() * len(self.months.starts)
+        tasks = math.ceil(issue_months / self.ISSUE_MONTHS_PER_TASK)
+        if tasks <= 1:
+            return inputs
+        tasks = max(tasks, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return inputs.with_tables(issues=inputs["issues"].repartition(tasks, "id"))
 
 
 def _digests(deductions: DataFrame) -> DataFrame:
