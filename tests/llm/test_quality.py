@@ -10,13 +10,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.comparing import plan_of
 from tests.llm.corpus import documents, prose
-from uptally.llm import presets
+from uptally.llm import language_model, presets
 from uptally.llm.kneser_ney import FALLBACK_DISCOUNTS
 from uptally.llm.language_model import LanguageModel
 from uptally.llm.ngrams import Reading
 from uptally.llm.quality import classify_quality
+from uptally.llm.tasks import map_cogroups, supply_library
 from uptally.llm.words import Words
+from uptally.sources import workspace
 
 
 class TextbookModel:
@@ -83,6 +86,39 @@ def test_perplexities_equal_those_of_the_textbook_recursion(spark, spelled, hot_
         assert found[doc_id] == pytest.approx(math.exp(-total / (len(text.split()) + 1)))
 
 
+def test_a_model_takes_few_bytes_for_each_word_of_its_text(spark, tmp_path, monkeypatch):
+    texts = documents(spark, [(n, prose(n, 2000)) for n in range(100)])
+    supply_library(spark)
+    monkeypatch.setattr(workspace, "_shared_folder", lambda _: str(tmp_path))
+    LanguageModel.fit(texts)
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 6 * 200_000
+
+
+def test_rows_stored_in_buckets_are_grouped_without_a_shuffle(spark):
+    stored = workspace.materialize_in_buckets(spark.range(5), "numbers", "id", 2)
+    sizes = map_cogroups(
+        stored, spark.range(3), "id", lambda own, other: [[len(own) + len(other)]], "n long"
+    )
+    assert plan_of(sizes).count("Exchange") == 1
+    assert sorted(row.n for row in sizes.collect()) == [1, 1, 2, 2, 2]
+
+
+def test_spread_words_lots_and_copied_shards_change_no_perplexity(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 200)
+    monkeypatch.setattr(language_model, "LOT_BYTES", 2000)
+    monkeypatch.setattr(language_model, "TASK_TEXT_BYTES", 50)
+    training, texts = [prose(n) for n in range(30)], [prose(n) for n in range(25, 35)]
+    model = LanguageModel.fit(documents(spark, list(enumerate(training))))
+    docs = documents(spark, list(enumerate(texts, start=-5)))
+    assert len(model.sharding.spreads) > 3
+    assert len(language_model._lots(docs)[0]) == 3
+
+    textbook = TextbookModel([gram for text in training for gram in read(text, math.inf)[0]])
+    for row, text in zip(sorted(model.perplexities(docs, 20).collect()), texts, strict=True):
+        total = sum(math.log(textbook.probability(gram)) for gram in read(text, math.inf)[0])
+        assert row.perplexity == pytest.approx(math.exp(-total / (row.n_words + 1)), rel=1e-9)
+
+
 @pytest.mark.parametrize(("reading", "in_bands"), [(Reading(), []), (Reading(spelled=3), [0, 0])])
 def test_every_token_of_a_text_is_predicted(reading, in_bands):
     words = Words.split(pa.array(["«Quoted», ok | ДЛИННОЕ", None]))

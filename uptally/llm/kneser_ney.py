@@ -1,77 +1,178 @@
-"""Interpolated modified Kneser-Ney estimation (Chen and Goodman, 1998), as joins of count tables.
+"""Interpolated modified Kneser-Ney estimation (Chen and Goodman, 1998) over sharded counts.
 
-N-grams are known here only by 64-bit keys. The model is stored in additive form: a context weighs
-the logarithm of its backoff, and an n-gram the logarithm of how much likelier it is than by
-backing off. A text's log-probability is then the sum of the weights of all its n-grams and
-contexts, with nothing for those never seen, so scoring takes one join whatever the order.
+The model is used in additive form: a context weighs the logarithm of its backoff, and an n-gram
+the logarithm of how much likelier it is than by backing off. A text's log-probability is then the
+sum of the weights of all its n-grams and contexts, with nothing for those never seen.
+
+Only the counts of a model's highest order are stored, as records of model, count and tokens. A
+shard derives the lower orders and the weights from its own counts. Three things depend on other
+shards too, and are summed and joined as tables: the discounts, the unigrams, and the contexts of
+spread pivots.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import cached_property
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from uptally.llm.bundles import Records
+from uptally.llm.gram_shards import Sharding, grouped, grouped_runs, key_of
+from uptally.llm.tasks import Columns
+from uptally.llm.words import chain_hash
 from uptally.operators.joins import skew_join
-from uptally.sources.workspace import materialize
-
-# `context` is the key of `gram` without its last token, and `shorter` that without its first,
-# or null at order 1. A table may hold many models; `model` is the key of one's empty context.
-COUNTS_SCHEMA = "order int, model long, context long, gram long, shorter long, count long"
+from uptally.sources.workspace import materialize, staged
+
+# A shard's share in an order, a unigram or a context: the `total` of the counts of `n` n-grams, of
+# which `n1` to `n4` have the counts 1 to 4, and their `uses` in training. A table may hold many
+# models; `model` is the key of one's empty context.
+SHARES_SCHEMA = (
+    "shard int, role int, order int, model long, key long, "
+    "total long, uses long, n long, n1 long, n2 long, n3 long, n4 long"
+)
+_ORDER, _UNIGRAM, _CONTEXT = range(3)
 # The discounts for counts of 1, 2 and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-def estimate_weights(counts: DataFrame, order: int) -> DataFrame:
-    """`key`, `weight`, and the key's `uses` in training, from partial counts of all orders."""
-    totals = counts.groupBy("order", "model", "context", "gram", "shorter")
-    grams = _discounted(_adjusted(materialize(totals.agg(F.sum("count").alias("uses")), "grams")))
-    contexts = grams.groupBy("order", "context").agg(
-        F.sum("count").alias("total"),
-        F.sum("discount").alias("freed"),
-        F.sum("uses").alias("context_uses"),
-        # Below order 1 lies the uniform distribution over the tokens seen and one unknown token.
-        (1 / (F.count("*") + 1)).alias("uniform"),
-    )
-    contexts = materialize(contexts, "contexts")
-    shares = skew_join(grams, contexts, ["order", "context"])
-
-    level = shares.where("order = 1").withColumn("lower", F.col("uniform"))
-    levels = [level]
-    for higher in range(2, order + 1):
-        probabilities = level.selectExpr(
-            "gram AS shorter", "(count - discount + freed * lower) / total AS lower"
+class Weights:
+    """The weights of distinct keys. Any other key weighs nothing."""
+
+    def __init__(self, keys: np.ndarray, weights: np.ndarray) -> None:
+        self._keys, self._weights = keys, np.append(weights, 0.0)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's weight, and whether it is missing."""
+        places = self._index.get_indexer(keys)
+        return self._weights[places], places < 0
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self._keys)
+
+
+def shares_of(shard: int, grams: Records, sharding: Sharding) -> Iterator[Columns]:
+    """What a shard's counts add to the sums over all shards, as rows of `SHARES_SCHEMA`."""
+    for model, counts, uses, tokens, _ in _orders(grams):
+        order = len(tokens)
+        if order == 1:
+            wanted = [(_UNIGRAM, slice(None), tokens[0])]
+        else:
+            spread = np.flatnonzero(sharding.is_spread(tokens[-2]))
+            contexts = key_of([token[spread] for token in tokens[:-1]])
+            wanted = [(_ORDER, slice(None), _order_key(model, order)), (_CONTEXT, spread, contexts)]
+        for role, rows, keys in wanted:
+            groups, places = grouped(keys)
+            addends = [counts[rows], uses[rows], None, *(counts[rows] == n for n in range(1, 5))]
+            yield [
+                *(np.full(len(places), value) for value in (shard, role, order)),
+                *(column[places].view(np.int64) for column in (model[rows], keys)),
+                *(np.bincount(groups, addend).astype(np.int64) for addend in addends),
+            ]
+
+
+def estimate_shared(shares: DataFrame) -> DataFrame:
+    """Per `key` that shards share: its `weight` if it has one, its `uses`, and `a`, `b` and `c`.
+
+    These are an order's three discounts, a unigram's probability, or a context's total count and
+    the part of it that discounting frees.
+    """
+    counters = ["total", "uses", "n", "n1", "n2", "n3", "n4"]
+    keyed = shares.groupBy("role", "order", "model", "key")
+    with staged(keyed.agg(*(F.sum(name).alias(name) for name in counters)), "sums") as sums:
+        orders, words, contexts = (sums.where(F.col("role") == role) for role in range(3))
+        roots = words.groupBy("model").agg(
+            F.sum("total").alias("total"),
+            F.sum("uses").alias("uses"),
+            F.count("*").alias("n"),
+            *(F.count_if(F.col("total") == times).alias(f"n{times}") for times in range(1, 5)),
         )
-        level = skew_join(shares.where(F.col("order") == higher), probabilities, "shorter")
-        levels.append(level)
-
-    gains = reduce(DataFrame.unionByName, levels).selectExpr(
-        "gram AS key", "log1p((count - discount) / (freed * lower)) AS weight", "uses"
+        roots = roots.withColumns({"order": F.lit(1), "key": F.col("model")})
+        all_orders = roots.unionByName(orders.drop("role")).withColumn("discounts", _discounts())
+        with staged(all_orders.withColumn("freed", _freed()), "discounts") as rules:
+            # Below order 1 lies the uniform distribution over the tokens seen and an unknown one.
+            own = rules.selectExpr(
+                "key",
+                "if(order = 1, ln(freed / total / (n + 1)), NULL) AS weight",
+                "uses",
+                *(f"discounts[{place}] AS {name}" for place, name in enumerate("abc")),
+            )
+            shared = own.union(_unigrams(words, rules)).union(_contexts(contexts, rules))
+            return materialize(shared, "weights")
+
+
+def shard_weights(grams: Records, shared: Records, sharding: Sharding) -> list[list[Weights]]:
+    """Per order from 2 up, the weights of a shard's n-grams and of its contexts that it has whole.
+
+    `grams` are sorted by their contexts, read backwards. `shared` has `key`, `a`, `b` and `c` of
+    `estimate_shared` for the shard's shares.
+    """
+    known, values = pd.Index(shared[0]), np.stack(shared[1:]).view(np.float64)
+    (*_, (words,), _), *higher = reversed(list(_orders(grams)))
+    probabilities, weights = values[0, known.get_indexer(words)], []
+    for model, counts, _, tokens, shorter in higher:
+        models, firsts = grouped_runs([model])
+        rules = known.get_indexer(_order_key(model[firsts], len(tokens)))
+        discounts = values[np.minimum(counts, 3) - 1, rules[models]]
+        groups, places = grouped_runs(tokens[:-1])
+        contexts = key_of([token[places] for token in tokens[:-1]])
+        spread = sharding.is_spread(tokens[-2][places])
+        total, freed = np.bincount(groups, counts), np.bincount(groups, discounts)
+        total[spread], freed[spread] = values[:2, known.get_indexer(contexts[spread])]
+        kept, lower = counts - discounts, freed[groups] * probabilities[shorter]
+        probabilities = (kept + lower) / total[groups]
+        gains = Weights(chain_hash(contexts[groups], tokens[-1]), np.log1p(kept / lower))
+        weights.append([gains, Weights(contexts[~spread], np.log(freed / total)[~spread])])
+    return weights
+
+
+def _orders(grams: Records) -> Iterator[tuple]:
+    """From the highest order down: models, counts, uses, tokens, and places in the next order.
+
+    Below a model's highest order, a count is the number of different tokens seen before.
+    """
+    model, counts, *tokens = grams
+    uses = counts = counts.view(np.int64)
+    while len(tokens) > 1:
+        shorter, places = grouped(key_of(tokens[1:]))
+        yield model, counts, uses, tokens, shorter
+        model, tokens = model[places], [token[places] for token in tokens[1:]]
+        counts, uses = np.bincount(shorter), np.bincount(shorter, uses)
+    yield model, counts, uses, tokens, None
+
+
+def _order_key(model: np.ndarray, order: int) -> np.ndarray:
+    return model + np.uint64(order)
+
+
+def _unigrams(words: DataFrame, rules: DataFrame) -> DataFrame:
+    roots = rules.where("order = 1").selectExpr(
+        "model", "discounts", "total AS mass", "freed / (n + 1) AS lower"
     )
-    backoffs = contexts.selectExpr(
-        "context", "ln(freed / total * if(order = 1, uniform, 1))", "context_uses"
+    kept = "(total - discounts[int(least(total, 3)) - 1])"
+    return skew_join(words, roots, "model").selectExpr(
+        "key", f"log1p({kept} / lower)", "uses", f"({kept} + lower) / mass", "0D", "0D"
     )
-    weights = gains.union(backoffs).groupBy("key")
-    return weights.agg(F.sum("weight").alias("weight"), F.max("uses").alias("uses"))
 
 
-def _adjusted(grams: DataFrame) -> DataFrame:
-    """Below a model's highest order, `count` is the number of different tokens seen before."""
-    longer = grams.where("order > 1").groupBy(F.col("shorter").alias("gram")).count()
-    return grams.join(longer, "gram", "left").withColumn("count", F.coalesce("count", "uses"))
+def _contexts(contexts: DataFrame, rules: DataFrame) -> DataFrame:
+    ruled = skew_join(contexts, rules.select("model", "order", "discounts"), ["model", "order"])
+    return ruled.withColumn("freed", _freed()).selectExpr(
+        "key", "ln(freed / total)", "uses", "double(total)", "freed", "0D"
+    )
 
 
-def _discounted(grams: DataFrame) -> DataFrame:
-    seen = {times: F.count_if(F.col("count") == times) for times in range(1, 5)}
-    rules = grams.groupBy("model", "order").agg(_discounts(seen).alias("discounts"))
-    discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    joined = skew_join(grams, rules, ["model", "order"]).withColumn("discount", discount)
-    return materialize(joined.drop("model", "discounts"), "discounted-grams")
+def _freed() -> Column:
+    return F.expr("discounts[0] * n1 + discounts[1] * n2 + discounts[2] * (n - n1 - n2)")
 
 
-def _discounts(seen: dict[int, Column]) -> Column:
+def _discounts() -> Column:
     """The three discounts, from the numbers of n-grams seen one to four times."""
+    seen = {times: F.col(f"n{times}") for times in range(1, 5)}
     scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
     estimates = F.array(
         *(n - (n + 1) * scale * F.try_divide(seen[n + 1], seen[n]) for n in (1, 2, 3))

@@ -1,55 +1,99 @@
-"""A Kneser-Ney model per language, kept as a table and applied to documents by a join.
+"""A Kneser-Ney model per language, kept as a sharded table that documents' n-grams are sent to.
 
-No task holds the model. Its most used keys would swamp their shards in a join, so a bounded
-number of them go to every task, with a bit filter of fixed size that rules out most keys never
-seen. All other keys are joined with the table. The split does not affect any score.
+No task holds more than a shard of the model. The weights that belong to no single shard, such as
+those of unigrams, are dealt out by key; a bounded number of the most used go to every task
+instead. Neither split affects any score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptally.llm.kneser_ney import COUNTS_SCHEMA, estimate_weights
+from uptally.llm import kneser_ney
+from uptally.llm.bundles import (
+    BUNDLES,
+    Records,
+    bundled,
+    by_kind,
+    concatenated,
+    map_bundles,
+    per_shard,
+    regrouped,
+)
+from uptally.llm.gram_shards import Sharding, grouped, grouped_runs, key_of, pivots_of
+from uptally.llm.kneser_ney import Weights
 from uptally.llm.ngrams import Reading
-from uptally.llm.tasks import Columns, map_partitions
-from uptally.llm.words import Words, chain_hash
-from uptally.operators.joins import flag_matches, skew_join
-from uptally.sources.workspace import materialize
+from uptally.llm.tasks import Columns, map_chunks, map_cogroups, map_partitions
+from uptally.llm.words import Words, chain_hash, scramble
+from uptally.operators.joins import flag_matches
+from uptally.sources.workspace import materialize, materialize_in_buckets, release, staged
 
 HOT_KEYS = 1 << 19
-FILTER_WORDS = 1 << 19
+CODED_TOKENS = 1 << 20
+# A shard counts about so many tokens of the training text.
+SHARD_TOKENS = 1 << 20
+# So many chunks of text, or of narrow rows, are bundled at once.
+TEXT_CHUNKS, ROW_CHUNKS = 3, 256
+# More text than this is scored in lots, one after the other, so that only one lot's n-grams are
+# on disk at a time. Every lot reads the model again, so beyond `MOST_LOTS` the lots grow instead.
+LOT_BYTES, MOST_LOTS = 96 << 20, 4
+# A task is sent the n-grams of about so much text at most. For more, the shards are copied.
+TASK_TEXT_BYTES = 32 << 20
+# The scores of documents are added up by one task for so many shards.
+SHARDS_PER_SUM = 8
+
+# The kinds of bundles, in the order in which a shard needs them: the model's, then the texts'.
+_SHARED, _COUNTS, _BAND_COUNTS, _WEIGHTS, _TEXT_GRAMS, _TEXT_KEYS, _TEXT_TOTALS = range(7)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` and `languages` are plain tables, which can be stored and read back."""
+    """The table `bundles` is the model, as coded by `sharding`; `hot` repeats some weights."""
 
-    weights: DataFrame
+    bundles: DataFrame
+    hot: DataFrame
     languages: DataFrame
+    sharding: Sharding
     reading: Reading = Reading()
 
     @classmethod
     def fit(cls, trusted: DataFrame, reading: Reading = Reading()) -> LanguageModel:
         """Count every n-gram of every `text`, by `lang`. A null language is one of its own."""
+        texts = _texts(trusted)
+        sharding = _sharding(texts, reading)
+        sent = texts.sparkSession.sparkContext.broadcast(sharding)
+        counts = materialize(_counts(texts, reading, sent), "grams")
 
-        def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for chunk in chunks:
-                for order, _, *keys in reading.events(Words.split(chunk["text"]), chunk["lang"]):
-                    places, counts = _tally(keys[2])
-                    model, context, gram, shorter = (key[places].view(np.int64) for key in keys)
-                    shorter = shorter if order > 1 else pa.nulls(len(gram))
-                    yield np.full(len(gram), order), model, context, gram, shorter, counts
+        def share(shard: int, bundles: Iterator[tuple[int, Records]]) -> Iterator[Columns]:
+            for _, grams in bundles:
+                yield from kneser_ney.shares_of(shard, grams, sent.value)
 
-        texts = _texts(trusted)
-        weights = estimate_weights(map_partitions(texts, count, COUNTS_SCHEMA), reading.order)
-        return cls(materialize(weights, "weights"), texts.select("lang").distinct(), reading)
+        with staged(map_bundles(counts, share, kneser_ney.SHARES_SCHEMA), "shares") as shares:
+            shared = kneser_ney.estimate_shared(shares)
+            weights = shared.where("weight IS NOT NULL").select("key", "weight", "uses")
+            returned = shares.select("shard", "key").join(shared, "key")
+            dealt = weights.select(F.pmod("key", F.lit(sharding.shards)), "key", "weight")
+            both = _bundled_rows(_SHARED, returned.select("shard", "key", "a", "b", "c")).union(
+                _bundled_rows(_WEIGHTS, dealt)
+            )
+            estimates = materialize(both.hint("rebalance", "shard"), "estimates")
+        hot = materialize(_most_used(weights, HOT_KEYS), "hot-weights")
+        release(shared)
+        whole = counts.where(F.col("kind") == _COUNTS).union(estimates)
+        bundles = materialize_in_buckets(whole, "model", "shard", sharding.shards)
+        release(counts, estimates)
+        return cls(bundles, hot, texts.select("lang").distinct(), sharding, reading)
 
     def perplexities(self, docs: DataFrame, hot_keys: int = HOT_KEYS) -> DataFrame:
         """`doc_id`, `lang` (empty for null), `n_words` and the `perplexity` per word and end.
@@ -57,56 +101,46 @@ class LanguageModel:
         The perplexity is null for a language that the model does not know. Rows without an id
         are left out, and rows that share an id are scored together as one document.
         """
-        terms = self._terms(_texts(docs).where("doc_id IS NOT NULL"), hot_keys)
-        joined = skew_join(terms, self.weights.select("key", "weight"), "key", "left")
-        totals = joined.groupBy("doc_id").agg(
-            F.sum(F.col("known") + F.col("times") * F.coalesce("weight", F.lit(0.0))).alias("log"),
-            F.sum("words").alias("n_words"),
-            F.count("words").alias("ends"),
-        )
+        hot = _most_used(self.hot, hot_keys).select("key", "weight").toArrow()
+        hot = Weights(hot["key"].to_numpy().view(np.uint64), hot["weight"].to_numpy())
+        sent = docs.sparkSession.sparkContext.broadcast((self.sharding, hot))
+        lots, lot_bytes = _lots(_texts(docs).where("doc_id IS NOT NULL"))
+        copies = math.ceil(lot_bytes / (self.sharding.shards * TASK_TEXT_BYTES))
+        scores = (materialize(self._totals(texts, sent, copies), "totals") for texts in lots)
+        totals = reduce(DataFrame.union, scores)
         languages = _texts(docs).groupBy("doc_id").agg(F.min("lang").alias("lang"))
         scored = flag_matches(totals.join(languages, "doc_id"), self.languages, "modelled")
         perplexity = F.expr("if(modelled, exp(-log / (n_words + ends)), NULL)")
         return scored.select("doc_id", "lang", "n_words", perplexity.alias("perplexity"))
 
-    def _terms(self, texts: DataFrame, hot_keys: int) -> DataFrame:
-        """Per text, a row with its `words` and `known` weight, and one per `key` to look up."""
-        shared = texts.sparkSession.sparkContext.broadcast((*self._hot(hot_keys), self._filter()))
-        reading = self.reading
-
-        def split(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            keys, weights, bits = shared.value
-            hot, weights = pd.Index(keys), np.append(weights, 0.0)
-            for chunk in chunks:
-                ids, words = chunk["doc_id"].to_numpy(), Words.split(chunk["text"])
-                known = np.zeros(len(ids))
-                for text, wanted in reading.terms(words, chunk["lang"]):
-                    found = hot.get_indexer(wanted)
-                    known += np.bincount(text, weights[found], len(ids))
-                    yield _requests(ids[text[found < 0]], wanted[found < 0], bits)
-                yield ids, ids, np.zeros(len(ids), int), known, np.diff(words.offsets)
-
-        schema = "doc_id long, key long, times long, known double, words long"
-        return map_partitions(texts, split, schema)
-
-    def _hot(self, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """The keys and weights of as many bands of use, from the top, as have `most` keys."""
-        banded = self.weights.withColumn("band", F.floor(4 * F.log2("uses")))
-        chosen = []
-        for band, keys in sorted(banded.groupBy("band").count().collect(), reverse=True):
-            most -= keys
-            if most >= 0:
-                chosen.append(band)
-        hot = banded.where(F.col("band").isin(chosen)).select("key", "weight").toArrow()
-        return hot["key"].to_numpy().view(np.uint64), hot["weight"].to_numpy()
-
-    def _filter(self) -> np.ndarray:
-        word = F.shiftrightunsigned("key", 6) % FILTER_WORDS
-        bits = F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")
-        filled = self.weights.groupBy(word.alias("word")).agg(bits).toArrow()
-        words = np.zeros(FILTER_WORDS, np.uint64)
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-        return words
+    def _totals(self, texts: DataFrame, sent: Broadcast, copies: int) -> DataFrame:
+        """Per `doc_id`: the `log` of its probability, and its numbers of words and of ends."""
+        reading, sums = self.reading, math.ceil(self.sharding.shards * copies / SHARDS_PER_SUM)
+
+        def ask(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for some in batched(chunks, TEXT_CHUNKS):
+                asked = [_requests(chunk, reading, *sent.value) for chunk in some]
+                for kind in (_TEXT_GRAMS, _TEXT_KEYS, _TEXT_TOTALS):
+                    shards, *records = concatenated(own.pop(kind) for own in asked)
+                    yield bundled(kind, shards, records)
+
+        def answer(shard: pa.Table, requests: pa.Table) -> Columns:
+            totals = _per_document(_answers(by_kind(shard, requests), sent.value[0]))
+            return bundled(_TEXT_TOTALS, scramble(totals[0]) % sums, totals)
+
+        def add(_: int, bundles: Iterator[tuple[int, Records]]) -> Iterator[Columns]:
+            for part in regrouped(records for _, records in bundles):
+                ids, *totals = _per_document([part])
+                yield ids.view(np.int64), *totals
+
+        model, requests = self.bundles, map_partitions(texts, ask, BUNDLES)
+        if copies > 1:
+            first = F.col("shard") * copies
+            model = model.withColumn("shard", F.explode(F.sequence(first, first + copies - 1)))
+            requests = requests.withColumn("shard", first + F.pmod(F.hash("data"), F.lit(copies)))
+        answers = map_cogroups(model, requests, "shard", answer, BUNDLES)
+        terms = per_shard(answers, sums, add, "doc_id long, log double, n_words long, ends long")
+        return terms.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -114,17 +148,154 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), lang, F.col("text").cast("string"))
 
 
-def _requests(ids: np.ndarray, keys: np.ndarray, bits: np.ndarray) -> Columns:
-    possible = (bits[(keys >> 6) % FILTER_WORDS] >> (keys & 63)) & 1 == 1
-    ids, keys = ids[possible], keys[possible]
-    places, times = _tally(chain_hash(ids.view(np.uint64), keys))
-    known, words = np.zeros(len(places)), pa.nulls(len(places))
-    return ids[places], keys[places].view(np.int64), times, known, words
+def _lots(texts: DataFrame) -> tuple[list[DataFrame], float]:
+    """All texts in about equal parts, and the bytes of one. Rows that share an id stay together."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    count = min(math.ceil(size / LOT_BYTES), MOST_LOTS)
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(count))
+    return [texts.where(lot == number) for number in range(count)], size / count
+
+
+def _sharding(texts: DataFrame, reading: Reading) -> Sharding:
+    def count(chunk: pa.RecordBatch) -> Columns:
+        *_, highest, banded = reading.events(Words.split(chunk["text"]), chunk["lang"])
+        pivots = np.concatenate([pivots_of(highest.tokens), *banded.tokens])
+        groups, places = grouped(pivots)
+        return pivots[places].view(np.int64), np.bincount(groups)
+
+    tokens = map_chunks(texts, count, "key long, uses long").groupBy("key")
+    with staged(tokens.agg(F.sum("uses").alias("uses")), "vocabulary") as vocabulary:
+        total = vocabulary.agg(F.sum("uses")).first()[0] or 1
+        frequent = _most_used(vocabulary, CODED_TOKENS).toArrow()
+    frequent = frequent.sort_by([("uses", "descending"), ("key", "ascending")])
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(total / SHARD_TOKENS), cores)
+    # A pivot is spread until it fills no more than half of a shard.
+    spreads = np.ceil(frequent["uses"].to_numpy() * (2 * shards / total)).astype(np.uint64)
+    return Sharding(shards, frequent["key"].to_numpy().view(np.uint64), spreads[spreads > 1])
+
+
+def _counts(texts: DataFrame, reading: Reading, sent: Broadcast) -> DataFrame:
+    """Per shard, a bundle of its distinct n-grams and one of its banded words, with counts.
+
+    N-grams are sorted by their contexts, read backwards.
+    """
+
+    def counted(chunk: pa.RecordBatch) -> list[Records]:
+        *_, highest, banded = reading.events(
+            Words.split(chunk["text"]), chunk["lang"], sent.value.code
+        )
+        return [
+            _summed([events.model, np.ones(len(events.model), np.int64), *events.tokens])
+            for events in (highest, banded)
+        ]
+
+    def bundle(chunks: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        both = [concatenated(parts) for parts in zip(*map(counted, chunks))]
+        for kind, grams in zip((_COUNTS, _BAND_COUNTS), both, strict=True):
+            yield bundled(kind, sent.value.shard_of(grams[2:]), grams)
+
+    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return chain.from_iterable(map(bundle, batched(chunks, TEXT_CHUNKS)))
+
+    def merge(shard: int, bundles: Iterator[tuple[int, Records]]) -> Iterator[Columns]:
+        for kind, own in groupby(bundles, itemgetter(0)):
+            grams = _summed(concatenated(records for _, records in own))
+            order = np.lexsort(grams[2:-1] or grams[2:])
+            yield bundled(kind, np.full(len(order), shard), [column[order] for column in grams])
+
+    return per_shard(map_partitions(texts, count, BUNDLES), sent.value.shards, merge, BUNDLES)
+
+
+def _summed(grams: Records) -> Records:
+    model, counts, *tokens = grams
+    groups, places = grouped(key_of(tokens))
+    totals = np.bincount(groups, counts.view(np.int64)).astype(np.int64)
+    return [model[places], totals, *(token[places] for token in tokens)]
+
+
+def _most_used(keys: DataFrame, most: int) -> DataFrame:
+    """The rows of as many bands of `uses`, from the top, as have `most` rows."""
+    band, chosen = F.floor(4 * F.log2("uses")), []
+    for number, rows in sorted(keys.groupBy(band).count().collect(), reverse=True):
+        most -= rows
+        if most >= 0:
+            chosen.append(number)
+    return keys.where(band.isin(chosen))
+
+
+def _bundled_rows(kind: int, rows: DataFrame) -> DataFrame:
+    """Bundles of rows of numbers, whose first column is their shard."""
+
+    def bundle(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for some in batched(chunks, ROW_CHUNKS):
+            shards, *records = (column.to_numpy() for column in pa.concat_batches(some).columns)
+            yield bundled(kind, shards, records)
+
+    return map_partitions(rows, bundle, BUNDLES)
+
+
+def _requests(
+    chunk: pa.RecordBatch, reading: Reading, sharding: Sharding, hot: Weights
+) -> dict[int, Records]:
+    """Per kind of bundle, the shards and records by which some texts are scored."""
+    ids, words = chunk["doc_id"].to_numpy(), Words.split(chunk["text"])
+    *_, highest, banded = reading.events(words, chunk["lang"], sharding.code)
+    terms = [(own.text, keys) for own in (highest, banded) for keys in (own.model, own.tokens[-1])]
+    spread = np.flatnonzero(sharding.is_spread(pivots_of(highest.tokens)))
+    context = [token[spread] for token in highest.tokens[:-1]]
+    terms += [(highest.text[spread], key_of(context[start:])) for start in range(len(context))]
+
+    known, wanted = np.zeros(len(ids)), []
+    for text, keys in terms:
+        weights, missing = hot.find(keys)
+        known += np.bincount(text, weights, len(ids))
+        keys = keys[missing].view(np.int64)
+        wanted.append([keys % sharding.shards, ids[text[missing]], keys])
+    homes = scramble(ids.view(np.uint64)) % sharding.shards
+    return {
+        _TEXT_GRAMS: [sharding.shard_of(highest.tokens), ids[highest.text], *highest.tokens],
+        _TEXT_KEYS: concatenated(wanted),
+        _TEXT_TOTALS: [homes, ids, known, np.diff(words.offsets), np.ones(len(ids), np.int64)],
+    }
+
+
+def _answers(bundles: Iterator[tuple[int, Records]], sharding: Sharding) -> Iterator[Records]:
+    """Ids of documents, and what a shard adds to their log-probabilities, words and ends."""
+    shared, orders = [], []
+    dealt = Weights(np.empty(0, np.uint64), np.empty(0))
+
+    def weigh(kind: int, columns: Records) -> np.ndarray:
+        if kind == _TEXT_KEYS:
+            return dealt.find(columns[0])[0]
+        logs = np.zeros(len(columns[0]))
+        for order, (gains, backoffs) in enumerate(orders, start=2):
+            contexts = key_of(columns[-order:-1])
+            logs += backoffs.find(contexts)[0] + gains.find(chain_hash(contexts, columns[-1]))[0]
+        return logs
+
+    for kind, own in groupby(bundles, itemgetter(0)):
+        parts = (records for _, records in own)
+        if kind == _SHARED:
+            shared = concatenated(parts)
+        elif kind == _COUNTS:
+            orders = kneser_ney.shard_weights(next(parts), shared, sharding)
+        elif kind == _WEIGHTS:
+            keys, weights = concatenated(parts)
+            dealt = Weights(keys, weights.view(np.float64))
+        elif kind == _TEXT_TOTALS:
+            yield from parts
+        else:
+            for ids, *columns in regrouped(parts):
+                groups, places = grouped_runs([ids])
+                nothing = np.zeros(len(places), np.uint64)
+                logs = np.bincount(groups, weigh(kind, columns))
+                yield ids[places], logs.view(np.uint64), nothing, nothing
 
 
-def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct value, and how often the value occurs."""
-    codes, distinct = pd.factorize(values)
-    places = np.empty(len(distinct), np.int64)
-    places[codes] = np.arange(len(values))
-    return places, np.bincount(codes, minlength=len(distinct))
+def _per_document(parts: Iterable[Records]) -> Records:
+    """Add up `_answers` by their ids."""
+    ids, logs, *sizes = concatenated([[np.empty(0, np.uint64)] * 4, *parts])
+    groups, places = grouped(ids)
+    sizes = (np.bincount(groups, size.view(np.int64)).astype(np.int64) for size in sizes)
+    return [ids[places], np.bincount(groups, logs.view(np.float64)), *sizes]

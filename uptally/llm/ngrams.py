@@ -10,7 +10,7 @@ band. Such a model cannot tell in which order the longer words of a band stand.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from uptally.llm.words import Words, chain_hash, hash_strings, offsets_of, owners_of, places_in
+from uptally.llm.words import Words, chain_hash, hash_string_array, offsets_of, owners_of, places_in
 
 LETTERS_PER_BAND, LAST_BAND = 4, 4
 _START, _END = 0, 1
@@ -26,14 +26,12 @@ _WORD_CHARACTERS = r"\pL\pM\pN"
 
 
 class Events(NamedTuple):
-    """Predictions at one order: the text that each is in, and the keys that describe it."""
+    """Predictions at one order: the text that each is in, its model, and its n-gram's tokens."""
 
     order: int
     text: np.ndarray
     model: np.ndarray
-    context: np.ndarray
-    gram: np.ndarray
-    shorter: np.ndarray
+    tokens: list[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -43,10 +41,18 @@ class Reading:
     order: int = 3
     spelled: int | None = None
 
-    def events(self, words: Words, languages: pa.Array) -> Iterator[Events]:
-        """Every token of every text, and its end, at each order; then the banded words."""
+    def events(
+        self,
+        words: Words,
+        languages: pa.Array,
+        code: Callable[[np.ndarray], np.ndarray] = np.asarray,
+    ) -> Iterator[Events]:
+        """Every token of every text, and its end, at each order; then the banded words.
+
+        A token is a hash that differs from model to model, or what `code` makes of that.
+        """
         lengths = np.diff(words.offsets)
-        text_of_word, models = owners_of(lengths), hash_strings(languages.to_pylist())
+        text_of_word, models = owners_of(lengths), hash_string_array(languages)
         names, bands, shapes, marks = (trait[words.codes] for trait in self._traits(words))
 
         steps = offsets_of(1 + (marks != 0))
@@ -59,26 +65,14 @@ class Reading:
 
         predicted = np.flatnonzero(places_in(sizes) >= self.order - 1)
         text = owners_of(sizes - self.order + 1)
-        model, keys = models[text], np.repeat(models, sizes)
-        for back in range(self.order):
-            context, shorter = keys[predicted - 1] if back else model, keys[predicted]
-            keys = chain_hash(keys, np.roll(tokens, back))
-            yield Events(back + 1, text, model, context, keys[predicted], shorter)
+        model, tokens = models[text], code(chain_hash(np.repeat(models, sizes), tokens))
+        columns = [tokens[predicted - back] for back in reversed(range(self.order))]
+        for order in range(1, self.order + 1):
+            yield Events(order, text, model, columns[-order:])
 
         text = text_of_word[bands != 0]
         model = chain_hash(bands[bands != 0], models[text])
-        yield Events(1, text, model, model, chain_hash(model, names[bands != 0]), model)
-
-    def terms(self, words: Words, languages: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Texts and keys, such that the weights of a text's keys add up to its log-probability.
-
-        An n-gram's weight includes what it weighs as the next token's context. That leaves the
-        empty context and those at the start of a text to be named.
-        """
-        for events in self.events(words, languages):
-            named = (events.order == 1) | (np.diff(events.text, prepend=-1) != 0)
-            yield events.text, events.gram
-            yield events.text[named], events.context[named]
+        yield Events(1, text, model, [code(chain_hash(model, names[bands != 0]))])
 
     def _traits(self, words: Words) -> tuple[np.ndarray, ...]:
         """Per spelling: hashes of its letters, band (0 if spelled), token and marks (0 if none)."""
@@ -89,13 +83,13 @@ class Reading:
         runs = signs.dictionary.to_pylist()
         marks = np.zeros(len(letters), np.uint64)
         marks[marked.to_numpy(zero_copy_only=False)] = (
-            hash_strings(runs) * np.array([run != "" for run in runs], np.uint64)
+            hash_string_array(signs.dictionary) * np.array([run != "" for run in runs], np.uint64)
         )[signs.indices.to_numpy()]
         bare = pc.replace_substring_regex(mixed, f"[^{_WORD_CHARACTERS}]+", "")
         letters = pc.replace_with_mask(letters, marked, bare)
 
         lower, length = pc.utf8_lower(letters), pc.utf8_length(letters).to_numpy()
-        names = hash_strings(lower.to_pylist())
+        names = hash_string_array(lower)
         bands = (1 + np.minimum(length // LETTERS_PER_BAND, LAST_BAND)).astype(np.uint64)
         bands[length <= (np.inf if self.spelled is None else self.spelled)] = 0
         cases = [pc.not_equal(letters, lower), pc.utf8_is_upper(letters)]

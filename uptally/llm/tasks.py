@@ -58,6 +58,26 @@ def map_chunks(
     return map_partitions(rows, lambda chunks: map(work, chunks), schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    work: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """Give `work` the rows that each side has of one key. The caller keeps these groups small."""
+    supply_library(left.sparkSession)
+    fields = StructType.fromDDL(schema)
+    arrow_fields = to_arrow_schema(fields)
+
+    def run(own: pa.Table, other: pa.Table) -> pa.Table:
+        result = pa.Table.from_arrays(list(work(own, other)), schema=arrow_fields)
+        _return_free_memory()
+        return result
+
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, fields)
+
+
 def runs_of(chunks: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Regroup chunks that are sorted by an integer key into one batch per key."""
     pending: list[pa.RecordBatch] = []

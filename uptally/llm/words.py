@@ -85,6 +85,12 @@ def hash_strings(strings: Iterable[str]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, map(str.encode, strings)), np.uint64)
 
 
+def hash_string_array(strings: pa.Array) -> np.ndarray:
+    """`hash_strings` for an array without nulls, whose bytes need not be decoded for it."""
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The output function of the SplitMix64 generator: a bijection that looks random."""
     values = values ^ (values >> np.uint64(30))

@@ -39,6 +39,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return stored
 
 
+def materialize_in_buckets(rows: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+    """`materialize` rows so that grouping or joining them by `key` does not shuffle them.
+
+    Each task writes a file per bucket that it has rows of, so a key's rows should lie together.
+    """
+    spark = rows.sparkSession
+    path, name = new_folder(spark, label), f"uptally_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
+    stored = spark.table(name)
+    # The table is external, so its files stay, and `stored` already knows their buckets.
+    spark.sql(f"DROP TABLE {name}")
+    _scratch[stored] = Folder(spark, path)
+    _scratch[stored].discard_at_exit()
+    return stored
+
+
 def release(*stored: DataFrame) -> None:
     """Free results of `materialize` that nothing will read again. Other rows are left alone."""
     for rows in stored:
