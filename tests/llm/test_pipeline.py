@@ -8,7 +8,9 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, prose
 from uptally.llm.presets import WORD_TOKENIZER
+from uptally.llm.tasks import supply_library
 from uptally.llm.vocabularies import vocabulary_file
+from uptally.sources import workspace
 
 FOOTER = "All of the lobade is in the kimuna."
 
@@ -72,3 +74,12 @@ def test_published_sequences_hold_the_tokens_of_the_cleaned_texts(spark, tmp_pat
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_tables(spark, tmp_path, [], range(0))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_quality_stage_leaves_no_model_on_disk(spark, tmp_path, monkeypatch):
+    docs = write_tables(spark, tmp_path, [(n, prose(n, 4000)) for n in range(60)], range(60))
+    supply_library(spark)
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr(workspace, "_shared_folder", lambda _: str(scratch))
+    assert corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)).count() == 60
+    assert 0 < sum(file.stat().st_size for file in scratch.rglob("*.parquet")) < 50_000

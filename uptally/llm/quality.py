@@ -9,7 +9,7 @@ from uptally.llm.language_model import LanguageModel
 from uptally.llm.lookups import only_documents, without_documents
 from uptally.llm.ngrams import Reading
 from uptally.operators.joins import skew_join
-from uptally.sources.workspace import materialize
+from uptally.sources.workspace import materialize, release
 
 # One trusted document in so many is not trained on, to show how unseen good text scores.
 FOLDS = 5
@@ -45,6 +45,7 @@ def classify_quality(
     ids = trusted.select(F.col("doc_id").cast("long")).withColumn("held_out", held_out)
     model = LanguageModel.fit(only_documents(docs, ids.where("NOT held_out")), reading)
     scored = materialize(model.perplexities(docs).join(ids.distinct(), "doc_id", "left"), "scores")
+    release(model.bundles, model.hot)
 
     edge = F.exp(F.floor(F.ln("perplexity") * BINS_PER_NAT + 1) / BINS_PER_NAT)
     by_trusted = F.percentile(F.when(F.col("held_out"), edge), trusted_quantile)
