@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from random import Random
 
@@ -13,6 +14,8 @@ import pytest
 from tests.comparing import plan_of
 from tests.llm.corpus import documents, prose
 from uptally.llm import language_model, presets
+from uptally.llm.bundles import by_kind
+from uptally.llm.key_table import KeyTable
 from uptally.llm.kneser_ney import FALLBACK_DISCOUNTS
 from uptally.llm.language_model import LanguageModel
 from uptally.llm.ngrams import Reading
@@ -94,6 +97,46 @@ def test_a_model_takes_few_bytes_for_each_word_of_its_text(spark, tmp_path, monk
     assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 6 * 200_000
 
 
+def test_opening_a_shard_takes_little_memory_for_each_of_its_n_grams(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    drawn = np.random.default_rng(0).integers(0, 700, (100, 6000)).astype(str)
+    model = LanguageModel.fit(documents(spark, list(enumerate(map(" ".join, drawn)))))
+    shard = model.bundles.toArrow()
+    assert model.sharding.shards == 1
+    tracemalloc.start()
+    try:
+        list(language_model._answers(by_kind(shard), model.sharding))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 120 * drawn.size
+
+
+def test_slices_that_different_tasks_read_change_no_perplexity(spark, monkeypatch):
+    counts = language_model._counts
+    monkeypatch.setattr(language_model, "SLICE_GRAMS", 20)
+    monkeypatch.setattr(language_model, "_counts", lambda *given: counts(*given).repartition(3))
+    training, texts = [prose(n) for n in range(30)], [prose(n) for n in range(25, 35)]
+    model = LanguageModel.fit(documents(spark, list(enumerate(training))))
+    assert model.bundles.where(f"kind = {language_model._COUNTS}").count() > model.sharding.shards
+
+    textbook = TextbookModel([gram for text in training for gram in read(text, math.inf)[0]])
+    scored = model.perplexities(documents(spark, list(enumerate(texts))))
+    for row, text in zip(sorted(scored.collect()), texts, strict=True):
+        total = sum(math.log(textbook.probability(gram)) for gram in read(text, math.inf)[0])
+        assert row.perplexity == pytest.approx(math.exp(-total / (row.n_words + 1)), rel=1e-9)
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 5000])
+def test_a_key_table_finds_what_a_dictionary_finds(size):
+    drawn = np.random.default_rng(0).integers(2**32, 2**63, 5000).tolist()
+    keys = np.array([2**64 - 1, *range(3000), *drawn], np.uint64)
+    expected = {key: place + 0.5 for place, key in enumerate(keys[:size].tolist())}
+    values, missing = KeyTable(keys[:size], np.arange(size) + 0.5).find(keys)
+    assert values.tolist() == [expected.get(key, 0) for key in keys.tolist()]
+    assert missing.tolist() == [key not in expected for key in keys.tolist()]
+
+
 def test_rows_stored_in_buckets_are_grouped_without_a_shuffle(spark):
     stored = workspace.materialize_in_buckets(spark.range(5), "numbers", "id", 2)
     sizes = map_cogroups(

@@ -25,22 +25,30 @@ _LARGE = (1 << 24) - 1
 type Records = Sequence[np.ndarray]
 
 
-def bundled(kind: int, shards: np.ndarray, records: Records) -> Columns:
+def bundled(kind: int, shards: np.ndarray, records: Iterable[np.ndarray]) -> Columns:
     """One row of `BUNDLES` per shard, with its records in their order."""
     sizes, codec = np.bincount(shards.astype(np.int64)), pa.Codec("zstd")
     order = np.argsort(shards.astype(np.min_scalar_type(len(sizes))), kind="stable")
     used = np.flatnonzero(sizes)
-    data = [[] for _ in used]
+    data, offsets = [[] for _ in used], offsets_of(sizes[used])
     for column in records:
-        values = column.view(np.uint64)[order]
-        for pieces, (start, end) in zip(data, pairwise(offsets_of(sizes[used])), strict=True):
-            own = values[start:end]
-            planes = np.minimum(own, _LARGE).astype("<u4").view(np.uint8).reshape(-1, 4).T[:3]
-            for piece in (*planes.copy(), own[own >= _LARGE]):
+        values = column.view(np.uint64)
+        small = np.minimum(values, _LARGE, out=np.empty(len(values), np.uint32)).take(order)
+        apart = np.flatnonzero(small == _LARGE)
+        planes = [((small >> shift).astype(np.uint8), offsets) for shift in (0, 8, 16)]
+        for whole, cuts in (*planes, (values[order[apart]], np.searchsorted(apart, offsets))):
+            for pieces, (start, end) in zip(data, pairwise(cuts.tolist()), strict=True):
+                piece = whole[start:end]
                 pieces.append(codec.compress(piece, asbytes=True) if piece.any() else b"")
     return used, np.full(len(used), kind), sizes[used], data
 
 
+def bundled_parts(kind: int, parts: Iterable[Records]) -> Columns:
+    """`bundled` for parts whose first column is the shard. They are joined a column at a time."""
+    columns = map(np.concatenate, zip(*parts, strict=True))
+    return bundled(kind, next(columns), columns)
+
+
 def per_shard(
     bundles: DataFrame,
     shards: int,
@@ -69,8 +77,9 @@ def map_bundles(
 
 def by_kind(*tables: pa.Table) -> Iterator[tuple[int, Records]]:
     """The bundles of some tables in order of kind, opened one at a time."""
-    rows = sorted((row for table in tables for row in table.to_pylist()), key=itemgetter("kind"))
-    return ((row["kind"], _opened(row)) for row in rows)
+    rows = (table.slice(place, 1) for table in tables for place in range(len(table)))
+    for kind, row in sorted(((row["kind"][0].as_py(), row) for row in rows), key=itemgetter(0)):
+        yield kind, _opened(*row.to_pylist())
 
 
 def concatenated(parts: Iterable[Records]) -> Records:

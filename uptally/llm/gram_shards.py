@@ -8,13 +8,16 @@ for one shard is *spread* over several, by the last token.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 
 from uptally.llm.bundles import Records
+from uptally.llm.key_table import KeyTable
 from uptally.llm.words import chain_hash, scramble
 
 
@@ -28,8 +31,8 @@ class Sharding:
 
     def code(self, tokens: np.ndarray) -> np.ndarray:
         """A frequent token's rank, which compresses well. Any other token keeps its hash."""
-        ranks = self._ranks.get_indexer(tokens)
-        return np.where(ranks < 0, tokens, ranks.view(np.uint64))
+        ranks, rare = self._ranks.find(tokens)
+        return np.where(rare, tokens, ranks)
 
     def is_spread(self, pivots: np.ndarray) -> np.ndarray:
         return pivots < len(self.spreads)
@@ -41,8 +44,8 @@ class Sharding:
         return places % self.shards
 
     @cached_property
-    def _ranks(self) -> pd.Index:
-        return pd.Index(self.frequent)
+    def _ranks(self) -> KeyTable:
+        return KeyTable(self.frequent, np.arange(len(self.frequent), dtype=np.uint32))
 
 
 def pivots_of(tokens: Records) -> np.ndarray:
@@ -50,6 +53,19 @@ def pivots_of(tokens: Records) -> np.ndarray:
     return tokens[-2:][0]
 
 
+def slices_of(tokens: Records, size: int) -> Iterator[np.ndarray]:
+    """The places of all n-grams, about `size` at a time; those of one pivot stay together.
+
+    They are in the order of their contexts, read backwards.
+    """
+    # Numpy sorts 16-bit digits in linear time.
+    keys, shifts = tokens[:-1] or tokens, range(0, 64, 16)
+    order = np.lexsort([(key >> shift).astype(np.uint16) for key in keys for shift in shifts])
+    pivots = pivots_of(tokens)[order]
+    starts = np.unique(np.searchsorted(pivots, pivots[::size]))
+    return (order[start:end] for start, end in pairwise([*starts, len(order)]))
+
+
 def key_of(tokens: Records) -> np.ndarray:
     """A 64-bit hash of each sequence of tokens, which `chain_hash` extends by a token."""
     return reduce(chain_hash, tokens, np.ones(1, np.uint64))

@@ -5,23 +5,24 @@ the logarithm of how much likelier it is than by backing off. A text's log-proba
 sum of the weights of all its n-grams and contexts, with nothing for those never seen.
 
 Only the counts of a model's highest order are stored, as records of model, count and tokens. A
-shard derives the lower orders and the weights from its own counts. Three things depend on other
-shards too, and are summed and joined as tables: the discounts, the unigrams, and the contexts of
-spread pivots.
+shard derives the lower orders and the weights from its own counts, a slice of whole pivots at a
+time. Three things depend on other shards too, and are summed and joined as tables: the discounts,
+the unigrams, and the contexts of spread pivots.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cached_property
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptally.llm.bundles import Records
+from uptally.llm.bundles import Records, concatenated
 from uptally.llm.gram_shards import Sharding, grouped, grouped_runs, key_of
+from uptally.llm.key_table import KeyTable
 from uptally.llm.tasks import Columns
 from uptally.llm.words import chain_hash
 from uptally.operators.joins import skew_join
@@ -39,40 +40,15 @@ _ORDER, _UNIGRAM, _CONTEXT = range(3)
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-class Weights:
-    """The weights of distinct keys. Any other key weighs nothing."""
-
-    def __init__(self, keys: np.ndarray, weights: np.ndarray) -> None:
-        self._keys, self._weights = keys, np.append(weights, 0.0)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's weight, and whether it is missing."""
-        places = self._index.get_indexer(keys)
-        return self._weights[places], places < 0
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self._keys)
-
-
-def shares_of(shard: int, grams: Records, sharding: Sharding) -> Iterator[Columns]:
+def shares_of(shard: int, slices: Iterable[Records], sharding: Sharding) -> Iterator[Columns]:
     """What a shard's counts add to the sums over all shards, as rows of `SHARES_SCHEMA`."""
-    for model, counts, uses, tokens, _ in _orders(grams):
-        order = len(tokens)
-        if order == 1:
-            wanted = [(_UNIGRAM, slice(None), tokens[0])]
-        else:
-            spread = np.flatnonzero(sharding.is_spread(tokens[-2]))
-            contexts = key_of([token[spread] for token in tokens[:-1]])
-            wanted = [(_ORDER, slice(None), _order_key(model, order)), (_CONTEXT, spread, contexts)]
-        for role, rows, keys in wanted:
-            groups, places = grouped(keys)
-            addends = [counts[rows], uses[rows], None, *(counts[rows] == n for n in range(1, 5))]
-            yield [
-                *(np.full(len(places), value) for value in (shard, role, order)),
-                *(column[places].view(np.int64) for column in (model[rows], keys)),
-                *(np.bincount(groups, addend).astype(np.int64) for addend in addends),
-            ]
+    parts = defaultdict(list)
+    for grams in slices:
+        for role, order, share in _slice_shares(grams, sharding):
+            parts[role, order].append(share)
+    for role, order in list(parts):
+        share = _per_key(*concatenated(parts.pop((role, order))))
+        yield [*(np.full(len(share[0]), value) for value in (shard, role, order)), *share]
 
 
 def estimate_shared(shares: DataFrame) -> DataFrame:
@@ -105,15 +81,54 @@ def estimate_shared(shares: DataFrame) -> DataFrame:
             return materialize(shared, "weights")
 
 
-def shard_weights(grams: Records, shared: Records, sharding: Sharding) -> list[list[Weights]]:
+def shard_weights(
+    slices: Iterable[Records], shared: Records, sharding: Sharding
+) -> dict[int, list[KeyTable]]:
     """Per order from 2 up, the weights of a shard's n-grams and of its contexts that it has whole.
 
-    `grams` are sorted by their contexts, read backwards. `shared` has `key`, `a`, `b` and `c` of
+    The counts come as `slices_of` cuts them, in any order. `shared` has `key`, `a`, `b` and `c` of
     `estimate_shared` for the shard's shares.
     """
     known, values = pd.Index(shared[0]), np.stack(shared[1:]).view(np.float64)
+    gains, backoffs = defaultdict(list), defaultdict(list)
+    for grams in slices:
+        for order, own_gains, own_backoffs in _slice_weights(grams, known, values, sharding):
+            gains[order].append(own_gains)
+            backoffs[order].append(own_backoffs)
+    return {
+        order: [KeyTable(*concatenated(parts.pop(order))) for parts in (gains, backoffs)]
+        for order in sorted(gains)
+    }
+
+
+def _slice_shares(grams: Records, sharding: Sharding) -> Iterator[tuple[int, int, Records]]:
+    for model, counts, uses, tokens, _ in _orders(grams):
+        order = len(tokens)
+        if order == 1:
+            wanted = [(_UNIGRAM, slice(None), tokens[0])]
+        else:
+            spread = np.flatnonzero(sharding.is_spread(tokens[-2]))
+            contexts = key_of([token[spread] for token in tokens[:-1]])
+            wanted = [(_ORDER, slice(None), _order_key(model, order)), (_CONTEXT, spread, contexts)]
+        for role, rows, keys in wanted:
+            addends = [counts[rows], uses[rows], None, *(counts[rows] == n for n in range(1, 5))]
+            yield role, order, _per_key(model[rows], keys, *addends)
+
+
+def _per_key(model: np.ndarray, keys: np.ndarray, *addends: np.ndarray | None) -> Records:
+    """The model of each distinct key, the key, and its sums. An addend of None counts records."""
+    groups, places = grouped(keys)
+    return [
+        *(column[places].view(np.int64) for column in (model, keys)),
+        *(np.bincount(groups, addend).astype(np.int64) for addend in addends),
+    ]
+
+
+def _slice_weights(
+    grams: Records, known: pd.Index, values: np.ndarray, sharding: Sharding
+) -> Iterator[tuple[int, Records, Records]]:
     (*_, (words,), _), *higher = reversed(list(_orders(grams)))
-    probabilities, weights = values[0, known.get_indexer(words)], []
+    probabilities = values[0, known.get_indexer(words)]
     for model, counts, _, tokens, shorter in higher:
         models, firsts = grouped_runs([model])
         rules = known.get_indexer(_order_key(model[firsts], len(tokens)))
@@ -125,9 +140,8 @@ def shard_weights(grams: Records, shared: Records, sharding: Sharding) -> list[l
         total[spread], freed[spread] = values[:2, known.get_indexer(contexts[spread])]
         kept, lower = counts - discounts, freed[groups] * probabilities[shorter]
         probabilities = (kept + lower) / total[groups]
-        gains = Weights(chain_hash(contexts[groups], tokens[-1]), np.log1p(kept / lower))
-        weights.append([gains, Weights(contexts[~spread], np.log(freed / total)[~spread])])
-    return weights
+        gains = chain_hash(contexts[groups], tokens[-1]), np.log1p(kept / lower)
+        yield len(tokens), gains, (contexts[~spread], np.log(freed / total)[~spread])
 
 
 def _orders(grams: Records) -> Iterator[tuple]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import batched, chain, groupby
 from operator import itemgetter
@@ -25,16 +25,17 @@ from uptally.llm.bundles import (
     BUNDLES,
     Records,
     bundled,
+    bundled_parts,
     by_kind,
     concatenated,
     map_bundles,
     per_shard,
     regrouped,
 )
-from uptally.llm.gram_shards import Sharding, grouped, grouped_runs, key_of, pivots_of
-from uptally.llm.kneser_ney import Weights
+from uptally.llm.gram_shards import Sharding, grouped, grouped_runs, key_of, pivots_of, slices_of
+from uptally.llm.key_table import KeyTable
 from uptally.llm.ngrams import Reading
-from uptally.llm.tasks import Columns, map_chunks, map_cogroups, map_partitions
+from uptally.llm.tasks import Columns, map_chunks, map_cogroups, map_partitions, small_batches
 from uptally.llm.words import Words, chain_hash, scramble
 from uptally.operators.joins import flag_matches
 from uptally.sources.workspace import materialize, materialize_in_buckets, release, staged
@@ -43,6 +44,8 @@ HOT_KEYS = 1 << 19
 CODED_TOKENS = 1 << 20
 # A shard counts about so many tokens of the training text.
 SHARD_TOKENS = 1 << 20
+# Its counts are stored and smoothed in slices of about so many n-grams.
+SLICE_GRAMS = 1 << 16
 # So many chunks of text, or of narrow rows, are bundled at once.
 TEXT_CHUNKS, ROW_CHUNKS = 3, 256
 # More text than this is scored in lots, one after the other, so that only one lot's n-grams are
@@ -71,28 +74,9 @@ class LanguageModel:
     def fit(cls, trusted: DataFrame, reading: Reading = Reading()) -> LanguageModel:
         """Count every n-gram of every `text`, by `lang`. A null language is one of its own."""
         texts = _texts(trusted)
-        sharding = _sharding(texts, reading)
-        sent = texts.sparkSession.sparkContext.broadcast(sharding)
-        counts = materialize(_counts(texts, reading, sent), "grams")
-
-        def share(shard: int, bundles: Iterator[tuple[int, Records]]) -> Iterator[Columns]:
-            for _, grams in bundles:
-                yield from kneser_ney.shares_of(shard, grams, sent.value)
-
-        with staged(map_bundles(counts, share, kneser_ney.SHARES_SCHEMA), "shares") as shares:
-            shared = kneser_ney.estimate_shared(shares)
-            weights = shared.where("weight IS NOT NULL").select("key", "weight", "uses")
-            returned = shares.select("shard", "key").join(shared, "key")
-            dealt = weights.select(F.pmod("key", F.lit(sharding.shards)), "key", "weight")
-            both = _bundled_rows(_SHARED, returned.select("shard", "key", "a", "b", "c")).union(
-                _bundled_rows(_WEIGHTS, dealt)
-            )
-            estimates = materialize(both.hint("rebalance", "shard"), "estimates")
-        hot = materialize(_most_used(weights, HOT_KEYS), "hot-weights")
-        release(shared)
-        whole = counts.where(F.col("kind") == _COUNTS).union(estimates)
-        bundles = materialize_in_buckets(whole, "model", "shard", sharding.shards)
-        release(counts, estimates)
+        with small_batches(texts.sparkSession):
+            sharding = _sharding(texts, reading)
+            bundles, hot = _estimated(texts, reading, sharding)
         return cls(bundles, hot, texts.select("lang").distinct(), sharding, reading)
 
     def perplexities(self, docs: DataFrame, hot_keys: int = HOT_KEYS) -> DataFrame:
@@ -102,11 +86,12 @@ class LanguageModel:
         are left out, and rows that share an id are scored together as one document.
         """
         hot = _most_used(self.hot, hot_keys).select("key", "weight").toArrow()
-        hot = Weights(hot["key"].to_numpy().view(np.uint64), hot["weight"].to_numpy())
+        hot = KeyTable(hot["key"].to_numpy().view(np.uint64), hot["weight"].to_numpy())
         sent = docs.sparkSession.sparkContext.broadcast((self.sharding, hot))
-        lots, lot_bytes = _lots(_texts(docs).where("doc_id IS NOT NULL"))
-        copies = math.ceil(lot_bytes / (self.sharding.shards * TASK_TEXT_BYTES))
-        scores = (materialize(self._totals(texts, sent, copies), "totals") for texts in lots)
+        with small_batches(docs.sparkSession):
+            lots, lot_bytes = _lots(_texts(docs).where("doc_id IS NOT NULL"))
+            copies = math.ceil(lot_bytes / (self.sharding.shards * TASK_TEXT_BYTES))
+            scores = [materialize(self._totals(texts, sent, copies), "totals") for texts in lots]
         totals = reduce(DataFrame.union, scores)
         languages = _texts(docs).groupBy("doc_id").agg(F.min("lang").alias("lang"))
         scored = flag_matches(totals.join(languages, "doc_id"), self.languages, "modelled")
@@ -116,16 +101,17 @@ class LanguageModel:
     def _totals(self, texts: DataFrame, sent: Broadcast, copies: int) -> DataFrame:
         """Per `doc_id`: the `log` of its probability, and its numbers of words and of ends."""
         reading, sums = self.reading, math.ceil(self.sharding.shards * copies / SHARDS_PER_SUM)
+        # Tokens reach a shard coded, so it loads neither the vocabulary nor the hot weights.
+        layout = replace(self.sharding, frequent=np.empty(0, np.uint64))
 
         def ask(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for some in batched(chunks, TEXT_CHUNKS):
                 asked = [_requests(chunk, reading, *sent.value) for chunk in some]
                 for kind in (_TEXT_GRAMS, _TEXT_KEYS, _TEXT_TOTALS):
-                    shards, *records = concatenated(own.pop(kind) for own in asked)
-                    yield bundled(kind, shards, records)
+                    yield bundled_parts(kind, (own.pop(kind) for own in asked))
 
         def answer(shard: pa.Table, requests: pa.Table) -> Columns:
-            totals = _per_document(_answers(by_kind(shard, requests), sent.value[0]))
+            totals = _per_document(_answers(by_kind(shard, requests), layout))
             return bundled(_TEXT_TOTALS, scramble(totals[0]) % sums, totals)
 
         def add(_: int, bundles: Iterator[tuple[int, Records]]) -> Iterator[Columns]:
@@ -175,25 +161,49 @@ def _sharding(texts: DataFrame, reading: Reading) -> Sharding:
     return Sharding(shards, frequent["key"].to_numpy().view(np.uint64), spreads[spreads > 1])
 
 
-def _counts(texts: DataFrame, reading: Reading, sent: Broadcast) -> DataFrame:
-    """Per shard, a bundle of its distinct n-grams and one of its banded words, with counts.
+def _estimated(
+    texts: DataFrame, reading: Reading, sharding: Sharding
+) -> tuple[DataFrame, DataFrame]:
+    """The stored bundles of a model of the texts, and its most used weights."""
+    sent = texts.sparkSession.sparkContext.broadcast(sharding)
+    counts = materialize(_counts(texts, reading, sent), "grams")
+
+    def share(shard: int, bundles: Iterator[tuple[int, Records]]) -> Iterator[Columns]:
+        return kneser_ney.shares_of(shard, (grams for _, grams in bundles), sent.value)
+
+    with staged(map_bundles(counts, share, kneser_ney.SHARES_SCHEMA), "shares") as shares:
+        shared = kneser_ney.estimate_shared(shares)
+        weights = shared.where("weight IS NOT NULL").select("key", "weight", "uses")
+        returned = shares.select("shard", "key").join(shared, "key")
+        dealt = weights.select(F.pmod("key", F.lit(sharding.shards)), "key", "weight")
+        both = _bundled_rows(_SHARED, returned.select("shard", "key", "a", "b", "c")).union(
+            _bundled_rows(_WEIGHTS, dealt)
+        )
+        estimates = materialize(both.hint("rebalance", "shard"), "estimates")
+    hot = materialize(_most_used(weights, HOT_KEYS), "hot-weights")
+    release(shared)
+    whole = counts.where(F.col("kind") == _COUNTS).union(estimates)
+    bundles = materialize_in_buckets(whole, "model", "shard", sharding.shards)
+    release(counts, estimates)
+    return bundles, hot
 
-    N-grams are sorted by their contexts, read backwards.
-    """
+
+def _counts(texts: DataFrame, reading: Reading, sent: Broadcast) -> DataFrame:
+    """Each shard's distinct n-grams and its banded words, with counts, in a bundle per slice."""
 
     def counted(chunk: pa.RecordBatch) -> list[Records]:
         *_, highest, banded = reading.events(
             Words.split(chunk["text"]), chunk["lang"], sent.value.code
         )
-        return [
+        both = (
             _summed([events.model, np.ones(len(events.model), np.int64), *events.tokens])
             for events in (highest, banded)
-        ]
+        )
+        return [[sent.value.shard_of(grams[2:]), *grams] for grams in both]
 
     def bundle(chunks: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        both = [concatenated(parts) for parts in zip(*map(counted, chunks))]
-        for kind, grams in zip((_COUNTS, _BAND_COUNTS), both, strict=True):
-            yield bundled(kind, sent.value.shard_of(grams[2:]), grams)
+        for kind, *parts in zip((_COUNTS, _BAND_COUNTS), *map(counted, chunks), strict=True):
+            yield bundled_parts(kind, parts)
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return chain.from_iterable(map(bundle, batched(chunks, TEXT_CHUNKS)))
@@ -201,8 +211,8 @@ def _counts(texts: DataFrame, reading: Reading, sent: Broadcast) -> DataFrame:
     def merge(shard: int, bundles: Iterator[tuple[int, Records]]) -> Iterator[Columns]:
         for kind, own in groupby(bundles, itemgetter(0)):
             grams = _summed(concatenated(records for _, records in own))
-            order = np.lexsort(grams[2:-1] or grams[2:])
-            yield bundled(kind, np.full(len(order), shard), [column[order] for column in grams])
+            for rows in slices_of(grams[2:], SLICE_GRAMS):
+                yield bundled(kind, np.full(len(rows), shard), (column[rows] for column in grams))
 
     return per_shard(map_partitions(texts, count, BUNDLES), sent.value.shards, merge, BUNDLES)
 
@@ -236,7 +246,7 @@ def _bundled_rows(kind: int, rows: DataFrame) -> DataFrame:
 
 
 def _requests(
-    chunk: pa.RecordBatch, reading: Reading, sharding: Sharding, hot: Weights
+    chunk: pa.RecordBatch, reading: Reading, sharding: Sharding, hot: KeyTable
 ) -> dict[int, Records]:
     """Per kind of bundle, the shards and records by which some texts are scored."""
     ids, words = chunk["doc_id"].to_numpy(), Words.split(chunk["text"])
@@ -262,27 +272,34 @@ def _requests(
 
 def _answers(bundles: Iterator[tuple[int, Records]], sharding: Sharding) -> Iterator[Records]:
     """Ids of documents, and what a shard adds to their log-probabilities, words and ends."""
-    shared, orders = [], []
-    dealt = Weights(np.empty(0, np.uint64), np.empty(0))
+    shared, orders = [], {}
+    dealt = KeyTable(np.empty(0, np.uint64), np.empty(0))
 
     def weigh(kind: int, columns: Records) -> np.ndarray:
         if kind == _TEXT_KEYS:
             return dealt.find(columns[0])[0]
-        logs = np.zeros(len(columns[0]))
-        for order, (gains, backoffs) in enumerate(orders, start=2):
+        logs, seen = np.zeros(len(columns[0])), np.arange(len(columns[0]))
+        for order, (gains, backoffs) in orders.items():
             contexts = key_of(columns[-order:-1])
-            logs += backoffs.find(contexts)[0] + gains.find(chain_hash(contexts, columns[-1]))[0]
+            logs += backoffs.find(contexts)[0]
+            # An n-gram can have been seen only if its shorter form was.
+            weights, missing = gains.find(chain_hash(contexts[seen], columns[-1][seen]))
+            logs[seen] += weights
+            seen = seen.compress(~missing)
         return logs
 
     for kind, own in groupby(bundles, itemgetter(0)):
         parts = (records for _, records in own)
         if kind == _SHARED:
             shared = concatenated(parts)
+            # A key comes more than once if the shard's slices were read by several tasks.
+            places = grouped(shared[0])[1]
+            shared = [column[places] for column in shared]
         elif kind == _COUNTS:
-            orders = kneser_ney.shard_weights(next(parts), shared, sharding)
+            orders = kneser_ney.shard_weights(parts, shared, sharding)
         elif kind == _WEIGHTS:
             keys, weights = concatenated(parts)
-            dealt = Weights(keys, weights.view(np.float64))
+            dealt = KeyTable(keys, weights.view(np.float64))
         elif kind == _TEXT_TOTALS:
             yield from parts
         else:

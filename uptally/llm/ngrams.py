@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from string import ascii_letters, digits, punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -53,14 +54,15 @@ class Reading:
         """
         lengths = np.diff(words.offsets)
         text_of_word, models = owners_of(lengths), hash_string_array(languages)
-        names, bands, shapes, marks = (trait[words.codes] for trait in self._traits(words))
+        names, bands, shapes, marks = (trait.take(words.codes) for trait in self._traits(words))
 
         steps = offsets_of(1 + (marks != 0))
         places = steps[:-1] + self.order * text_of_word + self.order - 1
         sizes = np.diff(steps[words.offsets]) + self.order
         tokens = np.full(sizes.sum(), _START, np.uint64)
         tokens[places] = shapes + _repeats(names, text_of_word)
-        tokens[places[marks != 0] + 1] = marks[marks != 0]
+        marked = np.flatnonzero(marks != 0)
+        tokens[places[marked] + 1] = marks[marked]
         tokens[sizes.cumsum() - 1] = _END
 
         predicted = np.flatnonzero(places_in(sizes) >= self.order - 1)
@@ -79,14 +81,9 @@ class Reading:
         letters = words.spellings
         marked = pc.invert(pc.utf8_is_alnum(letters))
         mixed = letters.filter(marked)
-        signs = pc.replace_substring_regex(mixed, f"[{_WORD_CHARACTERS}]+", "").dictionary_encode()
-        runs = signs.dictionary.to_pylist()
         marks = np.zeros(len(letters), np.uint64)
-        marks[marked.to_numpy(zero_copy_only=False)] = (
-            hash_string_array(signs.dictionary) * np.array([run != "" for run in runs], np.uint64)
-        )[signs.indices.to_numpy()]
-        bare = pc.replace_substring_regex(mixed, f"[^{_WORD_CHARACTERS}]+", "")
-        letters = pc.replace_with_mask(letters, marked, bare)
+        marks[marked.to_numpy(zero_copy_only=False)] = _marks_of(mixed)
+        letters = pc.replace_with_mask(letters, marked, _letters_of(mixed))
 
         lower, length = pc.utf8_lower(letters), pc.utf8_length(letters).to_numpy()
         names = hash_string_array(lower)
@@ -97,6 +94,22 @@ class Reading:
         return names, bands, chain_hash(np.where(bands != 0, bands, names), case), marks
 
 
+def _marks_of(words: pa.Array) -> np.ndarray:
+    """A hash of each word's marks, or 0. Trimming leaves the slow pattern few different strings."""
+    trimmed = pc.ascii_trim(words, ascii_letters + digits).dictionary_encode()
+    signs = pc.replace_substring_regex(trimmed.dictionary, f"[{_WORD_CHARACTERS}]+", "")
+    hashes = hash_string_array(signs) * (pc.binary_length(signs).to_numpy() > 0)
+    return hashes[trimmed.indices.to_numpy()]
+
+
+def _letters_of(words: pa.Array) -> pa.Array:
+    """Each word without its marks. Most have them only at their ends, and need no pattern."""
+    trimmed = pc.ascii_trim(words, punctuation)
+    others = pc.invert(pc.ascii_is_alnum(trimmed))
+    bare = pc.replace_substring_regex(trimmed.filter(others), f"[^{_WORD_CHARACTERS}]+", "")
+    return pc.replace_with_mask(trimmed, others, bare)
+
+
 def _repeats(names: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """How many times in a row each word has just been used in its text."""
     fresh = np.ones(len(names), bool)

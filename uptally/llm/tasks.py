@@ -8,6 +8,7 @@ import platform
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -20,12 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from uptally.session import sizes_within
 from uptally.sources.files import Folder
 from uptally.sources.workspace import new_folder
 
 CHUNK_BYTES = 2 << 20
 # What a row is taken to weigh besides its text, so that chunks of tiny texts stay small too.
 ROW_BYTES = 512
+# In `small_batches`, the most bytes that go to Python at once, and rows that are read at once.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2 * CHUNK_BYTES,
+    "spark.sql.parquet.columnarReaderBatchSize": 512,
+}
 
 type Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -78,6 +85,15 @@ def map_cogroups(
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, fields)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep the session's batches within `SMALL_BATCHES` for the length of a block.
+
+    Spark's own sizes suit narrow rows. Thousands of texts are buffered several times on their way
+    to Python, mostly outside the heap, in memory that the executor keeps afterwards.
+    """
+    return sizes_within(spark, SMALL_BATCHES)
+
+
 def runs_of(chunks: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Regroup chunks that are sorted by an integer key into one batch per key."""
     pending: list[pa.RecordBatch] = []

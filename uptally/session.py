@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -56,18 +56,23 @@ def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[Non
     running.result()
 
 
-@contextmanager
-def small_tasks(spark: SparkSession) -> Iterator[None]:
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep the session's tasks within `SMALL_TASK_BYTES` for the length of a block.
 
     Spark sizes tasks by compressed bytes, and rows of ids and times take dozens of times as much
-    in its sorts and hash tables. Settings that are lower already are left alone.
+    in its sorts and hash tables.
     """
+    return sizes_within(spark, SMALL_TASK_BYTES)
+
+
+@contextmanager
+def sizes_within(spark: SparkSession, limits: Mapping[str, int]) -> Iterator[None]:
+    """Lower settings to their `limits` for the length of a block. Lower ones are left alone."""
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    current = {key: spark.conf.get(key) for key in SMALL_TASK_BYTES}
-    larger = {key: own for key, own in current.items() if as_bytes(own) > SMALL_TASK_BYTES[key]}
+    current = {key: spark.conf.get(key) for key in limits}
+    larger = {key: own for key, own in current.items() if as_bytes(own) > limits[key]}
     for key in larger:
-        spark.conf.set(key, SMALL_TASK_BYTES[key])
+        spark.conf.set(key, limits[key])
     try:
         yield
     finally:
