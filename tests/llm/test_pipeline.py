@@ -7,8 +7,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, prose
+from uptally.llm import language_model
 from uptally.llm.presets import WORD_TOKENIZER
-from uptally.llm.tasks import supply_library
+from uptally.llm.tasks import map_partitions, supply_library
 from uptally.llm.vocabularies import vocabulary_file
 from uptally.sources import workspace
 
@@ -83,3 +84,21 @@ def test_the_quality_stage_leaves_no_model_on_disk(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(workspace, "_shared_folder", lambda _: str(scratch))
     assert corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)).count() == 60
     assert 0 < sum(file.stat().st_size for file in scratch.rglob("*.parquet")) < 50_000
+
+
+def test_the_quality_stage_hands_python_few_megabytes_at_once(spark, tmp_path, monkeypatch):
+    rows = [(n, prose(n, 10) + " long" + "o" * 500_000) for n in range(30)]
+    docs = write_tables(spark, tmp_path, rows, range(30)).coalesce(1)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+
+    def checked(chunk):
+        assert chunk.get_total_buffer_size() < 6 << 20
+        return chunk
+
+    def map_checked(rows, work, schema):
+        return map_partitions(rows, lambda chunks: work(map(checked, chunks)), schema)
+
+    monkeypatch.setattr(language_model, "map_partitions", map_checked)
+    assert corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)).count() == 30
+    assert spark.conf.get(setting) == before
