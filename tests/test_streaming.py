@@ -8,6 +8,7 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.building import Site, at, clock, write_rows
@@ -252,6 +253,56 @@ def test_a_late_edit_opens_only_its_own_issues_and_month(spark, tmp_path, opened
     assert_matches_sql(job.result(), inbox.folder, definition(name))
 
 
+def counting(rows, counter):
+    """The same rows, each of which adds one to an accumulator whenever it is read."""
+
+    def count(_):
+        counter.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()("id"))
+
+
+def test_a_refresh_reads_its_batch_and_its_charges_at_most_twice(spark, tmp_path, monkeypatch):
+    site, read, tables = distant_issues(), Table.read_partitions, []
+    inbox = Inbox(spark, tmp_path / "inbox", site, ["changegroup"])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    class Counted(tracker.PenaltyRefresh):
+        def arrivals(self):
+            return counting(super().arrivals(), rows_read)
+
+    def recording_read(table, *arguments):
+        tables.append(table)
+        return read(table, *arguments)
+
+    job = Counted(inbox.inputs, tmp_path / "job", PAY_MONTHS)
+    inbox.deliver("changegroup", site["changegroup"][:-1])
+    job.catch_up()
+    arrived = sum(len(site[table]) for table in ("changegroup", "changeitem", *job.issue_tables))
+    assert rows_read.value == arrived - 1
+
+    rows_read.value = 0
+    monkeypatch.setattr(Table, "read_partitions", recording_read)
+    inbox.deliver("changegroup", site["changegroup"][-1:])
+    ledger = job.catch_up()
+    assert rows_read.value == 2 and tables.count(job.charges.table) == 2
+    assert_matches_sql(ledger, inbox.folder, definition("penalty_backfill"))
+
+
+def test_incomplete_and_repeated_edits_leave_the_ledger_as_it_is(spark, tmp_path):
+    site = distant_issues()
+    close = site["changegroup"][-1]
+    odd = [close, *({**close, column: None} for column in ("id", "issueid", "created"))]
+    inbox = Inbox(spark, tmp_path / "inbox", site, ["changegroup"])
+    job = tracker.PenaltyRefresh(inbox.inputs, tmp_path / "job", PAY_MONTHS)
+    for rows in (site["changegroup"] + odd, odd, []):
+        inbox.deliver("changegroup", rows)
+        charged = job.catch_up().where("issueid > 0").select("issueid", "bonus")
+        assert_same_rows(charged, [(1, -1440.0), (10**6, -1440.0), (2 * 10**6, -1440.0)])
+        assert job.ledger.version().number == job.charges.table.version().number == 1
+
+
 def test_an_upsert_rewrites_only_what_changes(make_inputs, tmp_path):
     inputs, written = make_inputs(distant_issues()), []
     for batch in ("id != 8", "id = 8", "id >= 3"):

@@ -97,6 +97,23 @@ def test_merges_insert_update_and_delete(spark, tmp_path, rows):
     assert len(keyed.table.version().folders) == 2
 
 
+@pytest.mark.parametrize(("chosen", "values"), [("true", {None, 1, 2}), ("false", set())])
+def test_staged_rows_come_with_their_values_even_if_null_or_none(spark, chosen, values):
+    given = spark.range(9).where(chosen).distinct()
+    with workspace.staged_with_values(given, "copy", F.expr("nullif(id % 3, 0)")) as (copy, found):
+        assert found == values
+        assert_same_rows(copy, given)
+
+
+def test_a_merge_of_nothing_or_of_a_row_without_a_part_leaves_no_table(spark, tmp_path, rows):
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], part=F.col("id") % 2)
+    keyed.merge(rows((1, 10, JAN)).where("id < 0"))
+    keyed.merge(rows((1, 10, JAN)), delete=F.lit(True))
+    with pytest.raises(ValueError, match="outside the partitions"):
+        keyed.merge(rows(("int(NULL)", 10, JAN)))
+    assert not keyed.table.exists()
+
+
 def test_only_scratch_is_ever_released(spark, tmp_path, rows):
     rows((1, 10, JAN)).write.parquet(f"{tmp_path}/given")
     given = spark.read.parquet(f"{tmp_path}/given")

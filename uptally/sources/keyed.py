stream_penalty_refresh: stop rereading batches and comparisons

Symptom: Each batch was read five times, its edits were joined back to their own log twice, and changed charges were worked out twice and then compared again by the merge.
Evidence: On 0.06 GB of input it read 86.8M rows in 258 stages, 132 of them scans, shuffled 972 MB and took 2,819 CPU seconds a GB; 30.8M of the rows were the batches alone.
Fix: Reuse what was just stored: take new edits as logged, look up only earlier edits that gain an item, keep the changed charges once, and note partitions while rows are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2017 -> 1561 s, shuffle 7.14 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 4.20 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 413 -> 413 MB; at 6 GB of input CPU 7762 -> 5445 s, shuffle 59.12 -> 39.53 GB, spill 0.12 -> 0.27 GB, read 38.31 -> 25.07 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 1175 -> 1142 MB; with hot keys, at 1 GB of input CPU 2010 -> 1451 s, shuffle 6.98 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 4.20 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 380 -> 470 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from uptally.operators.joins import skew_join
 from uptally.sources.tables import Table
-from uptally.sources.workspace import staged
+from uptally.sources.workspace import staged_with_values
 
 # Neighbouring ids share a partition; after so many ranges the partitions are used again.
 ID_RANGE_BITS, ID_RANGES = 16, 4096
@@ -27,18 +28,28 @@ class PartedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, part: Column) -> None:
         self.table = Table(spark, path, ["part"], f"{schema}, part string")
         self.columns = StructType.fromDDL(schema).names
-        self._part = part.cast("string").alias("part")
+        self.part = part.cast("string").alias("part")
 
     def read(self, wanted: Callable[[str], bool] = lambda part: True) -> DataFrame:
         return self.table.read_partitions(wanted).drop("part")
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with some row of `keys`, whose columns must decide the part."""
-        nearby = self.read(self._parts_of(keys).__contains__)
+    def staging(
+        self, rows: DataFrame, label: str
+    ) -> AbstractContextManager[tuple[DataFrame, set[str]]]:
+        """The `staged` rows, and the parts of this table that they fall in."""
+        return staged_with_values(rows, label, self.part)
+
+    def matching(self, keys: DataFrame, parts: set[str] | None = None) -> DataFrame:
+        """The rows that agree with some row of `keys`, whose columns must decide the part.
+
+        Giving the keys' `parts` saves a pass over the keys.
+        """
+        parts = self._parts_of(keys) if parts is None else parts
+        nearby = self.read(parts.__contains__)
         return skew_join(nearby, keys.distinct(), keys.columns, "left_semi").select(*self.columns)
 
     def _parts_of(self, rows: DataFrame) -> set[str]:
-        return {part for (part,) in rows.select(self._part).distinct().collect()}
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
 
 
 class Log(PartedTable):
@@ -46,7 +57,7 @@ class Log(PartedTable):
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch unless it is there already, and return it as stored."""
-        return self.table.append_once(rows.select("*", self._part), batch_id).drop("part")
+        return self.table.append_once(rows.select("*", self.part), batch_id).drop("part")
 
 
 class KeyedTable(PartedTable):
@@ -68,28 +79,40 @@ class KeyedTable(PartedTable):
         self._key, self._newest_by = F.struct(*key).alias("_key"), list(newest_by)
 
     def merge(
-        self, rows: DataFrame, delete: Column | None = None, note: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        delete: Column | None = None,
+        note: Mapping[str, Any] | None = None,
+        *,
+        parts: set[str] | None = None,
+        compared: bool = False,
     ) -> None:
         """Insert or update `rows`, one per key; a row that meets `delete` removes its key.
 
         Only parts in which something changes are rewritten, so a repeated merge writes no row.
+        A caller can save a pass by giving `parts` that all the rows fall in, and another if it has
+        `compared` them with the table and kept only those that change it.
         """
         deleted = F.lit(False) if delete is None else F.coalesce(delete, F.lit(False))
-        with (
-            staged(rows.select(*self.columns, deleted.alias("_deleted")), "offered") as offered,
-            staged(self._effective(offered), "changes") as changes,
-        ):
-            if parts := self._parts_of(changes):
+        changes = rows.select(*self.columns, deleted.alias("_deleted"))
+        all_new = delete is None and not self.table.exists()
+        with ExitStack() as scratch:
+            if parts is None or all_new:
+                changes, parts = scratch.enter_context(self.staging(changes, "offered"))
+            if parts and not (compared or all_new):
+                effective = self._effective(changes, parts)
+                changes, parts = scratch.enter_context(self.staging(effective, "changes"))
+            if parts:
                 stored = self.read(parts.__contains__).select("*", self._key)
                 kept = stored.join(changes.select(self._key), "_key", "left_anti").drop("_key")
                 merged = kept.union(changes.where("NOT _deleted").drop("_deleted"))
-                self.table.replace(merged.select("*", self._part), zip(parts), note)
+                self.table.replace(merged.select("*", self.part), zip(parts), note)
             elif note:
                 self.table.annotate(note)
 
-    def _effective(self, offered: DataFrame) -> DataFrame:
+    def _effective(self, offered: DataFrame, parts: set[str]) -> DataFrame:
         row, old = F.struct(*self.columns), F.col("_old")
-        stored = self.read(self._parts_of(offered).__contains__)
+        stored = self.read(parts.__contains__)
         compared = offered.select("*", self._key).join(
             stored.select(self._key, row.alias("_old")), "_key", "left"
         )

@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from uptally.sources.files import Folder
 
@@ -72,6 +73,22 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         release(stored)
 
 
+@contextmanager
+def staged_with_values(rows: DataFrame, label: str, *columns: Column) -> Iterator[tuple]:
+    """The `staged` rows, followed by the set of values that each of `columns` takes in them.
+
+    The sets are gathered while the rows are written, and go to the driver. They are meant for
+    columns with few values, such as a table's partitions.
+    """
+    seen = Observation()
+    # Within a struct, null is collected like any other value.
+    sets = {f"set_{n}": F.collect_set(F.struct(column)) for n, column in enumerate(columns)}
+    observed = rows.observe(seen, *(values.alias(name) for name, values in sets.items()))
+    with staged(observed, label) as stored:
+        found = seen.get
+        yield stored, *({value for (value,) in found[name]} for name in sets)
+
+
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Once rows are stored, their shuffle files need not wait for a garbage collection."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from abc import abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from uptally.session import together
 from uptally.sources.inputs import Inputs
 from uptally.sources.keyed import KeyedTable, Log, id_range
 from uptally.sources.tables import Table
-from uptally.sources.workspace import staged
+from uptally.sources.workspace import staged, staged_with_values
 from uptally.streaming.job import StreamJob
 
 
@@ -111,13 +111,25 @@ class EditJob(StreamJob):
         return news
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.edits.add(batch.where("created IS NOT NULL"), batch_id)
-        edits = self.edits.matching(batch.select("id").dropna())
-        new = self.facts.add(self.extract(for_edits(self.inputs, edits)), batch_id)
-        named = new.select("issue_id").union(batch.where("id IS NULL").select("issueid"))
-        with staged(named.dropna().distinct(), "touched-issues") as ids:
-            touched = for_issues(self.inputs, ids, *self.issue_tables)
-            self.refresh(touched, ids, self.facts.matching(ids))
+        # Each use of a batch reads all its files, so the ids of items and issues are set aside.
+        bare_ids = batch.where("created IS NULL OR id IS NULL").drop("created")
+        with self.edits.staging(bare_ids, "signals") as (signals, edit_parts):
+            # Looked up before the batch is logged, these are the earlier edits that gain an item.
+            amended = self.edits.matching(signals.select("id").dropna(), edit_parts)
+            new = self._remember(batch, batch_id, amended)
+            named = new.select("issue_id").union(signals.where("id IS NULL").select("issueid"))
+            with self.facts.staging(named.dropna().distinct(), "touched-issues") as (ids, parts):
+                touched = for_issues(self.inputs, ids, *self.issue_tables)
+                self.refresh(touched, ids, self.facts.matching(ids, parts))
+
+    def _remember(
+        self, batch: DataFrame, batch_id: int, amended: DataFrame | None = None
+    ) -> DataFrame:
+        """Log a batch's edits; log and return the facts of these and of any `amended` ones."""
+        edits = self.edits.add(batch.where("created IS NOT NULL"), batch_id)
+        if amended is not None:
+            edits = edits.union(amended)
+        return self.facts.add(self.extract(for_edits(self.inputs, edits)), batch_id)
 
 
 class StepJob(EditJob):
@@ -233,22 +245,29 @@ class PenaltyRefresh(StepJob):
             part=id_range("issueid"),
         )
 
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        if self.ledger.exists() or self.edits.table.exists():
+            super().absorb(batch, batch_id)
+        else:
+            # The first batch has no earlier edits to amend, and all issues are charged anyway.
+            self._remember(batch, batch_id)
+            self._build()
+
     def refresh(self, touched: Inputs, ids: DataFrame, facts: DataFrame) -> None:
         if not self.ledger.exists():
             self._build()
             return
         ids = ids.toDF("issueid")
-        with self._deductions(touched, facts) as fresh:
-            old = self.charges.matching(ids).withColumnRenamed("digest", "old")
-            both = _digests(fresh).join(old, ["issueid", "period_start"], "full")
-            changed = both.where("digest IS DISTINCT FROM old")
-            months = {str(day) for (day,) in changed.select("period_start").distinct().collect()}
+        with (
+            self._deductions(touched, facts, ids.count()) as fresh,
+            self._changed_charges(fresh, ids) as (changed, months, parts),
+        ):
             if months:
                 stored = flag_matches(self.ledger.read_partitions(months.__contains__), ids, "hit")
                 kept = stored.where(~F.col("hit") | (F.col("issuetype_uid") == ledger.MONTH_LABEL))
                 new = fresh.where(F.col("period_start").cast("string").isin(*months))
                 self.ledger.replace(new.union(kept.select(*fresh.columns)), zip(months))
-                self.charges.merge(changed, delete=F.isnull("digest"))
+                self.charges.merge(changed, delete=F.isnull("digest"), parts=parts, compared=True)
 
     def catch_up(self) -> DataFrame:
         result = super().catch_up()
@@ -260,15 +279,27 @@ class PenaltyRefresh(StepJob):
 
     def _build(self) -> DataFrame:
         base = ledger.penalty_base(self.inputs, self.months, ledger.penalty_components(self.inputs))
-        with self._deductions(self.inputs, self.facts.read()) as deductions:
+        n_issues = self.inputs["issues"].count()
+        with self._deductions(self.inputs, self.facts.read(), n_issues) as deductions:
             self.charges.merge(_digests(deductions))
             return self.ledger.overwrite(base.unionByName(deductions))
 
+    def _changed_charges(
+        self, fresh: DataFrame, ids: DataFrame
+    ) -> AbstractContextManager[tuple[DataFrame, set[str], set[str]]]:
+        """The issues' digests that differ from the stored ones, with their months and parts."""
+        old = self.charges.matching(ids).withColumnRenamed("digest", "old")
+        both = _digests(fresh).join(old, ["issueid", "period_start"], "full")
+        changed = both.where("digest IS DISTINCT FROM old").drop("old")
+        month = F.col("period_start").cast("string")
+        return staged_with_values(changed, "changed-charges", month, self.charges.part)
+
     @contextmanager
-    def _deductions(self, inputs: Inputs, facts: DataFrame) -> Iterator[DataFrame]:
+    def _deductions(self, inputs: Inputs, facts: DataFrame, n_issues: int) -> Iterator[DataFrame]:
         """Steps and minutes are stored, or one task would hold the sorts and sums of all three."""
         with staged(self.steps(facts), "steps") as steps:
-            in_work = ledger.penalty_minutes(self._spread(inputs).with_steps(steps), self.months)
+            spread = self._spread(inputs, n_issues)
+            in_work = ledger.penalty_minutes(spread.with_steps(steps), self.months)
             paid = ledger.penalty_components(inputs)
             with (
                 staged(in_work, "minutes") as minutes,
@@ -276,12 +307,12 @@ class PenaltyRefresh(StepJob):
             ):
                 yield stored
 
-    def _spread(self, inputs: Inputs) -> Inputs:
+    def _spread(self, inputs: Inputs, n_issues: int) -> Inputs:
         """Deal out the issues by the rows that they may turn into, which Spark cannot foresee.
 
         An issue whose steps have not arrived yet counts in every month.
         """
-        issue_months = inputs["issues"].count() * len(self.months.starts)
+        issue_months = n_issues * len(self.months.starts)
         tasks = math.ceil(issue_months / self.ISSUE_MONTHS_PER_TASK)
         if tasks <= 1:
             return inputs
