@@ -18,6 +18,7 @@ from uptally.definitions import definition
 from uptally.jobs.issue_state import merge_issue_state
 from uptally.operators import ledger as ledger_rows
 from uptally.plans.presets import AS_OF, PAY_MONTHS
+from uptally.sources import workspace
 from uptally.sources.schemas import SCHEMAS
 from uptally.sources.tables import Table
 from uptally.streaming import alerts, tracker
@@ -313,6 +314,49 @@ def test_an_upsert_rewrites_only_what_changes(make_inputs, tmp_path):
     assert written == [{"part=0", "part=15", "part=30"}, {"part=0"}, set()]
 
 
+def test_an_upsert_sets_aside_only_the_rows_that_change(make_inputs, tmp_path, monkeypatch):
+    inputs, materialize, sizes = make_inputs(distant_issues()), workspace.materialize, []
+
+    def measuring(rows, label):
+        stored = materialize(rows, label)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(workspace, "materialize", measuring)
+    for batch in ("id != 8", "id >= 3", "id >= 3"):
+        edits = inputs["changegroup"].where(batch)
+        merge_issue_state(inputs.with_tables(changegroup=edits), str(tmp_path))
+    assert sizes == [3, 1, 0]
+
+
+def test_an_upsert_takes_nulls_repeats_and_batches_without_changes(make_inputs, tmp_path):
+    site = Site()
+    site.edit(1, at("10-01"), ("assignee", None, "ann"), ("status", None, "1"))
+    site.edit(1, at("10-02"), ("assignee", "ann", None), ("assignee", "ann", None))
+    site.edit(1, None, ("status", "1", "5"), ("priority", None, "2"))
+    site.edit(None, at("10-03"), ("summary", "a", "b"), (None, None, None))
+    first = site["changegroup"][0]
+    site["changegroup"] += [first, {**first, "issueid": 10**6}, {**first, "id": None}]
+    inputs = make_inputs(site)
+
+    def merged(batch: str):
+        edits = inputs["changegroup"].where(batch)
+        return merge_issue_state(inputs.with_tables(changegroup=edits), str(tmp_path))
+
+    assert merged("id < 0").isEmpty() and merged("id = 4").isEmpty()
+    assert not list(tmp_path.iterdir())
+    for batch in ("id = 2", "id IS DISTINCT FROM 2", "id = 4", "id < 0"):
+        state = merged(batch)
+    expected = [
+        (1, "assignee", None, at("10-02"), 2),
+        (1, "status", "1", at("10-01"), 1),
+        (1, "priority", "2", None, 3),
+        (10**6, "assignee", "ann", at("10-01"), 1),
+        (10**6, "status", "1", at("10-01"), 1),
+    ]
+    assert_same_rows(state, expected)
+
+
 def test_a_batch_runs_in_small_tasks_and_leaves_the_settings_as_they_were(
     spark, tmp_path, configure
 ):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptally.operators import history, versions
-from uptally.operators.increments import for_edits
+from uptally.operators.increments import extremes, for_edits
 from uptally.sources.inputs import Inputs
 from uptally.sources.keyed import KeyedTable, id_range
 from uptally.sources.tables import Table
@@ -28,12 +28,14 @@ def merge_issue_state(inputs: Inputs, target: str) -> DataFrame:
     The later change wins, not the later merge, so batches may come in any order or twice. Only
     the ranges of issues in which a value changes are rewritten.
     """
-    changes = _changes(for_edits(inputs, inputs["changegroup"]))
+    # The batch is not copied: as it stands, Spark applies a filter on its ids to the items too.
+    table, edits = state_table(inputs.spark, target), inputs["changegroup"]
+    low, high, ranges = extremes(edits, "id", F.collect_set(F.struct(table.part)))
+    changes = _changes(for_edits(inputs, edits, (low, high)))
     latest = changes.groupBy(F.col("issue_id").alias("issueid"), "field").agg(
         F.max(F.struct(*RECENCY)).alias("latest")
     )
-    table = state_table(inputs.spark, target)
-    table.merge(latest.select("issueid", "field", "latest.*"))
+    table.merge(latest.select("issueid", "field", "latest.*"), parts={part for (part,) in ranges})
     return table.read()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptally.operators.joins import skew_join
@@ -12,14 +12,21 @@ from uptally.sources.inputs import Inputs
 ISSUE_COLUMNS = {"issues": "id", "nodeassociation": "source_node_id", "customfieldvalue": "issue"}
 
 
-def extremes(rows: DataFrame, column: str) -> tuple[int, int] | tuple[None, None]:
-    """An integer column's least and greatest value, which a scan can skip files by."""
-    return tuple(rows.agg(F.min(column), F.max(column)).first())
+def extremes(rows: DataFrame, column: str, *also: Column) -> tuple:
+    """An integer column's least and greatest value, which a scan can skip files by.
 
+    Both are None without a value. Any aggregates in `also` follow them, from the same pass.
+    """
+    return tuple(rows.agg(F.min(column), F.max(column), *also).first())
 
-def for_edits(inputs: Inputs, edits: DataFrame) -> Inputs:
-    """The inputs with a batch of edits as their change log. Items beyond its ids are not read."""
-    items = inputs["changeitem"].where(F.col("groupid").between(*extremes(edits, "id")))
+
+def for_edits(inputs: Inputs, edits: DataFrame, bounds: tuple | None = None) -> Inputs:
+    """The inputs with a batch of edits as their change log. Items beyond its ids are not read.
+
+    `bounds` are the `extremes` of those ids, if the caller has them already.
+    """
+    low, high = bounds or extremes(edits, "id")
+    items = inputs["changeitem"].where(F.col("groupid").between(low, high))
     return inputs.with_tables(changegroup=edits, changeitem=items)
 
 
